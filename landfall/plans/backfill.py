@@ -106,8 +106,7 @@ def delivery_times(
     """The listed files of a feed's daily loads: `file_path`, `day` and whether it came `late`."""
     day_end = F.timestamp_seconds((F.unix_date("day").cast("bigint") + 1) * DAY_S)
     return (
-        data_files(listing)
-        .where(paths.is_below("file_path", feed.name))
+        listing.where(paths.is_below("file_path", feed.name))
         .where(paths.has_file_type("file_path", feed.file_type))
         .withColumn("day", _folder_day(feed, F.col("file_path")))
         .where(F.col("day").between(first_day, last_day))
@@ -138,7 +137,7 @@ def repair_late_days(
     """
     spark = table.spark
     folders = [f"{feed.name}/{day:%Y/%m/%d}" for day in _days(first_day, last_day)]
-    present = list_files(spark, feed.landing, folders).drop("modified_at")
+    present = data_files(list_files(spark, feed.landing, folders)).drop("modified_at")
     timed = present.join(listing.select("file_path", "modified_at"), "file_path", "left")
     deliveries = delivery_times(timed, feed, first_day, last_day, load_delay)
     late_files = dict(deliveries.groupBy("day").agg(F.count_if("late")).collect())

@@ -69,6 +69,8 @@ def ingest(
 
     origin = Origin(period, selection.files)
     records = read_feed(spark, feed, selection, rule.hints)
+    if logger.isEnabledFor(logging.DEBUG):
+        logger.debug("reading:\n%s", "\n".join(sorted(records.inputFiles())))
     written = table.write(rule(stamp(records, table.partition_field, stamp_value)), mode, origin)
 
     report = LoadReport(

@@ -94,7 +94,12 @@ def _scan(
     if feed.strict_lines:
         lines = reader.format("text").options(**_file_options(feed)).load(locations)
         return json_lines(lines.toDF(LINE_COLUMN), LINE_COLUMN, schema)
-    return _configured(reader, feed).schema(schema).load(locations)
+    reader = _configured(reader, feed)
+    if schema.names == [CORRUPT_COLUMN]:
+        # Spark refuses to read this column alone, which is all that a batch of broken files has.
+        padded = reader.schema(f"{CORRUPT_COLUMN} string, _absent string").load(locations)
+        return padded.where(F.col("_absent").isNull()).drop("_absent")
+    return reader.schema(schema).load(locations)
 
 
 def _infer_schema(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from landfall import Warehouse
 from landfall.session import build_session
+from tests.awkward import write_datasets
 from tests.helpers import Landing, session_settings
 
 
@@ -28,6 +29,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small datasets full of ties, nulls, cycles and broken text."""
+    return write_datasets(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
 @pytest.fixture(params=[("UTC", "true"), ("America/St_Johns", "false")], ids=["utc", "elsewhere"])
 def any_session(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[SparkSession]:
     """The session as is, and then in a half-hour time zone with ANSI mode off."""
