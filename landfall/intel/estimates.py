@@ -111,6 +111,8 @@ def heavy_sources(scans: DataFrame, share: float = 0.005) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(ip, {_TRACKED_ITEMS})").alias("sketch"),
             F.count("*").alias("records"),
         )
+        # Without a group, Spark would try to combine even when there is no sketch, and fail.
+        .groupBy(F.lit("all"))
         .agg(combine, F.sum("records").alias("total_records"))
         .select(F.inline(frequent).alias("ip", "records"), "total_records")
         .where(F.col("records") >= cut * F.col("total_records"))

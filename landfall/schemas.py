@@ -70,19 +70,23 @@ def storable(data_type: DataType) -> DataType:
     return data_type
 
 
-def apply_hints(inferred: DataType, hint: DataType | None) -> DataType:
+def apply_hints(inferred: DataType, hint: DataType | None, *, partial: bool = False) -> DataType:
     """Give the hinted type to those inferred fields that have one, at any depth.
 
     A hint neither adds a field that the files lack nor hides one that it doesn't mention.
+    A `partial` hint lists only some fields of each struct, so it cannot stand in for a struct
+    that inference failed to find.
     """
     match inferred, hint:
         case _, None:
             return inferred
         case StructType(), StructType():
-            hinted = ((f.name, apply_hints(f.dataType, type_at(hint, f.name))) for f in inferred)
-            return StructType([StructField(name, data_type) for name, data_type in hinted])
+            types = (apply_hints(f.dataType, type_at(hint, f.name), partial=partial) for f in inferred)
+            return StructType(list(map(StructField, inferred.names, types)))
         case ArrayType(), ArrayType():
-            return ArrayType(apply_hints(inferred.elementType, hint.elementType))
+            return ArrayType(apply_hints(inferred.elementType, hint.elementType, partial=partial))
+        case _, StructType() if partial:
+            return inferred
     return hint
 
 

@@ -1,13 +1,11 @@
-"""Listing a landing area, and choosing the files of a load from that listing.
+"""Listing a landing area, and the conditions by which loads choose from that listing.
 
 A *manifest* is a DataFrame with one row per file: `file_path` (relative to the landing root),
-`size_bytes` and `modified_at`. Files are chosen by filtering it, and the choice is handed to the
-reader as folders, so its size follows the calendar rather than the number of files.
+`size_bytes` and `modified_at`.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -17,14 +15,13 @@ from pyspark.sql import functions as F
 
 from landfall import storage
 from landfall.functions import paths
-from landfall.sources.feed import Feed
 
-_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 
 def escape_glob(path: str) -> str:
     """Keep Spark from reading brackets, braces and wildcards in a path as a pattern."""
-    return re.sub(_GLOB_CHARACTER, r"\\\g<0>", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 def source_file(spark: SparkSession, landing: str) -> Column:
@@ -51,7 +48,8 @@ def list_files(
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         files = reader.load([])
-    return files.select(
+    # Spark would size the tasks by the bytes in the files, none of which are read here.
+    return files.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))).select(
         _relative(F.col("path"), root).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
@@ -77,92 +75,3 @@ def since_period(feed_name: str, start: str) -> Column:
     """Whether a file is the feed's and has a period of `start` or later."""
     in_range = paths.file_period("file_path") >= paths.require_period(start)
     return paths.is_below("file_path", feed_name) & in_range
-
-
-@dataclass(frozen=True)
-class Selection:
-    """The files that one load takes.
-
-    Attributes:
-        locations: Folders and files, escaped for Spark's reader, that hold exactly those files.
-        folders: The number of files taken from each directory.
-        size_bytes: Their total size.
-        newest: The location of the one that landed last.
-        has_glob_names: Whether any of their paths would be mistaken for a pattern.
-    """
-
-    locations: Sequence[str]
-    folders: Mapping[str, int]
-    size_bytes: int
-    newest: str | None
-    has_glob_names: bool
-
-    @property
-    def files(self) -> int:
-        """The number of files taken."""
-        return sum(self.folders.values())
-
-    def files_below(self, folder: str) -> int:
-        """The number of files taken from `folder`, at any depth."""
-        prefix = f"{folder}/"
-        return sum(files for path, files in self.folders.items() if f"{path}/".startswith(prefix))
-
-
-def select_files(spark: SparkSession, feed: Feed, period: str, catchup: bool = False) -> Selection:
-    """The files of one period or, with `catchup`, of that period and all later ones."""
-    return select_catchup(spark, feed, period) if catchup else select_periods(spark, feed, [period])
-
-
-def select_periods(spark: SparkSession, feed: Feed, periods: Sequence[str]) -> Selection:
-    """The feed's files below any of `periods`, each once. Only those folders are listed."""
-    manifest = list_files(spark, feed.landing, [f"{feed.name}/{period}" for period in periods])
-    return _select(feed, manifest, in_periods(feed.name, periods))
-
-
-def select_catchup(spark: SparkSession, feed: Feed, start: str) -> Selection:
-    """The feed's files whose period is `start` or later. `start` must be a real day or hour."""
-    wanted = since_period(feed.name, start)
-    # A file with a period is at least three folders deep. Starting there hands Spark one path
-    # per day, enough for it to list a long history on the executors instead of in one process.
-    return _select(feed, list_files(spark, feed.landing, [feed.name], "*/*/*"), wanted)
-
-
-def _select(feed: Feed, manifest: DataFrame, wanted: Column) -> Selection:
-    """Reduce the wanted files to whole folders wherever a folder holds no unwanted ones."""
-    files = manifest.where(paths.has_file_type("file_path", feed.file_type)).withColumns(
-        {
-            "directory": paths.directory_of("file_path"),
-            "taken": F.coalesce(wanted & paths.is_visible("file_path"), F.lit(False)),
-        }
-    )
-    taken = F.col("taken")
-    # A taken file counts in its own folder. A file left out marks every folder above it as mixed.
-    affected = F.when(taken, F.array("directory")).otherwise(paths.folder_chain("directory"))
-    folders = (
-        files.withColumn("folder", F.explode(affected))
-        .groupBy("folder")
-        .agg(
-            F.count_if(taken).alias("files"),
-            F.sum(F.when(taken, F.col("size_bytes"))).alias("size_bytes"),
-            F.max(F.when(taken, F.struct("modified_at", "file_path"))).alias("newest"),
-            F.bool_or(taken & F.col("file_path").rlike(_GLOB_CHARACTER)).alias("has_glob_names"),
-            F.bool_or(~taken).alias("mixed"),
-        )
-        .where(F.col("files") > 0)
-        .collect()
-    )
-
-    chosen = [row.folder for row in folders if not row.mixed]
-    if mixed := [row.folder for row in folders if row.mixed]:
-        singles = files.where(taken & F.col("directory").isin(mixed)).select("file_path")
-        chosen += [row.file_path for row in singles.collect()]
-
-    root = storage.qualify(manifest.sparkSession, feed.landing)
-    newest = max((row.newest for row in folders), default=None)
-    return Selection(
-        locations=[escape_glob(f"{root}/{path}") for path in sorted(chosen)],
-        folders={row.folder: row.files for row in folders},
-        size_bytes=sum(row.size_bytes for row in folders),
-        newest=escape_glob(f"{root}/{newest.file_path}") if newest else None,
-        has_glob_names=any(row.has_glob_names for row in folders),
-    )

@@ -27,14 +27,16 @@ def read_feed(
     """The records of the selected files.
 
     Unless the feed declares a schema, it is found in the files and then steadied by the feed's
-    hints and by `hints`.
+    hints and by `hints`, which need only name single fields.
     """
     if feed.schema:
         schema = as_struct(feed.schema)
     else:
         schema = _infer_schema(spark, feed, selection)
-        for hint in filter(None, (feed.hints, hints)):
-            schema = apply_hints(schema, as_struct(hint))
+        if feed.hints:
+            schema = apply_hints(schema, as_struct(feed.hints))
+        if hints:
+            schema = apply_hints(schema, as_struct(hints), partial=True)
     return _scan(spark.read, feed, schema, list(selection.locations))
 
 
@@ -112,7 +114,9 @@ def _infer_schema(spark: SparkSession, feed: Feed, selection: Selection) -> Stru
         if feed.format == "xml":
             schema = _row_schema(schema, feed.row_tag)
     else:
-        schema = _configured(spark.read, feed).load(list(selection.locations)).schema
+        # Inference opens empty files too, which the scan skips. A damaged file still fails the scan.
+        reader = _configured(spark.read, feed).option("ignoreCorruptFiles", True)
+        schema = reader.load(list(selection.locations)).schema
     # Files without a single field still need one column to be read and stored.
     return schema or StructType().add(CORRUPT_COLUMN, StringType())
 

@@ -22,6 +22,8 @@ _LOCATION_PROPERTY = "landfall.location"
 _SNAPSHOT_PROPERTY = "landfall.snapshot"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 1000
+# Spark would expand `${name}` even between quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
 
 class Partition(NamedTuple):
@@ -33,7 +35,7 @@ class Partition(NamedTuple):
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(_ESCAPES)}'"
 
 
 class CatalogEntry:

@@ -104,7 +104,10 @@ def test_a_resumed_backfill_equals_an_uninterrupted_one(three_days, landing, tab
     resumed = backfill(feed, table, november(21), november(23))
     assert [report.status for report in resumed] == ["loaded", "skipped", "loaded"]
     expected = [(1, 20), (1, 20), (2, 21), (3, 21), (4, 23)]
-    assert bag(table.read()) == bag((number, november(day)) for number, day in expected)
+    no_unreadable_text = [None] if strict_lines else []
+    assert bag(table.read()) == bag(
+        (*no_unreadable_text, number, november(day)) for number, day in expected
+    )
 
 
 def test_only_days_with_late_files_are_reloaded(spark, three_days, landing, table):
