@@ -18,8 +18,9 @@ from landfall.functions.times import DAY_S, utc_day
 from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import stamp
 from landfall.sources.feed import Feed
-from landfall.sources.manifest import data_files, list_files, select_periods, source_file
+from landfall.sources.manifest import data_files, list_files, source_file
 from landfall.sources.readers import read_feed
+from landfall.sources.selection import select_periods
 from landfall.tables.base import Origin, Table
 from landfall.tables.maintenance import partition_sizes
 

@@ -7,8 +7,8 @@ from datetime import date, datetime
 from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.sources.feed import Feed
-from landfall.sources.manifest import select_files
 from landfall.sources.readers import read_feed
+from landfall.sources.selection import select_files
 from landfall.tables.base import Origin, Table, require_mode
 
 logger = logging.getLogger(__name__)

@@ -17,7 +17,7 @@ from landfall.functions.json_text import is_json
 from landfall.plans.concurrency import DEFAULT_CONCURRENCY, run_each
 from landfall.plans.ingest import ingest
 from landfall.sources.feed import FILE_TYPES, Feed
-from landfall.sources.manifest import Selection, data_files, list_files, select_catchup
+from landfall.sources.manifest import data_files, list_files
 from landfall.sources.readers import (
     LINE_COLUMN,
     element_type,
@@ -25,6 +25,7 @@ from landfall.sources.readers import (
     read_bodies,
     read_lines,
 )
+from landfall.sources.selection import Selection, select_catchup
 from landfall.tables.warehouse import Warehouse
 
 _KNOWN_SUFFIX = rf"({'|'.join(map(re.escape, FILE_TYPES))})\z"

@@ -14,8 +14,9 @@ from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.schemas import SchemaLike
 from landfall.sources.feed import Feed
-from landfall.sources.manifest import select_files, source_file
+from landfall.sources.manifest import source_file
 from landfall.sources.readers import LINE_COLUMN, read_lines
+from landfall.sources.selection import select_files
 from landfall.tables.base import Origin
 from landfall.tables.parquet import ParquetTable
 

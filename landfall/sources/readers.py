@@ -10,7 +10,8 @@ from landfall.functions.text import has_content
 from landfall.schemas import CORRUPT_COLUMN, SchemaLike, apply_hints, as_struct, type_at
 from landfall.sources.documents import json_lines
 from landfall.sources.feed import Feed
-from landfall.sources.manifest import Selection, escape_glob
+from landfall.sources.manifest import escape_glob
+from landfall.sources.selection import Selection
 
 # Spark ships this reader, but knows it as "avro" only when a further package is installed.
 AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"

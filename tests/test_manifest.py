@@ -2,8 +2,9 @@ import pytest
 
 from landfall import InvalidSettings
 from landfall.plans.inventory import take_inventory
-from landfall.sources.manifest import list_files, select_files, select_periods, source_file
+from landfall.sources.manifest import list_files, source_file
 from landfall.sources.readers import read_feed
+from landfall.sources.selection import select_files, select_periods
 from tests.helpers import Landing, bag, column, utc
 
 TREE = {

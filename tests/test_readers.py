@@ -8,8 +8,8 @@ import pytest
 from landfall import InvalidSettings
 from landfall.schemas import as_struct
 from landfall.sources.documents import xml_documents
-from landfall.sources.manifest import select_files
 from landfall.sources.readers import AVRO_SOURCE, read_feed
+from landfall.sources.selection import select_files
 from tests.helpers import bag, column, utc
 
 DAY = "feed/2024/11/23"
