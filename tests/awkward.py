@@ -40,7 +40,7 @@ VULNERABILITIES = ["V-1", "V-1", "V-2", "V-3", "v-1", "", None]
 
 
 class Generator:
-    def __init__(self, seed: int):
+    def __init__(self, seed: int | None):
         self.random = Random(seed)
 
     def pick(self, *choices):
@@ -333,11 +333,14 @@ class Generator:
         ]
 
 
-def write_datasets(folder: Path, seed: int) -> str:
-    """Write all datasets into `folder`, and return it. Needs a running Spark session."""
+def write_datasets(folder: Path, seed: int | None) -> str:
+    """Write all datasets into `folder`, and return it. Without a seed they have no rows.
+
+    Needs a running Spark session.
+    """
     generator = Generator(seed)
     for name, columns in SCHEMAS.items():
-        rows = getattr(generator, name)()
+        rows = [] if seed is None else getattr(generator, name)()
         table = pa.Table.from_pylist(rows, to_arrow_schema(as_struct(columns)))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

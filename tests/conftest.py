@@ -35,6 +35,12 @@ def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_datasets(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of datasets without rows."""
+    return write_datasets(tmp_path_factory.mktemp("empty"), seed=None)
+
+
 @pytest.fixture(params=[("UTC", "true"), ("America/St_Johns", "false")], ids=["utc", "elsewhere"])
 def any_session(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[SparkSession]:
     """The session as is, and then in a half-hour time zone with ANSI mode off."""

@@ -80,3 +80,8 @@ def test_on_sample_data(spark, data_root, job):
 def test_on_awkward_data_in_another_time_zone(spark, awkward_data, job):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_matches_sql(job(spark, awkward_data), awkward_data, EXPECTED[job])
+
+
+@each_job
+def test_on_empty_data(spark, empty_data, job):
+    assert_matches_sql(job(spark, empty_data), empty_data, EXPECTED[job])
