@@ -1,4 +1,4 @@
-"""Naming columns whose names come from files, and so may hold dots, spaces or backticks."""
+"""Referring to columns, whose names come from files and so may hold dots, spaces or backticks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """The top-level column called exactly `name`."""
     return F.col(quoted(name))
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a new column that later filters read, where Catalyst would compute it again."""
+    return F.explode(F.array(value))

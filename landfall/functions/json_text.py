@@ -4,6 +4,8 @@ Spark's parser stops after the first value and salvages what it can from a broke
 damage such as two records run together on one line, so text is checked as a whole first.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -13,9 +15,11 @@ from landfall.functions.columns import ColumnOrName
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
 
 
-def read_json(text: ColumnOrName, schema: DataType | str) -> Column:
+def read_json(
+    text: ColumnOrName, schema: DataType | str, options: Mapping[str, str] | None = None
+) -> Column:
     """Parse text that passed `is_json`. Absent fields, and those of another type, are null."""
-    return F.from_json(text, schema, _OPTIONS)
+    return F.from_json(text, schema, {**_OPTIONS, **(options or {})})
 
 
 def is_json(text: ColumnOrName) -> Column:

@@ -60,8 +60,9 @@ def load_days(
     if selection.files:
         origin = Origin(",".join(periods.values()), selection.files)
         rule = rule_for(table.short_name, rules)
-        own_day = _folder_day(feed, source_file(spark, feed.landing))
-        batch = stamp(read_feed(spark, feed, selection, rule.hints), table.partition_field, own_day)
+        rows = read_feed(spark, feed, selection, rule.hints)
+        own_day = _folder_day(feed, source_file(rows, feed.landing))
+        batch = stamp(rows, table.partition_field, own_day)
         counter = Observation()
         counts = (
             F.count_if(named(table.partition_field) == day).alias(period)

@@ -10,26 +10,21 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from landfall import storage
 from landfall.functions import paths
 from landfall.functions.json_text import is_json
 from landfall.plans.concurrency import DEFAULT_CONCURRENCY, run_each
 from landfall.plans.ingest import ingest
 from landfall.sources.feed import FILE_TYPES, Feed
+from landfall.sources.formats import LINE_COLUMN, load_lines
+from landfall.sources.inference import element_type, xml_outline
 from landfall.sources.manifest import data_files, list_files
-from landfall.sources.readers import (
-    LINE_COLUMN,
-    element_type,
-    infer_from_text,
-    read_bodies,
-    read_lines,
-)
 from landfall.sources.selection import Selection, select_catchup
 from landfall.tables.warehouse import Warehouse
 
 _KNOWN_SUFFIX = rf"({'|'.join(map(re.escape, FILE_TYPES))})\z"
-_FIRST_ELEMENT = r"<([^\s?!/>]+)"
 _UNKNOWN_ROW_TAG = "row"
 _REPORT_COLUMNS = """
     table_name string, feed string, file_type string, json_multiline boolean, xml_row_tag string,
@@ -39,8 +34,9 @@ _REPORT_COLUMNS = """
 
 def discover_feeds(spark: SparkSession, landing: str, start: str) -> list[Feed]:
     """One feed per top-level folder and supported file type with files from `start` onwards."""
+    months = storage.folders_at(spark, landing, depth=3)
     kinds = (
-        data_files(list_files(spark, landing, pattern="*/*/*/*"))
+        data_files(list_files(spark, landing, months))
         .where(paths.file_period("file_path") >= paths.require_period(start))
         .select(paths.feed_of("file_path"), F.regexp_substr("file_path", F.lit(_KNOWN_SUFFIX)))
         .toDF("feed", "file_type")
@@ -68,10 +64,9 @@ def detect_layout(spark: SparkSession, feed: Feed, start: str) -> Feed:
 def _spans_lines(spark: SparkSession, feed: Feed, selection: Selection) -> bool:
     """Whether most lines are mere pieces of a document rather than whole JSON records."""
     is_record = F.col(LINE_COLUMN).rlike(r"^\s*[\[{]") & is_json(LINE_COLUMN)
-    records, lines = (
-        read_lines(spark, feed, selection).agg(F.count_if(is_record), F.count("*")).first()
-    )
-    return records * 2 < lines
+    lines = load_lines(spark.read, feed, selection)
+    records, total = lines.agg(F.count_if(is_record), F.count("*")).first()
+    return records * 2 < total
 
 
 def _row_tag(spark: SparkSession, feed: Feed, selection: Selection) -> str:
@@ -79,16 +74,18 @@ def _row_tag(spark: SparkSession, feed: Feed, selection: Selection) -> str:
 
     If no child has fields of its own, each document is a record and the root's name is used.
     """
-    bodies = read_bodies(spark, feed, selection)
-    candidates = [
-        (isinstance(child.dataType, ArrayType), len(fields), child.name)
-        for child in infer_from_text(bodies, feed)
-        if isinstance(fields := element_type(child.dataType), StructType)
-    ]
-    if candidates:
-        return max(candidates)[-1]
-    (root,) = bodies.agg(F.mode(F.regexp_extract("body", _FIRST_ELEMENT, 1), True)).first()
-    return root or feed.row_tag
+    roots = _complex_elements(xml_outline(spark, feed, selection))
+    children = [child for root in roots for child in _complex_elements(element_type(root.dataType))]
+    best = max(children or roots, key=_likeness_to_a_record, default=None)
+    return best.name if best else feed.row_tag
+
+
+def _complex_elements(parent: StructType) -> list[StructField]:
+    return [field for field in parent if isinstance(element_type(field.dataType), StructType)]
+
+
+def _likeness_to_a_record(element: StructField) -> tuple[bool, int]:
+    return isinstance(element.dataType, ArrayType), len(element_type(element.dataType))
 
 
 def onboard_feeds(

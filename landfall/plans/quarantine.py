@@ -14,8 +14,8 @@ from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.schemas import SchemaLike
 from landfall.sources.feed import Feed
+from landfall.sources.formats import LINE_COLUMN, load_lines
 from landfall.sources.manifest import source_file
-from landfall.sources.readers import LINE_COLUMN, read_lines
 from landfall.sources.selection import select_files
 from landfall.tables.base import Origin
 from landfall.tables.parquet import ParquetTable
@@ -75,8 +75,8 @@ def ingest_with_quarantine(
         return QuarantineReport()
 
     origin = Origin(period, selection.files)
-    file_path = source_file(spark, feed.landing)
-    lines = read_lines(spark, feed, selection).withColumn("file_path", file_path)
+    lines = load_lines(spark.read, feed, selection)
+    lines = lines.withColumn("file_path", source_file(lines, feed.landing))
     judged = judge_lines(lines, feed.schema, checks)
     counter = Observation()
     usable = (

@@ -4,10 +4,13 @@ Each function replaces the text column with the records' fields and keeps the ot
 Records come out of a generator, which keeps Catalyst from copying the parser into later filters.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from landfall.functions.columns import computed_once
 from landfall.functions.json_text import is_json, is_json_object, read_json
 from landfall.functions.text import has_content
 from landfall.schemas import CORRUPT_COLUMN, SchemaLike, as_struct
@@ -26,14 +29,22 @@ def json_objects(rows: DataFrame, text: str, schema: SchemaLike) -> DataFrame:
     return _unpack(valid, text, F.array(read_json(text, schema)))
 
 
-def json_lines(rows: DataFrame, text: str, schema: SchemaLike) -> DataFrame:
-    """One record per non-blank line. One that is no JSON object has only `_corrupt_record`."""
-    fields = StructType([field for field in as_struct(schema) if field.name != CORRUPT_COLUMN])
-    lines = rows.where(has_content(text)).withColumn(
-        CORRUPT_COLUMN, F.when(~is_json_object(text), F.col(text))
-    )
-    record = F.when(F.col(CORRUPT_COLUMN).isNull(), read_json(text, fields))
-    return _unpack(lines, text, F.array(record))
+def json_lines(
+    rows: DataFrame, text: str, schema: StructType, options: Mapping[str, str]
+) -> DataFrame:
+    """The records that Spark's JSON reader finds in lines: one each, or one per array element."""
+    elements = F.when(F.col(text).rlike(r"^\s*\["), F.from_json(text, ArrayType(schema), options))
+    return _unpack(rows, text, F.coalesce(elements, F.array(F.from_json(text, schema, options))))
+
+
+def strict_json_lines(
+    rows: DataFrame, text: str, schema: StructType, options: Mapping[str, str]
+) -> DataFrame:
+    """Exactly one record per line. One that is no JSON object has only `_corrupt_record`."""
+    fields = StructType([field for field in schema if field.name != CORRUPT_COLUMN])
+    unreadable = computed_once(F.when(~is_json_object(text), F.col(text)))
+    record = F.when(F.col(CORRUPT_COLUMN).isNull(), read_json(text, fields, options))
+    return _unpack(rows.withColumn(CORRUPT_COLUMN, unreadable), text, F.array(record))
 
 
 def json_documents(rows: DataFrame, text: str, schema: SchemaLike) -> DataFrame:

@@ -59,6 +59,11 @@ class Feed:
         name = self.file_type.removesuffix(".gz")
         return "json" if name == "stix" else name
 
+    @property
+    def is_gzipped(self) -> bool:
+        """Whether the files are gzipped, so that each can only be read from its start."""
+        return self.file_type.endswith(".gz")
+
     @property
     def has_documents(self) -> bool:
         """Whether each file is one document, which cannot be split at line ends."""

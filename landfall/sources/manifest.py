@@ -4,7 +4,6 @@ A *manifest* is a DataFrame with one row per file: `file_path` (relative to the
 `size_bytes` and `modified_at`.
 """
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -15,41 +14,39 @@ from pyspark.sql import functions as F
 
 from landfall import storage
 from landfall.functions import paths
+from landfall.session import parallelism
 
-GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
+def source_uri(rows: DataFrame) -> Column:
+    """For rows just read from files, the URI of each one's file."""
+    return rows.metadataColumn("_metadata")["file_path"]
 
-def escape_glob(path: str) -> str:
-    """Keep Spark from reading brackets, braces and wildcards in a path as a pattern."""
-    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
-
-def source_file(spark: SparkSession, landing: str) -> Column:
+def source_file(rows: DataFrame, landing: str) -> Column:
     """For rows just read from a landing area, their file's path as a manifest spells it."""
-    # Spark gives a URI, in which a plus sign stands for itself and not for a space.
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return _relative(F.url_decode(uri), storage.qualify(spark, landing))
+    # In a URI, a plus sign stands for itself and not for a space.
+    path = F.url_decode(F.replace(source_uri(rows), F.lit("+"), F.lit("%2B")))
+    return _relative(path, storage.qualify(rows.sparkSession, landing))
 
 
-def list_files(
-    spark: SparkSession, landing: str, folders: Sequence[str] = ("",), pattern: str = ""
-) -> DataFrame:
+def list_files(spark: SparkSession, landing: str, folders: Sequence[str] = ("",)) -> DataFrame:
     """The manifest of `folders` in a landing area, at any depth. No file is opened.
 
-    `pattern` is a glob that narrows each folder. Missing folders are empty. Spark's listing
-    leaves out empty files, and files and folders whose names start with `_` or `.`.
+    Missing folders are empty. Spark's listing leaves out empty files, and files and folders whose
+    names start with `_` or `.`.
     """
     root = storage.qualify(spark, landing)
-    present = [uri for folder in folders if storage.exists(spark, uri := f"{root}/{folder}")]
+    uris = [f"{root}/{folder}" for folder in folders]
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     try:
-        files = reader.load([f"{escape_glob(uri)}/{pattern}" for uri in present])
+        files = reader.load([storage.escape_glob(uri) for uri in uris])
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        files = reader.load([])
+        present = (uri for uri in uris if storage.exists(spark, uri))
+        files = reader.load([storage.escape_glob(uri) for uri in present])
     # Spark would size the tasks by the bytes in the files, none of which are read here.
-    return files.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))).select(
+    return files.coalesce(parallelism(spark)).select(
         _relative(F.col("path"), root).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),

@@ -1,31 +1,27 @@
 """Reading a feed's selected files as one batch, or its new files as a stream."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import StructType
 
+from landfall import storage
 from landfall.errors import InvalidSettings
-from landfall.functions.text import has_content
-from landfall.schemas import CORRUPT_COLUMN, SchemaLike, apply_hints, as_struct, type_at
-from landfall.sources.documents import json_lines
+from landfall.schemas import CORRUPT_COLUMN, SchemaLike, apply_hints, as_struct
+from landfall.sources import balance, documents, formats
 from landfall.sources.feed import Feed
-from landfall.sources.manifest import escape_glob
+from landfall.sources.formats import LINE_COLUMN
+from landfall.sources.inference import infer_schema
 from landfall.sources.selection import Selection
 
-# Spark ships this reader, but knows it as "avro" only when a further package is installed.
-AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
-
-LINE_COLUMN = "_line"
-
 # By default a stream ignores files dated a week before the newest that it has seen.
 _NEVER_TOO_OLD = "36500d"
+_FILES_PER_MICRO_BATCH = 5000
 
 
 def read_feed(
     spark: SparkSession, feed: Feed, selection: Selection, hints: SchemaLike | None = None
 ) -> DataFrame:
-    """The records of the selected files.
+    """The records of the selected files. They are shuffled only in the cases of `balance`.
 
     Unless the feed declares a schema, it is found in the files and then steadied by the feed's
     hints and by `hints`, which need only name single fields.
@@ -33,119 +29,54 @@ def read_feed(
     if feed.schema:
         schema = as_struct(feed.schema)
     else:
-        schema = _infer_schema(spark, feed, selection)
+        schema = infer_schema(spark, feed, selection)
         if feed.hints:
             schema = apply_hints(schema, as_struct(feed.hints))
         if hints:
             schema = apply_hints(schema, as_struct(hints), partial=True)
-    return _scan(spark.read, feed, schema, list(selection.locations))
+
+    oversized = balance.has_oversized_file(spark, feed, selection)
+    if oversized and formats.is_plain_text(feed) and not feed.has_documents:
+        return _parse_lines(spark.read, feed, selection, schema)
+    records = _scan(spark.read, feed, selection, schema)
+    if oversized or balance.is_swarm(feed, selection):
+        return records.repartition(balance.even_tasks(spark, feed, selection))
+    return records
 
 
 def stream_feed(spark: SparkSession, feed: Feed, batch_bytes: int | None = None) -> DataFrame:
-    """The records of all the feed's files as a stream, in batches of about `batch_bytes`.
+    """The records of all the feed's files as a stream.
 
-    A file is picked up whenever it lands, however old its folder or its modification time.
+    A micro-batch takes about `batch_bytes` or, by default, some thousands of files. A file is
+    picked up whenever it lands, however old its folder or its modification time.
     """
     if not feed.schema:
         raise InvalidSettings("a feed needs a declared schema to be read as a stream")
     reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return _scan(reader, feed, as_struct(feed.schema), escape_glob(feed.root))
-
-
-def read_lines(spark: SparkSession, feed: Feed, selection: Selection) -> DataFrame:
-    """The non-blank lines of the selected files, unparsed, in the column `LINE_COLUMN`."""
-    lines = spark.read.options(**_file_options(feed)).text(list(selection.locations))
-    return lines.toDF(LINE_COLUMN).where(has_content(LINE_COLUMN))
-
-
-def read_bodies(spark: SparkSession, feed: Feed, selection: Selection) -> DataFrame:
-    """The whole text of each selected file that isn't blank, in the column `body`."""
-    reader = spark.read.options(**_file_options(feed))
-    bodies = reader.text(list(selection.locations), wholetext=True)
-    without_byte_order_mark = F.ltrim("value", F.lit("\ufeff"))
-    return bodies.select(without_byte_order_mark.alias("body")).where(has_content("body"))
-
-
-def _file_options(feed: Feed) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{feed.file_type}"}
-
-
-def _format_options(feed: Feed) -> dict[str, str]:
-    defaults = {
-        "csv": {"header": "true"},
-        "json": {"multiLine": "true"} if feed.multiline else {"inferTimestamp": "true"},
-        "xml": {"rowTag": feed.row_tag},
-        "parquet": {"mergeSchema": "true"},
-        "avro": {},
-    }
-    return {"timeZone": "UTC", **defaults[feed.format], **feed.options}
-
-
-def _configured[R: (DataFrameReader, DataStreamReader)](reader: R, feed: Feed) -> R:
-    source = AVRO_SOURCE if feed.format == "avro" else feed.format
-    return reader.format(source).options(**(_format_options(feed) | _file_options(feed)))
+    else:
+        reader = reader.option("maxFilesPerTrigger", _FILES_PER_MICRO_BATCH)
+    everything = Selection([storage.escape_glob(feed.root)])
+    return _scan(reader, feed, everything, as_struct(feed.schema))
 
 
 def _scan(
-    reader: DataFrameReader | DataStreamReader,
-    feed: Feed,
-    schema: StructType,
-    locations: str | list[str],
+    reader: formats.Reader, feed: Feed, selection: Selection, schema: StructType
 ) -> DataFrame:
     if feed.strict_lines:
-        lines = reader.format("text").options(**_file_options(feed)).load(locations)
-        return json_lines(lines.toDF(LINE_COLUMN), LINE_COLUMN, schema)
-    reader = _configured(reader, feed)
+        return _parse_lines(reader, feed, selection, schema)
+    reader = formats.record_reader(reader, feed)
     if schema.names == [CORRUPT_COLUMN]:
         # Spark refuses to read this column alone, which is all that a batch of broken files has.
-        padded = reader.schema(f"{CORRUPT_COLUMN} string, _absent string").load(locations)
-        return padded.where(F.col("_absent").isNull()).drop("_absent")
-    return reader.schema(schema).load(locations)
-
-
-def _infer_schema(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
-    if feed.format == "avro":
-        # Spark takes an Avro schema from a single file, and the newest has any fields added since.
-        schema = _configured(spark.read, feed).load(selection.newest).schema
-    elif feed.has_documents and selection.has_glob_names:
-        # Spark's inference for whole files expands their names as patterns, even escaped ones.
-        schema = infer_from_text(read_bodies(spark, feed, selection), feed)
-        if feed.format == "xml":
-            schema = _row_schema(schema, feed.row_tag)
-    else:
-        # Inference opens empty files too, which the scan skips. A damaged file still fails the scan.
-        reader = _configured(spark.read, feed).option("ignoreCorruptFiles", True)
-        schema = reader.load(list(selection.locations)).schema
-    # Files without a single field still need one column to be read and stored.
-    return schema or StructType().add(CORRUPT_COLUMN, StringType())
-
+        padded = reader.schema(f"{CORRUPT_COLUMN} string, _absent string")
+        return formats.load(padded, feed, selection).where(F.isnull("_absent")).drop("_absent")
+    return formats.load(reader.schema(schema), feed, selection)
 
-def infer_from_text(texts: DataFrame, feed: Feed) -> StructType:
-    """The schema of JSON or XML documents held in a DataFrame's only column.
 
-    PySpark offers this only for an RDD, which would send every document through Python.
-    """
-    spark = texts.sparkSession
-    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    reader = spark.read.options(**_format_options(feed))._jreader
-    return DataFrame(getattr(reader, feed.format)(strings), spark).schema
-
-
-def element_type(data_type: DataType | None) -> DataType | None:
-    """The type of one XML element, whether or not it is repeated."""
-    return data_type.elementType if isinstance(data_type, ArrayType) else data_type
-
-
-def _row_schema(document: StructType, row_tag: str) -> StructType:
-    """The type of the outermost `row_tag` elements of a document; failing those, of its root."""
-    level = [document]
-    while level:
-        for parent in level:
-            if isinstance(row := element_type(type_at(parent, row_tag)), StructType):
-                unreadable = [field for field in document if field.name == CORRUPT_COLUMN]
-                return StructType(unreadable + row.fields)
-        children = (element_type(field.dataType) for parent in level for field in parent)
-        level = [child for child in children if isinstance(child, StructType)]
-    return document
+def _parse_lines(
+    reader: formats.Reader, feed: Feed, selection: Selection, schema: StructType
+) -> DataFrame:
+    parse = documents.strict_json_lines if feed.strict_lines else documents.json_lines
+    lines = formats.load_lines(reader, feed, selection)
+    return parse(lines, LINE_COLUMN, schema, formats.format_options(feed))

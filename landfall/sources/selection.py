@@ -1,12 +1,13 @@
 """Choosing the files of one load.
 
-The choice is made on the manifest and handed to Spark's reader as folders, so its size follows
-the calendar rather than the number of files.
+A load takes either all or none of a directory's files of its type. So the choice is made on a
+summary per directory and handed to Spark's reader as folders, and its size follows the calendar
+rather than the number of files.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,37 +15,39 @@ from pyspark.sql import functions as F
 from landfall import storage
 from landfall.functions import paths
 from landfall.sources.feed import Feed
-from landfall.sources.manifest import (
-    GLOB_CHARACTER,
-    escape_glob,
-    in_periods,
-    list_files,
-    since_period,
-)
+from landfall.sources.manifest import data_files, in_periods, list_files, since_period
 
 # Spark lists the paths it is given on the executors, but walks the folders below each one after
 # the other. It is therefore given one path per day, which lies this many folders below a feed.
 _DAY_DEPTH = 3
+# Spark holds a listing in memory, so a feed's history is looked through in stretches.
+_DAYS_PER_LISTING = 200
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The files that one load takes; by default none.
+    """The files that one load takes; by default none. Locations are escaped for Spark's reader.
 
     Attributes:
-        locations: Folders and files, escaped for Spark's reader, that hold exactly those files.
+        locations: Folders that hold all those files.
+        left_out: The URIs of any directories within them whose files are not taken.
         folders: The number of files taken from each directory.
         size_bytes: Their total size.
+        oldest: The location of the one that landed first.
         newest: The location of the one that landed last.
         largest: The location of the largest one.
-        has_glob_names: Whether any of their paths would be mistaken for a pattern.
+        largest_bytes: Its size.
+        has_glob_names: Whether any path within `locations` would be mistaken for a pattern.
     """
 
     locations: Sequence[str] = ()
+    left_out: Sequence[str] = ()
     folders: Mapping[str, int] = field(default_factory=dict)
     size_bytes: int = 0
+    oldest: str | None = None
     newest: str | None = None
     largest: str | None = None
+    largest_bytes: int = 0
     has_glob_names: bool = False
 
     @property
@@ -65,76 +68,92 @@ def select_files(spark: SparkSession, feed: Feed, period: str, catchup: bool = F
 
 def select_periods(spark: SparkSession, feed: Feed, periods: Sequence[str]) -> Selection:
     """The feed's files below any of `periods`, each once. Only those folders are listed."""
-    folders = [f"{feed.name}/{period}" for period in periods]
-    # A folder inside another one is listed with it.
-    outermost = [one for one in set(folders) if not set(folders) & set(_chain(one)[:-1])]
-    manifest = list_files(spark, feed.landing, outermost)
+    folders = _outermost({f"{feed.name}/{period}" for period in periods})
+    manifest = list_files(spark, feed.landing, folders)
+    directories = _summarise(manifest, feed, in_periods(feed.name, periods))
     depth = max([_DAY_DEPTH, *(len(_chain(period)) for period in periods)])
-    return _select(feed, manifest, in_periods(feed.name, periods), depth)
+    return _select(spark, feed, directories, depth)
 
 
 def select_catchup(spark: SparkSession, feed: Feed, start: str) -> Selection:
-    """The feed's files whose period is `start` or later. `start` must be a real day or hour."""
-    wanted = since_period(feed.name, start)
-    manifest = list_files(spark, feed.landing, [feed.name], "/".join("*" * _DAY_DEPTH))
-    return _select(feed, manifest, wanted, _DAY_DEPTH)
-
+    """The feed's files whose period is `start` or later. `start` must be a real day or hour.
 
-def _select(feed: Feed, manifest: DataFrame, wanted: Column, depth: int) -> Selection:
-    """The `wanted` files of a manifest that is complete from `depth` folders below the feed on."""
-    files = manifest.where(paths.has_file_type("file_path", feed.file_type)).withColumns(
-        {
-            "directory": paths.directory_of("file_path"),
-            "taken": F.coalesce(wanted & paths.is_visible("file_path"), F.lit(False)),
-        }
-    )
-    directories = (
-        files.groupBy("directory", "taken")
+    Any folder may have a later date further down, so the whole feed has to be listed.
+    """
+    wanted = since_period(feed.name, start)
+    days = [f"{feed.name}/{day}" for day in storage.folders_at(spark, feed.root, _DAY_DEPTH)]
+    directories = [
+        directory
+        for stretch in batched(days, _DAYS_PER_LISTING)
+        for directory in _summarise(list_files(spark, feed.landing, stretch), feed, wanted)
+    ]
+    return _select(spark, feed, directories, _DAY_DEPTH)
+
+
+def _summarise(manifest: DataFrame, feed: Feed, wanted: Column) -> list[Row]:
+    """One row per directory with data files of the feed's type, and whether they are `taken`."""
+    by_arrival = F.struct(F.unix_micros("modified_at"), "file_path")
+    return (
+        data_files(manifest)
+        .where(paths.has_file_type("file_path", feed.file_type))
+        .groupBy(paths.directory_of("file_path").alias("directory"))
         .agg(
+            F.bool_or(wanted).alias("taken"),
             F.count("*").alias("files"),
             F.sum("size_bytes").alias("size_bytes"),
-            F.max(F.struct(F.unix_micros("modified_at"), "file_path")).alias("newest"),
+            F.min(by_arrival).alias("oldest"),
+            F.max(by_arrival).alias("newest"),
             F.max(F.struct("size_bytes", "file_path")).alias("largest"),
-            F.bool_or(F.col("file_path").rlike(GLOB_CHARACTER)).alias("has_glob_names"),
+            F.bool_or(F.col("file_path").rlike(storage.GLOB_CHARACTER)).alias("has_glob_names"),
         )
         .collect()
     )
+
+
+def _select(spark: SparkSession, feed: Feed, directories: list[Row], depth: int) -> Selection:
+    """The taken `directories`, which must be complete from `depth` folders below the feed on."""
     taken = [row for row in directories if row.taken]
     if not taken:
         return Selection()
-
-    root = storage.qualify(manifest.sparkSession, feed.landing)
+    root = storage.qualify(spark, feed.landing)
 
     def location(path: str) -> str:
-        return escape_glob(f"{root}/{path}")
+        return storage.escape_glob(f"{root}/{path}")
 
-    covering = _covering_paths(files, directories, len(_chain(feed.name)) + depth)
+    covering = _covering_folders(directories, len(_chain(feed.name)) + depth)
+    within = [row for row in directories if not covering.isdisjoint(_chain(row.directory))]
+    left_out = [f"{root}/{row.directory}" for row in within if not row.taken]
+    largest = max(row.largest for row in taken)
     return Selection(
-        locations=sorted(map(location, set(covering))),
+        locations=sorted(map(location, covering)),
+        left_out=[storage.encoded(spark, directory) for directory in left_out],
         folders={row.directory: row.files for row in taken},
         size_bytes=sum(row.size_bytes for row in taken),
+        oldest=location(min(row.oldest for row in taken).file_path),
         newest=location(max(row.newest for row in taken).file_path),
-        largest=location(max(row.largest for row in taken).file_path),
-        has_glob_names=escape_glob(root) != root or any(row.has_glob_names for row in taken),
+        largest=location(largest.file_path),
+        largest_bytes=largest.size_bytes,
+        has_glob_names=storage.escape_glob(root) != root or any(r.has_glob_names for r in within),
     )
 
 
-def _covering_paths(files: DataFrame, directories: list[Row], depth: int) -> Iterator[str]:
-    """For each taken file, the highest folder from `depth` on that holds taken files only.
+def _covering_folders(directories: list[Row], depth: int) -> set[str]:
+    """For each taken directory, the highest folder from `depth` on with nothing else in it.
 
-    Files without such a folder are named one by one.
+    A directory that has an unwanted one below it has no such folder, and stands for itself.
     """
     mixed = {folder for row in directories if not row.taken for folder in _chain(row.directory)}
-    to_name = []
-    for directory in (row.directory for row in directories if row.taken):
-        if directory in mixed:
-            to_name.append(directory)
-        else:
-            candidates = _chain(directory)[depth - 1 :]
-            yield next((folder for folder in candidates if folder not in mixed), directory)
-    if to_name:
-        singles = files.where(F.col("taken") & F.col("directory").isin(to_name))
-        yield from (row.file_path for row in singles.select("file_path").collect())
+
+    def cover(directory: str) -> str:
+        candidates = _chain(directory)[depth - 1 :]
+        return next((folder for folder in candidates if folder not in mixed), directory)
+
+    return set(_outermost({cover(row.directory) for row in directories if row.taken}))
+
+
+def _outermost(folders: Collection[str]) -> list[str]:
+    """Those of `folders` that lie in none of the others."""
+    return [one for one in folders if not any(above in folders for above in _chain(one)[:-1])]
 
 
 def _chain(folder: str) -> list[str]:

@@ -3,9 +3,18 @@
 Rows never pass through here, and nothing here removes or replaces a file.
 """
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
+
+def escape_glob(path: str) -> str:
+    """Keep Spark from reading brackets, braces and wildcards in a path as a pattern."""
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
+
 
 def _resolve(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
@@ -18,6 +27,11 @@ def qualify(spark: SparkSession, uri: str) -> str:
     return file_system.makeQualified(path).toString().removesuffix("/")
 
 
+def encoded(spark: SparkSession, qualified: str) -> str:
+    """A qualified path as the `_metadata` column spells it, with `%20` for a space and so on."""
+    return _resolve(spark, qualified)[1].toUri().toString()
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, uri)
@@ -38,6 +52,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def folders_at(spark: SparkSession, root: str, depth: int) -> list[str]:
+    """The folders exactly `depth` levels below `root`, relative to it and sorted."""
+    file_system, pattern = _resolve(spark, escape_glob(root) + "/*" * depth)
+    found = (status for status in file_system.globStatus(pattern) or () if status.isDirectory())
+    return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, uri)

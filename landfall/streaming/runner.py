@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from landfall.session import default_setting, parallelism
 from landfall.tables.base import Origin, StreamPosition, Table, Written
 
 logger = logging.getLogger(__name__)
@@ -13,6 +14,8 @@ type Sink = Callable[[DataFrame, int], None]
 
 # Spark keeps this id in the checkpoint: it survives restarts, and a new checkpoint gets a new one.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
+# A file stream looks up each micro-batch's files again, by default with one task for every file.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def exactly_once(table: Table, write: Callable[[DataFrame, Origin], Written]) -> Sink:
@@ -36,5 +39,7 @@ def exactly_once(table: Table, write: Callable[[DataFrame, Origin], Written]) ->
 
 def run_until_caught_up(source: DataFrame, sink: Sink, checkpoint: str) -> None:
     """Process all that has arrived since the progress saved in `checkpoint`, then return."""
+    spark = source.sparkSession
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with default_setting(spark, _LISTING_TASKS_SETTING, parallelism(spark)):
+        writer.trigger(availableNow=True).start().awaitTermination()

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from landfall import storage
 from landfall.errors import ConcurrentCommit
-from landfall.sources.manifest import escape_glob
 
 _COLUMNS = """
     snapshot_id bigint, parent_id bigint, committed_at timestamp, operation string,
@@ -73,7 +72,7 @@ class History:
     def read(self) -> DataFrame:
         """One row per commit."""
         present = storage.exists(self._spark, self._folder)
-        folders = [escape_glob(self._folder)] if present else []
+        folders = [storage.escape_glob(self._folder)] if present else []
         return self._spark.read.schema(_COLUMNS).json(folders)
 
     def live_partitions(self) -> DataFrame:

@@ -23,6 +23,7 @@ TREE = {
     13: "feed/2024/11/23/_l=1.json",
     14: "feed/2024/11/23/json/m.json",
     15: "feed/2024/11/24/5/region=eu/n.json",
+    16: "feed/2024/11/22/sent again/2024/11/26/json",
 }
 
 
@@ -46,12 +47,12 @@ def taken(spark, feed, selection):
         ("2024/11/23", False, "json", [2, 3, 14]),
         ("2024/11/23", False, "json.gz", [4]),
         ("2024/11/24", False, "json", [5, 6, 15]),
-        ("2024", False, "json", [1, 2, 3, 5, 6, 8, 14, 15]),
+        ("2024", False, "json", [1, 2, 3, 5, 6, 8, 14, 15, 16]),
         ("2024/11/2", False, "json", []),
         ("2024/11/2*", False, "json", []),
         ("notes.json", False, "json", []),
-        ("2024/11/23", True, "json", [2, 3, 5, 6, 7]),
-        ("2024/11/24/05", True, "json", [6, 7]),
+        ("2024/11/23", True, "json", [2, 3, 5, 6, 7, 16]),
+        ("2024/11/24/05", True, "json", [6, 7, 16]),
         ("2025/1/1", True, "json", []),
     ],
 )
@@ -68,9 +69,21 @@ def test_overlapping_periods_take_each_file_once(spark, tree):
 
 def test_a_folder_of_many_files_reaches_the_reader_as_one_path(spark, landing):
     for number in range(40):
-        landing.put_lines(f"feed/2024/11/23/{number}.json", {"number": number})
-    selection = select_files(spark, landing.feed(), "2024/11/01", catchup=True)
-    assert (selection.files, len(selection.locations)) == (40, 1)
+        landing.put_lines(f"feed/2024/11/23/{number}.json.gz", {"number": number})
+    undated = landing.put("feed/2024/11/23/ü 100% [x]+/undated.json.gz", "")
+    undated.write_text("Made up for the test: no gzip, so opening it would fail the load.")
+
+    feed = landing.feed("json.gz")
+    selection = select_files(spark, feed, "2024/11/01", catchup=True)
+    assert len(selection.locations) == 1
+    assert taken(spark, feed, selection) == list(range(40))
+
+
+def test_a_long_history_is_listed_in_stretches(spark, tree, monkeypatch):
+    at_once = select_files(spark, tree.feed(), "2024/11/23", catchup=True)
+    monkeypatch.setattr("landfall.sources.selection._DAYS_PER_LISTING", 2)
+    in_stretches = select_files(spark, tree.feed(), "2024/11/23", catchup=True)
+    assert (in_stretches.locations, in_stretches.folders) == (at_once.locations, at_once.folders)
 
 
 def test_a_catchup_needs_a_real_start(spark, tree):
@@ -95,7 +108,7 @@ def test_odd_names_are_spelled_the_same_everywhere(spark, tmp_path):
 
     feed = landing.feed()
     rows = read_feed(spark, feed, select_files(spark, feed, "2024/11/23", catchup=True))
-    assert bag(rows.select("path", source_file(spark, landing.root))) == bag(zip(files, files))
+    assert bag(rows.select("path", source_file(rows, landing.root))) == bag(zip(files, files))
 
 
 def test_an_inventory_shows_what_the_stored_listing_missed(spark, landing, warehouse):

@@ -4,16 +4,20 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall import InvalidSettings
 from landfall.schemas import as_struct
+from landfall.sources import balance
 from landfall.sources.documents import xml_documents
-from landfall.sources.readers import AVRO_SOURCE, read_feed
+from landfall.sources.formats import AVRO_SOURCE
+from landfall.sources.manifest import source_file
+from landfall.sources.readers import read_feed
 from landfall.sources.selection import select_files
 from tests.helpers import bag, column, utc
 
 DAY = "feed/2024/11/23"
-# The second name needs another way to infer the schema of whole-file formats.
+# Spark's own inference for whole documents would take the second name for a pattern.
 either_name = pytest.mark.parametrize("name", ["plain", "odd [1]+{b}"])
 either_compression = pytest.mark.parametrize("gz", ["", ".gz"])
 
@@ -70,7 +74,7 @@ def test_strict_lines_give_one_row_each(spark, landing):
 @either_name
 @either_compression
 def test_multiline_json_gives_a_row_per_element(spark, landing, name, gz):
-    landing.put(f"{DAY}/{name}.json{gz}", '﻿[{"a":1,"t":"2024-01-01T01:02:03Z"},\n{"a":2}]')
+    landing.put(f"{DAY}/{name}.json{gz}", '\ufeff[{"a":1,"t":"2024-01-01T01:02:03Z"},\n{"a":2}]')
     landing.put(f"{DAY}/bare.json{gz}", '{\n"a":3}')
     landing.put(f"{DAY}/blank.json{gz}", " \n")
     rows = read(spark, landing.feed(f"json{gz}", multiline=True))
@@ -106,6 +110,28 @@ def test_xml_is_read_from_every_folder(spark, landing, name, gz):
     assert bag(rows) == bag([(1, (1.5, "EUR"), ["x", "y"], None), (2, None, None, 7)])
 
 
+@pytest.mark.parametrize(
+    "bodies",
+    [
+        ['<r><a><i x="1"/></a><b><c><i y="2"><i>3</i></i></c></b></r>'],
+        ['<?xml version="1.0"?>\n<!-- one -->\n<!DOCTYPE i>\n<i x="1"/>', "<html><p>no</p></html>"],
+        ["<r><i>1</i><i>2</i></r>"],
+        ['<r xmlns:n="urn:n"><i><n:x><![CDATA[</i>]]></n:x></i></r>'],
+    ],
+)
+def test_xml_gives_what_spark_itself_would_infer(spark, landing, bodies):
+    files = [str(landing.put(f"{DAY}/{number}.xml", body)) for number, body in enumerate(bodies)]
+    expected = spark.read.xml(files, rowTag="i")
+    rows = read(spark, landing.feed("xml", row_tag="i"))
+    assert (rows.schema, bag(rows)) == (expected.schema, bag(expected))
+
+
+@pytest.mark.parametrize("options", [{}, {"encoding": "UTF-16"}])
+def test_documents_in_another_encoding_keep_their_fields(spark, landing, options):
+    landing.put(f"{DAY}/a.json", '{"é": 1}'.encode("utf-16"))
+    assert column(read(spark, landing.feed(multiline=True, options=options)), "`é`") == [1]
+
+
 @either_name
 def test_ill_formed_xml_does_not_stop_a_load(spark, landing, name):
     landing.put(f"{DAY}/{name}.xml", '<r><i id="1"/></r>')
@@ -121,7 +147,7 @@ def test_ill_formed_xml_bodies_give_no_records(spark):
 
 
 @pytest.mark.parametrize(("file_type", "source"), [("avro", AVRO_SOURCE), ("parquet", "parquet")])
-def test_typed_files_keep_their_types_and_newer_fields(spark, landing, tmp_path, file_type, source):
+def test_typed_files_keep_their_types_and_all_fields(spark, landing, tmp_path, file_type, source):
     def deliver(name, row, schema):
         spark.createDataFrame([row], schema).coalesce(1).write.save(str(tmp_path / name), source)
         (part,) = (tmp_path / name).glob("part-*")
@@ -130,12 +156,13 @@ def test_typed_files_keep_their_types_and_newer_fields(spark, landing, tmp_path,
     schema = "i int, d decimal(5,2), day date, t timestamp, l array<string>, s struct<a:int>"
     row = (1, Decimal("1.50"), date(2024, 1, 1), utc("2024-01-01T00:00:00.000001"), [], (None,))
     landing.put(f"{DAY}/0 empty.{file_type}", "")
-    deliver("a", row, schema)
+    deliver("a", (*row, "old"), f"{schema}, dropped string")
     deliver("b [1]", (*row, "new"), f"{schema}, added string")
 
     rows = read(spark, landing.feed(file_type))
-    assert rows.schema == as_struct(f"{schema}, added string")
-    assert bag(rows) == bag([(*row, None), (*row, "new")])
+    assert rows.drop("dropped").schema == as_struct(f"{schema}, added string")
+    assert bag(rows.drop("dropped")) == bag([(*row, None), (*row, "new")])
+    assert column(rows, "dropped") == ["old", None]
 
 
 def test_hints_and_declared_schemas_decide_types(spark, landing):
@@ -144,3 +171,33 @@ def test_hints_and_declared_schemas_decide_types(spark, landing):
     assert hinted.schema == as_struct("score bigint, year string")
     declared = read(spark, landing.feed(schema="score double, absent int"))
     assert bag(declared) == bag([(7.0, None)])
+
+
+def tasks_with_rows(rows):
+    return len(set(column(rows.withColumn("task", F.spark_partition_id()), "task")))
+
+
+@pytest.mark.parametrize("strict_lines", [False, True])
+def test_an_oversized_gzip_file_is_parsed_by_many_tasks(spark, landing, monkeypatch, strict_lines):
+    odd = ['[{"a":2},{"a":3}]', "[]", "[1]", '{"a":4}{"a":5}', "{'a':6}", '{"a":7,', "null", "7", " "]
+    path = f"{DAY}/a.json.gz"
+    landing.put(path, "\n".join(['{"a":1,"t":"2024-01-01T01:02:03"}'] * 50 + odd))
+    feed = landing.feed("json.gz", strict_lines=strict_lines)
+    in_one_task = read(spark, feed)
+
+    monkeypatch.setattr(balance, "_OVERSIZE_BYTES", 0)
+    monkeypatch.setattr(balance, "_TASK_BYTES", (100, 100))
+    dealt_out = read(spark, feed)
+    assert (dealt_out.schema, bag(dealt_out)) == (in_one_task.schema, bag(in_one_task))
+    assert tasks_with_rows(dealt_out) > 4 * tasks_with_rows(in_one_task)
+    assert set(bag(dealt_out.select(source_file(dealt_out, landing.root)))) == {(path,)}
+
+
+def test_a_swarm_of_tiny_files_is_gathered_into_few_tasks(spark, landing, monkeypatch):
+    for number in range(20):
+        landing.put(f"{DAY}/{number}.csv", f"a\n{number}\n")
+    scattered = read(spark, landing.feed("csv"))
+    monkeypatch.setattr(balance, "_SWARM_FILES", 20)
+    gathered = read(spark, landing.feed("csv"))
+    assert bag(gathered) == bag(scattered)
+    assert tasks_with_rows(gathered) == 1
