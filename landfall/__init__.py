@@ -3,6 +3,7 @@
 from landfall.errors import ConcurrentCommit, ForeignTable, InvalidSettings, SchemaConflict
 from landfall.operators.rules import FEED_RULES, Rule
 from landfall.plans.backfill import backfill
+from landfall.plans.configured import LoadSettings, run_load
 from landfall.plans.ingest import LoadReport, ingest
 from landfall.sources.feed import Feed
 from landfall.streaming.ingest import follow_feed
@@ -18,6 +19,7 @@ __all__ = [
     "IcebergTable",
     "InvalidSettings",
     "LoadReport",
+    "LoadSettings",
     "ParquetTable",
     "Rule",
     "SchemaConflict",
@@ -25,4 +27,5 @@ __all__ = [
     "backfill",
     "follow_feed",
     "ingest",
+    "run_load",
 ]

@@ -1,9 +1,10 @@
-"""The command line. Batch loads print their outcome as JSON lines, for a scheduler to pick up."""
+"""The command line. Loads print their outcome as JSON lines, for a scheduler to pick up."""
 
 import argparse
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
@@ -15,20 +16,25 @@ from landfall.intel import jobs as intel_jobs
 from landfall.learning import jobs as learning_jobs
 from landfall.monitoring import jobs as monitoring_jobs
 from landfall.operators import jobs as step_jobs
-from landfall.operators.stamping import GRAINS
+from landfall.operators.rules import FEED_RULES, Rules
+from landfall.operators.stamping import DAY_FORMAT, HOUR_FORMAT, grain_of
 from landfall.plans.backfill import backfill
-from landfall.plans.configured import ingest_configured
-from landfall.plans.ingest import ingest
+from landfall.plans.configured import LoadSettings, ingest_configured, run_load
+from landfall.plans.inventory import export_logs
 from landfall.plans.onboarding import onboard_feeds
 from landfall.session import build_session
 from landfall.sources import jobs as selection_jobs
+from landfall.sources import presets
 from landfall.sources.feed import FILE_TYPES, Feed
 from landfall.streaming.ingest import follow_feed
 from landfall.tables.base import DEFAULT_PARTITION_FIELD, WRITE_MODES, Table
+from landfall.tables.maintenance import DEFAULT_FILE_BYTES, compact, remove_repeats
 from landfall.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+type AddOption = Callable[..., argparse.Action]
+
 EXIT_FAILED = 1
 EXIT_REFUSED = 2
 
@@ -39,6 +45,9 @@ JOBS: Mapping[str, Callable[[SparkSession, str], DataFrame]] = {
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# An option that takes two values and may be given any number of times.
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -54,60 +63,93 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load one period of a feed, or catch up from it."""
-    report = ingest(
-        _feed(args),
-        _table(spark, args),
+    settings = LoadSettings(
+        table_name=args.table,
+        feed=args.feed,
+        file_type=args.file_type,
+        json_multiline=args.multiline,
+        xml_row_tag=args.row_tag,
+        partition_field=args.partition_field,
+        partition_format=args.partition_format,
+        write_mode=args.mode,
+    )
+    report = run_load(
+        settings,
+        args.landing,
+        _warehouse(spark, args),
         args.period,
         catchup=args.catchup,
-        mode=args.mode,
-        grain=args.grain,
         loaded_at=args.loaded_at,
+        rules=_rules(args),
+        dry_run=args.dry_run,
+        **_reading(args),
     )
-    _print(vars(report))
+    _print(vars(report) | {"schema_changes": list(map(str, report.schema_changes))})
     return args.skip_exit_code if report.status == "skipped" else 0
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the files of a feed that have landed since the last run."""
-    follow_feed(
+    commits = follow_feed(
         _feed(args),
         _table(spark, args),
         args.checkpoint,
-        grain=args.grain,
+        grain=grain_of(args.partition_format),
         loaded_at=args.loaded_at,
+        rules=_rules(args),
         batch_bytes=args.batch_bytes,
     )
+    for commit in commits:
+        _print(commit._asdict())
     return 0
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a range of days, each into the partition of its own date."""
-    for report in backfill(_feed(args), _table(spark, args), args.first_day, args.last_day):
+    table = _table(spark, args)
+    for report in backfill(_feed(args), table, args.first_day, args.last_day, rules=_rules(args)):
         _print(report._asdict())
     return 0
 
 
 def _load_all(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load one period for every feed in a settings file."""
-    configs = spark.read.json(args.settings, SCHEMAS["feed_configs"], mode="FAILFAST")
     outcomes = ingest_configured(
-        configs,
+        spark.read.json(args.settings, SCHEMAS["feed_configs"], mode="FAILFAST"),
         args.landing,
         _warehouse(spark, args),
         args.period,
         catchup=args.catchup,
         loaded_at=args.loaded_at,
-    ).collect()
-    for outcome in outcomes:
-        _print(outcome.asDict())
-    return EXIT_FAILED if any(outcome.problem for outcome in outcomes) else 0
+        rules=_rules(args),
+    )
+    _print_summary(outcomes)
+    return 0 if outcomes.dropna(subset=["problem"]).isEmpty() else EXIT_FAILED
 
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> int:
     """Create a table for every feed that has none, working out its settings from its files."""
-    columns = onboard_feeds(args.landing, _warehouse(spark, args), args.start)
-    for column in columns.collect():
-        _print(column.asDict())
+    _print_summary(onboard_feeds(args.landing, _warehouse(spark, args), args.start))
+    return 0
+
+
+def _dedupe(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Remove repeated rows from the partitions of a table that have any."""
+    _print_summary(remove_repeats(_table(spark, args)))
+    return 0
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rewrite the partitions of a Parquet table that have many small files."""
+    if args.iceberg_catalog:
+        raise InvalidSettings("Iceberg tables are compacted by their own rewrite_data_files")
+    _print_summary(compact(_table(spark, args), args.file_bytes))
+    return 0
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the listing, the run log and all commits as datasets for the monitoring reports."""
+    export_logs(args.landing, _warehouse(spark, args), args.data)
     return 0
 
 
@@ -121,18 +163,22 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _reading(args: argparse.Namespace) -> dict[str, object]:
+    return {
+        "strict_lines": args.strict_lines,
+        "schema": args.schema,
+        "hints": args.hints,
+        "options": dict(args.option),
+    }
+
+
 def _feed(args: argparse.Namespace) -> Feed:
-    return Feed(
-        args.landing,
-        args.feed,
-        args.file_type,
-        multiline=args.multiline,
-        strict_lines=args.strict_lines,
-        row_tag=args.row_tag,
-        schema=args.schema,
-        hints=args.hints,
-        options=dict(args.option),
-    )
+    layout = {"multiline": args.multiline, "row_tag": args.row_tag, **_reading(args)}
+    return presets.complete(Feed(args.landing, args.feed, args.file_type, **layout))
+
+
+def _rules(args: argparse.Namespace) -> Rules:
+    return {**FEED_RULES, **{table: pkgutil.resolve_name(name) for table, name in args.rule}}
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -147,70 +193,98 @@ def _print(outcome: Mapping[str, object]) -> None:
     print(json.dumps(outcome, default=str), flush=True)
 
 
-def _place_options(parser: argparse.ArgumentParser) -> None:
-    add = parser.add_argument
+def _print_summary(summary: DataFrame) -> None:
+    """Print a result that has one row per table, column or partition."""
+    for row in summary.collect():
+        _print(row.asDict())
+
+
+def _landing_options(add: AddOption) -> None:
     add("--landing", required=True, help="root URI of the landing area")
+
+
+def _warehouse_options(add: AddOption) -> None:
     add("--warehouse", required=True, help="tables are kept at WAREHOUSE/NAMESPACE/TABLE")
     add("--namespace", required=True)
     add("--iceberg-catalog", help="write Iceberg tables to this catalog instead of Parquet tables")
 
 
-def _feed_options(parser: argparse.ArgumentParser) -> None:
-    add = parser.add_argument
+def _table_options(add: AddOption) -> None:
+    _warehouse_options(add)
+    add("--table", required=True, help="the target table; its name also chooses the feed rule")
+    add("--partition-field", default=DEFAULT_PARTITION_FIELD, help="the stamp's column")
+
+
+def _feed_options(add: AddOption) -> None:
+    _landing_options(add)
     add("--feed", required=True, help="the feed's folder below the landing root")
-    add("--file-type", required=True, choices=FILE_TYPES)
+    add("--file-type", required=True, help=f"one of: {', '.join(FILE_TYPES)}")
     add("--multiline", action="store_true", help="each JSON file is one document")
     add("--strict-lines", action="store_true", help="exactly one row per non-blank JSON line")
     add("--row-tag", help="the XML element that makes a row")
     add("--schema", help="declare the schema, as in 'id bigint, name string', and skip inference")
     add("--hints", help="types for some of the inferred fields, spelled like --schema")
-    add("--option", nargs=2, action="append", default=[], help="a Spark reader option and value")
-    add("--table", required=True, help="the target table; its name also chooses the feed rule")
-    add("--partition-field", default=DEFAULT_PARTITION_FIELD, help="the stamp's column")
+    add("--option", **_PAIRS, metavar=("NAME", "VALUE"), help="an option for Spark's reader")
+
 
+def _rule_options(add: AddOption) -> None:
+    add("--rule", **_PAIRS, metavar=("TABLE", "MODULE:FUNCTION"), help="a table's own clean-up")
 
-def _period_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--period", required=True, help="such as 2024/11/23 or 2024/11/23/05")
-    parser.add_argument("--catchup", action="store_true", help="also take all later periods")
+
+def _period_options(add: AddOption) -> None:
+    add("--period", required=True, help="such as 2024/11/23 or 2024/11/23/05")
+    add("--catchup", action="store_true", help="also take all later periods")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="landfall", description=__doc__)
-    parser.add_argument("--verbose", action="store_true", help="also log every file that is read")
+    parser.add_argument("--verbose", action="store_true", help="also log every file that is taken")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *option_groups: Callable) -> Callable:
+    def command(name: str, run: Callable, *groups: Callable[[AddOption], None]) -> AddOption:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for add_options in option_groups:
-            add_options(subparser)
+        for add_options in groups:
+            add_options(subparser.add_argument)
         return subparser.add_argument
 
-    load = command("load", _load, _place_options, _feed_options, _period_options)
-    load("--mode", choices=WRITE_MODES, default="append")
+    one_feed = (_feed_options, _table_options, _rule_options)
+    all_feeds = (_landing_options, _warehouse_options)
+
+    load = command("load", _load, *one_feed, _period_options)
+    load("--mode", help=f"one of: {', '.join(WRITE_MODES)}; append by default")
+    load("--dry-run", action="store_true", help="report files and schema changes, write nothing")
     load("--skip-exit-code", type=int, default=0, help="the exit code if no file matches")
 
-    follow = command("follow", _follow, _place_options, _feed_options)
+    follow = command("follow", _follow, *one_feed)
     follow("--checkpoint", required=True, help="the folder that remembers which files were read")
     follow("--batch-bytes", type=int, help="commit after about this much input")
 
-    days = command("backfill", _backfill, _place_options, _feed_options)
+    days = command("backfill", _backfill, *one_feed)
     days("--first-day", required=True, type=date.fromisoformat)
     days("--last-day", required=True, type=date.fromisoformat)
 
-    load_all = command("load-all", _load_all, _place_options, _period_options)
+    load_all = command("load-all", _load_all, *all_feeds, _period_options, _rule_options)
     load_all("--settings", required=True, help="JSON lines with the fields of feed_configs")
 
-    onboard = command("onboard", _onboard, _place_options)
+    onboard = command("onboard", _onboard, *all_feeds)
     onboard("--start", required=True, help="the first period to load")
 
+    command("dedupe", _dedupe, _table_options)
+    tidy = command("compact", _compact, _table_options)
+    tidy("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="the file size to aim for")
+
+    export = command("export", _export, *all_feeds)
+    export("--data", required=True, help="a new folder for the datasets")
+
     report = command("report", _report)
     report("job", choices=sorted(JOBS), metavar="JOB", help="one of: %(choices)s")
     report("--data", required=True, help="the folder of datasets")
     report("--output", help="a new folder for the result; without it, the first rows are shown")
 
     for add in (load, follow):
-        add("--grain", choices=GRAINS, default="day", help="stamp the day or the hour of the load")
+        stamps = f"'{DAY_FORMAT}' stamps the day of the load, '{HOUR_FORMAT}' its hour"
+        add("--partition-format", default=DAY_FORMAT, help=stamps)
     for add in (load, follow, load_all):
         add("--loaded-at", type=datetime.fromisoformat, help="the load time; now by default")
     return parser

@@ -6,6 +6,8 @@ Eight archive the content of landed files, by record, by line or whole, each row
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.schemas import as_struct
+
 SCANNER_RECORD = """
     ip string, seen_at timestamp, classification string, actor string, packets bigint,
     tags array<string>, cve array<string>,
@@ -65,6 +67,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_dataset(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Store rows as a dataset that must not exist yet. Columns that they lack are null."""
+    rows.to(as_struct(SCHEMAS[name])).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several datasets, in the order named."""
     return [read_dataset(spark, data_dir, name) for name in names]

@@ -8,8 +8,8 @@ class InvalidSettings(ValueError):
     """A load was asked for with settings that can never work."""
 
 
-class Conflict(NamedTuple):
-    """A batch field that a table cannot take. `table_type` is None if the table lacks it."""
+class FieldChange(NamedTuple):
+    """A batch field that a table has in another type or, if `table_type` is None, not at all."""
 
     path: tuple[str, ...]
     table_type: str | None
@@ -23,7 +23,7 @@ class Conflict(NamedTuple):
 class SchemaConflict(Exception):
     """A batch does not fit its table. Raised before anything is written."""
 
-    def __init__(self, conflicts: Iterable[Conflict]):
+    def __init__(self, conflicts: Iterable[FieldChange]):
         self.conflicts = sorted(conflicts, key=lambda conflict: conflict.path)
         super().__init__("; ".join(map(str, self.conflicts)))
 

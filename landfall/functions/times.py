@@ -24,7 +24,7 @@ def parse_instant(text: ColumnOrName) -> Column:
     text = F.trim(text)
     omitted = (
         F.when(F.length(text) == len("yyyy-MM-dd"), "T00:00:00Z")
-        .when(text.rlike(rf"{_ZONE}\z"), "")
+        .when(text.endswith("Z") | F.substring(text, -len("+HH:mm"), 1).isin("+", "-"), "")
         .otherwise("Z")
     )
     return F.when(text.rlike(_TIME_TEXT), F.concat(text, omitted).try_cast("timestamp"))

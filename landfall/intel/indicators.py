@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import paths
+from landfall.functions.columns import computed_once
 from landfall.functions.text import match_key
 from landfall.intel.reports import attributes
 from landfall.intel.stix import bundle_objects
@@ -27,8 +28,8 @@ _INDICATOR = ["kind", "value"]
 def _as_indicators(rows: DataFrame, label: Column, kinds: Mapping[str, str]) -> DataFrame:
     """Add the `kind` that `label` stands for and normalise `value`; drop rows lacking either."""
     kind = F.coalesce(*(F.when(label == name, kind) for name, kind in kinds.items()))
-    indicators = rows.withColumns({"kind": kind, "value": match_key("value")})
-    return indicators.where(F.col("kind").isNotNull() & (F.col("value") != ""))
+    known = rows.withColumn("kind", kind).dropna(subset=["kind"])
+    return known.withColumn("value", computed_once(match_key("value"))).where(F.col("value") != "")
 
 
 def reported_indicators(envelopes: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def sightings(envelopes: DataFrame, scans: DataFrame, hits: DataFrame) -> DataFr
     """
 
     def observed(rows: DataFrame, kind: str, value: str, time: str) -> DataFrame:
-        return rows.select(F.lit(kind), match_key(value), time).toDF(*_INDICATOR, "at")
+        key = computed_once(match_key(value))
+        return rows.select(F.lit(kind), key, time).toDF(*_INDICATOR, "at")
 
     seen = (
         observed(scans, "ip", "ip", "seen_at")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import network
+from landfall.functions.columns import computed_once
 from landfall.functions.times import utc_day
 from landfall.operators.joins import lookup_join
 from landfall.operators.ordered import as_of_join
@@ -68,8 +69,8 @@ def match_services(scans: DataFrame, networks: DataFrame) -> DataFrame:
     candidates = (
         scans.groupBy("ip")
         .agg(F.count("*").alias("records"))
-        .where(network.is_ipv4("ip"))
-        .withColumn("address", network.ipv4_number("ip"))
+        .withColumn("address", computed_once(network.ipv4_number("ip")))
+        .dropna(subset=["address"])
         .withColumn("length", F.explode_outer(lengths))
         .withColumn("start", network.network_start(F.col("address"), F.col("length")))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.times import DAY_S, parse_instant
+from landfall.functions.times import parse_instant
 from landfall.operators.ordered import latest_per_key, value_intervals
 from landfall.sources.documents import json_objects, xml_documents
 from landfall.tables.base import Table, Written
@@ -60,7 +60,7 @@ def status_history(vuln_lines: DataFrame) -> DataFrame:
     """The intervals over which each entry kept one status, without gaps or overlaps."""
     dated = revisions(vuln_lines, "vuln_status").dropna(subset=["last_modified"])
     per_instant = latest_per_key(dated, ["id", "last_modified"], _DELIVERY_ORDER)
-    intervals = value_intervals(per_instant, ["id"], "last_modified", "vuln_status", DAY_S)
+    intervals = value_intervals(per_instant, ["id"], "last_modified", "vuln_status")
     return intervals.withColumnRenamed("observations", "revisions")
 
 

@@ -1,9 +1,12 @@
-"""Reports on commit histories: `table_snapshots`, or the `history()` of any table."""
+"""Reports on commit histories: `table_snapshots`, or the `history()` of any table.
+
+Reports on partitions leave out commits without a single load stamp, such as backfills and merges.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.times import DAY_S, utc_day, utc_hour
+from landfall.functions.times import utc_day, utc_hour
 from landfall.operators.graphs import walk_to_roots
 from landfall.operators.joins import lookup_join
 from landfall.operators.ordered import as_of_join, fold_preceding, latest_per_key
@@ -44,7 +47,7 @@ def daily_throughput(snapshots: DataFrame) -> DataFrame:
 
 def live_records(snapshots: DataFrame) -> DataFrame:
     """Per table partition, the records that it should hold now and those overwritten since."""
-    commits = snapshots.withColumn("position", F.struct(*_COMMIT_ORDER))
+    commits = snapshots.dropna(subset=_PARTITION).withColumn("position", F.struct(*_COMMIT_ORDER))
     resets = (
         commits.where(_replaces_partition())
         .groupBy(_PARTITION)
@@ -72,7 +75,7 @@ def replaced_loads(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     overwrite = F.when(_replaces_partition(), F.struct(*_COMMIT_ORDER, "period_text"))
     commits = lookup_join(snapshots, runs.select("run_id", "period_text"), ["run_id"], "left")
     followed = fold_preceding(
-        commits.withColumn("successor", overwrite),
+        commits.dropna(subset=_PARTITION).withColumn("successor", overwrite),
         "successor",
         F.min,
         keys=_PARTITION,
@@ -150,7 +153,6 @@ def _compare_columns(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
         row_time="started_at",
         fact_time="committed_at",
         strictly_before=True,
-        block_s=DAY_S,
     )
     names = F.array_distinct(F.array_compact("batch_columns.name"))
     return (

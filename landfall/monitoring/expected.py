@@ -97,6 +97,23 @@ ARGUMENT_PROBLEMS = f"""
     )
 """
 
+RUN_OUTCOMES = f"""
+    SELECT run_id, started_at, table_name, period_text,
+        CASE WHEN is_committed THEN 'committed' WHEN NOT valid THEN 'invalid'
+            WHEN batch_columns IS NULL THEN 'nothing_read' ELSE 'not_committed' END AS outcome,
+        (SELECT sum(added_records) FROM table_snapshots WHERE run_id = r.run_id)::BIGINT AS records
+    FROM {_RUNS} r JOIN ({ARGUMENT_PROBLEMS}) USING (run_id)
+"""
+
+UNCLAIMED_FILES = f"""
+    SELECT file_path, feed, size_bytes,
+        CASE WHEN count(run_id) = 0 THEN 'unknown_feed'
+            WHEN count(*) FILTER (ends_with(file_path, file_type)) = 0 THEN 'other_type'
+            WHEN period IS NULL THEN 'no_period' END AS reason
+    FROM {DATA_FILES} LEFT JOIN ingest_runs USING (feed)
+    GROUP BY file_path, feed, size_bytes, period HAVING reason IS NOT NULL
+"""
+
 _RUN_TAKES_FILE = """
     r.feed = f.feed AND ends_with(f.file_path, r.file_type) AND if(r.catchup,
         f.period >= r.first_period, starts_with(f.file_path, r.feed || '/' || r.period_text || '/'))
@@ -306,3 +323,33 @@ COLUMN_PROFILES = " UNION ALL ".join(
     """
     for column in PROFILED_SCANNER_COLUMNS
 )
+
+_SERVICE_HEADER = "ip_range,name,category,trust_level,description,scan_time"
+_JSON_FAULT = "if(json_valid(body), NULL, 'invalid_json')"
+_FAULTS = {
+    "service_files": rf"if(regexp_matches(body, '^{_SERVICE_HEADER}\r*(\n|$)'), NULL, 'other_header')",
+    "exposure_files": _JSON_FAULT,
+    "stix_files": _JSON_FAULT,
+    "advisory_files": r"if(regexp_matches(body, '</bulletin>\s*$'), NULL, 'invalid_xml')",
+}
+DAMAGED_FILES = " UNION ALL ".join(
+    rf"""
+    SELECT file_path, {sql.FEED} AS feed, strlen(body) AS size_bytes,
+        CASE WHEN NOT {sql.has_content("body")} THEN 'blank'
+            WHEN regexp_matches(lower(body), '^\s*<(!doctype\s+)?html') THEN 'error_page'
+            ELSE {fault} END AS problem
+    FROM {name} WHERE problem IS NOT NULL
+    """
+    for name, fault in _FAULTS.items()
+)
+
+RECORD_LATENESS = f"""
+    SELECT {sql.FEED} AS feed, (({sql.PERIOD})::DATE - event_time::DATE)::INT AS days_late,
+        count(*) AS records, count(DISTINCT file_path) AS files
+    FROM (
+        SELECT file_path, seen_at AS event_time FROM scan_records
+        UNION ALL SELECT file_path, hit_at FROM sinkhole_hits
+        UNION ALL SELECT file_path, {sql.epoch("event.timestamp")} FROM event_envelopes
+    )
+    WHERE days_late IS NOT NULL GROUP BY ALL
+"""

@@ -1,11 +1,16 @@
 """The monitoring reports as jobs over a folder of datasets; see `landfall.datasets`."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.datasets import read_dataset, read_datasets
-from landfall.monitoring import commits, landing, quality, runs
+from landfall.functions.times import parse_epoch
+from landfall.monitoring import commits, deliveries, landing, quality, runs
+from landfall.schemas import as_struct
+from landfall.sources.presets import SERVICE_RECORD
 
 PROFILED_SCANNER_COLUMNS = (
     "ip",
@@ -76,6 +81,16 @@ def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.check_arguments(read_dataset(spark, data_dir, "ingest_runs"))
 
 
+def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each requested load committed and, if not, how far it got."""
+    return runs.outcomes(*read_datasets(spark, data_dir, "ingest_runs", "table_snapshots"))
+
+
+def unclaimed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that catch-ups pass over in silence, because of their feed, suffix or folder."""
+    return runs.unclaimed_files(*read_datasets(spark, data_dir, "landing_files", "ingest_runs"))
+
+
 def plan_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each requested load would read, and which would be skipped."""
     return runs.dry_run(*read_datasets(spark, data_dir, "ingest_runs", "landing_files"))
@@ -134,6 +149,30 @@ def schema_changed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return commits.changed_types(*read_datasets(spark, data_dir, "ingest_runs", "table_snapshots"))
 
 
+def damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that are blank, broken or not what their feed sends, to be asked for again."""
+    faults = {
+        "service_files": deliveries.csv_fault(as_struct(SERVICE_RECORD).names),
+        "exposure_files": deliveries.json_fault(),
+        "stix_files": deliveries.json_fault(),
+        "advisory_files": deliveries.xml_fault(),
+    }
+    files = read_datasets(spark, data_dir, *faults)
+    return reduce(DataFrame.union, map(deliveries.damaged_files, files, faults.values()))
+
+
+def record_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the event each feed's records arrive."""
+    scans, hits, envelopes = read_datasets(
+        spark, data_dir, "scan_records", "sinkhole_hits", "event_envelopes"
+    )
+    return deliveries.record_lateness(
+        (scans, F.col("seen_at")),
+        (hits, F.col("hit_at")),
+        (envelopes, parse_epoch("event.timestamp")),
+    )
+
+
 def rule_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values the feed rules turn into null because they cannot read them."""
     inputs = read_datasets(spark, data_dir, "event_envelopes", "service_files", "vuln_lines")

@@ -5,8 +5,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from landfall.functions import paths
+from landfall.functions.columns import computed_once
 from landfall.functions.json_text import is_json_object, read_json
 from landfall.functions.times import utc_day
 from landfall.operators.reshape import as_text
@@ -19,7 +21,7 @@ from landfall.workspace import cut_lineage
 
 def with_delivery_day(rows: DataFrame) -> DataFrame:
     """The rows whose file has a period, with that period's `day` in place of `file_path`."""
-    day = utc_day(paths.file_period("file_path"))
+    day = computed_once(utc_day(paths.file_period("file_path")))
     return rows.withColumn("day", day).dropna(subset=["day"]).drop("file_path")
 
 
@@ -28,12 +30,17 @@ def profile_columns(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFra
 
     `columns` may reach into structs, as in `metadata.asn`. All are profiled in a single scan.
     """
-    texts = [
-        as_text(F.col(path), type_at(rows.schema, *path.split("."))).alias(path) for path in columns
-    ]
+
+    def text(path: str) -> Column:
+        data_type = type_at(rows.schema, *path.split("."))
+        # Instants need only be told apart, which is much cheaper than spelling them out.
+        if isinstance(data_type, TimestampType):
+            return F.unix_micros(path).cast("string").alias(path)
+        return as_text(F.col(path), data_type).alias(path)
+
     value, count = F.col("value"), F.col("count")
     return (
-        rows.unpivot([by], texts, "column_name", "value")
+        rows.unpivot([by], list(map(text, columns)), "column_name", "value")
         .groupBy(by, "column_name", "value")
         .count()
         .groupBy(by, "column_name")

@@ -5,7 +5,7 @@ grow with runs times files. Files are summed by folder, period loads are matched
 and catch-ups read a running total along the calendar.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import paths
@@ -16,13 +16,13 @@ from landfall.operators.stamping import GRAIN_OF_FORMAT
 from landfall.sources.feed import FILE_TYPES
 from landfall.sources.manifest import data_files
 from landfall.tables.base import WRITE_MODES
+from landfall.workspace import cut_lineage
 
 _REQUIRED_ARGUMENTS = ("feed", "table_name", "period_text", "file_type", "partition_format")
 _SOURCE = ["feed", "file_type"]
 
 
-def check_arguments(runs: DataFrame) -> DataFrame:
-    """For each run, all the reasons for which the loader would refuse its arguments."""
+def _problems() -> Column:
     has_row_tag = F.length(F.coalesce("xml_row_tag", F.lit(""))) > 0
     unreal_period = F.col("period_text").isNotNull() & paths.period_start("period_text").isNull()
     faults = {
@@ -33,8 +33,12 @@ def check_arguments(runs: DataFrame) -> DataFrame:
         "missing_row_tag": F.col("file_type").isin("xml", "xml.gz") & ~has_row_tag,
         "bad_partition_format": ~F.col("partition_format").isin(*GRAIN_OF_FORMAT),
     }
-    problems = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
-    return runs.withColumn("problems", problems).select(
+    return F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
+
+
+def check_arguments(runs: DataFrame) -> DataFrame:
+    """For each run, all the reasons for which the loader would refuse its arguments."""
+    return runs.withColumn("problems", _problems()).select(
         "run_id",
         (F.size("problems") == 0).alias("valid"),
         "problems",
@@ -42,6 +46,26 @@ def check_arguments(runs: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What became of each run, and the `records` that it added.
+
+    The `outcome` is `committed` or else, by how far the run got, `invalid`, `nothing_read` or
+    `not_committed`. The last means that its batch was refused or that it died while writing.
+    """
+    commits = snapshots.groupBy("run_id").agg(
+        F.lit(True).alias("committed"), F.sum("added_records").alias("records")
+    )
+    outcome = (
+        F.when(F.col("committed"), "committed")
+        .when(F.size(_problems()) > 0, "invalid")
+        .when(F.col("batch_columns").isNull(), "nothing_read")
+        .otherwise("not_committed")
+    )
+    return runs.join(commits, "run_id", "left").select(
+        "run_id", "started_at", "table_name", "period_text", outcome.alias("outcome"), "records"
+    )
+
+
 def _with_scope(runs: DataFrame) -> DataFrame:
     """Say what a run asks for: a `folder` below its feed or, for a catch-up, a first `period`."""
     return runs.withColumns(
@@ -52,26 +76,32 @@ def _with_scope(runs: DataFrame) -> DataFrame:
     )
 
 
-def _typed_directories(manifest: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per directory and requested file type, the number and size of the data files of that type.
+def _with_endings(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each file with its `feed`, once per ending that may be the `file_type` of some run.
 
     A type is a suffix of any length, so each path offers one ending per length in use, and
-    "ends with" becomes an equality.
+    "ends with" becomes an equality. A one-byte hash rules out most endings before any shuffle,
+    and keeps what every task must know small however many types the runs name.
     """
-    lengths = runs.agg(F.collect_set(F.length("file_type"))).scalar()
+    mark = F.hash("file_type").bitwiseAND(0xFF)
+    hint = F.struct(F.length("file_type").alias("length"), mark.alias("mark"))
+    return (
+        files.select("*", F.inline(runs.agg(F.collect_set(hint)).scalar()))
+        .withColumn("file_type", F.right("file_path", "length"))
+        .where((F.length("file_type") == F.col("length")) & (mark == F.col("mark")))
+        .withColumn("feed", paths.feed_of("file_path"))
+    )
+
+
+def _typed_directories(manifest: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per directory and requested file type, the number and size of the data files of that type."""
     endings = (
-        data_files(manifest)
-        .withColumn("length", F.explode(lengths))
-        .where(F.col("length") <= F.length("file_path"))
-        .groupBy(
-            paths.feed_of("file_path").alias("feed"),
-            F.right("file_path", "length").alias("file_type"),
-            paths.directory_of("file_path").alias("directory"),
-        )
+        _with_endings(data_files(manifest), runs)
+        .groupBy(*_SOURCE, paths.directory_of("file_path").alias("directory"))
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
     )
     requested = lookup_join(endings, runs.select(_SOURCE).distinct(), _SOURCE)
-    return requested.withColumn("period", paths.folder_period("directory"))
+    return cut_lineage(requested.withColumn("period", paths.folder_period("directory")))
 
 
 def _by_folder(directories: DataFrame) -> DataFrame:
@@ -107,6 +137,29 @@ def dry_run(runs: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def unclaimed_files(manifest: DataFrame, runs: DataFrame) -> DataFrame:
+    """The data files that no catch-up like those in the log would take, however early it started.
+
+    The `reason` is the first that applies: `unknown_feed` if no run names the feed, `other_type`
+    if none of those that do asks for the file's type, or `no_period`.
+    """
+    files = data_files(manifest).withColumn("feed", paths.feed_of("file_path"))
+    sources = runs.select(_SOURCE).distinct()
+    known = sources.select("feed", F.lit(True).alias("is_known")).distinct()
+    asked_for = lookup_join(_with_endings(files, runs), sources, _SOURCE, "left_semi")
+    typed = asked_for.select("file_path", F.lit(True).alias("is_asked_for")).distinct()
+    reason = (
+        F.when(F.col("is_known").isNull(), "unknown_feed")
+        .when(F.col("is_asked_for").isNull(), "other_type")
+        .when(paths.file_period("file_path").isNull(), "no_period")
+    )
+    return (
+        lookup_join(files.join(typed, "file_path", "left"), known, ["feed"], "left")
+        .select("file_path", "feed", "size_bytes", reason.alias("reason"))
+        .dropna(subset=["reason"])
+    )
+
+
 def _with_outcome(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add whether each run `committed` anything."""
     commits = snapshots.select("run_id", F.lit(True).alias("committed")).distinct()

@@ -14,7 +14,9 @@ from landfall.functions.times import as_utc
 
 GRAINS = ("day", "hour")
 # The date formats by which feed settings name the two grains.
-GRAIN_OF_FORMAT = {"yyyy/MM/dd": "day", "yyyy/MM/dd HH:mm:ss": "hour"}
+DAY_FORMAT = "yyyy/MM/dd"
+HOUR_FORMAT = "yyyy/MM/dd HH:mm:ss"
+GRAIN_OF_FORMAT = {DAY_FORMAT: "day", HOUR_FORMAT: "hour"}
 
 _STAMP_MARK = "load_stamp"
 

@@ -1,16 +1,19 @@
-"""Running a whole table of feed settings through the loader."""
+"""Loads as a scheduler asks for them: by plain settings, one at a time or a whole table of them."""
 
 import logging
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from landfall.errors import InvalidSettings
 from landfall.functions.times import as_utc
 from landfall.operators.rules import FEED_RULES, Rules
-from landfall.operators.stamping import grain_of
+from landfall.operators.stamping import DAY_FORMAT, grain_of
 from landfall.plans.concurrency import DEFAULT_CONCURRENCY, run_each
-from landfall.plans.ingest import ingest
+from landfall.plans.ingest import LoadReport, ingest
+from landfall.plans.run_log import start_run
+from landfall.sources import presets
 from landfall.sources.feed import Feed
 from landfall.tables.base import DEFAULT_PARTITION_FIELD
 from landfall.tables.warehouse import Warehouse
@@ -23,6 +26,77 @@ _OUTCOME_COLUMNS = """
 """
 
 
+@dataclass(frozen=True)
+class LoadSettings:
+    """One scheduled load, as typed and not yet checked. It has the fields of `feed_configs`."""
+
+    table_name: str
+    feed: str
+    file_type: str
+    json_multiline: bool | None = False
+    xml_row_tag: str | None = None
+    partition_field: str | None = None
+    partition_format: str = DAY_FORMAT
+    write_mode: str | None = None
+
+    @property
+    def stamp_field(self) -> str:
+        """The column that takes the load stamp."""
+        return self.partition_field or DEFAULT_PARTITION_FIELD
+
+
+def run_load(
+    settings: LoadSettings,
+    landing: str,
+    warehouse: Warehouse,
+    period: str,
+    *,
+    catchup: bool = False,
+    loaded_at: date | datetime | None = None,
+    rules: Rules = FEED_RULES,
+    dry_run: bool = False,
+    **reading: object,
+) -> LoadReport:
+    """Enter a load in the namespace's run log, check its settings, and carry it out.
+
+    A known feed is read with its preset, and `reading` gives further attributes of `Feed`.
+    The other arguments are those of `ingest`. A dry run is not logged.
+    """
+    run = None
+    if not dry_run:
+        run = start_run(
+            warehouse,
+            feed=settings.feed,
+            table_name=warehouse.full_name(settings.table_name),
+            period_text=period,
+            catchup=catchup,
+            file_type=settings.file_type,
+            xml_row_tag=settings.xml_row_tag,
+            partition_format=settings.partition_format,
+            write_mode=settings.write_mode,
+        )
+    feed = Feed(
+        landing,
+        settings.feed,
+        settings.file_type,
+        multiline=bool(settings.json_multiline),
+        row_tag=settings.xml_row_tag,
+        **reading,
+    )
+    return ingest(
+        presets.complete(feed),
+        warehouse.table(settings.table_name, settings.stamp_field),
+        period,
+        catchup=catchup,
+        mode="append" if settings.write_mode is None else settings.write_mode,
+        grain=grain_of(settings.partition_format),
+        loaded_at=loaded_at,
+        rules=rules,
+        dry_run=dry_run,
+        run=run,
+    )
+
+
 def ingest_configured(
     configs: DataFrame,
     landing: str,
@@ -41,41 +115,27 @@ def ingest_configured(
     """
     loaded_at = loaded_at or datetime.now(UTC)
 
-    def load(config: Row) -> dict[str, object]:
-        feed = Feed(
-            landing,
-            config.feed,
-            config.file_type,
-            multiline=config.json_multiline,
-            row_tag=config.xml_row_tag,
-        )
-        partition_field = config.partition_field or DEFAULT_PARTITION_FIELD
-        report = ingest(
-            feed,
-            warehouse.table(config.table_name, partition_field),
-            period,
-            catchup=catchup,
-            mode="append" if config.write_mode is None else config.write_mode,
-            grain=grain_of(config.partition_format),
-            loaded_at=loaded_at,
-            rules=rules,
+    def load(settings: LoadSettings) -> dict[str, object]:
+        report = run_load(
+            settings, landing, warehouse, period, catchup=catchup, loaded_at=loaded_at, rules=rules
         )
         if report.status == "skipped":
             return {"status": report.status}
-        return vars(report) | {"partition_field": partition_field, "stamp": as_utc(report.stamp)}
+        stamp = {"partition_field": settings.stamp_field, "stamp": as_utc(report.stamp)}
+        return vars(report) | stamp
 
-    def attempt(config: Row) -> dict[str, object]:
+    def attempt(settings: LoadSettings) -> dict[str, object]:
         try:
-            outcome = load(config)
+            outcome = load(settings)
         except InvalidSettings as refusal:
-            logger.warning("%s: %s", config.table_name, refusal)
+            logger.warning("%s: %s", settings.table_name, refusal)
             outcome = {"status": "invalid", "problem": str(refusal)}
         except Exception as error:
-            logger.exception("%s: the load failed", config.table_name)
+            logger.exception("%s: the load failed", settings.table_name)
             outcome = {"status": "failed", "problem": str(error)}
-        return {"files": 0, "records": 0, **outcome, "table_name": config.table_name}
+        return {"files": 0, "records": 0, **outcome, "table_name": settings.table_name}
 
     spark = warehouse.spark
     # Settings, not data: one short row per scheduled load.
-    outcomes = run_each(spark, attempt, configs.collect(), concurrency)
-    return spark.createDataFrame(outcomes, _OUTCOME_COLUMNS)
+    loads = [LoadSettings(**row.asDict()) for row in configs.collect()]
+    return spark.createDataFrame(run_each(spark, attempt, loads, concurrency), _OUTCOME_COLUMNS)

@@ -1,11 +1,14 @@
 """The scheduled load: select a feed's files, read, stamp, clean up and write them as one batch."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
+from landfall.errors import FieldChange
 from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
+from landfall.plans.run_log import Run
 from landfall.sources.feed import Feed
 from landfall.sources.readers import read_feed
 from landfall.sources.selection import select_files
@@ -16,9 +19,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. `status` is `loaded`, or `skipped` if no file matched.
+    """What a load did. `status` is `loaded`, `skipped` if no file matched, or a dry run's `ready`.
 
     `records` counts the batch, not the table. `elapsed_s` covers reading and writing.
+    `schema_changes` lists the fields that were new to an existing table or came in another type.
     """
 
     table_name: str
@@ -31,6 +35,7 @@ class LoadReport:
     stamp: date | datetime | None = None
     operation: str | None = None
     snapshot_id: int | None = None
+    schema_changes: Sequence[FieldChange] = ()
 
 
 def ingest(
@@ -43,8 +48,10 @@ def ingest(
     grain: str = "day",
     loaded_at: date | datetime | None = None,
     rules: Rules = FEED_RULES,
+    dry_run: bool = False,
+    run: Run | None = None,
 ) -> LoadReport:
-    """Load one period of a feed into a table, in one scan without a shuffle and one commit.
+    """Load one period of a feed into a table, in one scan and one commit.
 
     Args:
         feed: The files to load from.
@@ -56,6 +63,8 @@ def ingest(
         grain: Whether the stamp is the `day` or the `hour` of the load.
         loaded_at: The time of the load; now by default.
         rules: Clean-ups by table name, without namespace.
+        dry_run: Choose the files and check their schema against the table, but write nothing.
+        run: The load's entry in a run log, if it has one.
     """
     require_mode(mode)
     stamp_value = load_stamp(grain, loaded_at)
@@ -67,20 +76,22 @@ def ingest(
         logger.warning("no %s files for %s in %s; skipped", feed.file_type, period, feed.root)
         return LoadReport(table.name, "skipped")
 
-    origin = Origin(period, selection.files)
+    origin = Origin(period, selection.files, stamp_value, run.run_id if run else None)
     records = read_feed(spark, feed, selection, rule.hints)
-    if logger.isEnabledFor(logging.DEBUG):
-        logger.debug("reading:\n%s", "\n".join(sorted(records.inputFiles())))
-    written = table.write(rule(stamp(records, table.partition_field, stamp_value)), mode, origin)
+    batch = rule(stamp(records, table.partition_field, stamp_value))
+    if run:
+        run.note_batch(batch.schema)
 
     report = LoadReport(
         table.name,
-        "loaded",
+        "ready",
         directories=len(selection.folders),
         files=selection.files,
         size_bytes=selection.size_bytes,
         stamp=stamp_value,
-        **written._asdict(),
+        schema_changes=table.check(batch, mode),
     )
+    if not dry_run:
+        report = replace(report, status="loaded", **table.write(batch, mode, origin)._asdict())
     logger.info("%s", report)
     return report

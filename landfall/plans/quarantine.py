@@ -74,7 +74,7 @@ def ingest_with_quarantine(
     if not selection.files:
         return QuarantineReport()
 
-    origin = Origin(period, selection.files)
+    origin = Origin(period, selection.files, stamp_value)
     lines = load_lines(spark.read, feed, selection)
     lines = lines.withColumn("file_path", source_file(lines, feed.landing))
     judged = judge_lines(lines, feed.schema, checks)
@@ -93,11 +93,13 @@ def ingest_with_quarantine(
         .transform(stamp, quarantine.partition_field, stamp_value)
     )
     loaded = table.stage(usable, origin=origin)
-    set_aside = quarantine.stage(unusable, origin=origin)
-
-    report = QuarantineReport(
-        selection.files, counter.get["lines"], loaded.records, set_aside.records
+    lines_read = counter.get["lines"]
+    # A flawless batch is not read a second time.
+    set_aside = quarantine.stage(
+        unusable if loaded.records != lines_read else unusable.limit(0), origin=origin
     )
+
+    report = QuarantineReport(selection.files, lines_read, loaded.records, set_aside.records)
     if report.loaded + report.quarantined != report.lines:
         raise RuntimeError(f"lines are unaccounted for, so nothing was committed: {report}")
     quarantine.commit(set_aside)

@@ -3,6 +3,8 @@
 Fields are matched by name without regard to case, as Spark resolves them.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql.types import (
     ArrayType,
     ByteType,
@@ -20,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from landfall.errors import Conflict, SchemaConflict
+from landfall.errors import FieldChange, SchemaConflict
 
 type SchemaLike = StructType | str
 
@@ -56,6 +58,11 @@ def type_at(parent: DataType | None, *path: str) -> DataType | None:
     return parent
 
 
+def column_list(schema: StructType) -> list[dict[str, str]]:
+    """The top-level columns as logs keep them, each with its `name` and the text of its `type`."""
+    return [{"name": field.name, "type": field.dataType.simpleString()} for field in schema]
+
+
 def storable(data_type: DataType) -> DataType:
     """A type as tables keep it: nullable throughout, no metadata, text for untyped nulls."""
     match data_type:
@@ -81,7 +88,10 @@ def apply_hints(inferred: DataType, hint: DataType | None, *, partial: bool = Fa
         case _, None:
             return inferred
         case StructType(), StructType():
-            types = (apply_hints(f.dataType, type_at(hint, f.name), partial=partial) for f in inferred)
+            types = (
+                apply_hints(field.dataType, type_at(hint, field.name), partial=partial)
+                for field in inferred
+            )
             return StructType(list(map(StructField, inferred.names, types)))
         case ArrayType(), ArrayType():
             return ArrayType(apply_hints(inferred.elementType, hint.elementType, partial=partial))
@@ -90,6 +100,22 @@ def apply_hints(inferred: DataType, hint: DataType | None, *, partial: bool = Fa
     return hint
 
 
+def differences(
+    table: DataType | None, batch: DataType, path: tuple[str, ...] = ()
+) -> Iterator[FieldChange]:
+    """The fields of a batch, at any depth, that a table lacks or has in another type."""
+    match table, batch:
+        case None, _:
+            yield FieldChange(path, None, batch.simpleString())
+        case StructType(), StructType():
+            for f in batch:
+                yield from differences(type_at(table, f.name), f.dataType, (*path, f.name))
+        case ArrayType(), ArrayType():
+            yield from differences(table.elementType, batch.elementType, (*path, "element"))
+        case _ if table.simpleString() != batch.simpleString():
+            yield FieldChange(path, table.simpleString(), batch.simpleString())
+
+
 def evolve(table: StructType, batch: StructType, *, add_columns: bool = True) -> StructType:
     """The schema that a table needs in order to take a batch.
 
@@ -98,11 +124,11 @@ def evolve(table: StructType, batch: StructType, *, add_columns: bool = True) ->
     change and, unless `add_columns` is set, every new top-level column. The column for
     unreadable text is always admitted: it is the reader's, not the feed's.
     """
-    conflicts: list[Conflict] = []
+    conflicts: list[FieldChange] = []
     merged = _merge(table, batch, (), conflicts)
     if not add_columns:
         conflicts += [
-            Conflict((field.name,), None, field.dataType.simpleString())
+            FieldChange((field.name,), None, field.dataType.simpleString())
             for field in merged.fields[len(table) :]
             if field.name != CORRUPT_COLUMN
         ]
@@ -112,7 +138,7 @@ def evolve(table: StructType, batch: StructType, *, add_columns: bool = True) ->
 
 
 def _merge(
-    stored: DataType, arriving: DataType | None, path: tuple[str, ...], conflicts: list[Conflict]
+    stored: DataType, arriving: DataType | None, path: tuple[str, ...], conflicts: list[FieldChange]
 ) -> DataType:
     match stored, arriving:
         case (_, None | NullType()) | (DoubleType(), LongType()):
@@ -140,5 +166,5 @@ def _merge(
         if stored in chain and arriving in chain:
             return max(stored, arriving, key=chain.index)
     if stored != arriving:
-        conflicts.append(Conflict(path, stored.simpleString(), arriving.simpleString()))
+        conflicts.append(FieldChange(path, stored.simpleString(), arriving.simpleString()))
     return stored

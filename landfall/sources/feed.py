@@ -41,6 +41,8 @@ class Feed:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        if not self.name or self.name != self.name.strip("/"):
+            raise InvalidSettings(f"{self.name!r} is no folder below the landing root")
         if self.file_type not in FILE_TYPES:
             raise InvalidSettings(f"file type {self.file_type!r} is none of {FILE_TYPES}")
         if self.format == "xml" and not self.row_tag:

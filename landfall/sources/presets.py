@@ -3,6 +3,8 @@
 They use hints rather than full schemas, so a field that a provider adds still reaches the table.
 """
 
+from dataclasses import replace
+
 from landfall.datasets import SCANNER_RECORD
 from landfall.sources.documents import STANDARD_CSV
 from landfall.sources.feed import Feed
@@ -29,11 +31,13 @@ ADVISORY_RECORD = """
     _id bigint, title string, issued date, score struct<_VALUE:double, _system:string>,
     summary string, vuln array<string>
 """
+# Trying every string as a time more than doubles the cost of inference, and takes "2024" for one.
+_NO_GUESSED_TIMES = {"inferTimestamp": "false"}
 
 
 def scanner(landing: str, file_type: str = "json") -> Feed:
     """Addresses seen probing the network, delivered hourly as JSON lines."""
-    return Feed(landing, "scanner", file_type, hints=SCANNER_RECORD)
+    return Feed(landing, "scanner", file_type, hints=SCANNER_RECORD, options=_NO_GUESSED_TIMES)
 
 
 def sinkhole(landing: str, file_type: str) -> Feed:
@@ -42,13 +46,14 @@ def sinkhole(landing: str, file_type: str) -> Feed:
 
 
 def threat_reports(landing: str, name: str) -> Feed:
-    """Shared threat reports, one envelope per JSON line. Text that resembles a time stays text."""
-    return Feed(landing, name, "json", options={"inferTimestamp": "false"})
+    """Shared threat reports, one envelope per JSON line."""
+    return Feed(landing, name, "json", options=_NO_GUESSED_TIMES)
 
 
 def vulnerabilities(landing: str) -> Feed:
     """Revisions of vulnerability entries, one per JSON line."""
-    return Feed(landing, "vulns", "json", strict_lines=True, hints=VULNERABILITY_HINTS)
+    feed = Feed(landing, "vulns", "json", strict_lines=True, hints=VULNERABILITY_HINTS)
+    return replace(feed, options=_NO_GUESSED_TIMES)
 
 
 def services(landing: str) -> Feed:
@@ -69,3 +74,23 @@ def bundles(landing: str) -> Feed:
 def advisories(landing: str) -> Feed:
     """Security advisories, as XML bulletins."""
     return Feed(landing, "advisories", "xml", row_tag="advisory", hints=ADVISORY_RECORD)
+
+
+def complete(feed: Feed) -> Feed:
+    """Fill in what `feed` leaves open from the preset of its name and layout, if there is one."""
+    known = [
+        *(make(feed.landing) for make in (scanner, vulnerabilities, services, exposure, bundles)),
+        *(threat_reports(feed.landing, name) for name in ("intel", "partner")),
+        advisories(feed.landing),
+    ]
+    preset = next((one for one in known if _layout(one) == _layout(feed)), feed)
+    return replace(
+        feed,
+        strict_lines=feed.strict_lines or preset.strict_lines,
+        hints=feed.hints or preset.hints,
+        options={**preset.options, **feed.options},
+    )
+
+
+def _layout(feed: Feed) -> tuple:
+    return feed.name, feed.format, feed.has_documents, feed.format == "xml" and feed.row_tag

@@ -5,6 +5,7 @@ summary per directory and handed to Spark's reader as folders, and its size foll
 rather than the number of files.
 """
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate, batched
@@ -17,6 +18,8 @@ from landfall.functions import paths
 from landfall.sources.feed import Feed
 from landfall.sources.manifest import data_files, in_periods, list_files, since_period
 
+logger = logging.getLogger(__name__)
+
 # Spark lists the paths it is given on the executors, but walks the folders below each one after
 # the other. It is therefore given one path per day, which lies this many folders below a feed.
 _DAY_DEPTH = 3
@@ -92,11 +95,13 @@ def select_catchup(spark: SparkSession, feed: Feed, start: str) -> Selection:
 
 def _summarise(manifest: DataFrame, feed: Feed, wanted: Column) -> list[Row]:
     """One row per directory with data files of the feed's type, and whether they are `taken`."""
+    files = data_files(manifest).where(paths.has_file_type("file_path", feed.file_type))
+    if logger.isEnabledFor(logging.DEBUG):
+        for file in files.where(wanted).toLocalIterator():
+            logger.debug("taking %s, %d bytes", file.file_path, file.size_bytes)
     by_arrival = F.struct(F.unix_micros("modified_at"), "file_path")
     return (
-        data_files(manifest)
-        .where(paths.has_file_type("file_path", feed.file_type))
-        .groupBy(paths.directory_of("file_path").alias("directory"))
+        files.groupBy(paths.directory_of("file_path").alias("directory"))
         .agg(
             F.bool_or(wanted).alias("taken"),
             F.count("*").alias("files"),

@@ -1,12 +1,12 @@
 """Small metadata operations on any Hadoop file system, with the session's own credentials.
 
-Rows never pass through here, and nothing here removes or replaces a file.
+Feed records never pass through here, and nothing here removes or replaces a file.
 """
 
 import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
@@ -69,6 +69,11 @@ def read_text(spark: SparkSession, uri: str) -> str:
         stream.close()
 
 
+def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The JSON files published in `folder` as rows, none if it is missing."""
+    return spark.read.schema(schema).json([escape_glob(folder)] if exists(spark, folder) else [])
+
+
 def publish_text(spark: SparkSession, uri: str, text: str, draft_uri: str) -> bool:
     """Make a small file appear whole or not at all, by writing a draft and renaming it.
 

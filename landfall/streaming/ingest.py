@@ -1,6 +1,8 @@
 """Incremental loads, which remember what they have read instead of going by period."""
 
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,26 +12,27 @@ from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.sources.feed import Feed
 from landfall.sources.readers import stream_feed
-from landfall.streaming.runner import Sink, exactly_once, run_until_caught_up
+from landfall.streaming.runner import Write, run_into
 from landfall.tables.base import Origin, Table, Written
 from landfall.tables.merge import append_unseen
 
 
-def loading_sink(
+def batch_loader(
     table: Table,
     *,
     grain: str = "day",
     loaded_at: date | datetime | None = None,
     rules: Rules = FEED_RULES,
-) -> Sink:
-    """A sink that stamps each micro-batch, applies the table's rule and appends it."""
+) -> Write:
+    """A write that gives every micro-batch the run's stamp, applies the rule and appends it."""
+    stamp_value = load_stamp(grain, loaded_at)
     rule = rule_for(table.short_name, rules)
 
     def write(batch: DataFrame, origin: Origin) -> Written:
-        stamped = stamp(batch, table.partition_field, load_stamp(grain, loaded_at))
-        return table.write(rule(stamped), "append", origin)
+        cleaned = rule(stamp(batch, table.partition_field, stamp_value))
+        return table.write(cleaned, "append", replace(origin, stamp=stamp_value))
 
-    return exactly_once(table, write)
+    return write
 
 
 def follow_feed(
@@ -41,23 +44,25 @@ def follow_feed(
     loaded_at: date | datetime | None = None,
     rules: Rules = FEED_RULES,
     batch_bytes: int | None = None,
-) -> None:
+) -> list[Written]:
     """Append the files that have landed since the last run, including late ones in old folders.
 
     The feed must declare its schema. A later run may declare more fields: the table gains them,
-    and no file is read again. A run without new files writes nothing.
+    and no file is read again. Returns the commits made; a run without new files makes none.
     """
-    if storage.exists(table.spark, feed.root):
-        sink = loading_sink(table, grain=grain, loaded_at=loaded_at, rules=rules)
-        run_until_caught_up(stream_feed(table.spark, feed, batch_bytes), sink, checkpoint)
+    write = batch_loader(table, grain=grain, loaded_at=loaded_at, rules=rules)
+    if not storage.exists(table.spark, feed.root):
+        return []
+    return run_into(table, stream_feed(table.spark, feed, batch_bytes), write, checkpoint)
 
 
-def load_distinct(records: DataFrame, table: Table, checkpoint: str, event_time: str) -> None:
+def load_distinct(
+    records: DataFrame, table: Table, checkpoint: str, event_time: str
+) -> list[Written]:
     """Append each distinct record of a stream once, however much later a copy of it arrives.
 
     The table is partitioned by the day of `event_time`. A copy shares its original's day, so a
     batch is compared only with the days that it mentions.
     """
     dated = records.withColumn(table.partition_field, utc_day(event_time))
-    sink = exactly_once(table, lambda batch, origin: append_unseen(table, batch, origin))
-    run_until_caught_up(dated, sink, checkpoint)
+    return run_into(table, dated, partial(append_unseen, table), checkpoint)

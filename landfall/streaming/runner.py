@@ -10,7 +10,7 @@ from landfall.tables.base import Origin, StreamPosition, Table, Written
 
 logger = logging.getLogger(__name__)
 
-type Sink = Callable[[DataFrame, int], None]
+type Write = Callable[[DataFrame, Origin], Written]
 
 # Spark keeps this id in the checkpoint: it survives restarts, and a new checkpoint gets a new one.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -18,28 +18,25 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def exactly_once(table: Table, write: Callable[[DataFrame, Origin], Written]) -> Sink:
-    """A sink that calls `write` for each micro-batch that `table` has not yet taken.
+def run_into(table: Table, source: DataFrame, write: Write, checkpoint: str) -> list[Written]:
+    """Commit all that has arrived since the progress saved in `checkpoint`, and list the commits.
 
-    After a crash, Spark offers the last batch again. `write` must make a single commit with the
-    origin it is given, which stores the batch's position together with its rows.
+    `write` is called for each micro-batch, and must make a single commit to `table` with the
+    origin it is given. That stores the batch's position together with its rows, so a batch that
+    Spark offers again after a crash is recognised and passed over.
     """
+    spark = table.spark
+    commits = []
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        stream_id = table.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        position = StreamPosition(stream_id, batch_id)
+    def take(batch: DataFrame, batch_id: int) -> None:
+        position = StreamPosition(spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), batch_id)
         if table.has_taken(position):
             logger.info("%s already has batch %d", table.name, batch_id)
             return
-        written = write(batch, Origin(position=position))
-        logger.info("%s took batch %d: %s", table.name, batch_id, written)
+        commits.append(write(batch, Origin(position=position)))
+        logger.info("%s took batch %d: %s", table.name, batch_id, commits[-1])
 
-    return sink
-
-
-def run_until_caught_up(source: DataFrame, sink: Sink, checkpoint: str) -> None:
-    """Process all that has arrived since the progress saved in `checkpoint`, then return."""
-    spark = source.sparkSession
-    writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = source.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
     with default_setting(spark, _LISTING_TASKS_SETTING, parallelism(spark)):
         writer.trigger(availableNow=True).start().awaitTermination()
+    return commits

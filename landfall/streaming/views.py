@@ -14,7 +14,7 @@ from landfall.functions.text import match_key
 from landfall.functions.times import HOUR_S, slot_number, utc_day, utc_hour
 from landfall.operators.joins import lookup_join
 from landfall.sources.manifest import data_files
-from landfall.streaming.runner import exactly_once, run_until_caught_up
+from landfall.streaming.runner import run_into
 from landfall.tables.base import Origin, Table, Written
 from landfall.tables.merge import DEFAULT_BUCKETS, key_bucket, upsert
 from landfall.workspace import cut_lineage
@@ -29,8 +29,10 @@ def _combining(table: Table, keys: list[str], **folds: Callable[[str], Column])
 
 
 def _maintain(summaries: DataFrame, table: Table, checkpoint: str, combine: Combine) -> None:
-    sink = exactly_once(table, lambda batch, origin: upsert(table, batch, combine, origin))
-    run_until_caught_up(summaries, sink, checkpoint)
+    def write(batch: DataFrame, origin: Origin) -> Written:
+        return upsert(table, batch, combine, origin)
+
+    run_into(table, summaries, write, checkpoint)
 
 
 def track_scanners(
@@ -98,7 +100,7 @@ def raise_alerts(hits: DataFrame, watched: DataFrame, table: Table, checkpoint:
         alerts = lookup_join(combine_calls(batch), watched, ["domain"])
         return upsert(table, alerts, combine_alerts, origin)
 
-    run_until_caught_up(calls, exactly_once(table, write), checkpoint)
+    run_into(table, calls, write, checkpoint)
 
 
 def track_arrivals(arrivals: DataFrame, table: Table, checkpoint: str, buckets: int = 1) -> None:

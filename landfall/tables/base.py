@@ -3,14 +3,16 @@
 import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landfall.errors import InvalidSettings
+from landfall.errors import FieldChange, InvalidSettings
 from landfall.functions.columns import quoted
-from landfall.schemas import evolve, find_field, storable, type_at
+from landfall.functions.times import as_utc
+from landfall.schemas import differences, evolve, find_field, storable
 
 DEFAULT_PARTITION_FIELD = "timeperiod_loaded_by"
 WRITE_MODES = ("append", "overwrite")
@@ -31,13 +33,23 @@ class StreamPosition(NamedTuple):
 
 @dataclass(frozen=True)
 class Origin:
-    """Where a batch came from, and when work on it began. Kept in the table's history."""
+    """Where a batch came from, and when work on it began. Kept in the table's history.
+
+    `stamp` is the load stamp of a batch that has a single one.
+    """
 
     period_text: str | None = None
     files: int | None = None
+    stamp: date | datetime | None = None
+    run_id: int | None = None
     position: StreamPosition | None = None
     started: float = field(default_factory=time.monotonic)
 
+    @property
+    def stamp_text(self) -> str | None:
+        """The first instant of the stamp, in ISO form."""
+        return as_utc(self.stamp).isoformat() if self.stamp else None
+
     def elapsed_s(self) -> float:
         """The seconds spent on the batch so far."""
         return time.monotonic() - self.started
@@ -115,20 +127,16 @@ class Table(ABC):
         columns. A batch that doesn't fit raises `SchemaConflict` before anything is written.
         """
 
-    def _fit(
-        self, batch: DataFrame, mode: str, current: StructType | None
-    ) -> tuple[DataFrame, StructType]:
-        """The batch in the table's types, and the table's schema once it has taken the batch."""
+    def check(self, batch: DataFrame, mode: str = "append") -> list[FieldChange]:
+        """The fields in which a batch differs from the table. Refuses it just as `write` would."""
+        current = self.schema()
+        self._schema_after(batch, mode, current)
+        return [] if current is None else list(differences(current, batch.schema))
+
+    def _schema_after(self, batch: DataFrame, mode: str, current: StructType | None) -> StructType:
         require_mode(mode)
         if not find_field(batch.schema, self.partition_field):
             raise InvalidSettings(f"the batch lacks the partition field {self.partition_field!r}")
         if current is None:
-            schema = storable(batch.schema)
-        else:
-            schema = evolve(current, batch.schema, add_columns=mode == "append")
-        # Converting rebuilds every struct and array, which most batches can do without.
-        already_fits = all(
-            column.dataType.simpleString() == type_at(schema, column.name).simpleString()
-            for column in batch.schema
-        )
-        return (batch if already_fits else batch.to(schema)), schema
+            return storable(batch.schema)
+        return evolve(current, batch.schema, add_columns=mode == "append")

@@ -15,31 +15,38 @@ from landfall import storage
 from landfall.errors import ConcurrentCommit
 
 _COLUMNS = """
-    snapshot_id bigint, parent_id bigint, committed_at timestamp, operation string,
-    period_text string, files bigint, added_records bigint, elapsed_s double,
-    batch_folder string, partitions array<string>, schema_json string
+    sequence bigint, snapshot_id bigint, parent_id bigint, committed_at timestamp, operation string,
+    run_id bigint, period_text string, load_stamp timestamp, files bigint, added_records bigint,
+    elapsed_s double, batch_folder string, partitions array<string>,
+    table_columns array<struct<name:string, type:string>>
 """
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One entry of the history. Snapshot ids count from 1 without gaps.
+    """One entry of the history.
 
+    `sequence` counts a table's commits from 1. `snapshot_id` rises with it, but is taken from the
+    clock, so that the histories of several tables can be read together.
     `partitions` names the folders, `field=value`, that the batch wrote in its `batch_folder`.
     `stream_positions` holds the last micro-batch taken from every stream that ever wrote here.
     """
 
+    sequence: int
     snapshot_id: int
     parent_id: int | None
     committed_at: str
     operation: str
+    run_id: int | None
     period_text: str | None
+    load_stamp: str | None
     files: int | None
     added_records: int
     elapsed_s: float
     batch_folder: str
     partition_field: str
     partitions: list[str]
+    table_columns: list[dict[str, str]]
     schema_json: str
     stream_positions: dict[str, int]
 
@@ -58,22 +65,20 @@ class History:
 
     def newest(self) -> Commit | None:
         """The last commit, None if there is none. Runs no Spark job."""
-        snapshot_id = storage.count_children(self._spark, self._folder)
-        if not snapshot_id:
+        sequence = storage.count_children(self._spark, self._folder)
+        if not sequence:
             return None
-        return Commit(**json.loads(storage.read_text(self._spark, self._file(snapshot_id))))
+        return Commit(**json.loads(storage.read_text(self._spark, self._file(sequence))))
 
     def record(self, commit: Commit, draft_uri: str) -> None:
-        """Add a commit, unless another writer has taken its id."""
+        """Add a commit, unless another writer has taken its place in the sequence."""
         text = json.dumps(asdict(commit))
-        if not storage.publish_text(self._spark, self._file(commit.snapshot_id), text, draft_uri):
-            raise ConcurrentCommit(f"snapshot {commit.snapshot_id} exists in {self._folder}")
+        if not storage.publish_text(self._spark, self._file(commit.sequence), text, draft_uri):
+            raise ConcurrentCommit(f"commit {commit.sequence} exists in {self._folder}")
 
     def read(self) -> DataFrame:
         """One row per commit."""
-        present = storage.exists(self._spark, self._folder)
-        folders = [storage.escape_glob(self._folder)] if present else []
-        return self._spark.read.schema(_COLUMNS).json(folders)
+        return storage.read_json(self._spark, self._folder, _COLUMNS)
 
     def live_partitions(self) -> DataFrame:
         """`folder`, `snapshot_id` and `batch_folder` of all that no overwrite has replaced."""
@@ -85,5 +90,5 @@ class History:
             .select("folder", "snapshot_id", "batch_folder")
         )
 
-    def _file(self, snapshot_id: int) -> str:
-        return f"{self._folder}/{snapshot_id:010}.json"
+    def _file(self, sequence: int) -> str:
+        return f"{self._folder}/{sequence:010}.json"

@@ -15,6 +15,9 @@ _SNAPSHOT_COLUMNS = """
     snapshot_id bigint, parent_id bigint, committed_at timestamp, operation string,
     summary map<string,string>
 """
+# The keys under which a batch's origin is kept in the summary of its snapshot.
+_RUN_ID = "run-id"
+_LOAD_STAMP = "load-stamp"
 _STREAM_ID = "stream-id"
 _BATCH_ID = "stream-batch-id"
 
@@ -23,6 +26,13 @@ def _summary(key: str) -> Column:
     return F.try_element_at("summary", F.lit(key))
 
 
+def _snapshot_properties(origin: Origin) -> dict[str, object]:
+    kept = {_RUN_ID: origin.run_id, _LOAD_STAMP: origin.stamp_text}
+    if origin.position:
+        kept |= {_STREAM_ID: origin.position.stream_id, _BATCH_ID: origin.position.batch_id}
+    return {f"snapshot-property.{key}": value for key, value in kept.items() if value is not None}
+
+
 class IcebergTable(Table):
     """A table in an Iceberg catalog, named `catalog.namespace.table`."""
 
@@ -37,9 +47,13 @@ class IcebergTable(Table):
             snapshots = self.spark.table(f"{self.identifier}.snapshots")
         else:
             snapshots = self.spark.createDataFrame([], _SNAPSHOT_COLUMNS)
-        added_records = F.coalesce(_summary("added-records").cast("bigint"), F.lit(0))
         return snapshots.withColumns(
-            {"table_name": F.lit(self.name), "added_records": added_records}
+            {
+                "table_name": F.lit(self.name),
+                "run_id": _summary(_RUN_ID).cast("bigint"),
+                "load_stamp": _summary(_LOAD_STAMP).cast("timestamp"),
+                "added_records": F.zeroifnull(_summary("added-records").cast("bigint")),
+            }
         )
 
     def has_taken(self, position: StreamPosition) -> bool:
@@ -52,15 +66,13 @@ class IcebergTable(Table):
     ) -> Written:
         origin = origin or Origin()
         current = self.schema()
-        fitted, schema = self._fit(batch, mode, current)
+        fitted = batch.to(self._schema_after(batch, mode, current))
         counter = Observation()
-        counted = fitted.to(schema).observe(counter, F.count(F.lit(1)).alias("records"))
+        counted = fitted.observe(counter, F.count(F.lit(1)).alias("records"))
 
         # A load has one stamp, so clustering it by partition would only shuffle it for nothing.
         writer = counted.writeTo(self.identifier).option("distribution-mode", "none")
-        if origin.position:
-            writer.option(f"snapshot-property.{_STREAM_ID}", origin.position.stream_id)
-            writer.option(f"snapshot-property.{_BATCH_ID}", origin.position.batch_id)
+        writer.options(**_snapshot_properties(origin))
         if current is None:
             writer.using("iceberg").partitionedBy(named(self.partition_field))
             writer.tableProperty("location", self.location)

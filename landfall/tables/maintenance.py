@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import named
+from landfall.operators.joins import lookup_join
+from landfall.session import parallelism
 from landfall.tables.base import Table
 from landfall.tables.merge import clustered, read_partitions
+from landfall.tables.parquet import ParquetTable
 from landfall.workspace import cut_lineage
 
+DEFAULT_FILE_BYTES = 128 * 2**20
+
 _LOSSLESS_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -41,9 +46,52 @@ def remove_repeats(table: Table) -> DataFrame:
     )
     if inflated := [value for (value,) in before.where("has_repeats").select(partition).collect()]:
         table.write(clustered(table, read_partitions(table, inflated).distinct()), "overwrite")
-    return before.join(partition_sizes(table), table.partition_field).select(
+    return lookup_join(before, partition_sizes(table), [table.partition_field]).select(
         partition,
         "rows_before",
         F.col("rows").alias("rows_after"),
         (F.col("rows") != F.col("rows_before")).alias("rewritten"),
     )
+
+
+def partition_files(table: ParquetTable) -> DataFrame:
+    """The partition field with its `rows`, its number of `files` and their `bytes`."""
+    rows, partition = table.read(), named(table.partition_field)
+    file = rows.metadataColumn("_metadata")
+    return (
+        rows.groupBy(partition, file["file_path"], file["file_size"].alias("bytes"))
+        .count()
+        .groupBy(partition)
+        .agg(
+            F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("bytes").alias("bytes")
+        )
+    )
+
+
+def compact(table: ParquetTable, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Rewrite the partitions that frequent loads have left in at least twice the files they need.
+
+    Returns the partition field, `rows`, `files_before`, `files_after` and `rewritten`.
+    """
+    key, partition = [table.partition_field], named(table.partition_field)
+    before = cut_lineage(
+        partition_files(table)
+        .withColumn("_needed", F.ceil(F.col("bytes") / file_bytes))
+        .select(partition, "_needed", F.col("files").alias("files_before"))
+        .withColumn("rewritten", F.col("files_before") >= 2 * F.col("_needed"))
+    )
+    scattered = before.where("rewritten").select(partition, "_needed")
+    if needed := dict(scattered.collect()):
+        rows = read_partitions(table, needed)
+        file = rows.metadataColumn("_metadata")
+        # Going by a row's place rather than by chance, a retried task deals its rows out as before.
+        placed = rows.withColumn("_place", F.xxhash64(file["file_path"], file["row_index"]))
+        tasks = max(sum(needed.values()), parallelism(table.spark))
+        gathered = lookup_join(placed, scattered, key).repartition(
+            tasks, partition, F.pmod("_place", "_needed")
+        )
+        table.write(gathered.drop("_place", "_needed"), "overwrite")
+    after = partition_files(table).withColumnRenamed("files", "files_after")
+    return lookup_join(before, after, key).select(
+        partition, "rows", "files_before", "files_after", "rewritten"
+    )

@@ -4,7 +4,7 @@ Rows that belong together must share a partition: derive it from the key, by `ke
 from a time that is part of the key.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import ColumnOrName, named
 from landfall.operators.joins import lookup_join
+from landfall.schemas import evolve
 from landfall.tables.base import Origin, Table, Written
 
 BUCKET_FIELD = "key_bucket"
 DEFAULT_BUCKETS = 8
 
+_SIGNATURES_PER_PARTITION = 2**18
+# At eight bytes each, this is 32 MiB.
+_BROADCAST_SIGNATURES = 2**22
+
 
 def key_bucket(key: ColumnOrName, buckets: int = DEFAULT_BUCKETS) -> Column:
     """A partition value for tables keyed by something other than time.
@@ -26,7 +31,7 @@ def key_bucket(key: ColumnOrName, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def read_partitions(table: Table, values: Sequence[object]) -> DataFrame:
+def read_partitions(table: Table, values: Collection[object]) -> DataFrame:
     """The table's rows in the given partitions. None stands for the partition of nulls."""
     partition = named(table.partition_field)
     wanted = partition.isin([value for value in values if value is not None])
@@ -39,12 +44,11 @@ def clustered(table: Table, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _beside_stored_rows(table: Table, batch: DataFrame) -> Iterator[DataFrame]:
-    """The stored rows of the batch's partitions. The batch is cached, as it is needed twice."""
+def _cached(table: Table, batch: DataFrame) -> Iterator[dict[object, int]]:
+    """Keep a batch at hand, as it is needed more than once, and count its rows per partition."""
     batch.persist()
     try:
-        touched = batch.select(named(table.partition_field)).distinct().collect()
-        yield read_partitions(table, [value for (value,) in touched])
+        yield dict(batch.groupBy(named(table.partition_field)).count().collect())
     finally:
         batch.unpersist()
 
@@ -63,16 +67,34 @@ def upsert(
     changes = combine(batch)
     if not table.exists():
         return table.write(clustered(table, changes), "overwrite", origin)
-    with _beside_stored_rows(table, changes) as stored:
-        merged = combine(stored.unionByName(changes))
+    with _cached(table, changes) as touched:
+        merged = combine(read_partitions(table, touched).unionByName(changes))
         return table.write(clustered(table, merged), "overwrite", origin)
 
 
 def append_unseen(table: Table, batch: DataFrame, origin: Origin | None = None) -> Written:
-    """Append, once each, the rows that the table doesn't hold yet. Nulls equal nulls."""
-    records = batch.distinct()
-    if not table.exists():
-        return table.write(clustered(table, records), "append", origin)
-    with _beside_stored_rows(table, records) as stored:
-        unseen = lookup_join(records, stored, records.columns, "left_anti")
+    """Append, once each, the rows that the table doesn't hold yet. Nulls equal nulls.
+
+    A few late rows must not make whole old partitions go through a shuffle. So if the batch has
+    few enough signatures to broadcast, only stored rows that share one are compared with it.
+    """
+    current = table.schema()
+    if current is None:
+        return table.write(clustered(table, batch.distinct()), "append", origin)
+    schema = evolve(current, batch.schema)
+    records = batch.to(schema).distinct()
+    with _cached(table, records) as touched:
+        stored = read_partitions(table, touched).to(schema)
+        signatures = sum(min(rows, _SIGNATURES_PER_PARTITION) for rows in touched.values())
+        if signatures <= _BROADCAST_SIGNATURES:
+            stored = _resembling(table, stored, records)
+        unseen = lookup_join(records, stored, schema.names, "left_anti")
         return table.write(clustered(table, unseen), "append", origin)
+
+
+def _resembling(table: Table, stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored rows whose signature, a short hash, is that of one of the records."""
+    short_hash = F.pmod(F.xxhash64(*map(named, records.columns)), F.lit(_SIGNATURES_PER_PARTITION))
+    signature = F.xxhash64(named(table.partition_field), short_hash)
+    wanted = records.select(signature.alias("_signature")).distinct()
+    return stored.join(F.broadcast(wanted), signature == F.col("_signature"), "left_semi")

@@ -6,9 +6,10 @@ If it dies before the third, whoever opens the table next finishes it. Files are
 rewritten or removed, so a running query is not disturbed by a reload.
 
     <location>/_batches/<batch>/<partition field>=<value>/part-*.parquet
-    <location>/_history/commits/<snapshot id>.json
+    <location>/_history/commits/<sequence>.json
 """
 
+import time
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from landfall import storage
 from landfall.errors import ForeignTable, InvalidSettings
+from landfall.schemas import column_list, differences
 from landfall.tables.base import DEFAULT_PARTITION_FIELD, Origin, StreamPosition, Table, Written
 from landfall.tables.catalog import SNAPSHOT_COLUMN, CatalogEntry, Partition
 from landfall.tables.history import Commit, History
@@ -101,7 +103,9 @@ class ParquetTable(Table):
         """Check a batch and write its files, counting rows on the way, without a shuffle."""
         origin = origin or Origin()
         parent = self.open()
-        fitted, schema = self._fit(batch, mode, parent.schema if parent else None)
+        schema = self._schema_after(batch, mode, parent.schema if parent else None)
+        # Converting rebuilds every struct and array, which most batches can do without.
+        fitted = batch.to(schema) if any(differences(schema, batch.schema)) else batch
 
         folder = uuid.uuid4().hex
         target = self._batch_location(folder)
@@ -119,17 +123,21 @@ class ParquetTable(Table):
         if origin.position:
             stream_positions[origin.position.stream_id] = origin.position.batch_id
         commit = Commit(
-            snapshot_id=parent.snapshot_id + 1 if parent else 1,
+            sequence=parent.sequence + 1 if parent else 1,
+            snapshot_id=max(time.time_ns() // 1000, parent.snapshot_id + 1 if parent else 0),
             parent_id=parent.snapshot_id if parent else None,
             committed_at=datetime.now(UTC).isoformat(),
             operation=staged.mode if parent else "create",
+            run_id=origin.run_id,
             period_text=origin.period_text,
+            load_stamp=origin.stamp_text,
             files=origin.files,
             added_records=staged.records,
             elapsed_s=origin.elapsed_s(),
             batch_folder=staged.folder,
             partition_field=self.partition_field,
             partitions=staged.partitions,
+            table_columns=column_list(staged.schema),
             schema_json=staged.schema.json(),
             stream_positions=stream_positions,
         )

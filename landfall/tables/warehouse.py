@@ -1,16 +1,27 @@
 """Where tables live: `<root>/<namespace>/<table>`, named `[catalog.]namespace.table`."""
 
+import re
 import uuid
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import SparkSession
 
+from landfall import storage
+from landfall.errors import InvalidSettings
 from landfall.tables.base import DEFAULT_PARTITION_FIELD, Table
 from landfall.tables.iceberg import IcebergTable
 from landfall.tables.parquet import ParquetTable
 from landfall.workspace import shared_root
 
+# What Spark's catalog accepts as a name, and is a visible folder as well.
+_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
+
+
+def _require_name(name: str | None) -> None:
+    if not _NAME.fullmatch(name or ""):
+        raise InvalidSettings(f"{name!r} is no name for a table or namespace: use {_NAME.pattern}")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -21,15 +32,30 @@ class Warehouse:
     namespace: str
     iceberg_catalog: str | None = None
 
+    def __post_init__(self) -> None:
+        _require_name(self.namespace)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty namespace in the cluster's shared working folder."""
         return cls(spark, shared_root(spark), f"scratch_{uuid.uuid4().hex}")
 
+    @property
+    def location(self) -> str:
+        """The namespace's folder."""
+        return f"{self.root.removesuffix('/')}/{self.namespace}"
+
+    def full_name(self, name: str) -> str:
+        """What a table of this namespace is called in SQL."""
+        catalog = f"{self.iceberg_catalog}." if self.iceberg_catalog else ""
+        return f"{catalog}{self.namespace}.{name}"
+
     def table(self, name: str, partition_field: str = DEFAULT_PARTITION_FIELD) -> Table:
         """The table of that name, whether or not it exists yet."""
-        location = f"{self.root.removesuffix('/')}/{self.namespace}/{name}"
-        if self.iceberg_catalog:
-            full_name = f"{self.iceberg_catalog}.{self.namespace}.{name}"
-            return IcebergTable(self.spark, full_name, location, partition_field)
-        return ParquetTable(self.spark, f"{self.namespace}.{name}", location, partition_field)
+        _require_name(name)
+        kind = IcebergTable if self.iceberg_catalog else ParquetTable
+        return kind(self.spark, self.full_name(name), f"{self.location}/{name}", partition_field)
+
+    def table_names(self) -> list[str]:
+        """The sorted names of the tables that have a folder here."""
+        return list(filter(_NAME.fullmatch, storage.child_names(self.spark, self.location)))

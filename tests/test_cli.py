@@ -52,6 +52,37 @@ def test_verbose_loads_log_their_files(feed_options, caplog):
     assert "feed/2024/11/23/a.json" in caplog.text
 
 
+def doubled(batch):
+    return batch.withColumn("id", batch["id"] * 2)
+
+
+def test_a_rule_is_named_by_module_and_function(warehouse, feed_options):
+    main(["load", *feed_options, "--period", "2024", "--rule", "t", f"{__name__}:doubled"])
+    assert column(warehouse.table("t").read(), "id") == [2, 4, 6]
+
+
+def test_a_dry_run_leaves_no_trace(warehouse, feed_options, capsys):
+    main(["load", *feed_options, "--period", "2024", "--dry-run"])
+    assert printed(capsys, "status") == ["ready"]
+    assert not Path(warehouse.root).exists()
+
+
+def test_a_period_loaded_twice_is_found_and_tidied_up(spark, places, feed_options, tmp_path, capsys):
+    for _ in range(2):
+        main(["load", *feed_options, "--period", "2024/11/23", "--loaded-at", "2024-12-07"])
+    logs, repeats = str(tmp_path / "logs"), str(tmp_path / "repeats")
+    main(["export", *places, "--data", logs])
+    main(["report", "repeated_loads", "--data", logs, "--output", repeats])
+    assert column(spark.read.parquet(repeats), "surplus_records") == [2]
+
+    capsys.readouterr()
+    table_options = [*places[2:], "--table", "t"]
+    main(["compact", *table_options])
+    assert printed(capsys, "files_after") == [1]
+    main(["dedupe", *table_options])
+    assert printed(capsys, "rows_after") == [2]
+
+
 def test_backfill_and_follow(warehouse, feed_options, tmp_path, capsys):
     main(["backfill", *feed_options, "--first-day", "2024-11-21", "--last-day", "2024-11-22"])
     assert printed(capsys, "records") == [0, 1]

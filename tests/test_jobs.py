@@ -21,6 +21,8 @@ EXPECTED = {
     monitoring.redelivered_files: monitoring_sql.REDELIVERIES,
     monitoring.feed_volume_anomalies: monitoring_sql.VOLUME_ANOMALIES,
     monitoring.validate_run_requests: monitoring_sql.ARGUMENT_PROBLEMS,
+    monitoring.run_outcomes: monitoring_sql.RUN_OUTCOMES,
+    monitoring.unclaimed_files: monitoring_sql.UNCLAIMED_FILES,
     monitoring.plan_run_files: monitoring_sql.DRY_RUNS,
     monitoring.missed_late_files: monitoring_sql.MISSED_FILES,
     monitoring.pending_periods: monitoring_sql.UNFINISHED_PERIODS,
@@ -32,6 +34,8 @@ EXPECTED = {
     monitoring.snapshot_lineage: monitoring_sql.LINEAGE,
     monitoring.schema_new_columns: monitoring_sql.NEW_COLUMNS,
     monitoring.schema_changed_types: monitoring_sql.CHANGED_TYPES,
+    monitoring.damaged_files: monitoring_sql.DAMAGED_FILES,
+    monitoring.record_lateness: monitoring_sql.RECORD_LATENESS,
     monitoring.rule_loss_audit: monitoring_sql.RULE_LOSSES,
     monitoring.json_schema_drift: monitoring_sql.SCHEMA_DRIFT,
     monitoring.feed_column_profile: monitoring_sql.COLUMN_PROFILES,

@@ -6,11 +6,13 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
-from landfall import InvalidSettings, backfill, ingest
+from landfall import InvalidSettings, LoadSettings, SchemaConflict, backfill, ingest, run_load
 from landfall.datasets import SCHEMAS
 from landfall.intel.vulnerabilities import REVISION_RECORD, revision_checks
+from landfall.monitoring import jobs as monitoring
 from landfall.plans.backfill import repair_late_days
 from landfall.plans.configured import ingest_configured
+from landfall.plans.inventory import export_logs
 from landfall.plans.onboarding import onboard_feeds
 from landfall.plans.quarantine import ingest_with_quarantine
 from tests.helpers import bag, column, stored_files, utc
@@ -84,6 +86,66 @@ def test_files_without_any_field_still_load(landing, table, file_type, settings,
     assert table.read().count() == records
 
 
+def test_a_dry_run_reports_schema_changes_and_writes_nothing(landing, table):
+    landing.put_lines("feed/2024/11/20/a.json", {"score": 0.5, "r": {"a": 1}})
+    landing.put_lines("feed/2024/11/21/a.json", {"score": 7, "r": {"b": "x"}, "new": True})
+    landing.put_lines("feed/2024/11/22/a.json", {"r": "text"})
+    ingest(landing.feed(), table, "2024/11/20")
+    files = stored_files(table)
+
+    report = ingest(landing.feed(), table, "2024/11/21", dry_run=True)
+    assert (report.status, report.files, report.records) == ("ready", 1, 0)
+    assert report.schema_changes == [
+        (("new",), None, "boolean"),
+        (("r", "b"), None, "string"),
+        (("score",), "double", "bigint"),
+    ]
+    with pytest.raises(SchemaConflict, match="r is struct<a:bigint> in the table and string"):
+        ingest(landing.feed(), table, "2024/11/22", dry_run=True)
+    assert stored_files(table) == files
+
+
+def test_a_known_feed_is_read_with_its_preset(landing, warehouse):
+    for day, score in [(20, 7), (21, 7.5)]:
+        landing.put_lines(f"vulns/2024/11/{day}/a.json", {"metrics": {"baseScore": score}})
+        run_load(LoadSettings("t", "vulns", "json"), landing.root, warehouse, f"2024/11/{day}")
+    assert column(warehouse.table("t").read(), "metrics.baseScore") == [7.0, 7.5]
+
+
+def test_the_monitoring_jobs_run_on_the_loaders_own_logs(spark, landing, warehouse, tmp_path):
+    for day, record in [(20, {"id": 1}), (21, {"id": 2, "new": 1}), (22, {"id": "text"})]:
+        landing.put_lines(f"feed/2024/11/{day}/a.json", record)
+
+    def load(day, table_name="a", **settings):
+        settings = LoadSettings(table_name, "feed", "json", **settings)
+        run_load(settings, landing.root, warehouse, f"2024/11/{day}", loaded_at=LOAD_TIME)
+
+    for day in (20, 20, 21, 23):
+        load(day)
+    with pytest.raises(SchemaConflict):
+        load(22)
+    with pytest.raises(InvalidSettings):
+        load(24, write_mode="merge")
+    for day in (21, 20):
+        load(day, "b", write_mode="overwrite")
+    landing.put_lines("feed/2024/11/21/late.json", {"id": 3})
+    export_logs(landing.root, warehouse, logs := str(tmp_path / "logs"))
+
+    def report(job, name):
+        return column(job(spark, logs), name)
+
+    failures = ["invalid", "not_committed", "nothing_read"]
+    assert report(monitoring.run_outcomes, "outcome") == ["committed"] * 5 + failures
+    assert report(monitoring.pending_periods, "catchup_from") == [utc("2024-11-22")] * 3
+    assert report(monitoring.repeated_loads, "period_text") == ["2024/11/20"]
+    assert report(monitoring.overwritten_periods, "lost_period") == ["2024/11/21"]
+    assert report(monitoring.partition_live_records, "live_records") == [1, 3]
+    assert report(monitoring.schema_new_columns, "column_name") == ["new"]
+    assert report(monitoring.schema_changed_types, "batch_type") == ["string"]
+    assert report(monitoring.snapshot_lineage, "depth") == [0, 0, 1, 1, 2]
+    assert report(monitoring.missed_late_files, "file_path") == ["feed/2024/11/21/late.json"]
+
+
 def test_a_rule_sees_the_stamp_and_must_return_rows(three_days, table):
     with pytest.raises(TypeError, match="must return a DataFrame"):
         ingest(three_days, table, "2024", rules={"t": lambda batch: None})

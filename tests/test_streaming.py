@@ -8,8 +8,8 @@ from landfall import InvalidSettings, follow_feed
 from landfall.datasets import SCHEMAS
 from landfall.sources.readers import stream_feed
 from landfall.streaming import views
-from landfall.streaming.ingest import load_distinct, loading_sink
-from landfall.streaming.runner import run_until_caught_up
+from landfall.streaming.ingest import batch_loader, load_distinct
+from landfall.streaming.runner import run_into
 from tests.helpers import bag, column, stored_files, utc
 
 SAT, SUN = date(2024, 12, 7), date(2024, 12, 8)
@@ -43,7 +43,8 @@ def test_each_file_is_loaded_once_however_late_it_lands(landing, table, checkpoi
     assert not table.exists()
 
     landing.put_lines("feed/2024/11/23/a [1].json", {"id": 1}, {"id": 1})
-    landing.put_lines("feed/2024/11/23/b.jsonl", {"id": 9})
+    for passed_over in ("b.jsonl", "_part=1.json"):
+        landing.put_lines(f"feed/2024/11/23/{passed_over}", {"id": 9})
     follow_feed(feed, table, checkpoint, loaded_at=SAT)
     late = landing.put_lines("feed/2020/01/01/late.json", {"id": 2})
     os.utime(late, (0, utc("2020-01-01").timestamp()))
@@ -66,14 +67,15 @@ def test_a_crash_after_a_write_doubles_nothing(spark, landing, table, checkpoint
         landing.put_lines(f"feed/{number}.json", {"id": number})
     feed = landing.feed(schema="id int")
 
-    def dying_sink(batch, batch_id):
-        loading_sink(table)(batch, batch_id)
-        if batch_id == fatal_batch:
+    def write_and_die(batch, origin):
+        written = batch_loader(table)(batch, origin)
+        if origin.position.batch_id == fatal_batch:
             raise RuntimeError("a crash made up for the test")
+        return written
 
     with pytest.raises(StreamingQueryException, match="made up"):
-        run_until_caught_up(stream_feed(spark, feed, batch_bytes=1), dying_sink, checkpoint)
-    follow_feed(feed, table, checkpoint, batch_bytes=1)
+        run_into(table, stream_feed(spark, feed, batch_bytes=1), write_and_die, checkpoint)
+    assert len(follow_feed(feed, table, checkpoint, batch_bytes=1)) == 2 - fatal_batch
 
     assert column(table.read(), "id") == [0, 1, 2]
     assert column(table.history(), "added_records") == [1, 1, 1]

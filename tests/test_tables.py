@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from landfall import ConcurrentCommit, ForeignTable, InvalidSettings, ParquetTable, SchemaConflict
 from landfall.monitoring.commits import newest_commits
 from landfall.tables.catalog import CatalogEntry
-from landfall.tables.maintenance import remove_repeats
+from landfall.tables.maintenance import compact, remove_repeats
 from landfall.tables.merge import append_unseen, upsert
 from tests.helpers import bag, column, stored_files, utc
 
@@ -54,7 +54,7 @@ def test_create_append_evolve_overwrite_and_refuse(spark, table):
         with pytest.raises(SchemaConflict):
             table.write(spark.createDataFrame([("x", WED)], columns), mode)
     assert (stored_files(table), table.schema()) == (files, schema)
-    assert bag(table.history().select("snapshot_id", "operation", "added_records")) == bag(
+    assert bag(table.history().select("sequence", "operation", "added_records")) == bag(
         [(1, "create", 2), (2, "append", 2), (3, "append", 1), (4, "overwrite", 2)]
     )
 
@@ -67,11 +67,11 @@ def test_whole_numbers_fit_a_column_of_fractions(spark, table):
 
 def test_plain_sql_sees_the_table_and_reads_only_the_partitions_it_needs(spark, table, ids):
     table.write(ids(MON, 1))
-    table.write(ids(TUE, 2).withColumn("note", F.lit("n")))
+    commit = table.write(ids(TUE, 2).withColumn("note", F.lit("n")))
     (monday_file,) = [path for path in stored_files(table) if path.match(f"day={MON}/part-*")]
     monday_file.write_text("Made up for the test: no longer Parquet.")
     rows = spark.sql(f"SELECT id, note, _snapshot_id FROM {table.name} WHERE day = '{TUE}'")
-    assert bag(rows) == bag([(2, "n", 2)])
+    assert bag(rows) == bag([(2, "n", commit.snapshot_id)])
 
 
 def test_hour_stamps_mean_the_same_in_every_time_zone(any_session, table, ids):
@@ -101,11 +101,10 @@ def test_an_empty_batch_creates_a_table_but_replaces_nothing(table, ids):
 def test_a_table_is_found_again_from_its_location(table, ids):
     assert newest_commits(table.history()).isEmpty()
     writes = [(MON, 1, "append"), (TUE, 2, "append"), (TUE, 3, "overwrite"), (TUE, 4, "append")]
-    for day, number, mode in writes:
-        restarted(table).write(ids(day, number), mode)
+    commits = [restarted(table).write(ids(day, number), mode) for day, number, mode in writes]
     table = restarted(table)
     assert column(table.read(), "id") == [1, 3, 4]
-    assert column(newest_commits(table.history()), "snapshot_id") == [4]
+    assert column(newest_commits(table.history()), "snapshot_id") == [commits[-1].snapshot_id]
     assert len(table.unused_folders()) == 1
 
 
@@ -178,12 +177,14 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, ids):
     assert bag(table.read()) == bag([(1, 2, MON), (1, 1, TUE), (2, 2, TUE), (3, 1, TUE)])
 
 
-def test_rows_with_nulls_are_recognised_when_they_come_again(spark, table):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_rows_are_recognised_with_nulls_or_in_wider_types(spark, table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("landfall.tables.merge._BROADCAST_SIGNATURES", broadcast_limit)
     rows = [(None, None), ([None], None), ([], MON), ([1, 2], MON)]
-    schema = "l array<int>, day date"
-    append_unseen(table, spark.createDataFrame(rows * 2, schema))
-    append_unseen(table, spark.createDataFrame([*rows, ([2, 1], MON)], schema))
-    assert bag(table.read()) == bag([*rows, ([2, 1], MON)])
+    append_unseen(table, spark.createDataFrame(rows * 2, "l array<int>, day date"))
+    again = [*rows, ([2, 1], MON), (None, MON)]
+    append_unseen(table, spark.createDataFrame(again, "l array<bigint>, day date"))
+    assert bag(table.read()) == bag(again)
 
 
 def test_only_partitions_with_repeats_are_rewritten(spark, table):
@@ -196,3 +197,17 @@ def test_only_partitions_with_repeats_are_rewritten(spark, table):
     assert column(table.history(), "partitions")[-1] == (f"day={TUE}",)
     assert column(remove_repeats(table), "rewritten") == [False, False]
     assert table.history().count() == 2
+
+
+def test_only_scattered_partitions_are_compacted(spark, table, ids):
+    undated = F.lit(None).cast("date")
+    for number in range(3):
+        table.write(ids(MON, number, number).union(ids(undated, number)))
+    table.write(ids(TUE, 9))
+    rows = bag(table.read())
+
+    assert column(compact(table, file_bytes=100), "rewritten") == [False] * 3
+    expected = [(MON, 6, 3, 1, True), (None, 3, 3, 1, True), (TUE, 1, 1, 1, False)]
+    assert bag(compact(table)) == bag(expected)
+    assert bag(table.read()) == rows
+    assert column(compact(table), "rewritten") == [False] * 3
