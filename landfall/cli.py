@@ -165,7 +165,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _reading(args: argparse.Namespace) -> dict[str, object]:
     return {
-        "strict_lines": args.strict_lines,
+        "strict": args.strict,
         "schema": args.schema,
         "hints": args.hints,
         "options": dict(args.option),
@@ -220,7 +220,7 @@ def _feed_options(add: AddOption) -> None:
     add("--feed", required=True, help="the feed's folder below the landing root")
     add("--file-type", required=True, help=f"one of: {', '.join(FILE_TYPES)}")
     add("--multiline", action="store_true", help="each JSON file is one document")
-    add("--strict-lines", action="store_true", help="exactly one row per non-blank JSON line")
+    add("--strict", action="store_true", help="keep JSON as text unless it is valid as a whole")
     add("--row-tag", help="the XML element that makes a row")
     add("--schema", help="declare the schema, as in 'id bigint, name string', and skip inference")
     add("--hints", help="types for some of the inferred fields, spelled like --schema")

@@ -12,7 +12,9 @@ from landfall.datasets import read_dataset, read_datasets
 from landfall.functions import paths
 from landfall.intel import estimates, exposure, indicators, reports, scanners, stix, vulnerabilities
 from landfall.monitoring.quality import with_delivery_day
+from landfall.sources.documents import csv_documents
 from landfall.sources.manifest import in_periods
+from landfall.sources.presets import SERVICE_RECORD
 from landfall.tables.maintenance import remove_repeats
 from landfall.tables.merge import BUCKET_FIELD, clustered
 from landfall.tables.warehouse import Warehouse
@@ -63,7 +65,8 @@ def scanner_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_service_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harmless service behind each scanning address, to keep it off block lists."""
     scans, service_files = read_datasets(spark, data_dir, "scan_records", "service_files")
-    return scanners.match_services(scans, scanners.service_networks(service_files))
+    services = csv_documents(service_files, "body", SERVICE_RECORD)
+    return scanners.match_services(scans, scanners.service_networks(services))
 
 
 def hits_with_reputation(spark: SparkSession, data_dir: str) -> DataFrame:

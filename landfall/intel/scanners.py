@@ -8,8 +8,6 @@ from landfall.functions.columns import computed_once
 from landfall.functions.times import utc_day
 from landfall.operators.joins import lookup_join
 from landfall.operators.ordered import as_of_join
-from landfall.sources.documents import csv_documents
-from landfall.sources.presets import SERVICE_RECORD
 
 
 def daily_changes(scans: DataFrame) -> DataFrame:
@@ -48,12 +46,11 @@ def daily_changes(scans: DataFrame) -> DataFrame:
     )
 
 
-def service_networks(service_files: DataFrame) -> DataFrame:
+def service_networks(services: DataFrame) -> DataFrame:
     """The IPv4 networks of harmless services: `length`, `start` and the first `service` by name."""
     address = network.ipv4_number(F.substring_index("ip_range", "/", 1))
     return (
-        csv_documents(service_files, "body", SERVICE_RECORD)
-        .where(network.is_ipv4_range("ip_range"))
+        services.where(network.is_ipv4_range("ip_range"))
         .select("name", address.alias("address"), network.prefix_length("ip_range").alias("length"))
         .groupBy("length", network.network_start(F.col("address"), F.col("length")).alias("start"))
         .agg(F.min("name").alias("service"))

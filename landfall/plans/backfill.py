@@ -140,7 +140,8 @@ def repair_late_days(
     spark = table.spark
     folders = [f"{feed.name}/{day:%Y/%m/%d}" for day in _days(first_day, last_day)]
     present = data_files(list_files(spark, feed.landing, folders)).drop("modified_at")
-    timed = present.join(listing.select("file_path", "modified_at"), "file_path", "left")
+    listed = listing.where(paths.is_below("file_path", feed.name))
+    timed = present.join(listed.select("file_path", "modified_at"), "file_path", "left")
     deliveries = delivery_times(timed, feed, first_day, last_day, load_delay)
     late_files = dict(deliveries.groupBy("day").agg(F.count_if("late")).collect())
 

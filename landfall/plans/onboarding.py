@@ -5,6 +5,8 @@ content, and the columns from inference. The report shows all of it, to be copie
 """
 
 import re
+import zlib
+from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -18,7 +20,7 @@ from landfall.functions.json_text import is_json
 from landfall.plans.concurrency import DEFAULT_CONCURRENCY, run_each
 from landfall.plans.ingest import ingest
 from landfall.sources.feed import FILE_TYPES, Feed
-from landfall.sources.formats import LINE_COLUMN, load_lines
+from landfall.sources.formats import TEXT_COLUMN, load_lines
 from landfall.sources.inference import element_type, xml_outline
 from landfall.sources.manifest import data_files, list_files
 from landfall.sources.selection import Selection, select_catchup
@@ -63,7 +65,7 @@ def detect_layout(spark: SparkSession, feed: Feed, start: str) -> Feed:
 
 def _spans_lines(spark: SparkSession, feed: Feed, selection: Selection) -> bool:
     """Whether most lines are mere pieces of a document rather than whole JSON records."""
-    is_record = F.col(LINE_COLUMN).rlike(r"^\s*[\[{]") & is_json(LINE_COLUMN)
+    is_record = F.col(TEXT_COLUMN).rlike(r"^\s*[\[{]") & is_json(TEXT_COLUMN)
     lines = load_lines(spark.read, feed, selection)
     records, total = lines.agg(F.count_if(is_record), F.count("*")).first()
     return records * 2 < total
@@ -88,6 +90,18 @@ def _likeness_to_a_record(element: StructField) -> tuple[bool, int]:
     return isinstance(element.dataType, ArrayType), len(element_type(element.dataType))
 
 
+def _table_names(feeds: list[Feed]) -> list[str]:
+    """`<feed>_<file type>` in plain characters, with a checksum where that makes two feeds alike."""
+    plain = [re.sub(r"[^a-z0-9]", "_", f"{f.name}_{f.file_type}".lower()).strip("_") for f in feeds]
+    uses = Counter(plain)
+    return [
+        name
+        if uses[name] == 1 or name.startswith(f"{feed.name}_")
+        else f"{name}_{zlib.crc32(feed.name.encode()):08x}"
+        for name, feed in zip(plain, feeds)
+    ]
+
+
 def onboard_feeds(
     landing: str,
     warehouse: Warehouse,
@@ -102,13 +116,14 @@ def onboard_feeds(
     """
     spark = warehouse.spark
     loaded_at = loaded_at or datetime.now(UTC)
+    found = discover_feeds(spark, landing, start)
+    feeds = dict(zip(_table_names(found), found))
 
-    def onboard(discovered: Feed) -> list[tuple]:
-        name = re.sub(r"[^a-z0-9]", "_", f"{discovered.name}_{discovered.file_type}".lower())
+    def onboard(name: str) -> list[tuple]:
         table = warehouse.table(name)
         if table.exists():
             return []
-        feed = detect_layout(spark, discovered, start)
+        feed = detect_layout(spark, feeds[name], start)
         report = ingest(feed, table, start, catchup=True, loaded_at=loaded_at, rules={})
         settings = (name, feed.name, feed.file_type, feed.multiline, feed.row_tag)
         return [
@@ -116,5 +131,5 @@ def onboard_feeds(
             for position, f in enumerate(table.schema() or [], start=1)
         ]
 
-    tables = run_each(spark, onboard, discover_feeds(spark, landing, start), concurrency)
+    tables = run_each(spark, onboard, feeds, concurrency)
     return spark.createDataFrame([row for rows in tables for row in rows], _REPORT_COLUMNS)

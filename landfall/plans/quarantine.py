@@ -14,7 +14,7 @@ from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.schemas import SchemaLike
 from landfall.sources.feed import Feed
-from landfall.sources.formats import LINE_COLUMN, load_lines
+from landfall.sources.formats import TEXT_COLUMN, load_lines
 from landfall.sources.manifest import source_file
 from landfall.sources.selection import select_files
 from landfall.tables.base import Origin
@@ -41,9 +41,9 @@ def judge_lines(lines: DataFrame, schema: SchemaLike, checks: Mapping[str, Colum
     """
     failures = (
         F.when(~F.coalesce(condition, F.lit(False)), reason)
-        for reason, condition in {NOT_JSON: is_json_object(LINE_COLUMN), **checks}.items()
+        for reason, condition in {NOT_JSON: is_json_object(TEXT_COLUMN), **checks}.items()
     )
-    parsed = lines.select("*", F.inline_outer(F.array(read_json(LINE_COLUMN, schema))))
+    parsed = lines.select("*", F.inline_outer(F.array(read_json(TEXT_COLUMN, schema))))
     return parsed.withColumn("_reason", F.coalesce(*failures))
 
 
@@ -66,8 +66,8 @@ def ingest_with_quarantine(
     Both batches are written first, and committed only if together they hold every line read.
     The quarantine is committed first, so a retry after a crash in between never doubles a record.
     """
-    if not feed.schema or feed.format != "json" or feed.multiline:
-        raise InvalidSettings("a quarantine needs a feed of JSON lines with a declared schema")
+    if not feed.schema or not feed.is_plain_text or feed.has_documents:
+        raise InvalidSettings("a quarantine needs plain JSON lines and a declared schema")
     stamp_value = load_stamp(grain, loaded_at)
     spark = table.spark
     selection = select_files(spark, feed, period, catchup)
@@ -82,13 +82,13 @@ def ingest_with_quarantine(
     usable = (
         judged.observe(counter, F.count(F.lit(1)).alias("lines"))
         .where(F.col("_reason").isNull())
-        .drop(LINE_COLUMN, "_reason")
+        .drop(TEXT_COLUMN, "_reason")
         .transform(stamp, table.partition_field, stamp_value)
         .transform(rule_for(table.short_name, rules))
     )
     unusable = (
         judged.where(F.col("_reason").isNotNull())
-        .select("file_path", "_reason", LINE_COLUMN)
+        .select("file_path", "_reason", TEXT_COLUMN)
         .toDF("file_path", "reason", "raw_line")
         .transform(stamp, quarantine.partition_field, stamp_value)
     )

@@ -23,6 +23,18 @@ def _unpack(rows: DataFrame, text: str, records: Column) -> DataFrame:
     return rows.select("*", F.inline(records)).drop(rows[text])
 
 
+def _unpack_or_keep(rows: DataFrame, text: str, records: Column) -> DataFrame:
+    """Like `_unpack`, but where `records` is null the text itself is kept, in one row."""
+    unreadable = F.isnull("_records")
+    parsed = rows.withColumn("_records", computed_once(records))
+    marked = parsed.withColumn(CORRUPT_COLUMN, F.when(unreadable, rows[text]))
+    return _unpack(marked, text, F.coalesce("_records", F.array(F.lit(None)))).drop("_records")
+
+
+def _own_fields(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name != CORRUPT_COLUMN])
+
+
 def json_objects(rows: DataFrame, text: str, schema: SchemaLike) -> DataFrame:
     """One record per text that is a JSON object. Other texts give none."""
     valid = rows.where(is_json_object(text))
@@ -41,10 +53,16 @@ def strict_json_lines(
     rows: DataFrame, text: str, schema: StructType, options: Mapping[str, str]
 ) -> DataFrame:
     """Exactly one record per line. One that is no JSON object has only `_corrupt_record`."""
-    fields = StructType([field for field in schema if field.name != CORRUPT_COLUMN])
-    unreadable = computed_once(F.when(~is_json_object(text), F.col(text)))
-    record = F.when(F.col(CORRUPT_COLUMN).isNull(), read_json(text, fields, options))
-    return _unpack(rows.withColumn(CORRUPT_COLUMN, unreadable), text, F.array(record))
+    record = read_json(text, _own_fields(schema), options)
+    return _unpack_or_keep(rows, text, F.when(is_json_object(text), F.array(record)))
+
+
+def strict_json_documents(
+    rows: DataFrame, text: str, schema: StructType, options: Mapping[str, str]
+) -> DataFrame:
+    """A record per array element or bare object. Other text gives one with `_corrupt_record`."""
+    records = read_json(text, ArrayType(_own_fields(schema)), options)
+    return _unpack_or_keep(rows, text, F.when(is_json(text), records))
 
 
 def json_documents(rows: DataFrame, text: str, schema: SchemaLike) -> DataFrame:

@@ -11,6 +11,9 @@ TEXT_FORMATS = ("csv", "json", "stix", "xml")
 TYPED_FORMATS = ("avro", "parquet")
 FILE_TYPES = (*TEXT_FORMATS, *(f"{name}.gz" for name in TEXT_FORMATS), *TYPED_FORMATS)
 
+# Options that only a format's own file reader understands.
+_FILE_READER_OPTIONS = ("charset", "encoding", "mode", "multiLine")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -21,9 +24,9 @@ class Feed:
         name: The feed's folder below it.
         file_type: One of `FILE_TYPES`. It selects the files, by suffix, and their reader.
         multiline: Each JSON or STIX file is one document, not one record per line.
-        strict_lines: Each non-blank JSON line gives exactly one row, and is kept as unreadable
-            unless it is exactly one object. By default an array gives a row per element, and
-            text after a line's first value is ignored.
+        strict: JSON is kept as unreadable text unless a line is exactly one object, or a document
+            exactly one object or array. By default, text after the first value is dropped in
+            silence and a line that holds an array gives a row per element.
         row_tag: The XML element that makes a row.
         schema: The full schema. Declaring it saves the pass over the files that infers one.
         hints: Types for those fields that inference would let drift from batch to batch.
@@ -34,7 +37,7 @@ class Feed:
     name: str
     file_type: str
     multiline: bool = False
-    strict_lines: bool = False
+    strict: bool = False
     row_tag: str | None = None
     schema: SchemaLike | None = None
     hints: SchemaLike | None = None
@@ -47,8 +50,8 @@ class Feed:
             raise InvalidSettings(f"file type {self.file_type!r} is none of {FILE_TYPES}")
         if self.format == "xml" and not self.row_tag:
             raise InvalidSettings("an XML feed needs a row tag")
-        if self.strict_lines and (self.format != "json" or self.multiline):
-            raise InvalidSettings("strict_lines applies to JSON lines only")
+        if self.strict and not (self.format == "json" and self.is_plain_text):
+            raise InvalidSettings(f"strict reading is for JSON without {_FILE_READER_OPTIONS}")
 
     @property
     def root(self) -> str:
@@ -70,3 +73,12 @@ class Feed:
     def has_documents(self) -> bool:
         """Whether each file is one document, which cannot be split at line ends."""
         return self.format == "xml" or (self.format == "json" and self.multiline)
+
+    @property
+    def is_plain_text(self) -> bool:
+        """Whether this is JSON or XML that can be read as text first and parsed afterwards."""
+        return self.format in ("json", "xml") and not any(map(self.sets, _FILE_READER_OPTIONS))
+
+    def sets(self, option: str) -> bool:
+        """Whether `options` has that one. Like Spark, this disregards case."""
+        return option.lower() in map(str.lower, self.options)

@@ -1,6 +1,6 @@
 """Spark's readers, set up for a feed and pointed at its selected files."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -15,10 +15,9 @@ type Reader = DataFrameReader | DataStreamReader
 
 # Spark ships this reader, but knows it as "avro" only when a further package is installed.
 AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
-LINE_COLUMN = "_line"
+TEXT_COLUMN = "_raw_text"
 
-# Options that only a format's own file reader understands.
-_FILE_READER_OPTIONS = {"charset", "encoding", "mode", "multiline"}
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def format_options(feed: Feed) -> dict[str, str]:
@@ -33,12 +32,6 @@ def format_options(feed: Feed) -> dict[str, str]:
     return {"timeZone": "UTC", **defaults[feed.format], **feed.options}
 
 
-def is_plain_text(feed: Feed) -> bool:
-    """Whether a JSON or XML feed can just as well be read as text first and parsed afterwards."""
-    given = {name.lower() for name in feed.options}
-    return feed.format in ("json", "xml") and given.isdisjoint(_FILE_READER_OPTIONS)
-
-
 def record_reader[R: Reader](reader: R, feed: Feed) -> R:
     """`reader`, set up for the feed's own format."""
     source = AVRO_SOURCE if feed.format == "avro" else feed.format
@@ -59,19 +52,19 @@ def load(reader: Reader, feed: Feed, selection: Selection) -> DataFrame:
 
 
 def load_lines(reader: Reader, feed: Feed, selection: Selection) -> DataFrame:
-    """The non-blank lines of the selected files, unparsed, in the column `LINE_COLUMN`.
+    """The non-blank lines of the selected files, unparsed, in the column `TEXT_COLUMN`.
 
     The lines of an oversized gzip file are dealt out, so that one task only has to unpack it.
     """
     texts = load(reader.format("text").options(**feed.options), feed, selection)
-    lines = texts.toDF(LINE_COLUMN).where(has_content(LINE_COLUMN))
+    lines = texts.toDF(TEXT_COLUMN).where(has_content(TEXT_COLUMN))
     if balance.has_oversized_file(lines.sparkSession, feed, selection):
         return lines.repartition(balance.even_tasks(lines.sparkSession, feed, selection))
     return lines
 
 
-def load_bodies(spark: SparkSession, feed: Feed, selection: Selection) -> DataFrame:
-    """The whole text of each selected file that isn't blank, in the column `body`."""
-    reader = spark.read.format("text").options(**feed.options, wholetext=True)
-    without_byte_order_mark = F.ltrim("value", F.lit("\ufeff")).alias("body")
-    return load(reader, feed, selection).select(without_byte_order_mark).where(has_content("body"))
+def load_bodies(reader: Reader, feed: Feed, selection: Selection) -> DataFrame:
+    """The whole text of each selected file that isn't blank, in the column `TEXT_COLUMN`."""
+    texts = load(reader.format("text").options(**feed.options, wholetext=True), feed, selection)
+    body = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    return texts.select(body.alias(TEXT_COLUMN)).where(has_content(TEXT_COLUMN))

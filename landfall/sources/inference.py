@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from landfall.schemas import CORRUPT_COLUMN, evolve
 from landfall.sources import balance, formats
 from landfall.sources.feed import Feed
+from landfall.sources.formats import TEXT_COLUMN
 from landfall.sources.selection import Selection
 
 # A text scan holds each document in memory, whereas Spark's own inference streams through it.
@@ -32,7 +33,7 @@ def infer_schema(spark: SparkSession, feed: Feed, selection: Selection) -> Struc
     # Spark's inference for whole documents expands their names as patterns, even escaped ones.
     only_as_text = feed.has_documents and selection.has_glob_names
     schema = StructType()
-    if feed.format == "csv" and "inferschema" not in map(str.lower, feed.options):
+    if feed.format == "csv" and not feed.sets("inferSchema"):
         schema = _schema_of_file(spark, feed, selection.largest)
     elif only_as_text or _suits_text_scan(feed, selection):
         schema = _schema_of_text(spark, feed, selection)
@@ -46,9 +47,10 @@ def infer_schema(spark: SparkSession, feed: Feed, selection: Selection) -> Struc
 
 def xml_outline(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
     """The structure of the selected XML documents, with one field per name of a root element."""
-    from_root_on = F.substr("body", F.regexp_instr("body", F.lit("<[^?!]")))
+    bodies = formats.load_bodies(spark.read, feed, selection)
+    from_root_on = F.substr(TEXT_COLUMN, F.regexp_instr(TEXT_COLUMN, F.lit("<[^?!]")))
     wrapped = F.concat(F.lit("<documents>"), from_root_on, F.lit("</documents>"))
-    return _schema_of_strings(formats.load_bodies(spark, feed, selection).select(wrapped), feed)
+    return _schema_of_strings(bodies.select(wrapped), feed)
 
 
 def element_type(data_type: DataType) -> DataType:
@@ -58,7 +60,7 @@ def element_type(data_type: DataType) -> DataType:
 
 def _suits_text_scan(feed: Feed, selection: Selection) -> bool:
     too_large = balance.unpacked(feed, selection.largest_bytes) > _LARGEST_BODY_BYTES
-    return formats.is_plain_text(feed) and not (feed.has_documents and too_large)
+    return feed.is_plain_text and not (feed.has_documents and too_large)
 
 
 def _schema_of_file(spark: SparkSession, feed: Feed, location: str) -> StructType:
@@ -69,7 +71,7 @@ def _schema_of_text(spark: SparkSession, feed: Feed, selection: Selection) -> St
     if not feed.has_documents:
         return _schema_of_strings(formats.load_lines(spark.read, feed, selection), feed)
     if feed.format == "json":
-        return _schema_of_strings(formats.load_bodies(spark, feed, selection), feed)
+        return _schema_of_strings(formats.load_bodies(spark.read, feed, selection), feed)
     outline = xml_outline(spark, feed, selection)
     unreadable = StructType([field for field in outline if field.name == CORRUPT_COLUMN])
     return reduce(evolve, _row_types(outline, feed.row_tag), unreadable)

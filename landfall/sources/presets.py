@@ -52,7 +52,7 @@ def threat_reports(landing: str, name: str) -> Feed:
 
 def vulnerabilities(landing: str) -> Feed:
     """Revisions of vulnerability entries, one per JSON line."""
-    feed = Feed(landing, "vulns", "json", strict_lines=True, hints=VULNERABILITY_HINTS)
+    feed = Feed(landing, "vulns", "json", strict=True, hints=VULNERABILITY_HINTS)
     return replace(feed, options=_NO_GUESSED_TIMES)
 
 
@@ -63,12 +63,12 @@ def services(landing: str) -> Feed:
 
 def exposure(landing: str, file_type: str = "json") -> Feed:
     """Exposed services, as one JSON array or object per file."""
-    return Feed(landing, "exposure", file_type, multiline=True, hints=EXPOSURE_RECORD)
+    return Feed(landing, "exposure", file_type, multiline=True, strict=True, hints=EXPOSURE_RECORD)
 
 
 def bundles(landing: str) -> Feed:
     """STIX bundles, one per file."""
-    return Feed(landing, "bundles", "stix", multiline=True, hints=BUNDLE_HINTS)
+    return Feed(landing, "bundles", "stix", multiline=True, strict=True, hints=BUNDLE_HINTS)
 
 
 def advisories(landing: str) -> Feed:
@@ -86,7 +86,7 @@ def complete(feed: Feed) -> Feed:
     preset = next((one for one in known if _layout(one) == _layout(feed)), feed)
     return replace(
         feed,
-        strict_lines=feed.strict_lines or preset.strict_lines,
+        strict=feed.strict or preset.strict,
         hints=feed.hints or preset.hints,
         options={**preset.options, **feed.options},
     )

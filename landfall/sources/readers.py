@@ -9,7 +9,7 @@ from landfall.errors import InvalidSettings
 from landfall.schemas import CORRUPT_COLUMN, SchemaLike, apply_hints, as_struct
 from landfall.sources import balance, documents, formats
 from landfall.sources.feed import Feed
-from landfall.sources.formats import LINE_COLUMN
+from landfall.sources.formats import TEXT_COLUMN
 from landfall.sources.inference import infer_schema
 from landfall.sources.selection import Selection
 
@@ -36,7 +36,7 @@ def read_feed(
             schema = apply_hints(schema, as_struct(hints), partial=True)
 
     oversized = balance.has_oversized_file(spark, feed, selection)
-    if oversized and formats.is_plain_text(feed) and not feed.has_documents:
+    if oversized and feed.is_plain_text and not feed.has_documents:
         return _parse_lines(spark.read, feed, selection, schema)
     records = _scan(spark.read, feed, selection, schema)
     if oversized or balance.is_swarm(feed, selection):
@@ -64,7 +64,10 @@ def stream_feed(spark: SparkSession, feed: Feed, batch_bytes: int | None = None)
 def _scan(
     reader: formats.Reader, feed: Feed, selection: Selection, schema: StructType
 ) -> DataFrame:
-    if feed.strict_lines:
+    if feed.strict and feed.multiline:
+        bodies = formats.load_bodies(reader, feed, selection)
+        return documents.strict_json_documents(bodies, TEXT_COLUMN, schema, feed.options)
+    if feed.strict:
         return _parse_lines(reader, feed, selection, schema)
     reader = formats.record_reader(reader, feed)
     if schema.names == [CORRUPT_COLUMN]:
@@ -77,6 +80,6 @@ def _scan(
 def _parse_lines(
     reader: formats.Reader, feed: Feed, selection: Selection, schema: StructType
 ) -> DataFrame:
-    parse = documents.strict_json_lines if feed.strict_lines else documents.json_lines
+    parse = documents.strict_json_lines if feed.strict else documents.json_lines
     lines = formats.load_lines(reader, feed, selection)
-    return parse(lines, LINE_COLUMN, schema, formats.format_options(feed))
+    return parse(lines, TEXT_COLUMN, schema, formats.format_options(feed))

@@ -73,9 +73,11 @@ def test_bad_settings_are_refused_even_without_files(landing, table, settings):
     [
         ("json", {}, "{bad\n", 1),
         ("json", {}, "{}\n", 1),
-        ("json", {"strict_lines": True}, "{bad\n", 1),
+        ("json", {"strict": True}, "{bad\n", 1),
         ("json", {"multiline": True}, "<html>busy</html>", 1),
         ("json", {"multiline": True}, "[]", 0),
+        ("json", {"multiline": True, "strict": True}, "<html>busy</html>", 1),
+        ("json", {"multiline": True, "strict": True}, "[{}, {}]", 2),
         ("csv", {}, "\n", 0),
         ("xml", {"row_tag": "i"}, "<r></r>", 0),
     ],
@@ -156,9 +158,9 @@ def test_a_rule_sees_the_stamp_and_must_return_rows(three_days, table):
     assert bag(table.read()) == bag([(7, LOAD_DAY)])
 
 
-@pytest.mark.parametrize("strict_lines", [False, True])
-def test_a_resumed_backfill_equals_an_uninterrupted_one(three_days, landing, table, strict_lines):
-    feed = landing.feed(strict_lines=strict_lines)
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_resumed_backfill_equals_an_uninterrupted_one(three_days, landing, table, strict):
+    feed = landing.feed(strict=strict)
     stopped = list(islice(backfill(feed, table, november(20), november(23), days_per_commit=2), 2))
     assert stopped == [(november(20), "loaded", 1, 2), (november(21), "loaded", 2, 2)]
     assert column(table.read(), "id") == [1, 1, 2, 3]
@@ -166,7 +168,7 @@ def test_a_resumed_backfill_equals_an_uninterrupted_one(three_days, landing, tab
     resumed = backfill(feed, table, november(21), november(23))
     assert [report.status for report in resumed] == ["loaded", "skipped", "loaded"]
     expected = [(1, 20), (1, 20), (2, 21), (3, 21), (4, 23)]
-    no_unreadable_text = [None] if strict_lines else []
+    no_unreadable_text = [None] if strict else []
     assert bag(table.read()) == bag(
         (*no_unreadable_text, number, november(day)) for number, day in expected
     )
@@ -262,6 +264,7 @@ def test_unknown_feeds_are_onboarded_once(landing, warehouse):
         "items/2024/11/20/a.xml": '<r><head v="1" w="2"/><i a="1"/><i a="2"/></r>',
         "single/2024/11/20/a.xml": '<?xml version="1.0"?><note><a>1</a></note>',
         "sheet/2024/11/20/a.csv": "a\n1\n",
+        "(sheet/2024/11/20/a.csv": "a\n1\n2\n",
         "sheet/2024/11/20/a.xlsx": "unsupported",
         "old/2020/01/01/a.csv": "a\n1\n",
     }
@@ -277,6 +280,7 @@ def test_unknown_feeds_are_onboarded_once(landing, warehouse):
             ("items_xml", False, "i", 2),
             ("single_xml", False, "note", 1),
             ("sheet_csv", False, None, 1),
+            ("sheet_csv_1b234007", False, None, 2),
         ]
     )
     assert column(report.where("feed = 'items'"), "column_type") == ["bigint", "date"]

@@ -1,4 +1,8 @@
+from datetime import timedelta
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from landfall import InvalidSettings
 from landfall.plans.inventory import take_inventory
@@ -25,6 +29,7 @@ TREE = {
     15: "feed/2024/11/24/5/region=eu/n.json",
     16: "feed/2024/11/22/sent again/2024/11/26/json",
 }
+HOURS = st.integers(0, 4 * 24)
 
 
 @pytest.fixture
@@ -79,6 +84,20 @@ def test_a_folder_of_many_files_reaches_the_reader_as_one_path(spark, landing):
     assert taken(spark, feed, selection) == list(range(40))
 
 
+@settings(max_examples=8, deadline=None, derandomize=True)
+@given(st.sets(HOURS, min_size=1, max_size=8), HOURS)
+def test_a_catchup_is_the_union_of_its_single_periods(spark, tmp_path_factory, hours, start):
+    def period(number):
+        return f"{utc('2024-12-30') + timedelta(hours=number):%Y/%m/%d/%H}"
+
+    landing = Landing(tmp_path_factory.mktemp("landing"))
+    for number in hours:
+        landing.put_lines(f"feed/{period(number)}/a.json", {"number": number})
+    feed, later = landing.feed(schema="number int"), sorted(n for n in hours if n >= start)
+    assert taken(spark, feed, select_files(spark, feed, period(start), catchup=True)) == later
+    assert taken(spark, feed, select_periods(spark, feed, list(map(period, later)))) == later
+
+
 def test_a_long_history_is_listed_in_stretches(spark, tree, monkeypatch):
     at_once = select_files(spark, tree.feed(), "2024/11/23", catchup=True)
     monkeypatch.setattr("landfall.sources.selection._DAYS_PER_LISTING", 2)

@@ -32,7 +32,8 @@ def read(spark, feed):
         *((file_type, {}) for file_type in ("xlsx", "JSON", ".json.gz", "parquet.gz", "avro.gz")),
         ("xml", {}),
         ("xml.gz", {"row_tag": ""}),
-        ("csv", {"strict_lines": True}),
+        ("csv", {"strict": True}),
+        ("json", {"strict": True, "options": {"Encoding": "UTF-16"}}),
     ],
 )
 def test_impossible_feeds_are_refused(landing, file_type, settings):
@@ -67,7 +68,7 @@ def test_strict_lines_give_one_row_each(spark, landing):
     odd = ['[{"a":2},{"a":3}]', "[]", '{"a":4}{"a":5}']
     landing.put(f"{DAY}/a.json", "\n".join(['{"a":1}', " ", *odd]))
     assert column(read(spark, landing.feed()), "a") == [1, 2, 3, 4]
-    strict = read(spark, landing.feed(strict_lines=True)).select("a", "_corrupt_record")
+    strict = read(spark, landing.feed(strict=True)).select("a", "_corrupt_record")
     assert bag(strict) == bag([(1, None), *((None, line) for line in odd)])
 
 
@@ -82,15 +83,25 @@ def test_multiline_json_gives_a_row_per_element(spark, landing, name, gz):
     assert column(rows, "a") == [1, 2, 3]
 
 
-def test_a_document_cut_anywhere_gives_one_row_with_its_text(spark, landing):
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_document_cut_anywhere_gives_one_row_with_its_text(spark, landing, strict):
     whole = '[{"a": 1, "r": {"l": ["x", {"b": 2}]}}, {"a": 2}]'
     cuts = [whole[:length] for length in range(1, len(whole))]
     for number, text in enumerate([whole, *cuts]):
         landing.put(f"{DAY}/{number}.json", text)
-    rows = read(spark, landing.feed(multiline=True)).select("_corrupt_record", "a")
+    rows = read(spark, landing.feed(multiline=True, strict=strict)).select("_corrupt_record", "a")
     assert bag(rows) == bag([(None, 1), (None, 2), *((text, None) for text in cuts)])
 
 
+def test_strict_documents_lose_nothing_after_their_first_value(spark, landing):
+    invalid = ['{"a":3}\n{"a":4}', '[{"a":5}] <html>', "{'a':6}", "7", "null"]
+    for number, text in enumerate(['[{"a":1}, null]', '{"a":2}', "[]", " ", *invalid]):
+        landing.put(f"{DAY}/{number}.json", text)
+    rows = read(spark, landing.feed(multiline=True, strict=True)).select("_corrupt_record", "a")
+    valid = [(None, 1), (None, None), (None, 2)]
+    assert bag(rows) == bag([*valid, *((text, None) for text in invalid)])
+
+
 def test_a_stix_bundle_stays_one_row(spark, landing):
     landing.put_lines(f"{DAY}/a.stix.gz", {"type": "bundle", "objects": [{"id": "1"}, {"id": "2"}]})
     rows = read(spark, landing.feed("stix.gz", multiline=True))
@@ -177,12 +188,12 @@ def tasks_with_rows(rows):
     return len(set(column(rows.withColumn("task", F.spark_partition_id()), "task")))
 
 
-@pytest.mark.parametrize("strict_lines", [False, True])
-def test_an_oversized_gzip_file_is_parsed_by_many_tasks(spark, landing, monkeypatch, strict_lines):
+@pytest.mark.parametrize("strict", [False, True])
+def test_an_oversized_gzip_file_is_parsed_by_many_tasks(spark, landing, monkeypatch, strict):
     odd = ['[{"a":2},{"a":3}]', "[]", "[1]", '{"a":4}{"a":5}', "{'a':6}", '{"a":7,', "null", "7", " "]
     path = f"{DAY}/a.json.gz"
     landing.put(path, "\n".join(['{"a":1,"t":"2024-01-01T01:02:03"}'] * 50 + odd))
-    feed = landing.feed("json.gz", strict_lines=strict_lines)
+    feed = landing.feed("json.gz", strict=strict)
     in_one_task = read(spark, feed)
 
     monkeypatch.setattr(balance, "_OVERSIZE_BYTES", 0)
