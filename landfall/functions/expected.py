@@ -73,5 +73,5 @@ def compact_struct(value: str) -> str:
 
 def compact_structs(values: str) -> str:
     """A list of structs as JSON text without their null fields."""
-    elements = f"list_transform({values}, lambda element: json_merge_patch('{{}}', to_json(element)))"
+    elements = f"list_transform({values}, lambda item: json_merge_patch('{{}}', to_json(item)))"
     return f"to_json({elements})::VARCHAR"

@@ -27,7 +27,7 @@ def _lane() -> Column:
 
 
 def sketch_addresses(rows: DataFrame, by: str) -> DataFrame:
-    """Per value of `by`, the number of `records` with an `ip`, and a `sketch` of those addresses."""
+    """Per value of `by`, the number of `records` with an `ip`, and a `sketch` of the addresses."""
     return (
         rows.dropna(subset=[by, "ip"])
         # Hashed first, because a sketch would pass over the empty string.
@@ -69,7 +69,7 @@ def distinct_sources(sketches: DataFrame, window_days: int = 7) -> DataFrame:
 
 
 def overlaps(sources: dict[str, DataFrame]) -> DataFrame:
-    """For each pair of named frames, their numbers of distinct `ip` values and how many they share."""
+    """For each pair of named frames, how many distinct `ip` values each has and both share."""
     names = sorted(sources)
     labelled = [rows.select(F.lit(name).alias("source"), "ip") for name, rows in sources.items()]
     sketches = sketch_addresses(reduce(DataFrame.unionByName, labelled), "source")

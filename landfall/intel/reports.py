@@ -55,7 +55,7 @@ def report_clusters(envelopes: DataFrame) -> DataFrame:
     reports = envelopes.select("event.uuid").dropna().distinct()
     components = connected_components(links).withColumnRenamed("node", "uuid")
     # A cluster's own smallest report has no component row.
-    sizes = components.groupBy(F.col("component").alias("cluster")).agg(F.count("*").alias("others"))
+    sizes = components.groupBy("component").count().toDF("cluster", "others")
     labelled = reports.join(components, "uuid", "left").select(
         "uuid", F.coalesce("component", "uuid").alias("cluster")
     )

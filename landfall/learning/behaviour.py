@@ -21,7 +21,7 @@ def busiest_ports(probes: DataFrame, count: int) -> list[int]:
 
 
 def port_profiles(probes: DataFrame, ports: list[int]) -> DataFrame:
-    """Per `ip`, its number of `probes` and as `profile` the share of them that went to each port."""
+    """Per `ip`, its number of `probes`, and as `profile` each port's share of them."""
     total = F.count("*")
     shares = (F.count_if(F.col("port") == port) / total for port in ports)
     return probes.groupBy("ip").agg(total.alias("probes"), F.array(*shares).alias("profile"))
@@ -30,7 +30,7 @@ def port_profiles(probes: DataFrame, ports: list[int]) -> DataFrame:
 def cluster_scanners(
     scans: DataFrame, store: ModelStore, clusters: int = 8, main_ports: int = 20
 ) -> DataFrame:
-    """Give each probing address a k-means `cluster`, and report each one's size and mean profile."""
+    """Give each probing address a k-means `cluster`; report their sizes and mean profiles."""
     probes = port_probes(scans)
     ports = busiest_ports(probes, main_ports)
     profiles = port_profiles(probes, ports)

@@ -42,9 +42,10 @@ def _features() -> dict[str, Column]:
 def predict_durations(
     snapshots: DataFrame, runs: DataFrame, cutoff: date, store: ModelStore
 ) -> DataFrame:
-    """Train on the commits before `cutoff`; give each later one `predicted_s` beside `elapsed_s`."""
+    """Train on the commits before `cutoff`, and give each later one its `predicted_s`."""
     features = _features()
-    loads = lookup_join(snapshots, runs.select("run_id", "file_type", "catchup"), ["run_id"], "left")
+    arguments = runs.select("run_id", "file_type", "catchup")
+    loads = lookup_join(snapshots, arguments, ["run_id"], "left")
     encoder = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_FEATURE_CODES
     )

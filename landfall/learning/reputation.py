@@ -73,7 +73,9 @@ def score_scanners(scans: DataFrame, cutoff: date, store: ModelStore) -> DataFra
     if training.isEmpty():
         return later.select("ip", "day", "label", F.lit(0.5).alias("score"))
 
-    learner = LogisticRegression(labelCol="target", regParam=0.001, standardization=False, maxIter=15)
+    learner = LogisticRegression(
+        labelCol="target", regParam=0.001, standardization=False, maxIter=15
+    )
     target = (F.col("label") == "malicious").cast("double").alias("target")
     model = store.keep(learner.fit(training.select("features", target)))
     # A model that has only seen benign examples has no second class.

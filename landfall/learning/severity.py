@@ -32,7 +32,9 @@ def predict_severity(vuln_lines: DataFrame, cutoff: date, store: ModelStore) ->
         (severity.isNotNull() & is_old).alias("for_training"),
         F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0).alias("words"),
     )
-    encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_CODES, binary=True)
+    encoder = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_WORD_CODES, binary=True
+    )
     examples = encoder.transform(cut_lineage(entries))
     training, others = examples.where("for_training"), examples.where("NOT for_training")
     if training.isEmpty():

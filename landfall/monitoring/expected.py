@@ -37,7 +37,8 @@ DELIVERY_GAPS = f"""
         SELECT feed, if(2 * count(*) FILTER (grain = 'hour') > count(*), 'hour', 'day') AS unit
         FROM dated GROUP BY feed
     ), filled AS (
-        SELECT DISTINCT feed, unit, date_trunc(unit, period) AS slot, ('1 ' || unit)::INTERVAL AS step
+        SELECT DISTINCT feed, unit, date_trunc(unit, period) AS slot,
+            ('1 ' || unit)::INTERVAL AS step
         FROM dated JOIN grains USING (feed)
     ), neighbours AS (
         SELECT *, lead(slot) OVER (PARTITION BY feed ORDER BY slot) AS next_slot FROM filled
@@ -324,10 +325,10 @@ COLUMN_PROFILES = " UNION ALL ".join(
     for column in PROFILED_SCANNER_COLUMNS
 )
 
-_SERVICE_HEADER = "ip_range,name,category,trust_level,description,scan_time"
+_SERVICE_HEADER = r"^ip_range,name,category,trust_level,description,scan_time\r*(\n|$)"
 _JSON_FAULT = "if(json_valid(body), NULL, 'invalid_json')"
 _FAULTS = {
-    "service_files": rf"if(regexp_matches(body, '^{_SERVICE_HEADER}\r*(\n|$)'), NULL, 'other_header')",
+    "service_files": f"if(regexp_matches(body, '{_SERVICE_HEADER}'), NULL, 'other_header')",
     "exposure_files": _JSON_FAULT,
     "stix_files": _JSON_FAULT,
     "advisory_files": r"if(regexp_matches(body, '</bulletin>\s*$'), NULL, 'invalid_xml')",

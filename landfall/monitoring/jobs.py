@@ -150,7 +150,7 @@ def schema_changed_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered files that are blank, broken or not what their feed sends, to be asked for again."""
+    """Files that are blank, broken or not what their feed sends, to be asked for again."""
     faults = {
         "service_files": deliveries.csv_fault(as_struct(SERVICE_RECORD).names),
         "exposure_files": deliveries.json_fault(),

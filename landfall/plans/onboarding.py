@@ -91,7 +91,7 @@ def _likeness_to_a_record(element: StructField) -> tuple[bool, int]:
 
 
 def _table_names(feeds: list[Feed]) -> list[str]:
-    """`<feed>_<file type>` in plain characters, with a checksum where that makes two feeds alike."""
+    """`<feed>_<file type>` in plain characters, with a checksum if that makes two feeds alike."""
     plain = [re.sub(r"[^a-z0-9]", "_", f"{f.name}_{f.file_type}".lower()).strip("_") for f in feeds]
     uses = Counter(plain)
     return [

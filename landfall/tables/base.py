@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from landfall.errors import FieldChange, InvalidSettings
 from landfall.functions.columns import quoted
 from landfall.functions.times import as_utc
-from landfall.schemas import differences, evolve, find_field, storable
+from landfall.schemas import SchemaLike, as_struct, differences, evolve, find_field, storable
 
 DEFAULT_PARTITION_FIELD = "timeperiod_loaded_by"
 WRITE_MODES = ("append", "overwrite")
@@ -127,6 +127,14 @@ class Table(ABC):
         columns. A batch that doesn't fit raises `SchemaConflict` before anything is written.
         """
 
+    def read_as(self, columns: SchemaLike) -> DataFrame:
+        """The committed rows in exactly these columns, and none while the table doesn't exist.
+
+        A table lacks the fields that no file has had so far. They are null here, at any depth.
+        """
+        schema = as_struct(columns)
+        return self.read().to(schema) if self.exists() else self.spark.createDataFrame([], schema)
+
     def check(self, batch: DataFrame, mode: str = "append") -> list[FieldChange]:
         """The fields in which a batch differs from the table. Refuses it just as `write` would."""
         current = self.schema()

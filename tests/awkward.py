@@ -29,13 +29,17 @@ ADDRESSES = [
     *("192.0.2.1", "192.0.2.1", "192.0.2.77", "192.0.2.200", "198.51.100.7", "255.255.255.255"),
     *("0.0.0.0", " 192.0.2.1", "192.0.2.01", "192.0.2.256", "2001:DB8::1", "", None),
 ]
+PREFIX_LENGTHS = ["", "/1", "/24", "/25", "/32", "/33", "/"]
 HOSTS = ["a.test", "A.TEST", " a.test ", "b.test", "É.test", "é.test", "", None]
 TIME_TEXTS = [
     *(f"2024-11-{day}T0{hour}:00:00Z" for day in (20, 21, 22, 24, 25) for hour in (0, 1, 2)),
     *("2024-11-21", " 2024-11-21 01:00:00 ", "2024-11-22T01:00:00.25+02:00", "2024-11-31"),
     *("2024-11-21 24:00:00", "21/11/2024", "", None),
 ]
-EPOCHS = ["1732060800", " 1732060800", "1732060800.9", "86400", "0", "-5", "1732060800000", "", None]
+EPOCHS = [
+    *("1732060800", " 1732060800", "1732060800.9", "86400", "0", "-5"),
+    *("1732060800000", "", None),
+]
 VULNERABILITIES = ["V-1", "V-1", "V-2", "V-3", "v-1", "", None]
 
 
@@ -184,7 +188,7 @@ class Generator:
     def service_files(self) -> list[dict]:
         def record() -> str:
             cells = [
-                (self.pick(*ADDRESSES) or "") + self.pick("", "/1", "/24", "/25", "/32", "/33", "/"),
+                (self.pick(*ADDRESSES) or "") + self.pick(*PREFIX_LENGTHS),
                 self.pick("Mail", '"Cdn, Ltd"', " padded ", "", '""'),
                 *("dns", "02", "text", self.pick(*TIME_TEXTS) or "", "surplus"),
             ]
@@ -219,7 +223,7 @@ class Generator:
 
         def item() -> dict:
             kind = self.pick(*kinds, *["relationship"] * 8)
-            identity = f"{name(kind)}-{self.pick(1, 2, 3)}" if kind == "relationship" else name(kind)
+            identity = name(kind) + (f"-{self.pick(1, 2, 3)}" if kind == "relationship" else "")
             return self.sparse(
                 type=kind,
                 id=identity,
@@ -297,7 +301,7 @@ class Generator:
         return self.some(lambda: self.maybe({"name": self.pick(*names), "type": self.pick(*types)}))
 
     def ingest_runs(self) -> list[dict]:
-        file_types = ["json", "json", "json", "ndjson", "json.gz", "csv", "xml.gz", "JSON", "", None]
+        file_types = [*["json"] * 3, "ndjson", "json.gz", "csv", "xml.gz", "JSON", "", None]
         return [
             {
                 "run_id": run_id,

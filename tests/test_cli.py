@@ -29,7 +29,7 @@ def printed(capsys, field):
     return [json.loads(line)[field] for line in capsys.readouterr().out.splitlines()]
 
 
-def test_another_process_carries_on_with_the_same_table(warehouse, feed_options, tmp_path, monkeypatch):
+def test_another_process_finds_the_same_table(warehouse, feed_options, tmp_path, monkeypatch):
     assert main(["load", *feed_options, "--period", "2024/11/22"]) == 0
 
     monkeypatch.setenv("PYTHONPATH", str(Path(landfall.__file__).parents[1]))
@@ -67,7 +67,7 @@ def test_a_dry_run_leaves_no_trace(warehouse, feed_options, capsys):
     assert not Path(warehouse.root).exists()
 
 
-def test_a_period_loaded_twice_is_found_and_tidied_up(spark, places, feed_options, tmp_path, capsys):
+def test_a_double_load_is_found_and_tidied_up(spark, places, feed_options, tmp_path, capsys):
     for _ in range(2):
         main(["load", *feed_options, "--period", "2024/11/23", "--loaded-at", "2024-12-07"])
     logs, repeats = str(tmp_path / "logs"), str(tmp_path / "repeats")
@@ -86,7 +86,8 @@ def test_a_period_loaded_twice_is_found_and_tidied_up(spark, places, feed_option
 def test_backfill_and_follow(warehouse, feed_options, tmp_path, capsys):
     main(["backfill", *feed_options, "--first-day", "2024-11-21", "--last-day", "2024-11-22"])
     assert printed(capsys, "records") == [0, 1]
-    main(["follow", *feed_options, "--schema", "id int", "--checkpoint", str(tmp_path / "progress")])
+    checkpoint = str(tmp_path / "progress")
+    main(["follow", *feed_options, "--schema", "id int", "--checkpoint", checkpoint])
     assert column(warehouse.table("t").read(), "id") == [1, 1, 2, 3]
 
 
@@ -97,7 +98,8 @@ def test_load_all_fails_if_any_feed_is_invalid(landing, places, capsys):
         {**usual, "table_name": "a", "file_type": "json"},
         {**usual, "table_name": "b", "file_type": "xlsx"},
     )
-    assert main(["load-all", *places, "--settings", str(settings), "--period", "2024"]) == EXIT_FAILED
+    command = ["load-all", *places, "--settings", str(settings), "--period", "2024"]
+    assert main(command) == EXIT_FAILED
     assert printed(capsys, "status") == ["loaded", "invalid"]
 
 

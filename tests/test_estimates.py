@@ -48,7 +48,8 @@ def test_heavy_sources_are_all_found(spark, data_dir):
 
 
 def test_overlaps_are_close(spark, data_dir):
-    sets = {name: set(ips) for name, ips in run_sql(data_dir, expected.ADDRESSES_PER_FEED).fetchall()}
+    per_feed = run_sql(data_dir, expected.ADDRESSES_PER_FEED).fetchall()
+    sets = {name: set(ips) for name, ips in per_feed}
     rows = sorted(jobs.approx_feed_overlap(spark, data_dir).collect())
     assert [row[:2] for row in rows] == list(combinations(sorted(sets), 2))
     for row in rows:
@@ -62,7 +63,7 @@ def addresses(spark, first, last):
 
 
 def test_large_sets_are_estimated_alike_whatever_their_repeats(spark):
-    a, b, none = addresses(spark, 0, 400_000), addresses(spark, 300_000, 500_000), addresses(spark, 0, 0)
+    a, b, none = (addresses(spark, *ends) for ends in [(0, 400_000), (300_000, 500_000), (0, 0)])
     plain = estimates.overlaps({"a": a, "b": b, "none": none})
     repeated = estimates.overlaps({"a": a.union(a).repartition(3), "b": b, "none": none})
     assert bag(plain) == bag(repeated)

@@ -23,7 +23,8 @@ def test_instants_honour_offsets_and_default_to_utc(any_session):
         "2024-01-01T05:00:00+02:00": utc("2024-01-01T03:00"),
         "2024-11-03 01:30:00-03:30": utc("2024-11-03T05:00"),
     }
-    unreadable = ["2024-02-30", "2024-01-01 24:00:00", "01/02/2024", "2024-01-01\n", "now", "", None]
+    impossible = ["2024-02-30", "2024-01-01 24:00:00"]
+    unreadable = [*impossible, "01/02/2024", "2024-01-01\n", "now", "", None]
     assert_maps(any_session, times.parse_instant, readable | dict.fromkeys(unreadable))
 
 
@@ -68,7 +69,8 @@ def test_a_file_has_the_period_that_its_folder_ends_in(any_session):
         "feed/eu/2023/2024/11/23/05/a.json": utc("2024-11-23T05:00"),
         "2024/11/23/a.json": utc("2024-11-23"),
     }
-    folders = ["2024/11/31", "2024/11/23/24", "2024/11/23/x", "x2024/11/23", "2024/11", "2024/١١/23"]
+    impossible = ["2024/11/31", "2024/11/23/24"]
+    folders = [*impossible, "2024/11/23/x", "x2024/11/23", "2024/11", "2024/١١/23"]
     undated = [f"feed/{folder}/a.json" for folder in folders] + ["feed/2024/11/23", "a.json"]
     assert_maps(any_session, paths.file_period, dated | dict.fromkeys(undated))
 
@@ -92,7 +94,8 @@ def test_only_one_whole_object_is_a_json_object(spark):
     whole = '{"a": {"b": [1, "}"]}, "c": true}'
     damaged = [whole[:cut] for cut in range(len(whole))]
     others = [f"{whole} x", whole * 2, f"{whole}}}", f"[{whole}]", "{'a': 1}", "null", "1", None]
-    cases = dict.fromkeys([whole, f" {whole}\t", "{}"], True) | dict.fromkeys(damaged + others, False)
+    objects = [whole, f" {whole}\t", "{}"]
+    cases = dict.fromkeys(objects, True) | dict.fromkeys(damaged + others, False)
     assert_maps(spark, json_text.is_json_object, cases)
 
 
@@ -111,7 +114,8 @@ def test_match_key_folds_ascii_letters_only(spark):
 
 
 def test_addresses_become_numbers_only_if_well_formed(any_session):
-    valid = {ip: int(ipaddress.ip_address(ip)) for ip in ("0.0.0.0", "192.0.2.1", "255.255.255.255")}
+    addresses = ["0.0.0.0", "192.0.2.1", "255.255.255.255"]
+    valid = {ip: int(ipaddress.ip_address(ip)) for ip in addresses}
     invalid = ["192.0.2.01", "192.0.2.256", " 192.0.2.1", "192.0.2", "::1", "", None]
     assert_maps(any_session, network.ipv4_number, valid | dict.fromkeys(invalid))
 

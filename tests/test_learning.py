@@ -75,7 +75,8 @@ def test_clusters_explain_most_of_the_spread_in_port_profiles(spark, sample, sto
     main_ports = sorted(totals, key=lambda port: (-totals[port], port))[:20]
 
     rows = jobs.cluster_scanner_behaviour(spark, sample, store.folder).collect()
-    assert bag(row[:2] for row in rows) == bag((ip, ports.total()) for ip, ports in ports_of.items())
+    probes = [(ip, ports.total()) for ip, ports in ports_of.items()]
+    assert bag(row[:2] for row in rows) == bag(probes)
     profiles = np.array([[ports_of[r.ip][port] / r.probes for port in main_ports] for r in rows])
     clusters = np.array([row.cluster for row in rows])
 
@@ -114,7 +115,8 @@ def test_later_durations_never_affect_a_prediction(spark, awkward_data):
 @pytest.mark.parametrize("label", ["benign", "malicious"])
 def test_one_label_alone_still_gives_scores(spark, awkward_data, store, label):
     scans = read_dataset(spark, awkward_data, "scan_records")
-    scored = score_scanners(scans.withColumn("classification", F.lit(label)), date(2024, 12, 1), store)
+    all_alike = scans.withColumn("classification", F.lit(label))
+    scored = score_scanners(all_alike, date(2024, 12, 1), store)
     assert set(column(scored, "score")) == {float(label == "malicious")}
 
 

@@ -40,7 +40,9 @@ def three_days(landing):
 
 
 def test_a_catchup_is_one_commit_with_one_stamp(three_days, table):
-    report = ingest(three_days, table, "2024/11/21", catchup=True, grain="hour", loaded_at=LOAD_TIME)
+    report = ingest(
+        three_days, table, "2024/11/21", catchup=True, grain="hour", loaded_at=LOAD_TIME
+    )
     assert (report.status, report.operation) == ("loaded", "create")
     assert (report.directories, report.files, report.records) == (3, 3, 3)
     assert report.elapsed_s > 0
@@ -221,7 +223,8 @@ def test_every_line_is_loaded_or_quarantined_for_its_first_fault(landing, wareho
         ingest_with_quarantine(feed, table, quarantine, "2024", revision_checks(), rules=drop_all)
     assert not table.exists() and not quarantine.exists()
 
-    assert ingest_with_quarantine(feed, table, quarantine, "2024", revision_checks()) == (1, 6, 1, 5)
+    report = ingest_with_quarantine(feed, table, quarantine, "2024", revision_checks())
+    assert report == (1, 6, 1, 5)
     assert bag(table.read().select("file_path", "id")) == bag([(path, "V-1")])
     set_aside = quarantine.read().select("file_path", "raw_line", "reason")
     assert bag(set_aside) == bag((path, *fault) for fault in faults.items())

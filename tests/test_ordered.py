@@ -34,7 +34,8 @@ def test_a_running_fold_does_not_depend_on_its_blocks(spark, block_width, descen
     rows = [(random.choice(KEYS), n, random.choice([None, None, 1, 5])) for n in range(60)]
 
     def preceding(key, position):
-        values = [v for k, n, v in rows if k == key and v and n != position and (n > position) == descending]
+        ahead = range(position + 1, len(rows)) if descending else range(position)
+        values = [value for owner, n, value in rows if owner == key and value and n in ahead]
         return sum(values) if values else None
 
     folded = fold_preceding(
@@ -58,13 +59,15 @@ def test_as_of_join_finds_the_last_fact(spark, strictly_before):
         visible = [
             (at, value)
             for (owner, at), value in facts.items()
-            if key and time and at and owner == key and (at < time if strictly_before else at <= time)
+            if key and time and at and owner == key and (at, strictly_before) <= (time, False)
         ]
         return max(visible, default=(None, None))
 
     joined = as_of_join(
         spark.createDataFrame(rows, "key string, time timestamp"),
-        spark.createDataFrame([(*k, v) for k, v in facts.items()], "key string, at timestamp, v int"),
+        spark.createDataFrame(
+            [(*place, value) for place, value in facts.items()], "key string, at timestamp, v int"
+        ),
         ["key"],
         row_time="time",
         fact_time="at",

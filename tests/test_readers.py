@@ -190,7 +190,8 @@ def tasks_with_rows(rows):
 
 @pytest.mark.parametrize("strict", [False, True])
 def test_an_oversized_gzip_file_is_parsed_by_many_tasks(spark, landing, monkeypatch, strict):
-    odd = ['[{"a":2},{"a":3}]', "[]", "[1]", '{"a":4}{"a":5}', "{'a':6}", '{"a":7,', "null", "7", " "]
+    arrays = ['[{"a":2},{"a":3}]', "[]", "[1]"]
+    odd = [*arrays, '{"a":4}{"a":5}', "{'a':6}", '{"a":7,', "null", "7", " "]
     path = f"{DAY}/a.json.gz"
     landing.put(path, "\n".join(['{"a":1,"t":"2024-01-01T01:02:03"}'] * 50 + odd))
     feed = landing.feed("json.gz", strict=strict)

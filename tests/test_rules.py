@@ -4,7 +4,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from landfall import FEED_RULES, InvalidSettings, ingest
+from landfall.datasets import read_dataset
+from landfall.intel.sharing import mask_sources
 from landfall.operators import reshape, rules
+from landfall.operators.jobs import apply_feed_rule
 from landfall.operators.stamping import grain_of, load_stamp, stamp
 from landfall.schemas import as_struct
 from tests.helpers import bag, column, utc
@@ -115,6 +118,21 @@ def test_tags_of_any_type_become_a_list_of_strings(spark, value, data_type, tags
     assert (pinned.dtypes, column(pinned, "cveTags")) == ([("cveTags", "array<string>")], [tags])
 
 
+@pytest.mark.parametrize("table_name", FEED_RULES)
+@pytest.mark.parametrize("dataset", ["scan_records", "event_envelopes"])
+def test_no_rule_adds_or_drops_rows_whatever_it_is_given(spark, awkward_data, dataset, table_name):
+    cleaned = apply_feed_rule(spark, awkward_data, dataset, table_name)
+    assert len(cleaned.collect()) == read_dataset(spark, awkward_data, dataset).count()
+
+
 def test_a_table_without_a_rule_gets_its_batch_unchanged(spark):
     batch = spark.range(1)
     assert rules.rule_for("anything", FEED_RULES)(batch) is batch
+
+
+@pytest.mark.parametrize("stamp_value", [LOAD_DAY, utc("2024-12-07T01:00")])
+def test_masking_hides_sources_and_counts_utc_days(any_session, stamp_value):
+    hits = [("192.0.2.1", utc("2024-12-05T23:59")), (None, None)]
+    batch = any_session.createDataFrame(hits, "src_ip string, hit_at timestamp")
+    masked = mask_sources(stamp(batch, "loaded", stamp_value))
+    assert bag(masked.select("src_ip", "age_days")) == bag([(None, 2), (None, None)])

@@ -104,7 +104,8 @@ def test_a_restart_may_widen_the_schema(landing, table, checkpoint):
 def test_copies_are_dropped_across_restarts(arrivals, table, checkpoint):
     ancient, undated = {"hit_id": 1, "hit_at": "2001-01-01"}, {"hit_id": 2}
     recent = {"hit_id": 1, "hit_at": "2024-12-07"}
-    for hits in arrivals("sinkhole_hits", [ancient, undated, undated], [recent], [ancient, undated]):
+    instalments = [[ancient, undated, undated], [recent], [ancient, undated]]
+    for hits in arrivals("sinkhole_hits", *instalments):
         load_distinct(hits, table, checkpoint, "hit_at")
     assert bag(table.read().select("hit_id", "part")) == bag(
         [(1, date(2001, 1, 1)), (1, SAT), (2, None)]

@@ -22,7 +22,8 @@ def table(warehouse):
 @pytest.fixture
 def ids(spark):
     def batch(day, *values):
-        return spark.range(1).select(F.explode(F.lit(list(values))).alias("id"), F.lit(day).alias("day"))
+        numbers = F.explode(F.lit(list(values)))
+        return spark.range(1).select(numbers, F.lit(day)).toDF("id", "day")
 
     return batch
 
@@ -34,7 +35,8 @@ def restarted(table):
 
 
 def test_create_append_evolve_overwrite_and_refuse(spark, table):
-    first = spark.createDataFrame([(1, (1,), MON), (2, None, MON)], "id int, r struct<a:int>, day date")
+    narrow = "id int, r struct<a:int>, day date"
+    first = spark.createDataFrame([(1, (1,), MON), (2, None, MON)], narrow)
     assert table.write(first, "overwrite").operation == "create"
     table.write(first.select("day", "r", "id"))
     monday_files = stored_files(table)
@@ -178,7 +180,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, ids):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_rows_are_recognised_with_nulls_or_in_wider_types(spark, table, monkeypatch, broadcast_limit):
+def test_rows_are_recognised_with_nulls_or_wider_types(spark, table, monkeypatch, broadcast_limit):
     monkeypatch.setattr("landfall.tables.merge._BROADCAST_SIGNATURES", broadcast_limit)
     rows = [(None, None), ([None], None), ([], MON), ([1, 2], MON)]
     append_unseen(table, spark.createDataFrame(rows * 2, "l array<int>, day date"))
