@@ -16,7 +16,7 @@ from landfall.sources.documents import csv_documents
 from landfall.sources.manifest import in_periods
 from landfall.sources.presets import SERVICE_RECORD
 from landfall.tables.maintenance import remove_repeats
-from landfall.tables.merge import BUCKET_FIELD, clustered
+from landfall.tables.merge import BUCKET_FIELD
 from landfall.tables.warehouse import Warehouse
 
 
@@ -116,8 +116,7 @@ def dedupe_table_partitions(
 ) -> DataFrame:
     """Store the scanner records by delivery day, then clear each day of re-sent records."""
     table = (warehouse or Warehouse.scratch(spark)).table("scans_by_day", "day")
-    records = with_delivery_day(read_dataset(spark, data_dir, "scan_records"))
-    table.write(clustered(table, records), "overwrite")
+    table.write(with_delivery_day(read_dataset(spark, data_dir, "scan_records")), "overwrite")
     return remove_repeats(table)
 
 

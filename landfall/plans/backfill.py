@@ -4,7 +4,7 @@ A day's partition is replaced, never added to, so any day can be loaded again wi
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from itertools import batched
 from typing import NamedTuple
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from landfall.functions import paths
 from landfall.functions.columns import named
-from landfall.functions.times import DAY_S, utc_day
+from landfall.functions.times import DAY_S
 from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import stamp
+from landfall.sources.balance import packing_by_size
 from landfall.sources.feed import Feed
 from landfall.sources.manifest import data_files, list_files, source_file
 from landfall.sources.readers import read_feed
-from landfall.sources.selection import select_periods
+from landfall.sources.selection import Selection, select_periods
 from landfall.tables.base import Origin, Table
 from landfall.tables.maintenance import partition_sizes
 
@@ -46,30 +47,17 @@ def _days(first_day: date, last_day: date) -> list[date]:
 def _folder_day(feed: Feed, file_path: Column) -> Column:
     """The day of the zero-padded `yyyy/mm/dd` folder right below the feed; null if it is none."""
     below_feed = F.substr(file_path, F.lit(len(feed.name) + 2))
-    return utc_day(paths.period_start(F.regexp_extract(below_feed, r"^(\d{4}/\d\d/\d\d)/", 1)))
+    folder = F.regexp_substr(below_feed, F.lit(r"^\d{4}/\d\d/\d\d(?=/)"))
+    return F.replace(folder, F.lit("/"), F.lit("-")).try_cast("date")
 
 
 def load_days(
     feed: Feed, table: Table, days: Sequence[date], rules: Rules = FEED_RULES
 ) -> list[DayReport]:
     """Replace the partitions of `days` with their folders' records, in one scan and one commit."""
-    spark = table.spark
     periods = {day: f"{day:%Y/%m/%d}" for day in days}
-    selection = select_periods(spark, feed, list(periods.values()))
-    records = {}
-    if selection.files:
-        origin = Origin(",".join(periods.values()), selection.files)
-        rule = rule_for(table.short_name, rules)
-        rows = read_feed(spark, feed, selection, rule.hints)
-        own_day = _folder_day(feed, source_file(rows, feed.landing))
-        batch = stamp(rows, table.partition_field, own_day)
-        counter = Observation()
-        counts = (
-            F.count_if(named(table.partition_field) == day).alias(period)
-            for day, period in periods.items()
-        )
-        table.write(rule(batch).observe(counter, *counts), "overwrite", origin)
-        records = counter.get
+    selection = select_periods(table.spark, feed, list(periods.values()))
+    records = _replace_days(feed, table, periods, selection, rules) if selection.files else {}
 
     reports = []
     for day, period in periods.items():
@@ -80,6 +68,22 @@ def load_days(
     return reports
 
 
+def _replace_days(
+    feed: Feed, table: Table, periods: Mapping[date, str], selection: Selection, rules: Rules
+) -> dict[str, int]:
+    """Write each selected file to the partition of its folder's day; count records per period."""
+    origin = Origin(",".join(periods.values()), selection.files)
+    rule = rule_for(table.short_name, rules)
+    counter, partition = Observation(), named(table.partition_field)
+    counts = (F.count_if(partition == day).alias(period) for day, period in periods.items())
+    with packing_by_size(table.spark, selection):
+        rows = read_feed(table.spark, feed, selection, rule.hints)
+        own_day = _folder_day(feed, source_file(rows, feed.landing))
+        batch = rule(stamp(rows, table.partition_field, own_day))
+        table.write(batch.observe(counter, *counts), "overwrite", origin)
+    return counter.get
+
+
 def backfill(
     feed: Feed,
     table: Table,

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from landfall.errors import FieldChange
 from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.plans.run_log import Run
+from landfall.sources.balance import packing_by_size
 from landfall.sources.feed import Feed
 from landfall.sources.readers import read_feed
 from landfall.sources.selection import select_files
@@ -77,21 +78,23 @@ def ingest(
         return LoadReport(table.name, "skipped")
 
     origin = Origin(period, selection.files, stamp_value, run.run_id if run else None)
-    records = read_feed(spark, feed, selection, rule.hints)
-    batch = rule(stamp(records, table.partition_field, stamp_value))
-    if run:
-        run.note_batch(batch.schema)
+    with packing_by_size(spark, selection):
+        records = read_feed(spark, feed, selection, rule.hints)
+        batch = rule(stamp(records, table.partition_field, stamp_value))
+        if run:
+            run.note_batch(batch.schema)
+        schema_changes = table.check(batch, mode)
+        written = {} if dry_run else table.write(batch, mode, origin)._asdict()
 
     report = LoadReport(
         table.name,
-        "ready",
+        "ready" if dry_run else "loaded",
         directories=len(selection.folders),
         files=selection.files,
         size_bytes=selection.size_bytes,
         stamp=stamp_value,
-        schema_changes=table.check(batch, mode),
+        schema_changes=schema_changes,
+        **written,
     )
-    if not dry_run:
-        report = replace(report, status="loaded", **table.write(batch, mode, origin)._asdict())
     logger.info("%s", report)
     return report

@@ -22,8 +22,8 @@ from landfall.plans.ingest import ingest
 from landfall.sources.feed import FILE_TYPES, Feed
 from landfall.sources.formats import TEXT_COLUMN, load_lines
 from landfall.sources.inference import element_type, xml_outline
-from landfall.sources.manifest import data_files, list_files
-from landfall.sources.selection import Selection, select_catchup
+from landfall.sources.manifest import data_files
+from landfall.sources.selection import Selection, list_history, select_catchup
 from landfall.tables.warehouse import Warehouse
 
 _KNOWN_SUFFIX = rf"({'|'.join(map(re.escape, FILE_TYPES))})\z"
@@ -36,19 +36,21 @@ _REPORT_COLUMNS = """
 
 def discover_feeds(spark: SparkSession, landing: str, start: str) -> list[Feed]:
     """One feed per top-level folder and supported file type with files from `start` onwards."""
-    months = storage.folders_at(spark, landing, depth=3)
-    kinds = (
-        data_files(list_files(spark, landing, months))
-        .where(paths.file_period("file_path") >= paths.require_period(start))
-        .select(paths.feed_of("file_path"), F.regexp_substr("file_path", F.lit(_KNOWN_SUFFIX)))
-        .toDF("feed", "file_type")
-        .dropna()
-        .distinct()
-    )
-    return [
-        Feed(landing, name, file_type, row_tag=_UNKNOWN_ROW_TAG if "xml" in file_type else None)
-        for name, file_type in sorted(kinds.collect())
-    ]
+    is_recent = paths.file_period("file_path") >= paths.require_period(start)
+    file_type = F.regexp_substr("file_path", F.lit(_KNOWN_SUFFIX))
+
+    def feeds_in(name: str) -> list[Feed]:
+        found = set()
+        for manifest in list_history(spark, landing, name):
+            recent = data_files(manifest).where(is_recent)
+            found.update(*recent.agg(F.collect_set(file_type)).first())
+        return [
+            Feed(landing, name, kind, row_tag=_UNKNOWN_ROW_TAG if "xml" in kind else None)
+            for kind in sorted(found)
+        ]
+
+    names = storage.folders_at(spark, landing, depth=1)
+    return [feed for feeds in run_each(spark, feeds_in, names) for feed in feeds]
 
 
 def detect_layout(spark: SparkSession, feed: Feed, start: str) -> Feed:

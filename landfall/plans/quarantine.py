@@ -13,6 +13,7 @@ from landfall.functions.json_text import is_json_object, read_json
 from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.schemas import SchemaLike
+from landfall.sources.balance import packing_by_size
 from landfall.sources.feed import Feed
 from landfall.sources.formats import TEXT_COLUMN, load_lines
 from landfall.sources.manifest import source_file
@@ -92,12 +93,12 @@ def ingest_with_quarantine(
         .toDF("file_path", "reason", "raw_line")
         .transform(stamp, quarantine.partition_field, stamp_value)
     )
-    loaded = table.stage(usable, origin=origin)
-    lines_read = counter.get["lines"]
-    # A flawless batch is not read a second time.
-    set_aside = quarantine.stage(
-        unusable if loaded.records != lines_read else unusable.limit(0), origin=origin
-    )
+    with packing_by_size(spark, selection):
+        loaded = table.stage(usable, origin=origin)
+        lines_read = counter.get["lines"]
+        # A flawless batch is not read a second time.
+        rest = unusable.limit(0) if loaded.records == lines_read else unusable
+        set_aside = quarantine.stage(rest, origin=origin)
 
     report = QuarantineReport(selection.files, lines_read, loaded.records, set_aside.records)
     if report.loaded + report.quarantined != report.lines:

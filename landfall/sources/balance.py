@@ -6,10 +6,11 @@ one task working long after the others, and swarms of tiny files, which the tabl
 """
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from landfall.session import parallelism
+from landfall.session import default_setting, parallelism
 from landfall.sources.feed import Feed
 from landfall.sources.selection import Selection
 
@@ -21,7 +22,9 @@ _TASK_BYTES = (4 * MIB, 128 * MIB)
 _OVERSIZE_FACTOR = 2
 _OVERSIZE_BYTES = 32 * MIB
 _SWARM_FILES = 1000
-_TINY_BYTES = MIB // 2
+# When Spark packs files into tasks, it counts each as this much larger than it is.
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+_OPEN_COST_BYTES = (MIB // 16, 4 * MIB)
 
 
 def unpacked(feed: Feed, size_bytes: int) -> int:
@@ -39,14 +42,27 @@ def has_oversized_file(spark: SparkSession, feed: Feed, selection: Selection) ->
     )
 
 
-def is_swarm(feed: Feed, selection: Selection) -> bool:
-    """Whether the batch consists of very many, very small files."""
-    volume = unpacked(feed, selection.size_bytes)
-    return selection.files >= _SWARM_FILES and volume < selection.files * _TINY_BYTES
+def is_swarm(spark: SparkSession, feed: Feed, selection: Selection) -> bool:
+    """Whether very many files would be written by at least twice the tasks their content needs."""
+    writers = min(selection.files, spark.sparkContext.defaultParallelism)
+    return selection.files >= _SWARM_FILES and writers >= 2 * even_tasks(spark, feed, selection)
 
 
 def even_tasks(spark: SparkSession, feed: Feed, selection: Selection) -> int:
     """The number of tasks that suits the batch's volume, however that is spread over files."""
     volume = unpacked(feed, selection.size_bytes)
-    least, most = _TASK_BYTES
-    return math.ceil(volume / min(max(volume / parallelism(spark), least), most))
+    return math.ceil(volume / _within(_TASK_BYTES, volume // parallelism(spark)))
+
+
+def packing_by_size(spark: SparkSession, selection: Selection) -> AbstractContextManager:
+    """Have Spark fill the tasks that it plans meanwhile by bytes rather than by number of files.
+
+    With its usual allowance per file, the 32 largest of many small files end up in the same task.
+    """
+    half_a_file = selection.size_bytes // (2 * selection.files)
+    return default_setting(spark, _OPEN_COST_SETTING, _within(_OPEN_COST_BYTES, half_a_file))
+
+
+def _within(bounds: tuple[int, int], value: int) -> int:
+    least, most = bounds
+    return min(max(value, least), most)

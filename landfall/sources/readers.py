@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from landfall import storage
 from landfall.errors import InvalidSettings
 from landfall.schemas import CORRUPT_COLUMN, SchemaLike, apply_hints, as_struct
+from landfall.session import parallelism
 from landfall.sources import balance, documents, formats
 from landfall.sources.feed import Feed
 from landfall.sources.formats import TEXT_COLUMN
@@ -15,7 +16,7 @@ from landfall.sources.selection import Selection
 
 # By default a stream ignores files dated a week before the newest that it has seen.
 _NEVER_TOO_OLD = "36500d"
-_FILES_PER_MICRO_BATCH = 5000
+_LEAST_FILES_PER_MICRO_BATCH = 1000
 
 
 def read_feed(
@@ -39,7 +40,7 @@ def read_feed(
     if oversized and feed.is_plain_text and not feed.has_documents:
         return _parse_lines(spark.read, feed, selection, schema)
     records = _scan(spark.read, feed, selection, schema)
-    if oversized or balance.is_swarm(feed, selection):
+    if oversized or balance.is_swarm(spark, feed, selection):
         return records.repartition(balance.even_tasks(spark, feed, selection))
     return records
 
@@ -47,7 +48,7 @@ def read_feed(
 def stream_feed(spark: SparkSession, feed: Feed, batch_bytes: int | None = None) -> DataFrame:
     """The records of all the feed's files as a stream.
 
-    A micro-batch takes about `batch_bytes` or, by default, some thousands of files. A file is
+    A micro-batch takes about `batch_bytes` or, by default, enough files for all cores. A file is
     picked up whenever it lands, however old its folder or its modification time.
     """
     if not feed.schema:
@@ -56,7 +57,8 @@ def stream_feed(spark: SparkSession, feed: Feed, batch_bytes: int | None = None)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     else:
-        reader = reader.option("maxFilesPerTrigger", _FILES_PER_MICRO_BATCH)
+        files = max(_LEAST_FILES_PER_MICRO_BATCH, 4 * parallelism(spark))
+        reader = reader.option("maxFilesPerTrigger", files)
     everything = Selection([storage.escape_glob(feed.root)])
     return _scan(reader, feed, everything, as_struct(feed.schema))
 

@@ -6,7 +6,7 @@ rather than the number of files.
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate, batched
 
@@ -84,15 +84,21 @@ def select_catchup(spark: SparkSession, feed: Feed, start: str) -> Selection:
     Any folder may have a later date further down, so the whole feed has to be listed.
     """
     wanted = since_period(feed.name, start)
-    days = [f"{feed.name}/{day}" for day in storage.folders_at(spark, feed.root, _DAY_DEPTH)]
-    directories = [
-        directory
-        for stretch in batched(days, _DAYS_PER_LISTING)
-        for directory in _summarise(list_files(spark, feed.landing, stretch), feed, wanted)
-    ]
+    directories = []
+    for manifest in list_history(spark, feed.landing, feed.name):
+        summary = _summarise(manifest, feed, wanted)
+        if any(row.taken for row in summary):
+            directories += summary
     return _select(spark, feed, directories, _DAY_DEPTH)
 
 
+def list_history(spark: SparkSession, landing: str, feed_name: str) -> Iterator[DataFrame]:
+    """Manifests that together hold all of a feed's files that lie deep enough to have a period."""
+    days = storage.folders_at(spark, f"{landing}/{feed_name}", _DAY_DEPTH)
+    for stretch in batched(days, _DAYS_PER_LISTING):
+        yield list_files(spark, landing, [f"{feed_name}/{day}" for day in stretch])
+
+
 def _summarise(manifest: DataFrame, feed: Feed, wanted: Column) -> list[Row]:
     """One row per directory with data files of the feed's type, and whether they are `taken`."""
     files = data_files(manifest).where(paths.has_file_type("file_path", feed.file_type))

@@ -87,7 +87,8 @@ def compact(table: ParquetTable, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFr
         # Going by a row's place rather than by chance, a retried task deals its rows out as before.
         placed = rows.withColumn("_place", F.xxhash64(file["file_path"], file["row_index"]))
         tasks = max(sum(needed.values()), parallelism(table.spark))
-        gathered = lookup_join(placed, scattered, key).repartition(
+        # Two values per partition, which have just been collected, are safe to broadcast.
+        gathered = lookup_join(placed, F.broadcast(scattered), key).repartition(
             tasks, partition, F.pmod("_place", "_needed")
         )
         table.write(gathered.drop("_place", "_needed"), "overwrite")

@@ -15,7 +15,7 @@ from landfall.plans.configured import ingest_configured
 from landfall.plans.inventory import export_logs
 from landfall.plans.onboarding import onboard_feeds
 from landfall.plans.quarantine import ingest_with_quarantine
-from tests.helpers import bag, column, stored_files, utc
+from tests.helpers import bag, column, session_settings, stored_files, utc
 
 LOAD_TIME = utc("2024-12-07T09:41:27")
 LOAD_DAY = LOAD_TIME.date()
@@ -51,6 +51,16 @@ def test_a_catchup_is_one_commit_with_one_stamp(three_days, table):
     assert bag(history) == bag([("2024/11/21", 3, 3)])
 
 
+def test_one_large_file_among_small_ones_is_shared_between_tasks(spark, landing, table):
+    for number in range(100):
+        landing.put_lines(f"feed/2024/11/20/{number}.json", {"id": number})
+    landing.put_lines("feed/2024/11/20/large.json", *[{"text": "x" * 1000}] * 8000)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        assert ingest(landing.feed(), table, "2024/11/20").records == 8100
+    assert max(column(table.read().groupBy("_metadata.file_name").count(), "count")) < 3000
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_append_has_no_memory_and_overwrite_goes_by_the_stamp(three_days, table):
     for _ in range(2):
         assert ingest(three_days, table, "2024/11/20", loaded_at=november(21)).records == 2

@@ -1,3 +1,4 @@
+import os
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from landfall.plans.inventory import take_inventory
 from landfall.sources.manifest import list_files, source_file
 from landfall.sources.readers import read_feed
 from landfall.sources.selection import select_files, select_periods
+from landfall.sources.walk import walk_files
 from tests.helpers import Landing, bag, column, utc
 
 TREE = {
@@ -130,6 +132,18 @@ def test_odd_names_are_spelled_the_same_everywhere(spark, tmp_path):
     assert bag(rows.select("path", source_file(rows, landing.root))) == bag(zip(files, files))
 
 
+def test_a_walk_finds_every_object_at_any_depth(any_session, tmp_path):
+    landing = Landing(tmp_path / "drop [zone] 100%20")
+    assert walk_files(any_session, landing.root).isEmpty()
+    paths = [*TREE.values(), "top", "f/_tmp/.ü+{b}%20", "f/1/2/3/4/5/6/7/deep"]
+    files = {path: landing.put(path, "x" * size) for size, path in enumerate(paths)}
+    landed = utc("2024-11-23T05:00")
+    for file in files.values():
+        os.utime(file, (0, landed.timestamp()))
+    expected = [(path, file.stat().st_size, landed) for path, file in files.items()]
+    assert bag(walk_files(any_session, landing.root)) == bag(expected)
+
+
 def test_an_inventory_shows_what_the_stored_listing_missed(spark, landing, warehouse):
     for path in ("f/2024/11/23/same", "f/changed", "f/new", "f/_SUCCESS"):
         landing.put(path, "é")
