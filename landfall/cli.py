@@ -18,6 +18,7 @@ from landfall.monitoring import jobs as monitoring_jobs
 from landfall.operators import jobs as step_jobs
 from landfall.operators.rules import FEED_RULES, Rules
 from landfall.operators.stamping import DAY_FORMAT, HOUR_FORMAT, grain_of
+from landfall.plans.archive import archive_feeds
 from landfall.plans.backfill import backfill
 from landfall.plans.configured import LoadSettings, ingest_configured, run_load
 from landfall.plans.inventory import export_logs
@@ -153,6 +154,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the landed content of the known feeds as datasets for the other reports."""
+    archive_feeds(spark, args.landing, args.period, args.data, catchup=args.catchup)
+    return 0
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a report, view or model over a folder of datasets."""
     result = JOBS[args.job](spark, args.data)
@@ -275,7 +282,9 @@ def _parser() -> argparse.ArgumentParser:
     tidy("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="the file size to aim for")
 
     export = command("export", _export, *all_feeds)
-    export("--data", required=True, help="a new folder for the datasets")
+    archive = command("archive", _archive, _landing_options, _period_options)
+    for add in (export, archive):
+        add("--data", required=True, help="a folder that doesn't hold these datasets yet")
 
     report = command("report", _report)
     report("job", choices=sorted(JOBS), metavar="JOB", help="one of: %(choices)s")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from landfall.functions.columns import named
-from landfall.functions.times import parse_instant
+from landfall.functions.times import parse_day, parse_instant
 from landfall.intel.vulnerabilities import REVISION_RECORD
-from landfall.schemas import CORRUPT_COLUMN, as_struct, type_at
+from landfall.schemas import CORRUPT_COLUMN, as_struct, type_at, with_corrupt_column
 from landfall.sources import presets
 from landfall.tables.base import Table
 
@@ -18,7 +18,7 @@ from landfall.tables.base import Table
 def _view(table: Table, stored: str, *columns: Column | str) -> DataFrame:
     """`columns` and the load stamp. They may use the `stored` fields and the unreadable text."""
     stamp_type = type_at(table.schema(), table.partition_field) or DateType()
-    schema = as_struct(f"{stored}, {CORRUPT_COLUMN} string").add(table.partition_field, stamp_type)
+    schema = with_corrupt_column(as_struct(stored)).add(table.partition_field, stamp_type)
     return table.read_as(schema).select(*columns, named(table.partition_field))
 
 
@@ -81,7 +81,7 @@ def advisories(table: Table) -> DataFrame:
         presets.ADVISORY_RECORD,
         F.col("_id").alias("id"),
         "title",
-        "issued",
+        parse_day("issued").alias("issued"),
         F.col("score._VALUE").alias("score"),
         F.col("score._system").alias("score_system"),
         "summary",

@@ -5,6 +5,8 @@ Fields are matched by name without regard to case, as Spark resolves them.
 
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     ByteType,
@@ -43,6 +45,11 @@ def as_struct(schema: SchemaLike) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def no_rows(spark: SparkSession, schema: SchemaLike) -> DataFrame:
+    """An empty DataFrame that Spark knows to be empty, and so runs no task for."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def find_field(parent: DataType | None, name: str) -> StructField | None:
     """The field of a struct with that name; None if there is none, or no struct."""
     if not isinstance(parent, StructType):
@@ -58,6 +65,13 @@ def type_at(parent: DataType | None, *path: str) -> DataType | None:
     return parent
 
 
+def with_corrupt_column(schema: StructType) -> StructType:
+    """`schema`, with a last column for the text of unreadable records if it has none."""
+    if find_field(schema, CORRUPT_COLUMN):
+        return schema
+    return StructType([*schema, StructField(CORRUPT_COLUMN, StringType())])
+
+
 def column_list(schema: StructType) -> list[dict[str, str]]:
     """The top-level columns as logs keep them, each with its `name` and the text of its `type`."""
     return [{"name": field.name, "type": field.dataType.simpleString()} for field in schema]
@@ -80,7 +94,8 @@ def storable(data_type: DataType) -> DataType:
 def apply_hints(inferred: DataType, hint: DataType | None, *, partial: bool = False) -> DataType:
     """Give the hinted type to those inferred fields that have one, at any depth.
 
-    A hint neither adds a field that the files lack nor hides one that it doesn't mention.
+    A hint neither adds a field that the files lack nor hides one that it doesn't mention. Of
+    names that differ only in case, which no table can hold side by side, it picks its own.
     A `partial` hint lists only some fields of each struct, so it cannot stand in for a struct
     that inference failed to find.
     """
@@ -88,11 +103,10 @@ def apply_hints(inferred: DataType, hint: DataType | None, *, partial: bool = Fa
         case _, None:
             return inferred
         case StructType(), StructType():
-            types = (
-                apply_hints(field.dataType, type_at(hint, field.name), partial=partial)
-                for field in inferred
-            )
-            return StructType(list(map(StructField, inferred.names, types)))
+            picked = {name.lower(): name for name in hint.names if name in inferred.names}
+            kept = [f for f in inferred if picked.get(f.name.lower(), f.name) == f.name]
+            types = (apply_hints(f.dataType, type_at(hint, f.name), partial=partial) for f in kept)
+            return StructType([StructField(f.name, hinted) for f, hinted in zip(kept, types)])
         case ArrayType(), ArrayType():
             return ArrayType(apply_hints(inferred.elementType, hint.elementType, partial=partial))
         case _, StructType() if partial:

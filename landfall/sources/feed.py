@@ -24,9 +24,9 @@ class Feed:
         name: The feed's folder below it.
         file_type: One of `FILE_TYPES`. It selects the files, by suffix, and their reader.
         multiline: Each JSON or STIX file is one document, not one record per line.
-        strict: JSON is kept as unreadable text unless a line is exactly one object, or a document
-            exactly one object or array. By default, text after the first value is dropped in
-            silence and a line that holds an array gives a row per element.
+        strict: JSON counts as unreadable exactly if a line isn't one object, or a document one
+            object or array; a value that doesn't fit its type is just null. By default, text
+            after the first value is dropped and a line with an array gives a row per element.
         row_tag: The XML element that makes a row.
         schema: The full schema. Declaring it saves the pass over the files that infers one.
         hints: Types for those fields that inference would let drift from batch to batch.

@@ -8,11 +8,12 @@ the same inference is run on a plain text scan wherever that gives the same answ
 from collections.abc import Iterator
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from landfall.schemas import CORRUPT_COLUMN, evolve
+from landfall.schemas import CORRUPT_COLUMN, evolve, with_corrupt_column
 from landfall.sources import balance, formats
 from landfall.sources.feed import Feed
 from landfall.sources.formats import TEXT_COLUMN
@@ -30,19 +31,16 @@ def infer_schema(spark: SparkSession, feed: Feed, selection: Selection) -> Struc
         ends = (selection.newest, selection.oldest)
         return evolve(*(_schema_of_file(spark, feed, location) for location in ends))
 
-    # Spark's inference for whole documents expands their names as patterns, even escaped ones.
-    only_as_text = feed.has_documents and selection.has_glob_names
     schema = StructType()
     if feed.format == "csv" and not feed.sets("inferSchema"):
         schema = _schema_of_file(spark, feed, selection.largest)
-    elif only_as_text or _suits_text_scan(feed, selection):
+    elif feed.strict or _suits_text_scan(feed, selection):
         schema = _schema_of_text(spark, feed, selection)
-    if not only_as_text and set(schema.names) <= {CORRUPT_COLUMN}:
-        # This opens empty files too, which the scan skips. A damaged file still fails the scan.
-        reader = formats.record_reader(spark.read, feed).option("ignoreCorruptFiles", True)
-        schema = formats.load(reader, feed, selection).schema
+    # Where no field has shown so far, the format's reader may still know better, as with UTF-16.
+    if not feed.strict and set(schema.names) <= {CORRUPT_COLUMN}:
+        schema = _schema_by_reader(spark, feed, selection)
     # Files without a single field still need one column to be read and stored.
-    return schema or StructType().add(CORRUPT_COLUMN, StringType())
+    return _without_repeats(schema) or with_corrupt_column(schema)
 
 
 def xml_outline(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
@@ -67,6 +65,21 @@ def _schema_of_file(spark: SparkSession, feed: Feed, location: str) -> StructTyp
     return formats.record_reader(spark.read, feed).load(location).schema
 
 
+def _schema_by_reader(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
+    """Spark's own inference, unless it would take the name of a document for a pattern."""
+    if feed.has_documents and selection.has_glob_names:
+        return _schema_of_text(spark, feed, selection)
+    # It opens empty files too, which the scan skips. A damaged file still fails the scan.
+    reader = formats.record_reader(spark.read, feed).option("ignoreCorruptFiles", True)
+    try:
+        return formats.load(reader, feed, selection).schema
+    except Py4JJavaError as error:
+        # An empty file has such a name. No listing shows those.
+        if "InvalidInputException" not in error.java_exception.toString():
+            raise
+        return _schema_of_text(spark, feed, selection)
+
+
 def _schema_of_text(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
     if not feed.has_documents:
         return _schema_of_strings(formats.load_lines(spark.read, feed, selection), feed)
@@ -97,3 +110,17 @@ def _row_types(parent: StructType, row_tag: str) -> Iterator[StructType]:
             yield element if is_struct else StructType().add("_VALUE", element)
         elif is_struct:
             yield from _row_types(element, row_tag)
+
+
+def _without_repeats(inferred: DataType) -> DataType:
+    """One field per name. Spark infers two as soon as a single JSON object repeats a key."""
+    match inferred:
+        case StructType():
+            types = {}
+            for field in inferred:
+                found = _without_repeats(field.dataType)
+                types[field.name] = found if types.get(field.name, found) == found else StringType()
+            return StructType(list(map(StructField, types, types.values())))
+        case ArrayType():
+            return ArrayType(_without_repeats(inferred.elementType))
+    return inferred

@@ -28,7 +28,7 @@ BUNDLE_HINTS = """
 """
 # Inference makes `vuln` a list only if some advisory of the batch happens to have two.
 ADVISORY_RECORD = """
-    _id bigint, title string, issued date, score struct<_VALUE:double, _system:string>,
+    _id bigint, title string, issued string, score struct<_VALUE:double, _system:string>,
     summary string, vuln array<string>
 """
 # Trying every string as a time more than doubles the cost of inference, and takes "2024" for one.
@@ -52,8 +52,8 @@ def threat_reports(landing: str, name: str) -> Feed:
 
 def vulnerabilities(landing: str) -> Feed:
     """Revisions of vulnerability entries, one per JSON line."""
-    feed = Feed(landing, "vulns", "json", strict=True, hints=VULNERABILITY_HINTS)
-    return replace(feed, options=_NO_GUESSED_TIMES)
+    options = {**_NO_GUESSED_TIMES, "lineSep": "\n"}
+    return Feed(landing, "vulns", "json", strict=True, hints=VULNERABILITY_HINTS, options=options)
 
 
 def services(landing: str) -> Feed:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from landfall import storage
 from landfall.errors import InvalidSettings
-from landfall.schemas import CORRUPT_COLUMN, SchemaLike, apply_hints, as_struct
+from landfall.schemas import CORRUPT_COLUMN, SchemaLike, apply_hints, as_struct, with_corrupt_column
 from landfall.session import parallelism
 from landfall.sources import balance, documents, formats
 from landfall.sources.feed import Feed
@@ -27,15 +27,7 @@ def read_feed(
     Unless the feed declares a schema, it is found in the files and then steadied by the feed's
     hints and by `hints`, which need only name single fields.
     """
-    if feed.schema:
-        schema = as_struct(feed.schema)
-    else:
-        schema = infer_schema(spark, feed, selection)
-        if feed.hints:
-            schema = apply_hints(schema, as_struct(feed.hints))
-        if hints:
-            schema = apply_hints(schema, as_struct(hints), partial=True)
-
+    schema = _declared_schema(feed) if feed.schema else _found_schema(spark, feed, selection, hints)
     oversized = balance.has_oversized_file(spark, feed, selection)
     if oversized and feed.is_plain_text and not feed.has_documents:
         return _parse_lines(spark.read, feed, selection, schema)
@@ -60,7 +52,25 @@ def stream_feed(spark: SparkSession, feed: Feed, batch_bytes: int | None = None)
         files = max(_LEAST_FILES_PER_MICRO_BATCH, 4 * parallelism(spark))
         reader = reader.option("maxFilesPerTrigger", files)
     everything = Selection([storage.escape_glob(feed.root)])
-    return _scan(reader, feed, everything, as_struct(feed.schema))
+    return _scan(reader, feed, everything, _declared_schema(feed))
+
+
+def _declared_schema(feed: Feed) -> StructType:
+    return _with_room_for_misfits(feed, as_struct(feed.schema))
+
+
+def _found_schema(
+    spark: SparkSession, feed: Feed, selection: Selection, hints: SchemaLike | None
+) -> StructType:
+    schema = infer_schema(spark, feed, selection)
+    if feed.hints:
+        schema = _with_room_for_misfits(feed, apply_hints(schema, as_struct(feed.hints)))
+    return apply_hints(schema, as_struct(hints), partial=True) if hints else schema
+
+
+def _with_room_for_misfits(feed: Feed, schema: StructType) -> StructType:
+    """Records need not fit types that weren't found in them. Their text must then be kept."""
+    return with_corrupt_column(schema) if feed.format in ("json", "xml") else schema
 
 
 def _scan(

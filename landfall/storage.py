@@ -38,10 +38,11 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return file_system.exists(path)
 
 
-def count_children(spark: SparkSession, folder: str) -> int:
-    """The number of entries directly in `folder`, 0 if it is missing."""
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of entries directly in `folder` that match a glob, 0 if it is missing."""
     file_system, path = _resolve(spark, folder)
-    return len(file_system.listStatus(path)) if file_system.exists(path) else 0
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(file_system.listStatus(path, matching)) if file_system.exists(path) else 0
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -54,9 +55,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def folders_at(spark: SparkSession, root: str, depth: int) -> list[str]:
     """The folders exactly `depth` levels below `root`, relative to it and sorted."""
-    file_system, pattern = _resolve(spark, escape_glob(root) + "/*" * depth)
-    found = (status for status in file_system.globStatus(pattern) or () if status.isDirectory())
-    return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+    file_system, top = _resolve(spark, root)
+    # Level by level, since Hadoop's globbing fails at any name with a colon in it.
+    level = [top] if file_system.exists(top) else []
+    for _ in range(depth):
+        entries = (entry for folder in level for entry in file_system.listStatus(folder))
+        level = [entry.getPath() for entry in entries if entry.isDirectory()]
+    return sorted("/".join(folder.toString().split("/")[-depth:]) for folder in level)
 
 
 def read_text(spark: SparkSession, uri: str) -> str:
@@ -71,7 +76,8 @@ def read_text(spark: SparkSession, uri: str) -> str:
 
 def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The JSON files published in `folder` as rows, none if it is missing."""
-    return spark.read.schema(schema).json([escape_glob(folder)] if exists(spark, folder) else [])
+    folders = [escape_glob(folder)] if exists(spark, folder) else []
+    return spark.read.json(folders, schema, pathGlobFilter="*.json")
 
 
 def publish_text(spark: SparkSession, uri: str, text: str, draft_uri: str) -> bool:

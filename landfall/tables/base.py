@@ -12,7 +12,15 @@ from pyspark.sql.types import StructType
 from landfall.errors import FieldChange, InvalidSettings
 from landfall.functions.columns import quoted
 from landfall.functions.times import as_utc
-from landfall.schemas import SchemaLike, as_struct, differences, evolve, find_field, storable
+from landfall.schemas import (
+    SchemaLike,
+    as_struct,
+    differences,
+    evolve,
+    find_field,
+    no_rows,
+    storable,
+)
 
 DEFAULT_PARTITION_FIELD = "timeperiod_loaded_by"
 WRITE_MODES = ("append", "overwrite")
@@ -133,7 +141,7 @@ class Table(ABC):
         A table lacks the fields that no file has had so far. They are null here, at any depth.
         """
         schema = as_struct(columns)
-        return self.read().to(schema) if self.exists() else self.spark.createDataFrame([], schema)
+        return self.read().to(schema) if self.exists() else no_rows(self.spark, schema)
 
     def check(self, batch: DataFrame, mode: str = "append") -> list[FieldChange]:
         """The fields in which a batch differs from the table. Refuses it just as `write` would."""

@@ -65,7 +65,7 @@ class History:
 
     def newest(self) -> Commit | None:
         """The last commit, None if there is none. Runs no Spark job."""
-        sequence = storage.count_children(self._spark, self._folder)
+        sequence = storage.count_matches(self._spark, self._folder, "[0-9]*.json")
         if not sequence:
             return None
         return Commit(**json.loads(storage.read_text(self._spark, self._file(sequence))))

@@ -9,6 +9,7 @@ rewritten or removed, so a running query is not disturbed by a reload.
     <location>/_history/commits/<sequence>.json
 """
 
+import logging
 import time
 import uuid
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from landfall.tables.base import DEFAULT_PARTITION_FIELD, Origin, StreamPosition
 from landfall.tables.catalog import SNAPSHOT_COLUMN, CatalogEntry, Partition
 from landfall.tables.history import Commit, History
 
+logger = logging.getLogger(__name__)
+
 # Both are hidden from Spark's listing, so reading the bare location cannot mix live batches
 # with failed or replaced ones.
 _BATCHES = "_batches"
@@ -142,8 +145,12 @@ class ParquetTable(Table):
             stream_positions=stream_positions,
         )
         self._history.record(commit, f"{self._batch_location(staged.folder)}/_commit.json")
-        self._enter(commit, parent)
-        self._entered_snapshot = commit.snapshot_id
+        try:
+            self._enter(commit, parent)
+            self._entered_snapshot = commit.snapshot_id
+        except Exception:
+            # The batch is committed. To report a failure would invite a retry that doubles it.
+            logger.exception("%s: the catalog lags behind until the table is opened", self.name)
         return Written(commit.snapshot_id, commit.operation, staged.records, commit.elapsed_s)
 
     def unused_folders(self) -> list[str]:

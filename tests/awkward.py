@@ -246,7 +246,7 @@ class Generator:
         def advisory() -> str:
             children = [
                 self.pick("<title> a &amp; b </title>", "<title>007</title>", ""),
-                self.pick("<issued>2024-11-20</issued>", ""),
+                self.pick("<issued>2024-11-20</issued>", "<issued>2024-11-31</issued>", ""),
                 self.pick('<score system="base">7</score>', "<score>1.5</score>", ""),
                 self.pick("<summary><![CDATA[<b>&amp;</b>]]></summary>", ""),
                 *(f"<vuln> {name} </vuln>" for name in self.pick([], ["V-1"], ["V-2", "V-2"])),

@@ -39,6 +39,7 @@ def tree(landing):
     for number, path in TREE.items():
         landing.put_lines(path, {"number": number})
     landing.put("feed/2024/11/23/empty.json", "")
+    landing.put("feed/2024/note of 12:00.txt", "no feed file")
     return landing
 
 

@@ -143,6 +143,15 @@ def test_documents_in_another_encoding_keep_their_fields(spark, landing, options
     assert column(read(spark, landing.feed(multiline=True, options=options)), "`é`") == [1]
 
 
+@either_name
+@pytest.mark.parametrize("content", ["", "<r/>"])
+def test_large_documents_are_inferred_beside_any_file(spark, landing, monkeypatch, name, content):
+    monkeypatch.setattr("landfall.sources.inference._LARGEST_BODY_BYTES", 0)
+    landing.put(f"{DAY}/large.xml", '<r><i id="1"/></r>')
+    landing.put(f"{DAY}/{name}.xml", content)
+    assert column(read(spark, landing.feed("xml", row_tag="i")), "_id") == [1]
+
+
 @either_name
 def test_ill_formed_xml_does_not_stop_a_load(spark, landing, name):
     landing.put(f"{DAY}/{name}.xml", '<r><i id="1"/></r>')
@@ -179,9 +188,23 @@ def test_typed_files_keep_their_types_and_all_fields(spark, landing, tmp_path, f
 def test_hints_and_declared_schemas_decide_types(spark, landing):
     landing.put_lines(f"{DAY}/a.json", {"year": "2024", "score": 7})
     hinted = read(spark, landing.feed(hints="year string, absent int"))
-    assert hinted.schema == as_struct("score bigint, year string")
+    assert hinted.schema == as_struct("score bigint, year string, _corrupt_record string")
     declared = read(spark, landing.feed(schema="score double, absent int"))
-    assert bag(declared) == bag([(7.0, None)])
+    assert bag(declared) == bag([(7.0, None, None)])
+
+
+@pytest.mark.parametrize("setting", ["hints", "schema"])
+def test_a_record_that_does_not_fit_a_given_type_is_kept_as_text(spark, landing, setting):
+    landing.put(f"{DAY}/a.json", line := '{"score": "high"}')
+    assert bag(read(spark, landing.feed(**{setting: "score double"}))) == bag([(None, line)])
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_repeated_keys_and_stray_spellings_do_not_stop_a_batch(spark, landing, strict):
+    lines = ['{"id": 1, "id": 2, "l": [{"a": 1, "a": "x"}]}', '{"id": 3, "ID": 4}']
+    landing.put(f"{DAY}/a.json", "\n".join(lines))
+    rows = read(spark, landing.feed(strict=strict, hints="id int"))
+    assert bag(rows.select("id", "l.a")) == bag([(2, ["x"]), (3, None)])
 
 
 def tasks_with_rows(rows):

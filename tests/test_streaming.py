@@ -52,7 +52,7 @@ def test_each_file_is_loaded_once_however_late_it_lands(landing, table, checkpoi
     files = stored_files(table)
     follow_feed(feed, table, checkpoint)
 
-    assert bag(table.read()) == bag([(1, SAT), (1, SAT), (2, SUN)])
+    assert bag(table.read()) == bag([(1, None, SAT), (1, None, SAT), (2, None, SUN)])
     assert stored_files(table) == files
 
 
@@ -97,7 +97,7 @@ def test_a_restart_may_widen_the_schema(landing, table, checkpoint):
     wider = landing.feed(schema="r struct<a:int, b:int>, c int")
     follow_feed(wider, table, checkpoint, loaded_at=SUN)
 
-    assert bag(table.read()) == bag([((1, None), None, SAT), ((1, 2), 3, SUN)])
+    assert bag(table.read()) == bag([((1, None), None, None, SAT), ((1, 2), None, 3, SUN)])
     assert first_files.items() <= stored_files(table).items()
 
 

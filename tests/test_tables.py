@@ -141,6 +141,24 @@ def test_a_commit_cut_short_is_finished_by_the_next_reader(monkeypatch, table, i
     assert column(table.read(), "id") == [2]
 
 
+def test_a_catalog_outage_after_the_commit_does_not_fail_the_load(monkeypatch, table, ids):
+    def unreachable(*_args):
+        raise ConnectionError("an outage made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CatalogEntry, "add_partitions", unreachable)
+        assert table.write(ids(MON, 1)).records == 1
+    assert column(table.read(), "id") == [1]
+
+
+def test_stray_files_in_the_history_are_ignored(table, ids):
+    table.write(ids(MON, 1))
+    (commit,) = [path for path in stored_files(table) if path.match("commits/*.json")]
+    commit.with_name("notes.txt").write_text("Made up for the test.")
+    table.write(ids(MON, 2))
+    assert column(table.history(), "sequence") == [1, 2]
+
+
 def test_the_slower_of_two_writers_is_refused(warehouse, table, ids):
     table.write(ids(MON, 1))
     slow = table.stage(ids(MON, 2))
