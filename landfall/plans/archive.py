@@ -66,8 +66,7 @@ def _records(spark: SparkSession, feed: Feed, selection: Selection) -> DataFrame
 
 
 def _bodies(spark: SparkSession, feed: Feed, selection: Selection) -> DataFrame:
-    reader = spark.read.format("text").option("wholetext", True)
-    return _with_path(formats.load(reader, feed, selection).toDF("body"), feed)
+    return _with_path(formats.load_whole(spark.read, feed, selection).toDF("body"), feed)
 
 
 def _numbered_lines(spark: SparkSession, feed: Feed, selection: Selection) -> DataFrame:

@@ -17,6 +17,7 @@ type Reader = DataFrameReader | DataStreamReader
 AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
 TEXT_COLUMN = "_raw_text"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -63,8 +64,18 @@ def load_lines(reader: Reader, feed: Feed, selection: Selection) -> DataFrame:
     return lines
 
 
+def load_whole(reader: Reader, feed: Feed, selection: Selection) -> DataFrame:
+    """The whole text of each selected file, unchanged, in the column `TEXT_COLUMN`."""
+    reader = reader.options(**feed.options)
+    if feed.is_gzipped:
+        texts = load(reader.format("text").option("wholetext", True), feed, selection)
+        return texts.toDF(TEXT_COLUMN)
+    # This reader cannot unpack, but opens a file in a fifth of the time.
+    files = load(reader.format("binaryFile").schema(_BINARY_FILE), feed, selection)
+    return files.select(F.col("content").cast("string").alias(TEXT_COLUMN))
+
+
 def load_bodies(reader: Reader, feed: Feed, selection: Selection) -> DataFrame:
-    """The whole text of each selected file that isn't blank, in the column `TEXT_COLUMN`."""
-    texts = load(reader.format("text").options(**feed.options, wholetext=True), feed, selection)
-    body = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
-    return texts.select(body.alias(TEXT_COLUMN)).where(has_content(TEXT_COLUMN))
+    """Like `load_whole`, but without byte order marks and without blank files."""
+    body = F.ltrim(TEXT_COLUMN, F.lit(_BYTE_ORDER_MARK)).alias(TEXT_COLUMN)
+    return load_whole(reader, feed, selection).select(body).where(has_content(TEXT_COLUMN))

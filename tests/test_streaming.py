@@ -10,7 +10,7 @@ from landfall.sources.readers import stream_feed
 from landfall.streaming import views
 from landfall.streaming.ingest import batch_loader, load_distinct
 from landfall.streaming.runner import run_into
-from tests.helpers import bag, column, stored_files, utc
+from tests.helpers import Landing, bag, column, stored_files, utc
 
 SAT, SUN = date(2024, 12, 7), date(2024, 12, 8)
 
@@ -56,6 +56,24 @@ def test_each_file_is_loaded_once_however_late_it_lands(landing, table, checkpoi
     assert stored_files(table) == files
 
 
+@pytest.mark.parametrize(
+    ("file_type", "settings", "content"),
+    [
+        ("csv.gz", {}, "id\n1\n2\n"),
+        ("json", {"strict": True}, '{"id": 1}\n{"id": 2}\n'),
+        ("stix", {"multiline": True, "strict": True}, '[{"id": 1},\n{"id": 2}]'),
+        ("stix.gz", {"multiline": True, "strict": True}, '[{"id": 1},\n{"id": 2}]'),
+        ("xml", {"row_tag": "i"}, "<r><i><id>1</id></i><i><id>2</id></i></r>"),
+    ],
+)
+def test_any_text_format_is_followed(tmp_path, table, checkpoint, file_type, settings, content):
+    landing = Landing(tmp_path / "drop [zone]")
+    landing.put(f"feed/2024/11/23/a+{{b}}.{file_type}", content)
+    landing.put(f"feed/2024/11/23/empty.{file_type}", "")
+    follow_feed(landing.feed(file_type, schema="id int", **settings), table, checkpoint)
+    assert column(table.read(), "id") == [1, 2]
+
+
 def test_a_stream_needs_a_declared_schema(spark, landing):
     with pytest.raises(InvalidSettings):
         stream_feed(spark, landing.feed())
