@@ -11,8 +11,10 @@ from landfall.operators.joins import lookup_join
 
 def attributes(envelopes: DataFrame) -> DataFrame:
     """One row per attribute, with its `file_path` and its report's `uuid` and `version_at`."""
-    versions = envelopes.withColumn("version_at", parse_epoch("event.timestamp"))
-    return versions.select("file_path", "event.uuid", "version_at", F.inline("event.attribute"))
+    version_at = parse_epoch("event.timestamp").alias("version_at")
+    # Picked before they are unpacked, or the scan would read the whole envelope.
+    versions = envelopes.select("file_path", "event.uuid", version_at, "event.attribute")
+    return versions.select("file_path", "uuid", "version_at", F.inline("attribute"))
 
 
 def current_indicators(envelopes: DataFrame) -> DataFrame:

@@ -188,5 +188,6 @@ def feed_column_profile(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = PROFILED_SCANNER_COLUMNS
 ) -> DataFrame:
     """A profile of each day's scanner delivery, to spot fields that went empty or constant."""
-    records = quality.with_delivery_day(read_dataset(spark, data_dir, "scan_records"))
-    return quality.profile_columns(records, "day", columns)
+    fields = (F.col(path).alias(path) for path in columns)
+    records = read_dataset(spark, data_dir, "scan_records").select("file_path", *fields)
+    return quality.profile_columns(quality.with_delivery_day(records), "day")

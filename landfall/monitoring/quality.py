@@ -1,19 +1,18 @@
 """Reports on the content of deliveries, which show a provider's format change early."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructField, TimestampType
 
 from landfall.functions import paths
-from landfall.functions.columns import computed_once
+from landfall.functions.columns import computed_once, named
 from landfall.functions.json_text import is_json_object, read_json
 from landfall.functions.times import utc_day
 from landfall.operators.reshape import as_text
 from landfall.operators.rules import ENVELOPE_PARSERS, SCAN_TIME_PARSERS, TAG_LIST_PARSERS
-from landfall.schemas import type_at
 from landfall.sources.documents import csv_documents, json_objects
 from landfall.sources.presets import SERVICE_RECORD
 from landfall.workspace import cut_lineage
@@ -25,22 +24,22 @@ def with_delivery_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", day).dropna(subset=["day"]).drop("file_path")
 
 
-def profile_columns(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
-    """Exact counts of null, empty, distinct and most frequent values, per `by` and column.
+def profile_columns(rows: DataFrame, by: str) -> DataFrame:
+    """Exact counts of null, empty, distinct and most frequent values, per `by` and other column.
 
-    `columns` may reach into structs, as in `metadata.asn`. All are profiled in a single scan.
+    All columns are profiled in a single scan.
     """
 
-    def text(path: str) -> Column:
-        data_type = type_at(rows.schema, *path.split("."))
+    def text(field: StructField) -> Column:
         # Instants need only be told apart, which is much cheaper than spelling them out.
-        if isinstance(data_type, TimestampType):
-            return F.unix_micros(path).cast("string").alias(path)
-        return as_text(F.col(path), data_type).alias(path)
+        if isinstance(field.dataType, TimestampType):
+            return F.unix_micros(named(field.name)).cast("string")
+        return as_text(named(field.name), field.dataType)
 
+    texts = [text(field).alias(field.name) for field in rows.schema if field.name != by]
     value, count = F.col("value"), F.col("count")
     return (
-        rows.unpivot([by], list(map(text, columns)), "column_name", "value")
+        rows.unpivot([by], texts, "column_name", "value")
         .groupBy(by, "column_name", "value")
         .count()
         .groupBy(by, "column_name")

@@ -25,6 +25,9 @@ logger = logging.getLogger(__name__)
 
 NOT_JSON = "not_json"
 
+# Only files with unusable lines need a second reading. They are remembered in this many groups.
+_FILE_GROUPS = 4096
+
 
 class QuarantineReport(NamedTuple):
     """Where the non-blank lines of a load went."""
@@ -79,27 +82,31 @@ def ingest_with_quarantine(
     lines = load_lines(spark.read, feed, selection)
     lines = lines.withColumn("file_path", source_file(lines, feed.landing))
     judged = judge_lines(lines, feed.schema, checks)
-    counter = Observation()
+    is_usable = F.col("_reason").isNull()
+    file_group = F.pmod(F.xxhash64("file_path"), F.lit(_FILE_GROUPS))
+    findings = Observation()
+    observed = judged.observe(
+        findings,
+        F.count(F.lit(1)).alias("lines"),
+        F.collect_set(F.when(~is_usable, file_group)).alias("faulty_groups"),
+    )
     usable = (
-        judged.observe(counter, F.count(F.lit(1)).alias("lines"))
-        .where(F.col("_reason").isNull())
+        observed.where(is_usable)
         .drop(TEXT_COLUMN, "_reason")
         .transform(stamp, table.partition_field, stamp_value)
         .transform(rule_for(table.short_name, rules))
     )
-    unusable = (
-        judged.where(F.col("_reason").isNotNull())
-        .select("file_path", "_reason", TEXT_COLUMN)
-        .toDF("file_path", "reason", "raw_line")
-        .transform(stamp, quarantine.partition_field, stamp_value)
-    )
     with packing_by_size(spark, selection):
         loaded = table.stage(usable, origin=origin)
-        lines_read = counter.get["lines"]
-        # A flawless batch is not read a second time.
-        rest = unusable.limit(0) if loaded.records == lines_read else unusable
-        set_aside = quarantine.stage(rest, origin=origin)
-
+        unusable = (
+            judged.where(file_group.isin(findings.get["faulty_groups"]) & ~is_usable)
+            .select("file_path", "_reason", TEXT_COLUMN)
+            .toDF("file_path", "reason", "raw_line")
+            .transform(stamp, quarantine.partition_field, stamp_value)
+        )
+        set_aside = quarantine.stage(unusable, origin=origin)
+
+    lines_read = findings.get["lines"]
     report = QuarantineReport(selection.files, lines_read, loaded.records, set_aside.records)
     if report.loaded + report.quarantined != report.lines:
         raise RuntimeError(f"lines are unaccounted for, so nothing was committed: {report}")

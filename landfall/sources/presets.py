@@ -17,12 +17,16 @@ EXPOSURE_RECORD = """
     timestamp string, ip string, port bigint, protocol string, tag string, severity string,
     asn bigint, geo string, banner string
 """
-# Times stay text: one unreadable value would otherwise change the column's type for its batch.
-VULNERABILITY_HINTS = """
-    id string, vulnStatus string, legacyRef string, published string, lastModified string,
-    exploited boolean, references array<struct<url:string>>,
+# A day of whole scores or of empty lists would otherwise give these fields other inner types.
+VULNERABILITY_DETAILS = """
+    references array<struct<url:string>>,
     metrics struct<baseScore:double, baseSeverity:string, exploitability:double>
 """
+# `revision` has been both a number and an object, and as text it can hold either.
+VULNERABILITY_HINTS = f"""
+    id string, vulnStatus string, legacyRef string, published string, lastModified string,
+    revision string, exploited boolean, {VULNERABILITY_DETAILS}
+"""
 BUNDLE_HINTS = """
     id string, type string, objects array<struct<id:string, type:string, pattern:string>>
 """

@@ -1,4 +1,6 @@
-"""Each job with an exact result against its SQL, on sample data and on awkward data."""
+"""Each job with an exact result against its SQL, on sample, awkward and empty data."""
+
+import re
 
 import pytest
 
@@ -10,7 +12,7 @@ from landfall.operators import expected as steps_sql
 from landfall.operators import jobs as steps
 from landfall.sources import expected as selection_sql
 from landfall.sources import jobs as selection
-from tests.helpers import assert_matches_sql, session_settings
+from tests.helpers import assert_matches_sql, plan_of, session_settings
 
 EXPECTED = {
     monitoring.path_period: monitoring_sql.FILE_PERIODS,
@@ -77,7 +79,9 @@ each_job = pytest.mark.parametrize("job", EXPECTED)
 @each_job
 def test_on_sample_data(spark, data_root, job):
     data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
+    result = job(spark, data_dir)
+    assert_matches_sql(result, data_dir, EXPECTED[job])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @each_job

@@ -240,6 +240,22 @@ def test_every_line_is_loaded_or_quarantined_for_its_first_fault(landing, wareho
     assert bag(set_aside) == bag((path, *fault) for fault in faults.items())
 
 
+def test_flawless_files_are_not_read_again_for_quarantine(landing, warehouse, table, monkeypatch):
+    revision = {"id": "V-1", "lastModified": "2024-11-20"}
+    flawless = landing.put_lines("feed/2024/11/20/a.json", revision)
+    landing.put_lines("feed/2024/11/20/b.json", {})
+    feed, quarantine = landing.feed(schema=REVISION_RECORD), warehouse.table("quarantine")
+    stage = quarantine.stage
+
+    def stage_without_that_file(batch, origin):
+        flawless.unlink()
+        return stage(batch, origin=origin)
+
+    monkeypatch.setattr(quarantine, "stage", stage_without_that_file)
+    report = ingest_with_quarantine(feed, table, quarantine, "2024", revision_checks())
+    assert report == (2, 2, 1, 1)
+
+
 def test_no_configured_feed_stops_another(spark, three_days, warehouse):
     usual = {
         "feed": "feed",

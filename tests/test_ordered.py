@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup_join
 from landfall.operators.ordered import as_of_join, fold_preceding, latest_per_key, value_intervals
-from tests.helpers import bag, session_settings, utc
+from tests.helpers import bag, plan_of, session_settings, utc
 
 KEYS = ["hot", "hot", "hot", "cold", "rare"]
 TIMES = [utc("1969-12-31T20:00") + timedelta(minutes=20 * step) for step in range(40)]
@@ -105,7 +105,7 @@ def test_a_hot_key_is_split_by_lookup_join_but_not_by_a_plain_join(spark):
     def is_split(joined):
         total = joined.agg(F.count("*"), F.max("payload"), F.max("count"))
         assert total.collect()[0][0] == 90_000
-        return "skew=true" in total._jdf.queryExecution().executedPlan().toString()
+        return "skew=true" in plan_of(total)
 
     with session_settings(spark, as_if_huge):
         assert is_split(lookup_join(rows, lookup, ["key"]))
