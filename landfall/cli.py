@@ -185,7 +185,10 @@ def _feed(args: argparse.Namespace) -> Feed:
 
 
 def _rules(args: argparse.Namespace) -> Rules:
-    return {**FEED_RULES, **{table: pkgutil.resolve_name(name) for table, name in args.rule}}
+    try:
+        return {**FEED_RULES, **{table: pkgutil.resolve_name(name) for table, name in args.rule}}
+    except (ImportError, AttributeError, ValueError) as error:
+        raise InvalidSettings(f"no such rule: {error}") from error
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:

@@ -1,21 +1,36 @@
 """Graph walks of any length, as repeated joins.
 
-Every pass is checkpointed to the shared folder, and counts what it changed while it is written,
-so a pass is one Spark action. No walk has a cap: each goes on until nothing changes.
+Every pass is written to the shared folder, and counts what it changed on the way, so a pass is
+one Spark action. No walk has a cap: each goes on until nothing changes.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import storage
 from landfall.operators.joins import lookup_join
-from landfall.workspace import cut_lineage
+from landfall.workspace import new_folder
+
+
+class _Passes:
+    """Two new folders that hold the passes of one walk in turn.
+
+    A checkpoint would not do: it keeps the planner's size estimate, which each pass's self-joins
+    square, until merely computing that number takes longer than the walk.
+    """
 
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders = cycle([new_folder(spark, "walk"), new_folder(spark, "walk")])
 
-def _save_pass(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
-    """Checkpoint `rows`, and count those for which `counted` holds."""
-    counter = Observation()
-    saved = cut_lineage(rows.observe(counter, F.count_if(counted).alias("rows")))
-    return saved, counter.get["rows"]
+    def save(self, rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
+        """Store `rows` in place of the pass before last; count those for which `counted` holds."""
+        folder, counter = next(self._folders), Observation()
+        rows.observe(counter, F.count_if(counted).alias("rows")).write.parquet(folder, "overwrite")
+        saved = self._spark.read.schema(rows.schema).parquet(storage.escape_glob(folder))
+        return saved, counter.get["rows"]
 
 
 def walk_to_roots(nodes: DataFrame) -> DataFrame:
@@ -36,7 +51,8 @@ def walk_to_roots(nodes: DataFrame) -> DataFrame:
         "weight",
     )
     under_way = F.col("next").isNotNull()
-    walks, remaining = _save_pass(walks, under_way)
+    passes = _Passes(nodes.sparkSession)
+    walks, remaining = passes.save(walks, under_way)
     while remaining:
         onward = F.struct("next", "root", "depth", "weight").alias("onward")
         ahead = walks.select(F.col("node").alias("next"), onward)
@@ -49,7 +65,7 @@ def walk_to_roots(nodes: DataFrame) -> DataFrame:
             F.try_add("weight", "onward.weight").alias("weight"),
         )
         before = remaining
-        walks, remaining = _save_pass(_evened(doubled, walks.where(~under_way)), under_way)
+        walks, remaining = passes.save(_evened(doubled, walks.where(~under_way)), under_way)
         # While any walk can still reach a root, one of them does so in every pass.
         if remaining == before:
             break
@@ -74,10 +90,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). It never adds links, and takes a logarithmic number of passes in practice.
     """
-    links = _downhill(links.select("a", "b"))
-    links, unsettled = _save_pass(links.distinct(), F.lit(True))
+    passes = _Passes(links.sparkSession)
+    links, unsettled = passes.save(_downhill(links).distinct(), F.lit(True))
     while unsettled:
-        links, unsettled = _save_pass(_small_star(_large_star(links)), F.col("moved"))
+        links, unsettled = passes.save(_small_star(_large_star(links)), F.col("moved"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -120,10 +136,11 @@ def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
         .withColumn("fresh", F.lit(True))
     )
     arrives = F.col("goal").isNotNull()
-    routes, improved = _save_pass(routes, arrives)
+    passes = _Passes(links.sparkSession)
+    routes, improved = passes.save(routes, arrives)
     while improved:
         settled = routes.where(arrives).withColumn("fresh", F.lit(False))
-        routes, improved = _save_pass(
+        routes, improved = passes.save(
             _shortest(settled.unionByName(_extended(routes))), arrives & F.col("fresh")
         )
     return routes.where(arrives).select("node", "goal", "hops")

@@ -18,6 +18,7 @@ from landfall.sources import balance, formats
 from landfall.sources.feed import Feed
 from landfall.sources.formats import TEXT_COLUMN
 from landfall.sources.selection import Selection
+from landfall.workspace import cut_lineage
 
 # A text scan holds each document in memory, whereas Spark's own inference streams through it.
 _LARGEST_BODY_BYTES = 128 * balance.MIB
@@ -82,7 +83,10 @@ def _schema_by_reader(spark: SparkSession, feed: Feed, selection: Selection) ->
 
 def _schema_of_text(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
     if not feed.has_documents:
-        return _schema_of_strings(formats.load_lines(spark.read, feed, selection), feed)
+        lines = formats.load_lines(spark.read, feed, selection)
+        # Inference plans its input twice, and would repeat the shuffle that deals out such a file.
+        is_shuffled = balance.has_oversized_file(spark, feed, selection)
+        return _schema_of_strings(cut_lineage(lines) if is_shuffled else lines, feed)
     if feed.format == "json":
         return _schema_of_strings(formats.load_bodies(spark.read, feed, selection), feed)
     outline = xml_outline(spark, feed, selection)

@@ -57,7 +57,9 @@ def doubled(batch):
 
 
 def test_a_rule_is_named_by_module_and_function(warehouse, feed_options):
-    main(["load", *feed_options, "--period", "2024", "--rule", "t", f"{__name__}:doubled"])
+    command = ["load", *feed_options, "--period", "2024", "--rule", "t"]
+    assert main([*command, f"{__name__}:absent"]) == EXIT_REFUSED
+    assert main([*command, f"{__name__}:doubled"]) == 0
     assert column(warehouse.table("t").read(), "id") == [2, 4, 6]
 
 

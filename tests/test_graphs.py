@@ -11,9 +11,15 @@ from tests.helpers import bag
 
 @pytest.fixture
 def passes(monkeypatch):
-    """Grows by one entry for each pass that a walk makes."""
-    made, cut_lineage = [], graphs.cut_lineage
-    monkeypatch.setattr(graphs, "cut_lineage", lambda rows: made.append(1) or cut_lineage(rows))
+    """Grows by the stored rows of each pass that a walk makes."""
+    made, save = [], graphs._Passes.save
+
+    def save_and_note(*args):
+        rows, count = save(*args)
+        made.append(rows)
+        return rows, count
+
+    monkeypatch.setattr(graphs._Passes, "save", save_and_note)
     return made
 
 
@@ -79,6 +85,16 @@ def test_the_nearest_goal_wins_and_then_the_smallest(spark, passes, seed):
     assert len(passes) < 15
 
 
+def test_planning_gets_no_harder_from_pass_to_pass(spark, passes):
+    both_ways = [link for a, b in pairwise(range(12)) for link in ((a, b), (b, a))]
+    found = graphs.nearest_goals(
+        spark.createDataFrame(both_ways, "node int, next int"),
+        spark.createDataFrame([(0,)], "node int"),
+    )
+    assert bag(found) == bag((node, 0, node) for node in range(12))
+    assert passes[-1]._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 def test_empty_graphs_give_empty_results(spark):
     def empty(columns):
         return spark.createDataFrame([], columns).limit(0)
