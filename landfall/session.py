@@ -1,5 +1,6 @@
-"""A Spark session for the command line and for tests. The library works with any session."""
+"""Starting and tuning Spark sessions. The library works with any, and leaves it as it was."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# The values that callers of `default_setting` want at the moment, by session and setting.
+_wishes: dict[tuple[SparkSession, str], list[int | bool]] = {}
+_wishes_lock = threading.Lock()
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,13 +36,33 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a setting this value for a while, unless the session has one of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
+def default_setting(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
+    """Give a tuning setting this value for a while, unless the session has one of its own.
+
+    Where threads overlap, the lowest of their values holds.
+    """
+    granted = _wish_for(spark, key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if granted:
+            _withdraw(spark, key, value)
+
+
+def _wish_for(spark: SparkSession, key: str, value: int | bool) -> bool:
+    with _wishes_lock:
+        if (spark, key) not in _wishes and spark.conf.get(key, None) is not None:
+            return False
+        _wishes.setdefault((spark, key), []).append(value)
+        spark.conf.set(key, min(_wishes[spark, key]))
+        return True
+
+
+def _withdraw(spark: SparkSession, key: str, value: int | bool) -> None:
+    with _wishes_lock:
+        _wishes[spark, key].remove(value)
+        if _wishes[spark, key]:
+            spark.conf.set(key, min(_wishes[spark, key]))
+        else:
+            del _wishes[spark, key]
+            spark.conf.unset(key)

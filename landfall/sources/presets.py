@@ -37,6 +37,7 @@ ADVISORY_RECORD = """
 """
 # Trying every string as a time more than doubles the cost of inference, and takes "2024" for one.
 _NO_GUESSED_TIMES = {"inferTimestamp": "false"}
+_NO_GUESSED_TYPES = {"inferSchema": "false"}
 
 
 def scanner(landing: str, file_type: str = "json") -> Feed:
@@ -77,7 +78,8 @@ def bundles(landing: str) -> Feed:
 
 def advisories(landing: str) -> Feed:
     """Security advisories, as XML bulletins."""
-    return Feed(landing, "advisories", "xml", row_tag="advisory", hints=ADVISORY_RECORD)
+    feed = Feed(landing, "advisories", "xml", row_tag="advisory", hints=ADVISORY_RECORD)
+    return replace(feed, options=_NO_GUESSED_TYPES)
 
 
 def complete(feed: Feed) -> Feed:

@@ -116,8 +116,8 @@ class Table(ABC):
     def history(self) -> DataFrame:
         """One row per commit, none for a missing table.
 
-        It has at least `table_name`, `snapshot_id`, `parent_id`, `committed_at`, `operation`
-        and `added_records`.
+        It has at least `table_name`, `snapshot_id`, `parent_id`, `committed_at`, `operation`,
+        `run_id`, `load_stamp` and `added_records`.
         """
 
     @abstractmethod

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import ColumnOrName, named
 from landfall.operators.joins import lookup_join
 from landfall.schemas import evolve
+from landfall.session import default_setting
 from landfall.tables.base import Origin, Table, Written
 
 BUCKET_FIELD = "key_bucket"
@@ -21,6 +22,8 @@ DEFAULT_BUCKETS = 8
 _SIGNATURES_PER_PARTITION = 2**18
 # At eight bytes each, this is 32 MiB.
 _BROADCAST_SIGNATURES = 2**22
+# Without this, even a small batch is cached in as many pieces as there are shuffle partitions.
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def key_bucket(key: ColumnOrName, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -46,7 +49,8 @@ def clustered(table: Table, rows: DataFrame) -> DataFrame:
 @contextmanager
 def _cached(table: Table, batch: DataFrame) -> Iterator[dict[object, int]]:
     """Keep a batch at hand, as it is needed more than once, and count its rows per partition."""
-    batch.persist()
+    with default_setting(batch.sparkSession, _ADAPTIVE_CACHE_SETTING, True):
+        batch.persist()
     try:
         yield dict(batch.groupBy(named(table.partition_field)).count().collect())
     finally:

@@ -281,6 +281,8 @@ class Generator:
         loads = [
             ("scanner", "scanner", "json", {"partition_format": "yyyy/MM/dd HH:mm:ss"}),
             ("intel", "intel", "json", {"partition_field": "loaded on"}),
+            ("archive", "scanner", "json.gz", {}),
+            ("vulns", "vulns", "json", {}),
             ("services", "services", "csv", {"write_mode": "overwrite"}),
             ("exposure", "exposure", "json", {"json_multiline": True}),
             ("bundles", "bundles", "stix", {"json_multiline": True}),

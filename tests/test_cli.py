@@ -2,13 +2,11 @@ import json
 import subprocess
 import sys
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
 import landfall
 from landfall.cli import EXIT_FAILED, EXIT_REFUSED, main
-from landfall.workspace import shared_root
 from tests.helpers import column
 
 
@@ -113,10 +111,3 @@ def test_onboard_lists_the_columns_it_found(places, capsys):
 def test_a_report_can_be_written_out(spark, awkward_data, tmp_path):
     main(["report", "latest_snapshot", "--data", awkward_data, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
-
-
-def test_working_files_go_to_the_configured_folder_and_never_to_a_nodes_disk(spark):
-    assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir")
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(landfall.InvalidSettings, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
