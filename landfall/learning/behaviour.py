@@ -38,7 +38,8 @@ def cluster_scanners(
         return profiles.select("ip", "probes", F.lit(0).alias("cluster"))
 
     profiles = cut_lineage(profiles).withColumn("features", array_to_vector("profile"))
-    learner = KMeans(predictionCol="cluster", k=clusters, tol=0.01, seed=1)
+    # The block solver fails if there are fewer distinct profiles than clusters.
+    learner = KMeans(predictionCol="cluster", k=clusters, tol=0.01, seed=1, solver="row")
     assigned = store.keep(learner.fit(profiles)).transform(profiles)
     means = (F.avg(F.col("profile")[index]) for index in range(len(ports)))
     store.keep_report(

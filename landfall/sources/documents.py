@@ -25,10 +25,10 @@ def _unpack(rows: DataFrame, text: str, records: Column) -> DataFrame:
 
 def _unpack_or_keep(rows: DataFrame, text: str, records: Column) -> DataFrame:
     """Like `_unpack`, but where `records` is null the text itself is kept, in one row."""
-    unreadable = F.isnull("_records")
     parsed = rows.withColumn("_records", computed_once(records))
-    marked = parsed.withColumn(CORRUPT_COLUMN, F.when(unreadable, rows[text]))
-    return _unpack(marked, text, F.coalesce("_records", F.array(F.lit(None)))).drop("_records")
+    found = parsed["_records"]
+    marked = parsed.withColumn(CORRUPT_COLUMN, F.when(found.isNull(), rows[text]))
+    return _unpack(marked, text, F.coalesce(found, F.array(F.lit(None)))).drop(found)
 
 
 def _own_fields(schema: StructType) -> StructType:

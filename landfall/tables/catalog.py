@@ -8,11 +8,13 @@ from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from landfall.errors import ForeignTable
+from landfall.errors import FieldChange, ForeignTable, SchemaConflict
 from landfall.functions.columns import quoted
+from landfall.schemas import differences, find_field
+from landfall.session import default_setting
 
 # A second partition column, below the table's own, that tells which commit wrote a row. It lets
 # one catalog call add a batch to a partition that already has rows.
@@ -53,7 +55,7 @@ class CatalogEntry:
         """The commit that the entry reflects, None if there is no entry."""
         if not self._spark.catalog.tableExists(self._identifier):
             return None
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
+        properties = dict(self._sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
         if properties.get(_LOCATION_PROPERTY) != self._location:
             raise ForeignTable(f"{self._name} already names a table other than {self._location}")
         return int(properties[_SNAPSHOT_PROPERTY])
@@ -62,8 +64,8 @@ class CatalogEntry:
         """Enter the table without partitions, creating its namespace if need be."""
         if namespace := ".".join(self._name_parts[:-1]):
             parent = _literal(self._location.rpartition("/")[0])
-            self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {parent}")
-        self._spark.sql(
+            self._sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {parent}")
+        self._sql(
             f"""
             CREATE TABLE {self._identifier} ({schema.toDDL()}, {SNAPSHOT_COLUMN} BIGINT)
             USING parquet OPTIONS (timeZone 'UTC')
@@ -75,12 +77,20 @@ class CatalogEntry:
             """
         )
 
+    def try_out(self, schema: StructType) -> None:
+        """Refuse a schema that the catalog rejects or would not keep as it is."""
+        if taken := find_field(schema, SNAPSHOT_COLUMN):
+            clash = FieldChange((taken.name,), "reserved", taken.dataType.simpleString())
+            raise SchemaConflict([clash])
+        draft = self._draft(schema)
+        altered = list(differences(self._spark.table(draft._identifier).schema, schema))
+        draft._drop()
+        if altered:
+            raise SchemaConflict(altered)
+
     def replace(self, schema: StructType, partitions: Iterable[Partition]) -> None:
         """Build the entry anew under another name and swap it in, so nobody sees half of it."""
-        draft_name = f"{self._name}__draft"
-        draft = CatalogEntry(self._spark, draft_name, self._location, self._partition_field)
-        draft._drop()
-        draft.create(schema)
+        draft = self._draft(schema)
         draft.add_partitions(partitions)
         self._drop()
         draft._alter(f"RENAME TO {'.'.join(self._name_parts[-2:])}")
@@ -102,7 +112,7 @@ class CatalogEntry:
     def retire_partitions(self, folders: Collection[str], before: int) -> None:
         """Hide what commits earlier than `before` wrote to those partitions."""
         specs = []
-        for row in self._spark.sql(f"SHOW PARTITIONS {self._identifier}").collect():
+        for row in self._sql(f"SHOW PARTITIONS {self._identifier}").collect():
             folder, _, snapshot_id = row.partition.rpartition(f"/{SNAPSHOT_COLUMN}=")
             if folder in folders and int(snapshot_id) < before:
                 specs.append(self._spec(folder, int(snapshot_id)))
@@ -119,9 +129,22 @@ class CatalogEntry:
         field = quoted(self._partition_field)
         return f"PARTITION ({field} = {value}, {SNAPSHOT_COLUMN} = {snapshot_id})"
 
+    def _sql(self, statement: str) -> DataFrame:
+        # Field names come from files, and Spark would expand `${name}` even between backticks.
+        with default_setting(self._spark, "spark.sql.variable.substitute", False):
+            return self._spark.sql(statement)
+
+    def _draft(self, schema: StructType) -> "CatalogEntry":
+        """A second entry for the same location, as yet without partitions."""
+        name = f"{self._name}__draft"
+        draft = CatalogEntry(self._spark, name, self._location, self._partition_field)
+        draft._drop()
+        draft.create(schema)
+        return draft
+
     def _alter(self, change: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self._identifier} {change}")
+        self._sql(f"ALTER TABLE {self._identifier} {change}")
 
     def _drop(self) -> None:
         if self.snapshot_id() is not None:
-            self._spark.sql(f"DROP TABLE {self._identifier}")
+            self._sql(f"DROP TABLE {self._identifier}")

@@ -107,6 +107,8 @@ class ParquetTable(Table):
         origin = origin or Origin()
         parent = self.open()
         schema = self._schema_after(batch, mode, parent.schema if parent else None)
+        if parent is None or schema != parent.schema:
+            self._entry.try_out(schema)
         # Converting rebuilds every struct and array, which most batches can do without.
         fitted = batch.to(schema) if any(differences(schema, batch.schema)) else batch
 

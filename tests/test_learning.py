@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.datasets import read_dataset, read_datasets
 from landfall.learning import jobs
+from landfall.learning.behaviour import cluster_scanners
 from landfall.learning.duration import predict_durations
 from landfall.learning.reputation import score_scanners
 from landfall.learning.severity import SEVERITIES
@@ -90,6 +91,13 @@ def test_clusters_explain_most_of_the_spread_in_port_profiles(spark, sample, sto
     assert spread <= 0.5 * len(profiles) * profiles.var(axis=0).sum()
 
 
+def test_fewer_profiles_than_clusters_get_one_each(spark, store):
+    rows = [("a", ([22, 23],)), ("b", ([23, 22],)), ("c", ([22, 22, 23],))]
+    scans = spark.createDataFrame(rows, "ip string, raw_data struct<ports:array<bigint>>")
+    cluster = dict(cluster_scanners(scans, store).select("ip", "cluster").collect())
+    assert cluster["a"] == cluster["b"] != cluster["c"]
+
+
 def test_later_labels_never_affect_a_score(spark, awkward_data):
     scans = read_dataset(spark, awkward_data, "scan_records")
     earlier_label = F.when(F.col("seen_at") < "2024-12-01", F.col("classification"))

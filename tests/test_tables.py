@@ -9,7 +9,7 @@ from landfall.monitoring.commits import newest_commits
 from landfall.tables.catalog import CatalogEntry
 from landfall.tables.maintenance import compact, remove_repeats
 from landfall.tables.merge import append_unseen, upsert
-from tests.helpers import bag, column, stored_files, utc
+from tests.helpers import bag, column, session_settings, stored_files, utc
 
 MON, TUE, WED = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
 
@@ -91,6 +91,25 @@ def test_any_partition_value_can_be_replaced(spark, table, value):
     assert bag(table.read()) == bag(restarted(table).read()) == bag([(2, value)])
 
 
+def test_fields_keep_their_names_however_odd(spark, table):
+    # Made up for the test, like the probes that scanners leave in the keys of their requests.
+    names = ["a b", "a.b", "a`b", "'a',b", "select", "${jndi:x}", "é\n"]
+    fields = [F.lit(number).alias(name) for number, name in enumerate(names)]
+    batch = spark.range(1).select(*fields, F.struct(*fields).alias("r"), F.lit(MON).alias("day"))
+    table.write(batch)
+    assert restarted(table).read().first().asDict(True) == batch.first().asDict(True)
+
+
+@pytest.mark.parametrize("name", ["_snapshot_id", "${x}y"])
+def test_a_schema_that_the_catalog_cannot_keep_is_never_committed(spark, table, ids, name):
+    table.write(ids(MON, 1))
+    insists_on_variables = session_settings(spark, {"spark.sql.variable.substitute": "true"})
+    with insists_on_variables, pytest.raises(SchemaConflict):
+        table.write(ids(MON, 2).withColumn(name, F.lit(0)))
+    assert column(restarted(table).read(), "id") == [1]
+    assert [entry.name for entry in spark.catalog.listTables(table.name.split(".")[0])] == ["t"]
+
+
 def test_an_empty_batch_creates_a_table_but_replaces_nothing(table, ids):
     nothing = ids(MON, 1).limit(0)
     assert table.write(nothing, "overwrite").records == 0
