@@ -7,6 +7,7 @@ Eight archive the content of landed files, by record, by line or whole, each row
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.schemas import as_struct
+from landfall.storage import escape_glob
 
 SCANNER_RECORD = """
     ip string, seen_at timestamp, classification string, actor string, packets bigint,
@@ -64,7 +65,7 @@ SCHEMAS = {
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One dataset, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
 def write_dataset(rows: DataFrame, data_dir: str, name: str) -> None:

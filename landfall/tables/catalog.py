@@ -3,6 +3,7 @@
 The table is external, so dropping a partition or the entry itself never removes a file.
 """
 
+import hashlib
 from collections.abc import Collection, Iterable
 from itertools import batched
 from typing import NamedTuple
@@ -49,6 +50,8 @@ class CatalogEntry:
         self._name_parts = [quoted(part) for part in name.split(".")]
         self._identifier = ".".join(self._name_parts)
         self._location = location
+        # Spark hides any property with a word such as "url" or "token" in it, so paths won't do.
+        self._location_digest = hashlib.sha256(location.encode()).hexdigest()
         self._partition_field = partition_field
 
     def snapshot_id(self) -> int | None:
@@ -56,7 +59,7 @@ class CatalogEntry:
         if not self._spark.catalog.tableExists(self._identifier):
             return None
         properties = dict(self._sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
-        if properties.get(_LOCATION_PROPERTY) != self._location:
+        if properties.get(_LOCATION_PROPERTY) != self._location_digest:
             raise ForeignTable(f"{self._name} already names a table other than {self._location}")
         return int(properties[_SNAPSHOT_PROPERTY])
 
@@ -72,7 +75,7 @@ class CatalogEntry:
             PARTITIONED BY ({quoted(self._partition_field)}, {SNAPSHOT_COLUMN})
             LOCATION {_literal(self._location)}
             TBLPROPERTIES (
-                '{_LOCATION_PROPERTY}' = {_literal(self._location)}, '{_SNAPSHOT_PROPERTY}' = '0'
+                '{_LOCATION_PROPERTY}' = '{self._location_digest}', '{_SNAPSHOT_PROPERTY}' = '0'
             )
             """
         )

@@ -197,6 +197,12 @@ def test_other_peoples_names_and_folders_are_left_alone(spark, table, ids, tmp_p
     assert column(table.read(), "id") == [1]
 
 
+def test_a_table_is_recognised_even_if_spark_takes_its_path_for_a_secret(warehouse, ids):
+    for number in (1, 2):
+        warehouse.table("hourly_tokens", "day").write(ids(MON, number))
+    assert column(warehouse.table("hourly_tokens", "day").read(), "id") == [1, 2]
+
+
 def test_impossible_writes_are_refused(warehouse, table, ids):
     table.write(ids(MON, 1))
     with pytest.raises(InvalidSettings, match="write mode"):
