@@ -80,6 +80,16 @@ def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.json(folders, schema, pathGlobFilter="*.json")
 
 
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, path = _resolve(spark, uri)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, uri: str, text: str, draft_uri: str) -> bool:
     """Make a small file appear whole or not at all, by writing a draft and renaming it.
 
@@ -87,10 +97,6 @@ def publish_text(spark: SparkSession, uri: str, text: str, draft_uri: str) -> bo
     """
     file_system, path = _resolve(spark, uri)
     _, draft = _resolve(spark, draft_uri)
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, draft_uri, text.encode())
     file_system.mkdirs(path.getParent())
     return not file_system.exists(path) and file_system.rename(draft, path)

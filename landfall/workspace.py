@@ -1,14 +1,24 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Iterator
+from importlib import resources
+from importlib.resources.abc import Traversable
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall import storage
 from landfall.errors import InvalidSettings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, ready for use by `DataFrame.checkpoint`.
@@ -35,3 +45,33 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that a lost executor loses none of it."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `cut_lineage`, but as a compressed table whose columns can be read one by one."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(storage.escape_glob(folder))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, whether or not it is installed on them."""
+    if spark.sparkContext in _supplied:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, module in _modules(resources.files(__package__), __package__):
+            archive.writestr(name, module.read_bytes())
+    uri = f"{new_folder(spark, 'code')}.zip"
+    storage.write_bytes(spark, uri, content.getvalue())
+    spark.sparkContext.addPyFile(uri)
+    _supplied.add(spark.sparkContext)
+
+
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry
