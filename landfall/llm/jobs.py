@@ -1,17 +1,36 @@
 """Each corpus operator applied to a folder of datasets, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import read_corpus, word_count
+from landfall.llm.corpus import in_fold, read_corpus, tokenizer_file, word_count
+from landfall.llm.decontamination import find_leaks
+from landfall.llm.embeddings import embedding_groups
 from landfall.llm.jaccard import jaccard_groups
+from landfall.llm.language import LanguageModel
+from landfall.llm.lattice import Vocabulary
+from landfall.llm.licenses import known_licenses, scan_licenses
+from landfall.llm.likelihood import SubwordModel
 from landfall.llm.mixing import cyclic_weights, mix_sources
+from landfall.llm.quality import QualityModel, document_statistics
 from landfall.llm.repeats import remove_repeats
-from landfall.workspace import store
+from landfall.llm.token_files import TokenSettings, read_tokens, write_tokens
+from landfall.workspace import new_folder, store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.95, and keep one of each group."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that contain a benchmark item, as it is or with other values in it."""
+    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark)
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 80% the same."""
     return jaccard_groups(read_corpus(spark, data_dir, "documents"))
@@ -25,6 +44,50 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.select("row.doc_id", "size", "source_size", "target", "taken", "row.source")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages. A quarter of the documents are held out, to measure accuracy."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), _held_out(2, 4)
+    found = LanguageModel.train(docs.where(~held_out)).identify("text")
+    return docs.select("doc_id", held_out, found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.mixture"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good. A third of the labels are held out."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    statistics, held_out = document_statistics("text").alias("statistics"), _held_out(1, 3)
+    described = store(docs.select("doc_id", statistics), "statistics")
+    score = QualityModel.train(described, labels.where(~held_out)).score("statistics")
+    scored = described.select("doc_id", held_out, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def lattice_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a subword model. A tenth of them are held out."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), _held_out(0, 10)
+    vocabulary = Vocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    model = SubwordModel.train(docs.where(~held_out), vocabulary)
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as packed token ids, and say what the files hold for each of them."""
+    return pack_and_verify(read_corpus(spark, data_dir, "documents"), new_folder(spark, "tokens"))
+
+
+def pack_and_verify(docs: DataFrame, folder: str) -> DataFrame:
+    """Encode documents into a new folder, and read back where each lies and its checksum."""
+    settings = TokenSettings(tokenizer_file("word_bpe_49k.json"), end_id=2, by_word=True)
+    write_tokens(docs, folder, settings)
+    return read_tokens(docs.sparkSession, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "file"
+    )
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes are removed."""
     return remove_repeats(read_corpus(spark, data_dir, "documents")).select(
@@ -34,3 +97,12 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences and licence notices in each document."""
+    return scan_licenses(read_corpus(spark, data_dir, "documents"), known_licenses(spark))
+
+
+def _held_out(fold: int, folds: int) -> Column:
+    return in_fold(fold, folds).alias("held_out")
