@@ -27,12 +27,16 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float) -> "Quantiser":
-        """Fit on unit vectors, with enough probes to find `recall` of the pairs at `cosine`."""
+        """Fit on unit vectors, with enough probes to find `recall` of the pairs at `cosine`.
+
+        The probes are tried out on a part of the sample that the centroids have not seen.
+        """
         random = np.random.default_rng(0)
-        centroids = _kmeans(sample, lists, random)
+        unseen, seen = np.split(random.permutation(sample), [len(sample) // 4])
+        centroids = _thinned(_kmeans(seen, lists, random), 2 - 2 * cosine)
         residuals = sample - centroids[_nearest(sample, centroids)]
         codebooks = np.stack([_kmeans(part, _CODEWORDS, random) for part in _subspaces(residuals)])
-        trials = sample[random.integers(len(sample), size=_TRIAL_PAIRS)]
+        trials = random.choice(unseen if len(unseen) else seen, _TRIAL_PAIRS)
         return cls(centroids, codebooks, _enough_probes(trials, centroids, cosine, recall, random))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,6 +85,16 @@ def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> np.n
     return centres
 
 
+def _thinned(centres: np.ndarray, squared_radius: float) -> np.ndarray:
+    """Without the centres so near an earlier one that they would only scatter near copies."""
+    kept = np.ones(len(centres), bool)
+    for own in range(len(centres)):
+        if kept[own]:
+            later = slice(own + 1, None)
+            kept[later] &= _squared_distances(centres[[own]], centres[later])[0] > squared_radius
+    return centres[kept]
+
+
 def _enough_probes(
     trials: np.ndarray,
     centroids: np.ndarray,
