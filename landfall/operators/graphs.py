@@ -4,7 +4,7 @@ Every pass is written to the shared folder, and counts what it changed on the wa
 one Spark action. No walk has a cap: each goes on until nothing changes.
 """
 
-from itertools import cycle
+from itertools import count, cycle
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -127,23 +127,24 @@ def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
 
     `links` lead from `node` to `next`; `goals` has the column `node`. Ties go to the smallest
     goal. Distances spread backwards one link per pass, while a link into a node with a single
-    way onward skips that node, so that a chain of n links takes log2(n) passes.
+    way onward skips that node, so that a chain of n links takes log2(n) passes. Routes that
+    can no longer win are dropped, and a node leaves the walk once no route depends on it.
     """
     # A route either ends at a `goal` or leads on to `next`; a node has at most one of the former.
     routes = _shortest(
         goals.select("node", F.col("node").alias("goal"), F.lit(0).cast("bigint").alias("hops"))
         .unionByName(links.withColumn("hops", F.lit(1)), allowMissingColumns=True)
-        .withColumn("fresh", F.lit(True))
+        .withColumns({"fresh": F.lit(True), "done": F.lit(False)})
     )
-    arrives = F.col("goal").isNotNull()
-    passes = _Passes(links.sparkSession)
-    routes, improved = passes.save(routes, arrives)
-    while improved:
-        settled = routes.where(arrives).withColumn("fresh", F.lit(False))
-        routes, improved = passes.save(
-            _shortest(settled.unionByName(_extended(routes))), arrives & F.col("fresh")
-        )
-    return routes.where(arrives).select("node", "goal", "hops")
+    spark, arrives = links.sparkSession, F.col("goal").isNotNull()
+    passes, finished = _Passes(spark), new_folder(spark, "walk")
+    for reach in count():
+        routes, improved = passes.save(routes, arrives & F.col("fresh"))
+        leaving = routes.where(F.col("done") if improved else arrives).select("node", "goal", "hops")
+        leaving.write.parquet(finished, "append")
+        if not improved:
+            return spark.read.schema(leaving.schema).parquet(storage.escape_glob(finished))
+        routes = _shortest(_extended(routes.where(~F.col("done")), reach))
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
@@ -151,24 +152,47 @@ def _shortest(routes: DataFrame) -> DataFrame:
     return (
         routes.where(~F.col("node").eqNullSafe(F.col("next")))
         .groupBy("node", "next")
-        .agg(F.min(F.struct("hops", "goal", "fresh")).alias("best"))
+        .agg(F.min(F.struct("hops", "goal", "fresh", "done")).alias("best"))
         .select("node", "next", "best.*")
     )
 
 
-def _extended(routes: DataFrame) -> DataFrame:
-    """Continue every open route by what is known about the node that it leads to."""
-    is_open = F.col("next").isNotNull()
-    step = F.struct("hops", "goal", "next")
-    ahead = routes.groupBy("node").agg(
-        F.min(F.when(~is_open, step)).alias("arrival"),
-        F.min(F.when(is_open, step)).alias("exit"),
-        F.count_if(is_open).alias("exits"),
+def _outlook(routes: DataFrame, reach: int) -> DataFrame:
+    """Each node's best `arrival`, its useful `exits`, one such `exit`, and whether it is `awaited`.
+
+    All paths of up to `reach` links have been tried, so an arrival that short is final.
+    """
+    is_open, step = F.col("next").isNotNull(), F.struct("hops", "goal", "next")
+    awaited = routes.where(is_open).select(F.col("next").alias("node"))
+    is_final = F.col("arrival.hops") <= reach
+    return (
+        routes.unionByName(awaited, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.min(F.when(F.col("goal").isNotNull(), step)).alias("arrival"),
+            F.min(F.when(is_open, step)).alias("exit"),
+            F.count_if(is_open).alias("exits"),
+            F.bool_or(F.col("hops").isNull()).alias("awaited"),
+        )
+        .withColumn("exits", F.when(is_final, 0).otherwise(F.col("exits")))
+    )
+
+
+def _extended(routes: DataFrame, reach: int) -> DataFrame:
+    """The known arrivals, and every open route that may still win, continued by one step."""
+    nodes = _outlook(routes, reach)
+    done = (F.col("exits") == 0) & ~F.col("awaited")
+    known = nodes.dropna(subset=["arrival"]).select(
+        "node", "arrival.*", F.lit(False).alias("fresh"), done.alias("done")
     )
+    arrivals = routes.where(F.col("goal").isNotNull()).select("node", F.col("hops").alias("best"))
+    beaten = (F.col("best") <= reach) | (F.col("best") < F.col("hops"))
+    hopeful = lookup_join(routes.where(F.col("next").isNotNull()), arrivals, ["node"], "left")
     stay = F.struct(F.lit(0).cast("bigint").alias("hops"), "goal", "next")
     onward = F.when(F.col("exits") == 1, F.col("exit")).when(F.col("exits") > 1, stay)
-    return (
-        lookup_join(routes.where(is_open), ahead.withColumnRenamed("node", "next"), ["next"])
+    ahead = nodes.withColumnRenamed("node", "next")
+    return known.unionByName(
+        lookup_join(hopeful.where(~beaten.eqNullSafe(True)), ahead, ["next"])
         .select("node", "hops", F.explode(F.array("arrival", onward)).alias("step"))
         .select(
             "node",
@@ -176,6 +200,7 @@ def _extended(routes: DataFrame) -> DataFrame:
             F.try_add("hops", "step.hops").alias("hops"),
             "step.goal",
             F.lit(True).alias("fresh"),
+            F.lit(False).alias("done"),
         )
         # Null if there is no such step, or if a route has circled until its length overflows.
         .where(F.col("hops").isNotNull())
