@@ -38,6 +38,8 @@ type AddOption = Callable[..., argparse.Action]
 
 EXIT_FAILED = 1
 EXIT_REFUSED = 2
+# The load is committed and must not be repeated, but the catalog does not show it yet.
+EXIT_UNPUBLISHED = 3
 
 JOBS: Mapping[str, Callable[[SparkSession, str], DataFrame]] = {
     name: job
@@ -86,6 +88,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
         **_reading(args),
     )
     _print(vars(report) | {"schema_changes": list(map(str, report.schema_changes))})
+    if not report.published:
+        return EXIT_UNPUBLISHED
     return args.skip_exit_code if report.status == "skipped" else 0
 
 
@@ -124,13 +128,17 @@ def _load_all(spark: SparkSession, args: argparse.Namespace) -> int:
         loaded_at=args.loaded_at,
         rules=_rules(args),
     )
-    _print_summary(outcomes)
-    return 0 if outcomes.dropna(subset=["problem"]).isEmpty() else EXIT_FAILED
+    return _print_outcomes(outcomes)
 
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> int:
     """Create a table for every feed that has none, working out its settings from its files."""
-    _print_summary(onboard_feeds(args.landing, _warehouse(spark, args), args.start))
+    return _print_outcomes(onboard_feeds(args.landing, _warehouse(spark, args), args.start))
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring the catalog level with the stored history of every table in a namespace."""
+    _print({"tables": _warehouse(spark, args).register()})
     return 0
 
 
@@ -209,6 +217,12 @@ def _print_summary(summary: DataFrame) -> None:
         _print(row.asDict())
 
 
+def _print_outcomes(outcomes: DataFrame) -> int:
+    """Print the outcomes of several loads, and return the exit code that they call for."""
+    _print_summary(outcomes)
+    return 0 if outcomes.dropna(subset=["problem"]).isEmpty() else EXIT_FAILED
+
+
 def _landing_options(add: AddOption) -> None:
     add("--landing", required=True, help="root URI of the landing area")
 
@@ -280,6 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     onboard = command("onboard", _onboard, *all_feeds)
     onboard("--start", required=True, help="the first period to load")
 
+    command("register", _register, _warehouse_options)
     command("dedupe", _dedupe, _table_options)
     tidy = command("compact", _compact, _table_options)
     tidy("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="the file size to aim for")

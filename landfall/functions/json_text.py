@@ -22,11 +22,23 @@ def read_json(
     return F.from_json(text, schema, {**_OPTIONS, **(options or {})})
 
 
+def _sole_value(text: ColumnOrName, value_type: str) -> Column:
+    """A list of the one JSON value that `text` is, followed by a seal; null if it is anything else.
+
+    The parser reaches the seal second only after exactly one whole value. Since the seal is a hash
+    of the text, the text cannot bring its own.
+    """
+    hashed = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('["'), hashed, F.lit('"]'))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    parsed = read_json(sealed, f"array<{value_type}>")
+    expected = seal if value_type == "string" else F.array(hashed)
+    return F.get(F.filter(F.array(parsed), lambda values: F.get(values, 1) == expected), 0)
+
+
 def is_json(text: ColumnOrName) -> Column:
     """Whether `text` is exactly one JSON value. Never null."""
-    # The parser only reaches the second field if the first holds one whole value and no more.
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
-    return read_json(wrapped, "reached_end boolean")["reached_end"].isNotNull()
+    return _sole_value(text, "string").isNotNull()
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -39,4 +51,4 @@ def string_list(text: ColumnOrName) -> Column:
 
     Any other text gives null.
     """
-    return F.when(is_json(text), read_json(text, "array<string>"))
+    return F.get(_sole_value(text, "array<string>"), 0)

@@ -16,7 +16,7 @@ from landfall.sources.documents import csv_documents
 from landfall.sources.manifest import in_periods
 from landfall.sources.presets import SERVICE_RECORD
 from landfall.tables.maintenance import remove_repeats
-from landfall.tables.merge import BUCKET_FIELD
+from landfall.tables.merge import bucket_field
 from landfall.tables.warehouse import Warehouse
 
 
@@ -98,9 +98,11 @@ def upsert_vulnerabilities(
     data_dir: str,
     warehouse: Warehouse | None = None,
     periods: Sequence[str] = ("2024/11", "2024/12", "2024/11"),
+    buckets: int = 8,
 ) -> DataFrame:
     """Merge the revisions of each period in turn into a table of current vulnerabilities."""
-    table = (warehouse or Warehouse.scratch(spark)).table("current_vulnerabilities", BUCKET_FIELD)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = warehouse.table("current_vulnerabilities", bucket_field(buckets))
     lines = read_dataset(spark, data_dir, "vuln_lines").where(
         paths.is_visible("file_path") & paths.has_file_type("file_path", "json")
     )

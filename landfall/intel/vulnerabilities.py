@@ -7,7 +7,7 @@ from landfall.functions.times import parse_instant
 from landfall.operators.ordered import latest_per_key, value_intervals
 from landfall.sources.documents import json_objects, xml_documents
 from landfall.tables.base import Table, Written
-from landfall.tables.merge import DEFAULT_BUCKETS, key_bucket, upsert
+from landfall.tables.merge import key_bucket, upsert_winners
 
 REVISION_RECORD = """
     id string, vulnStatus string, description string, published string, lastModified string,
@@ -47,13 +47,13 @@ def current(revised: DataFrame) -> DataFrame:
     return latest_per_key(revised, ["id"], ["last_modified", *_DELIVERY_ORDER])
 
 
-def merge_revisions(table: Table, revised: DataFrame, buckets: int = DEFAULT_BUCKETS) -> Written:
-    """Merge `revisions` into a table of current versions, partitioned by a hash of the id.
+def merge_revisions(table: Table, revised: DataFrame) -> Written | None:
+    """Merge `revisions` into a table of current versions, partitioned by a `bucket_field`.
 
     The table remembers where each winner came from, so batches may come in any order, or twice.
     """
-    bucketed = revised.withColumn(table.partition_field, key_bucket("id", buckets))
-    return upsert(table, bucketed, current)
+    bucketed = revised.withColumn(table.partition_field, key_bucket(table, "id"))
+    return upsert_winners(table, bucketed, ["id"], current)
 
 
 def status_history(vuln_lines: DataFrame) -> DataFrame:

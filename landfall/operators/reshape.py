@@ -4,7 +4,7 @@ Each is driven by the batch's own schema and neither adds nor drops rows. A fiel
 from a batch, or untyped because all its values are null, and that must not stop a load.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from landfall.functions.columns import named
-from landfall.schemas import find_field, type_at
+from landfall.errors import FieldChange, SchemaConflict
+from landfall.functions.columns import named, quoted
+from landfall.schemas import differences, find_field, type_at
 
 _NESTED_TYPES = (ArrayType, MapType, StructType)
 _COMPACT_JSON = {"ignoreNullFields": "true", "timeZone": "UTC"}
@@ -38,11 +39,14 @@ def unwrap_struct(batch: DataFrame, name: str, keep: Collection[str] = ()) -> Da
     """Turn the fields of the struct `name` into columns, dropping all others but `keep`.
 
     A kept column wins over a field of the same name. If `name` is no struct it must be null
-    throughout, or the batch fails rather than lose what it holds.
+    throughout, or the batch fails rather than lose what it holds. For the same reason, a batch
+    that has other columns instead of it is refused.
     """
     wrapper = type_at(batch.schema, name)
     kept = [named(column) for column in keep]
     if wrapper is None:
+        if set(batch.columns) - set(keep):
+            raise SchemaConflict([FieldChange((name,), "required", "absent")])
         return batch.select(*kept)
     if not isinstance(wrapper, StructType):
         problem = f"{name} should hold an object, not {wrapper.simpleString()}"
@@ -94,3 +98,38 @@ def rename_nested_field(batch: DataFrame, parent: str, old: str, new: str) -> Da
         return batch
     renamed = [StructField(new, field.dataType) if field is target else field for field in struct]
     return batch.withColumn(parent, named(parent).cast(StructType(renamed)))
+
+
+def untype_nulls(batch: DataFrame, table: StructType) -> DataFrame:
+    """Let fields that are null throughout take the types that a table has for them, at any depth.
+
+    Inference takes such a field for text. The batch is looked through only if it has text where
+    the table has something else.
+    """
+    changes = differences(table, batch.schema)
+    suspects = [path for path, stored, arriving in changes if stored and arriving == "string"]
+    if not suspects:
+        return batch
+    schema = batch.schema
+    filled = (_is_filled(named(top), type_at(schema, top), rest) for top, *rest in suspects)
+    for (top, *rest), has_value in zip(suspects, batch.agg(*map(F.bool_or, filled)).first()):
+        if not has_value:
+            batch = batch.withColumn(top, _untyped(named(top), type_at(schema, top), rest))
+    return batch
+
+
+def _is_filled(value: Column, data_type: DataType, path: Sequence[str]) -> Column:
+    if not path:
+        return value.isNotNull()
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda one: _is_filled(one, data_type.elementType, path[1:]))
+    return _is_filled(value[path[0]], type_at(data_type, path[0]), path[1:])
+
+
+def _untyped(value: Column, data_type: DataType, path: Sequence[str]) -> Column:
+    if not path:
+        return F.lit(None)
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda one: _untyped(one, data_type.elementType, path[1:]))
+    inner = _untyped(value[path[0]], type_at(data_type, path[0]), path[1:])
+    return value.withField(quoted(path[0]), inner)

@@ -14,7 +14,7 @@ from landfall.functions.json_text import string_list
 from landfall.functions.times import parse_day, parse_epoch, parse_instant
 from landfall.operators import reshape
 from landfall.operators.stamping import stamp_fields
-from landfall.schemas import CORRUPT_COLUMN, SchemaLike
+from landfall.schemas import READER_COLUMNS, SchemaLike
 
 type Transform = Callable[[DataFrame], DataFrame]
 type Rules = Mapping[str, Transform]
@@ -52,7 +52,7 @@ def flatten_envelope(batch: DataFrame) -> DataFrame:
     Providers change the shape of these reports freely; as text, no change can break the table.
     Beside the envelope, only the stamp and the text of unreadable lines are kept.
     """
-    keep = stamp_fields(batch) + [name for name in batch.columns if name == CORRUPT_COLUMN]
+    keep = stamp_fields(batch) + [name for name in batch.columns if name in READER_COLUMNS]
     return (
         batch.transform(reshape.unwrap_struct, "event", keep)
         .transform(reshape.nested_to_json)

@@ -62,7 +62,7 @@ def _with_path(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def _records(spark: SparkSession, feed: Feed, selection: Selection) -> DataFrame:
     """An unreadable record stays as a row that has its path and nothing else."""
-    return _with_path(read_feed(spark, feed, selection), feed).drop(CORRUPT_COLUMN)
+    return read_feed(spark, feed, selection, path_column="file_path").drop(CORRUPT_COLUMN)
 
 
 def _bodies(spark: SparkSession, feed: Feed, selection: Selection) -> DataFrame:

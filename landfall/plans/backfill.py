@@ -19,9 +19,10 @@ from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import stamp
 from landfall.sources.balance import packing_by_size
 from landfall.sources.feed import Feed
-from landfall.sources.manifest import data_files, list_files, source_file
+from landfall.sources.manifest import data_files
 from landfall.sources.readers import read_feed
 from landfall.sources.selection import Selection, select_periods
+from landfall.sources.walk import walk_files
 from landfall.tables.base import Origin, Table
 from landfall.tables.maintenance import partition_sizes
 
@@ -77,9 +78,8 @@ def _replace_days(
     counter, partition = Observation(), named(table.partition_field)
     counts = (F.count_if(partition == day).alias(period) for day, period in periods.items())
     with packing_by_size(table.spark, selection):
-        rows = read_feed(table.spark, feed, selection, rule.hints)
-        own_day = _folder_day(feed, source_file(rows, feed.landing))
-        batch = rule(stamp(rows, table.partition_field, own_day))
+        rows = read_feed(table.spark, feed, selection, rule.hints, table.partition_field)
+        batch = rule(stamp(rows, table.partition_field, _folder_day(feed, partition)))
         table.write(batch.observe(counter, *counts), "overwrite", origin)
     return counter.get
 
@@ -143,7 +143,7 @@ def repair_late_days(
     """
     spark = table.spark
     folders = [f"{feed.name}/{day:%Y/%m/%d}" for day in _days(first_day, last_day)]
-    present = data_files(list_files(spark, feed.landing, folders)).drop("modified_at")
+    present = data_files(walk_files(spark, feed.landing, folders)).drop("modified_at")
     listed = listing.where(paths.is_below("file_path", feed.name))
     timed = present.join(listed.select("file_path", "modified_at"), "file_path", "left")
     deliveries = delivery_times(timed, feed, first_day, last_day, load_delay)

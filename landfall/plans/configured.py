@@ -122,7 +122,8 @@ def ingest_configured(
         if report.status == "skipped":
             return {"status": report.status}
         stamp = {"partition_field": settings.stamp_field, "stamp": as_utc(report.stamp)}
-        return vars(report) | stamp
+        lag = {} if report.published else {"problem": "committed, but not yet in the catalog"}
+        return vars(report) | stamp | lag
 
     def attempt(settings: LoadSettings) -> dict[str, object]:
         try:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from landfall.errors import FieldChange
+from landfall.operators.reshape import untype_nulls
 from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.plans.run_log import Run
@@ -24,6 +25,7 @@ class LoadReport:
 
     `records` counts the batch, not the table. `elapsed_s` covers reading and writing.
     `schema_changes` lists the fields that were new to an existing table or came in another type.
+    A load that is not `published` is committed, but SQL sees it only once the table is opened.
     """
 
     table_name: str
@@ -37,6 +39,7 @@ class LoadReport:
     operation: str | None = None
     snapshot_id: int | None = None
     schema_changes: Sequence[FieldChange] = ()
+    published: bool = True
 
 
 def ingest(
@@ -49,6 +52,7 @@ def ingest(
     grain: str = "day",
     loaded_at: date | datetime | None = None,
     rules: Rules = FEED_RULES,
+    nulls_fit_any_type: bool = True,
     dry_run: bool = False,
     run: Run | None = None,
 ) -> LoadReport:
@@ -64,6 +68,7 @@ def ingest(
         grain: Whether the stamp is the `day` or the `hour` of the load.
         loaded_at: The time of the load; now by default.
         rules: Clean-ups by table name, without namespace.
+        nulls_fit_any_type: Unless this is set, a field that is null throughout counts as text.
         dry_run: Choose the files and check their schema against the table, but write nothing.
         run: The load's entry in a run log, if it has one.
     """
@@ -83,6 +88,8 @@ def ingest(
         batch = rule(stamp(records, table.partition_field, stamp_value))
         if run:
             run.note_batch(batch.schema)
+        if nulls_fit_any_type and (stored := table.schema()):
+            batch = untype_nulls(batch, stored)
         schema_changes = table.check(batch, mode)
         written = {} if dry_run else table.write(batch, mode, origin)._asdict()
 

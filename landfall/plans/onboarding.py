@@ -4,73 +4,97 @@ The file type comes from the files' suffixes, the JSON layout and the XML row ta
 content, and the columns from inference. The report shows all of it, to be copied into settings.
 """
 
+import logging
 import re
 import zlib
 from collections import Counter
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from landfall import storage
 from landfall.functions import paths
 from landfall.functions.json_text import is_json
+from landfall.operators.stamping import load_stamp, stamp
 from landfall.plans.concurrency import DEFAULT_CONCURRENCY, run_each
-from landfall.plans.ingest import ingest
+from landfall.schemas import union_evolved
+from landfall.sources.balance import packing_by_size
 from landfall.sources.feed import FILE_TYPES, Feed
-from landfall.sources.formats import TEXT_COLUMN, load_lines
+from landfall.sources.formats import TEXT_COLUMN, load_bodies, load_lines
 from landfall.sources.inference import element_type, xml_outline
-from landfall.sources.manifest import data_files
-from landfall.sources.selection import Selection, list_history, select_catchup
+from landfall.sources.manifest import data_files, source_file
+from landfall.sources.readers import read_feed
+from landfall.sources.selection import Selection, locate, select_catchup
+from landfall.sources.walk import walk_files
+from landfall.tables.base import Origin, Table
 from landfall.tables.warehouse import Warehouse
+from landfall.workspace import store
+
+logger = logging.getLogger(__name__)
 
 _KNOWN_SUFFIX = rf"({'|'.join(map(re.escape, FILE_TYPES))})\z"
 _UNKNOWN_ROW_TAG = "row"
+_WHOLE_RECORD = r"(?s)^﻿?(\{.*\}|\[.*\])\s*\z"
 _REPORT_COLUMNS = """
     table_name string, feed string, file_type string, json_multiline boolean, xml_row_tag string,
-    files bigint, records bigint, position int, column_name string, column_type string
+    files bigint, records bigint, position int, column_name string, column_type string,
+    problem string
 """
 
 
-def discover_feeds(spark: SparkSession, landing: str, start: str) -> list[Feed]:
-    """One feed per top-level folder and supported file type with files from `start` onwards."""
-    is_recent = paths.file_period("file_path") >= paths.require_period(start)
+def discover_feeds(listing: DataFrame, landing: str, start: str) -> list[Feed]:
+    """One feed per top-level folder and supported file type with listed files from `start` on."""
+    recent = data_files(listing).where(paths.file_period("file_path") >= paths.require_period(start))
     file_type = F.regexp_substr("file_path", F.lit(_KNOWN_SUFFIX))
+    found = recent.select(paths.feed_of("file_path").alias("feed"), file_type.alias("file_type"))
+    return [
+        Feed(landing, name, kind, row_tag=_UNKNOWN_ROW_TAG if "xml" in kind else None)
+        for name, kind in sorted(found.dropna().distinct().collect())
+    ]
+
 
-    def feeds_in(name: str) -> list[Feed]:
-        found = set()
-        for manifest in list_history(spark, landing, name):
-            recent = data_files(manifest).where(is_recent)
-            found.update(*recent.agg(F.collect_set(file_type)).first())
-        return [
-            Feed(landing, name, kind, row_tag=_UNKNOWN_ROW_TAG if "xml" in kind else None)
-            for kind in sorted(found)
-        ]
-
-    names = storage.folders_at(spark, landing, depth=1)
-    return [feed for feeds in run_each(spark, feeds_in, names) for feed in feeds]
-
-
-def detect_layout(spark: SparkSession, feed: Feed, start: str) -> Feed:
-    """`feed` with the JSON layout or XML row tag that its files from `start` onwards show."""
-    if feed.format not in ("json", "xml"):
-        return feed
-    selection = select_catchup(spark, feed, start)
-    if not selection.files:
-        return feed
+def detect_layouts(
+    spark: SparkSession, feed: Feed, selection: Selection
+) -> list[tuple[Feed, Selection]]:
+    """The selected files with the settings to read them by. JSON files may need two kinds."""
     if feed.format == "json":
-        return replace(feed, multiline=_spans_lines(spark, feed, selection))
-    return replace(feed, row_tag=_row_tag(spark, feed, selection))
+        return _json_layouts(spark, feed, selection)
+    if feed.format == "xml":
+        feed = replace(feed, row_tag=_row_tag(spark, feed, selection))
+    return [(feed, selection)]
 
 
-def _spans_lines(spark: SparkSession, feed: Feed, selection: Selection) -> bool:
-    """Whether most lines are mere pieces of a document rather than whole JSON records."""
-    is_record = F.col(TEXT_COLUMN).rlike(r"^\s*[\[{]") & is_json(TEXT_COLUMN)
+def _json_layouts(
+    spark: SparkSession, feed: Feed, selection: Selection
+) -> list[tuple[Feed, Selection]]:
+    """A file has JSON lines if it has several and most look like whole records.
+
+    The other files are documents if any of them is one valid value over several lines. They are
+    read strictly, so that a file which was judged wrongly is kept as text rather than cut short.
+    """
     lines = load_lines(spark.read, feed, selection)
-    records, total = lines.agg(F.count_if(is_record), F.count("*")).first()
-    return records * 2 < total
+    whole = F.count_if(F.col(TEXT_COLUMN).rlike(_WHOLE_RECORD))
+    files = lines.groupBy(source_file(lines, feed.landing)).agg(F.count("*"), whole).collect()
+    of_lines = {path for path, total, records in files if 1 < total <= 2 * records}
+    spanning = {path for path, total, _ in files if total > 1} - of_lines
+
+    def only(chosen: set[str]) -> Selection:
+        return Selection(locate(spark, feed, chosen)) if len(chosen) < len(files) else selection
+
+    def has_document(chosen: set[str]) -> bool:
+        return not load_bodies(spark.read, feed, only(chosen)).where(is_json(TEXT_COLUMN)).isEmpty()
+
+    if not (spanning and has_document(spanning)):
+        return [(feed, selection)]
+    as_documents = replace(feed, multiline=True, strict=True)
+    if not of_lines:
+        return [(as_documents, selection)]
+    # Documents keep their times as text, and both parts have to fit one table.
+    as_lines = replace(feed, options={"inferTimestamp": "false"})
+    others = {path for path, *_ in files} - of_lines
+    return [(as_lines, only(of_lines)), (as_documents, only(others))]
 
 
 def _row_tag(spark: SparkSession, feed: Feed, selection: Selection) -> str:
@@ -115,23 +139,47 @@ def onboard_feeds(
     """Create the table `<feed>_<file type>` for every feed that lacks one, caught up from `start`.
 
     Returns one row per column of each new table, with the settings found and the load's counts.
+    `json_multiline` is null for a feed with files of both layouts. A feed that cannot be loaded
+    gets one row with the `problem`, and stops no other.
     """
     spark = warehouse.spark
-    loaded_at = loaded_at or datetime.now(UTC)
-    found = discover_feeds(spark, landing, start)
+    day = load_stamp("day", loaded_at)
+    listing = store(walk_files(spark, landing), "listing")
+    found = discover_feeds(listing, landing, start)
     feeds = dict(zip(_table_names(found), found))
 
-    def onboard(name: str) -> list[tuple]:
-        table = warehouse.table(name)
-        if table.exists():
-            return []
-        feed = detect_layout(spark, feeds[name], start)
-        report = ingest(feed, table, start, catchup=True, loaded_at=loaded_at, rules={})
-        settings = (name, feed.name, feed.file_type, feed.multiline, feed.row_tag)
-        return [
-            (*settings, report.files, report.records, position, f.name, f.dataType.simpleString())
-            for position, f in enumerate(table.schema() or [], start=1)
-        ]
-
-    tables = run_each(spark, onboard, feeds, concurrency)
+    def attempt(name: str) -> list[dict[str, object]]:
+        feed = feeds[name]
+        try:
+            table = warehouse.table(name)
+            rows = [] if table.exists() else _onboard(feed, table, listing, start, day)
+        except Exception as error:
+            logger.exception("%s: onboarding failed", name)
+            rows = [{"problem": str(error)}]
+        return [{"table_name": name, "feed": feed.name, "file_type": feed.file_type} | r for r in rows]
+
+    tables = run_each(spark, attempt, feeds, concurrency)
     return spark.createDataFrame([row for rows in tables for row in rows], _REPORT_COLUMNS)
+
+
+def _onboard(
+    feed: Feed, table: Table, listing: DataFrame, start: str, day: date
+) -> list[dict[str, object]]:
+    spark = table.spark
+    selection = select_catchup(spark, feed, start, listing)
+    origin = Origin(start, selection.files, day)
+    with packing_by_size(spark, selection):
+        layouts = detect_layouts(spark, feed, selection)
+        records = union_evolved([read_feed(spark, *layout) for layout in layouts])
+        written = table.write(stamp(records, table.partition_field, day), origin=origin)
+    (settings, _), *further = layouts
+    load = {
+        "json_multiline": None if further else settings.multiline,
+        "xml_row_tag": settings.row_tag,
+        "files": selection.files,
+        "records": written.records,
+    }
+    return [
+        load | {"position": position, "column_name": f.name, "column_type": f.dataType.simpleString()}
+        for position, f in enumerate(table.schema(), start=1)
+    ]

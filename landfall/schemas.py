@@ -3,7 +3,8 @@
 Fields are matched by name without regard to case, as Spark resolves them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     IntegerType,
+    IntegralType,
     LongType,
     MapType,
     NullType,
@@ -30,6 +32,11 @@ type SchemaLike = StructType | str
 
 # Where the JSON and XML readers keep the text of a record that they cannot parse.
 CORRUPT_COLUMN = "_corrupt_record"
+# Where strict reading keeps the text of a valid record that has a value of the wrong type.
+MISFIT_COLUMN = "_misfit_record"
+READER_COLUMNS = (CORRUPT_COLUMN, MISFIT_COLUMN)
+# Parquet cannot store an object without fields, so such an object gets this one, always null.
+NO_FIELDS = "_no_fields"
 
 # Parquet files written with an earlier type of a chain can be read as any later one, so a table
 # can move along a chain without being rewritten.
@@ -38,6 +45,8 @@ _WIDENING_CHAINS = (
     (ByteType(), ShortType(), IntegerType(), DoubleType()),
     (FloatType(), DoubleType()),
 )
+# Stored 64-bit integers cannot be read as floats. They can as this, which takes fractions too.
+_ANY_NUMBER = DecimalType(38, 18)
 
 
 def as_struct(schema: SchemaLike) -> StructType:
@@ -135,8 +144,8 @@ def evolve(table: StructType, batch: StructType, *, add_columns: bool = True) ->
 
     The table keeps every field it has, in order, gains the batch's new fields at any depth, and
     widens numbers where its stored files allow. Raises `SchemaConflict` naming every other type
-    change and, unless `add_columns` is set, every new top-level column. The column for
-    unreadable text is always admitted: it is the reader's, not the feed's.
+    change and, unless `add_columns` is set, every new top-level column. The columns for
+    unreadable text are always admitted: they are the reader's, not the feed's.
     """
     conflicts: list[FieldChange] = []
     merged = _merge(table, batch, (), conflicts)
@@ -144,13 +153,21 @@ def evolve(table: StructType, batch: StructType, *, add_columns: bool = True) ->
         conflicts += [
             FieldChange((field.name,), None, field.dataType.simpleString())
             for field in merged.fields[len(table) :]
-            if field.name != CORRUPT_COLUMN
+            if field.name not in READER_COLUMNS
         ]
     if conflicts:
         raise SchemaConflict(conflicts)
     return storable(merged)
 
 
+def union_evolved(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the parts, in a schema that takes each of them. One part is left as it is."""
+    if len(parts) == 1:
+        return parts[0]
+    schema = reduce(evolve, (part.schema for part in parts))
+    return reduce(DataFrame.union, (part.to(schema) for part in parts))
+
+
 def _merge(
     stored: DataType, arriving: DataType | None, path: tuple[str, ...], conflicts: list[FieldChange]
 ) -> DataType:
@@ -165,7 +182,8 @@ def _merge(
                 )
                 for f in stored
             ]
-            return StructType(kept + [f for f in arriving if not find_field(stored, f.name)])
+            new = [f for f in arriving if not find_field(stored, f.name) and f.name != NO_FIELDS]
+            return StructType(kept + new)
         case ArrayType(), ArrayType():
             element_path = (*path, "element")
             return ArrayType(
@@ -176,6 +194,10 @@ def _merge(
             return MapType(stored.keyType, values)
         case DecimalType(), DecimalType() if stored.scale == arriving.scale:
             return DecimalType(max(stored.precision, arriving.precision), stored.scale)
+        case LongType(), FloatType() | DoubleType():
+            return _ANY_NUMBER
+        case DecimalType(), IntegralType() | FloatType() | DoubleType() if stored == _ANY_NUMBER:
+            return stored
     for chain in _WIDENING_CHAINS:
         if stored in chain and arriving in chain:
             return max(stored, arriving, key=chain.index)

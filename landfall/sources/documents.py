@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from landfall.functions.columns import computed_once
-from landfall.functions.json_text import is_json, is_json_object, read_json
+from landfall.functions.columns import ColumnOrName, computed_once
+from landfall.functions.json_text import is_json, is_json_object, read_json, string_list
 from landfall.functions.text import has_content
-from landfall.schemas import CORRUPT_COLUMN, SchemaLike, as_struct
+from landfall.schemas import CORRUPT_COLUMN, MISFIT_COLUMN, READER_COLUMNS, SchemaLike, as_struct
 
 # A quote inside a quoted cell is doubled, and a backslash is an ordinary character.
 STANDARD_CSV = {"escape": '"'}
@@ -31,8 +31,11 @@ def _unpack_or_keep(rows: DataFrame, text: str, records: Column) -> DataFrame:
     return _unpack(marked, text, F.coalesce(found, F.array(F.lit(None)))).drop(found)
 
 
-def _own_fields(schema: StructType) -> StructType:
-    return StructType([field for field in schema if field.name != CORRUPT_COLUMN])
+def _strict_record(text: ColumnOrName, schema: StructType, options: Mapping[str, str]) -> Column:
+    """The fields of valid JSON, and the text itself if any value doesn't fit its type."""
+    fields = StructType([field for field in schema if field.name not in READER_COLUMNS])
+    keeping = {**options, "columnNameOfCorruptRecord": MISFIT_COLUMN}
+    return read_json(text, fields.add(MISFIT_COLUMN, StringType()), keeping)
 
 
 def json_objects(rows: DataFrame, text: str, schema: SchemaLike) -> DataFrame:
@@ -41,19 +44,11 @@ def json_objects(rows: DataFrame, text: str, schema: SchemaLike) -> DataFrame:
     return _unpack(valid, text, F.array(read_json(text, schema)))
 
 
-def json_lines(
-    rows: DataFrame, text: str, schema: StructType, options: Mapping[str, str]
-) -> DataFrame:
-    """The records that Spark's JSON reader finds in lines: one each, or one per array element."""
-    elements = F.when(F.col(text).rlike(r"^\s*\["), F.from_json(text, ArrayType(schema), options))
-    return _unpack(rows, text, F.coalesce(elements, F.array(F.from_json(text, schema, options))))
-
-
 def strict_json_lines(
     rows: DataFrame, text: str, schema: StructType, options: Mapping[str, str]
 ) -> DataFrame:
     """Exactly one record per line. One that is no JSON object has only `_corrupt_record`."""
-    record = read_json(text, _own_fields(schema), options)
+    record = _strict_record(text, schema, options)
     return _unpack_or_keep(rows, text, F.when(is_json_object(text), F.array(record)))
 
 
@@ -61,8 +56,9 @@ def strict_json_documents(
     rows: DataFrame, text: str, schema: StructType, options: Mapping[str, str]
 ) -> DataFrame:
     """A record per array element or bare object. Other text gives one with `_corrupt_record`."""
-    records = read_json(text, ArrayType(_own_fields(schema)), options)
-    return _unpack_or_keep(rows, text, F.when(is_json(text), records))
+    elements = F.when(is_json_object(text), F.array(text)).otherwise(string_list(text))
+    records = F.transform(elements, lambda element: _strict_record(element, schema, options))
+    return _unpack_or_keep(rows, text, records)
 
 
 def json_documents(rows: DataFrame, text: str, schema: SchemaLike) -> DataFrame:

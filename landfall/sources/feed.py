@@ -25,8 +25,9 @@ class Feed:
         file_type: One of `FILE_TYPES`. It selects the files, by suffix, and their reader.
         multiline: Each JSON or STIX file is one document, not one record per line.
         strict: JSON counts as unreadable exactly if a line isn't one object, or a document one
-            object or array; a value that doesn't fit its type is just null. By default, text
-            after the first value is dropped and a line with an array gives a row per element.
+            object or array; a value that doesn't fit its type is null, and its record is kept in
+            `_misfit_record`. By default, text after the first value is dropped and a line with an
+            array gives a row per element.
         row_tag: The XML element that makes a row.
         schema: The full schema. Declaring it saves the pass over the files that infers one.
         hints: Types for those fields that inference would let drift from batch to batch.
@@ -77,8 +78,14 @@ class Feed:
     @property
     def is_plain_text(self) -> bool:
         """Whether this is JSON or XML that can be read as text first and parsed afterwards."""
-        return self.format in ("json", "xml") and not any(map(self.sets, _FILE_READER_OPTIONS))
+        return self.format in ("json", "xml") and not any(map(self.option, _FILE_READER_OPTIONS))
 
-    def sets(self, option: str) -> bool:
-        """Whether `options` has that one. Like Spark, this disregards case."""
-        return option.lower() in map(str.lower, self.options)
+    @property
+    def encoding(self) -> str:
+        """The name of the Python codec that decodes the files."""
+        return self.option("encoding") or self.option("charset") or "utf-8-sig"
+
+    def option(self, name: str, default: str | None = None) -> str | None:
+        """The value of one of the `options`. Like Spark, this disregards the case of its name."""
+        values = {key.lower(): str(value) for key, value in self.options.items()}
+        return values.get(name.lower(), default)

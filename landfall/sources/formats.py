@@ -27,10 +27,8 @@ def format_options(feed: Feed) -> dict[str, str]:
         "csv": {"header": "true"},
         "json": {"multiLine": "true"} if feed.multiline else {"inferTimestamp": "true"},
         "xml": {"rowTag": feed.row_tag},
-        "parquet": {"mergeSchema": "true"},
-        "avro": {},
     }
-    return {"timeZone": "UTC", **defaults[feed.format], **feed.options}
+    return {"timeZone": "UTC", **defaults.get(feed.format, {}), **feed.options}
 
 
 def record_reader[R: Reader](reader: R, feed: Feed) -> R:
@@ -77,5 +75,11 @@ def load_whole(reader: Reader, feed: Feed, selection: Selection) -> DataFrame:
 
 def load_bodies(reader: Reader, feed: Feed, selection: Selection) -> DataFrame:
     """Like `load_whole`, but without byte order marks and without blank files."""
-    body = F.ltrim(TEXT_COLUMN, F.lit(_BYTE_ORDER_MARK)).alias(TEXT_COLUMN)
-    return load_whole(reader, feed, selection).select(body).where(has_content(TEXT_COLUMN))
+    return without_marks(load_whole(reader, feed, selection)).where(has_content(TEXT_COLUMN))
+
+
+def without_marks(texts: DataFrame) -> DataFrame:
+    """`TEXT_COLUMN` without the byte order marks that Spark's own readers pass over."""
+    marked = F.col(TEXT_COLUMN).startswith(_BYTE_ORDER_MARK)
+    bare = F.when(marked, F.substr(TEXT_COLUMN, F.lit(2))).otherwise(F.col(TEXT_COLUMN))
+    return texts.select(bare.alias(TEXT_COLUMN))

@@ -2,46 +2,38 @@
 
 For text formats, Spark's own inference looks up every file a second time, and for whole documents
 it does so one file after the other. With many files that takes far longer than reading them. So
-the same inference is run on a plain text scan wherever that gives the same answer.
+the same inference is run on the records' texts. Which way is taken never depends on a file's size.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from landfall.schemas import CORRUPT_COLUMN, evolve, with_corrupt_column
+from landfall.schemas import CORRUPT_COLUMN, NO_FIELDS, with_corrupt_column
 from landfall.sources import balance, formats
 from landfall.sources.feed import Feed
 from landfall.sources.formats import TEXT_COLUMN
 from landfall.sources.selection import Selection
+from landfall.sources.xml_rows import row_texts
 from landfall.workspace import cut_lineage
 
-# A text scan holds each document in memory, whereas Spark's own inference streams through it.
-_LARGEST_BODY_BYTES = 128 * balance.MIB
-
 
 def infer_schema(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
-    """The schema of the selected files. For JSON and XML, every record is looked at."""
-    if feed.format == "avro":
-        # Spark takes an Avro schema from a single file. Between them, these two have the fields
-        # that were added or dropped in the course of the batch.
-        ends = (selection.newest, selection.oldest)
-        return evolve(*(_schema_of_file(spark, feed, location) for location in ends))
-
-    schema = StructType()
-    if feed.format == "csv" and not feed.sets("inferSchema"):
-        schema = _schema_of_file(spark, feed, selection.largest)
-    elif feed.strict or _suits_text_scan(feed, selection):
-        schema = _schema_of_text(spark, feed, selection)
-    # Where no field has shown so far, the format's reader may still know better, as with UTF-16.
-    if not feed.strict and set(schema.names) <= {CORRUPT_COLUMN}:
+    """The schema of selected files with equal headers, or that of all their JSON or XML records."""
+    if feed.format == "xml":
+        schema = _schema_of_strings(row_texts(cut_lineage(selection.manifest), feed), feed)
+    elif feed.format == "json":
+        schema = _schema_of_json(spark, feed, selection)
+    elif feed.option("inferSchema"):
         schema = _schema_by_reader(spark, feed, selection)
+    elif selection.by_header:
+        ((example, *_),) = selection.by_header
+        schema = formats.record_reader(spark.read, feed).load(example).schema
+    else:
+        schema = StructType()
     # Files without a single field still need one column to be read and stored.
-    return _without_repeats(schema) or with_corrupt_column(schema)
+    return _tidied(schema) or with_corrupt_column(schema)
 
 
 def xml_outline(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
@@ -57,13 +49,12 @@ def element_type(data_type: DataType) -> DataType:
     return data_type.elementType if isinstance(data_type, ArrayType) else data_type
 
 
-def _suits_text_scan(feed: Feed, selection: Selection) -> bool:
-    too_large = balance.unpacked(feed, selection.largest_bytes) > _LARGEST_BODY_BYTES
-    return feed.is_plain_text and not (feed.has_documents and too_large)
-
-
-def _schema_of_file(spark: SparkSession, feed: Feed, location: str) -> StructType:
-    return formats.record_reader(spark.read, feed).load(location).schema
+def _schema_of_json(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
+    schema = _schema_of_text(spark, feed, selection) if feed.is_plain_text else StructType()
+    # Where no field has shown so far, the format's reader may still know better, as with UTF-16.
+    if not feed.strict and set(schema.names) <= {CORRUPT_COLUMN}:
+        return _schema_by_reader(spark, feed, selection)
+    return schema
 
 
 def _schema_by_reader(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
@@ -82,16 +73,18 @@ def _schema_by_reader(spark: SparkSession, feed: Feed, selection: Selection) ->
 
 
 def _schema_of_text(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
-    if not feed.has_documents:
-        lines = formats.load_lines(spark.read, feed, selection)
+    if feed.has_documents:
+        texts = formats.load_bodies(spark.read, feed, selection)
+    else:
+        texts = formats.without_marks(formats.load_lines(spark.read, feed, selection))
         # Inference plans its input twice, and would repeat the shuffle that deals out such a file.
-        is_shuffled = balance.has_oversized_file(spark, feed, selection)
-        return _schema_of_strings(cut_lineage(lines) if is_shuffled else lines, feed)
-    if feed.format == "json":
-        return _schema_of_strings(formats.load_bodies(spark.read, feed, selection), feed)
-    outline = xml_outline(spark, feed, selection)
-    unreadable = StructType([field for field in outline if field.name == CORRUPT_COLUMN])
-    return reduce(evolve, _row_types(outline, feed.row_tag), unreadable)
+        if balance.has_oversized_file(spark, feed, selection):
+            texts = cut_lineage(texts)
+    if feed.strict:
+        # Inference drops empty objects. Single quotes do no harm where the braces are mere text.
+        filled = F.regexp_replace(TEXT_COLUMN, r":\s*\{\s*\}", f":{{'{NO_FIELDS}':null}}")
+        texts = texts.select(filled)
+    return _schema_of_strings(texts, feed)
 
 
 def _schema_of_strings(texts: DataFrame, feed: Feed) -> StructType:
@@ -105,26 +98,17 @@ def _schema_of_strings(texts: DataFrame, feed: Feed) -> StructType:
     return DataFrame(getattr(reader, feed.format)(strings), spark).schema
 
 
-def _row_types(parent: StructType, row_tag: str) -> Iterator[StructType]:
-    """The types of the outermost `row_tag` elements, wherever in an outline they occur."""
-    for field in parent:
-        element = element_type(field.dataType)
-        is_struct = isinstance(element, StructType)
-        if field.name == row_tag:
-            yield element if is_struct else StructType().add("_VALUE", element)
-        elif is_struct:
-            yield from _row_types(element, row_tag)
-
-
-def _without_repeats(inferred: DataType) -> DataType:
-    """One field per name. Spark infers two as soon as a single JSON object repeats a key."""
+def _tidied(inferred: DataType) -> DataType:
+    """One field per name, for Spark infers two if an object repeats a key; and no idle stand-in."""
     match inferred:
         case StructType():
             types = {}
             for field in inferred:
-                found = _without_repeats(field.dataType)
+                found = _tidied(field.dataType)
                 types[field.name] = found if types.get(field.name, found) == found else StringType()
+            if len(types) > 1:
+                types.pop(NO_FIELDS, None)
             return StructType(list(map(StructField, types, types.values())))
         case ArrayType():
-            return ArrayType(_without_repeats(inferred.elementType))
+            return ArrayType(_tidied(inferred.elementType))
     return inferred

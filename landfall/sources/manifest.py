@@ -1,4 +1,4 @@
-"""Listing a landing area, and the conditions by which loads choose from that listing.
+"""The conditions by which loads choose from the listing of a landing area.
 
 A *manifest* is a DataFrame with one row per file: `file_path` (relative to the landing root),
 `size_bytes` and `modified_at`.
@@ -8,13 +8,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall import storage
 from landfall.functions import paths
-from landfall.session import parallelism
 
 
 def source_uri(rows: DataFrame) -> Column:
@@ -26,35 +24,7 @@ def source_file(rows: DataFrame, landing: str) -> Column:
     """For rows just read from a landing area, their file's path as a manifest spells it."""
     # In a URI, a plus sign stands for itself and not for a space.
     path = F.url_decode(F.replace(source_uri(rows), F.lit("+"), F.lit("%2B")))
-    return _relative(path, storage.qualify(rows.sparkSession, landing))
-
-
-def list_files(spark: SparkSession, landing: str, folders: Sequence[str] = ("",)) -> DataFrame:
-    """The manifest of `folders` in a landing area, at any depth. No file is opened.
-
-    Missing folders are empty. Spark's listing leaves out empty files, and files and folders whose
-    names start with `_` or `.`.
-    """
-    root = storage.qualify(spark, landing)
-    uris = [f"{root}/{folder}" for folder in folders]
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    try:
-        files = reader.load([storage.escape_glob(uri) for uri in uris])
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        present = (uri for uri in uris if storage.exists(spark, uri))
-        files = reader.load([storage.escape_glob(uri) for uri in present])
-    # Spark would size the tasks by the bytes in the files, none of which are read here.
-    return files.coalesce(parallelism(spark)).select(
-        _relative(F.col("path"), root).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-
-
-def _relative(path: Column, root: str) -> Column:
-    return F.substr(path, F.lit(len(root) + 2))
+    return F.substr(path, F.lit(len(storage.qualify(rows.sparkSession, landing)) + 2))
 
 
 def data_files(manifest: DataFrame) -> DataFrame:

@@ -27,6 +27,14 @@ VULNERABILITY_HINTS = f"""
     id string, vulnStatus string, legacyRef string, published string, lastModified string,
     revision string, exploited boolean, {VULNERABILITY_DETAILS}
 """
+VULNERABILITY_RECORD = f"{VULNERABILITY_HINTS}, source string, description string, cveTags string"
+BUNDLE_RECORD = """
+    id string, type string, objects array<struct<
+        id:string, type:string, created:string, modified:string, name:string, labels:array<string>,
+        confidence:bigint, revoked:boolean, pattern:string, relationship_type:string,
+        source_ref:string, target_ref:string
+    >>
+"""
 BUNDLE_HINTS = """
     id string, type string, objects array<struct<id:string, type:string, pattern:string>>
 """

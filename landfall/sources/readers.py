@@ -1,56 +1,88 @@
 """Reading a feed's selected files as one batch, or its new files as a stream."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall import storage
 from landfall.errors import InvalidSettings
-from landfall.schemas import CORRUPT_COLUMN, SchemaLike, apply_hints, as_struct, with_corrupt_column
-from landfall.session import parallelism
+from landfall.schemas import (
+    CORRUPT_COLUMN,
+    SchemaLike,
+    apply_hints,
+    as_struct,
+    union_evolved,
+    with_corrupt_column,
+)
+from landfall.session import default_setting, parallelism
 from landfall.sources import balance, documents, formats
 from landfall.sources.feed import Feed
 from landfall.sources.formats import TEXT_COLUMN
 from landfall.sources.inference import infer_schema
+from landfall.sources.manifest import source_file
 from landfall.sources.selection import Selection
 
 # By default a stream ignores files dated a week before the newest that it has seen.
-_NEVER_TOO_OLD = "36500d"
+NEVER_TOO_OLD = "36500d"
+# Spark looks up the files that it is given by name, by default with one task for every file.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _LEAST_FILES_PER_MICRO_BATCH = 1000
 
 
 def read_feed(
-    spark: SparkSession, feed: Feed, selection: Selection, hints: SchemaLike | None = None
+    spark: SparkSession,
+    feed: Feed,
+    selection: Selection,
+    hints: SchemaLike | None = None,
+    path_column: str | None = None,
 ) -> DataFrame:
     """The records of the selected files. They are shuffled only in the cases of `balance`.
 
     Unless the feed declares a schema, it is found in the files and then steadied by the feed's
-    hints and by `hints`, which need only name single fields.
+    hints and by `hints`, which need only name single fields. Files with different headers are
+    matched by column name. A `path_column` gets each record's file, as a manifest spells it.
     """
-    schema = _declared_schema(feed) if feed.schema else _found_schema(spark, feed, selection, hints)
-    oversized = balance.has_oversized_file(spark, feed, selection)
-    if oversized and feed.is_plain_text and not feed.has_documents:
-        return _parse_lines(spark.read, feed, selection, schema)
-    records = _scan(spark.read, feed, selection, schema)
-    if oversized or balance.is_swarm(spark, feed, selection):
+
+    def read(alike: Selection) -> DataFrame:
+        schema = _declared_schema(feed) if feed.schema else _found_schema(spark, feed, alike, hints)
+        rows = _scan(spark.read, feed, alike, schema)
+        return rows.withColumn(path_column, source_file(rows, feed.landing)) if path_column else rows
+
+    groups = [replace(selection, locations=own, by_header=[own]) for own in selection.by_header]
+    with default_setting(spark, LISTING_TASKS_SETTING, parallelism(spark)):
+        records = union_evolved(list(map(read, groups if len(groups) > 1 else [selection])))
+    if balance.has_oversized_file(spark, feed, selection) or balance.is_swarm(spark, feed, selection):
         return records.repartition(balance.even_tasks(spark, feed, selection))
     return records
 
 
+def require_schema(feed: Feed) -> None:
+    """Refuse to follow a feed whose schema would have to be inferred."""
+    if not feed.schema:
+        raise InvalidSettings("a feed needs a declared schema to be read as a stream")
+
+
+def files_per_micro_batch(spark: SparkSession) -> int:
+    """Enough files to keep all cores busy."""
+    return max(_LEAST_FILES_PER_MICRO_BATCH, 4 * parallelism(spark))
+
+
 def stream_feed(spark: SparkSession, feed: Feed, batch_bytes: int | None = None) -> DataFrame:
     """The records of all the feed's files as a stream.
 
     A micro-batch takes about `batch_bytes` or, by default, enough files for all cores. A file is
-    picked up whenever it lands, however old its folder or its modification time.
+    picked up whenever it lands, however old its folder or its modification time. Spark keeps the
+    names of all of them in memory; `streaming.arrivals` suits a feed with a long history better.
     """
-    if not feed.schema:
-        raise InvalidSettings("a feed needs a declared schema to be read as a stream")
-    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
+    require_schema(feed)
+    reader = spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     else:
-        files = max(_LEAST_FILES_PER_MICRO_BATCH, 4 * parallelism(spark))
-        reader = reader.option("maxFilesPerTrigger", files)
+        reader = reader.option("maxFilesPerTrigger", files_per_micro_batch(spark))
     everything = Selection([storage.escape_glob(feed.root)])
     return _scan(reader, feed, everything, _declared_schema(feed))
 
@@ -80,18 +112,11 @@ def _scan(
         bodies = formats.load_bodies(reader, feed, selection)
         return documents.strict_json_documents(bodies, TEXT_COLUMN, schema, feed.options)
     if feed.strict:
-        return _parse_lines(reader, feed, selection, schema)
+        lines = formats.load_lines(reader, feed, selection)
+        return documents.strict_json_lines(lines, TEXT_COLUMN, schema, formats.format_options(feed))
     reader = formats.record_reader(reader, feed)
     if schema.names == [CORRUPT_COLUMN]:
         # Spark refuses to read this column alone, which is all that a batch of broken files has.
         padded = reader.schema(f"{CORRUPT_COLUMN} string, _absent string")
         return formats.load(padded, feed, selection).where(F.isnull("_absent")).drop("_absent")
     return formats.load(reader.schema(schema), feed, selection)
-
-
-def _parse_lines(
-    reader: formats.Reader, feed: Feed, selection: Selection, schema: StructType
-) -> DataFrame:
-    parse = documents.strict_json_lines if feed.strict else documents.json_lines
-    lines = formats.load_lines(reader, feed, selection)
-    return parse(lines, TEXT_COLUMN, schema, formats.format_options(feed))

@@ -1,30 +1,32 @@
 """Choosing the files of one load.
 
-A load takes either all or none of a directory's files of its type. So the choice is made on a
-summary per directory and handed to Spark's reader as folders, and its size follows the calendar
-rather than the number of files.
+The executors list the feed and decide on each file. A load takes either all or none of a
+directory's files of its type, so only a summary of the directories that it takes is collected, and
+those are handed to Spark's reader as folders.
 """
 
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, batched
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import storage
+from landfall.errors import InvalidSettings
 from landfall.functions import paths
+from landfall.sources import headers
 from landfall.sources.feed import Feed
-from landfall.sources.manifest import data_files, in_periods, list_files, since_period
+from landfall.sources.manifest import data_files, in_periods, since_period
+from landfall.sources.walk import walk_files
 
 logger = logging.getLogger(__name__)
 
 # Spark lists the paths it is given on the executors, but walks the folders below each one after
 # the other. It is therefore given one path per day, which lies this many folders below a feed.
 _DAY_DEPTH = 3
-# Spark holds a listing in memory, so a feed's history is looked through in stretches.
-_DAYS_PER_LISTING = 200
+_MOST_HEADERS = 256
 
 
 @dataclass(frozen=True)
@@ -32,26 +34,25 @@ class Selection:
     """The files that one load takes; by default none. Locations are escaped for Spark's reader.
 
     Attributes:
-        locations: Folders that hold all those files.
+        locations: Folders that hold all those files, or the files themselves.
         left_out: The URIs of any directories within them whose files are not taken.
         folders: The number of files taken from each directory.
         size_bytes: Their total size.
-        oldest: The location of the one that landed first.
-        newest: The location of the one that landed last.
-        largest: The location of the largest one.
-        largest_bytes: Its size.
+        largest_bytes: The size of the largest one.
         has_glob_names: Whether any path within `locations` would be mistaken for a pattern.
+        by_header: Where headers name the columns, the locations of the files that have each one.
+            If all have the same, one file stands for them.
+        manifest: The files themselves. Using it lists them again.
     """
 
     locations: Sequence[str] = ()
     left_out: Sequence[str] = ()
     folders: Mapping[str, int] = field(default_factory=dict)
     size_bytes: int = 0
-    oldest: str | None = None
-    newest: str | None = None
-    largest: str | None = None
     largest_bytes: int = 0
     has_glob_names: bool = False
+    by_header: Sequence[Sequence[str]] = ()
+    manifest: DataFrame | None = field(default=None, compare=False)
 
     @property
     def files(self) -> int:
@@ -72,94 +73,105 @@ def select_files(spark: SparkSession, feed: Feed, period: str, catchup: bool = F
 def select_periods(spark: SparkSession, feed: Feed, periods: Sequence[str]) -> Selection:
     """The feed's files below any of `periods`, each once. Only those folders are listed."""
     folders = _outermost({f"{feed.name}/{period}" for period in periods})
-    manifest = list_files(spark, feed.landing, folders)
-    directories = _summarise(manifest, feed, in_periods(feed.name, periods))
-    depth = max([_DAY_DEPTH, *(len(_chain(period)) for period in periods)])
-    return _select(spark, feed, directories, depth)
+    files = walk_files(spark, feed.landing, folders).where(in_periods(feed.name, periods))
+    depth = len(_chain(feed.name)) + max([_DAY_DEPTH, *(len(_chain(one)) for one in periods)])
+    return _select(files, feed, F.lit(True), F.substring_index("directory", "/", depth))
 
 
-def select_catchup(spark: SparkSession, feed: Feed, start: str) -> Selection:
+def select_catchup(
+    spark: SparkSession, feed: Feed, start: str, listing: DataFrame | None = None
+) -> Selection:
     """The feed's files whose period is `start` or later. `start` must be a real day or hour.
 
-    Any folder may have a later date further down, so the whole feed has to be listed.
+    Any folder may have a later date further down, so the whole feed is listed, unless a `listing`
+    is at hand.
     """
-    wanted = since_period(feed.name, start)
-    directories = []
-    for manifest in list_history(spark, feed.landing, feed.name):
-        summary = _summarise(manifest, feed, wanted)
-        if any(row.taken for row in summary):
-            directories += summary
-    return _select(spark, feed, directories, _DAY_DEPTH)
+    first = paths.require_period(start)
+    listing = listing or walk_files(spark, feed.landing, [feed.name])
+    in_range = F.filter(paths.folder_chain("directory"), lambda f: paths.folder_period(f) >= first)
+    files = listing.where(paths.is_below("file_path", feed.name))
+    return _select(files, feed, since_period(feed.name, start), F.get(in_range, 0))
 
 
-def list_history(spark: SparkSession, landing: str, feed_name: str) -> Iterator[DataFrame]:
-    """Manifests that together hold all of a feed's files that lie deep enough to have a period."""
-    days = storage.folders_at(spark, f"{landing}/{feed_name}", _DAY_DEPTH)
-    for stretch in batched(days, _DAYS_PER_LISTING):
-        yield list_files(spark, landing, [f"{feed_name}/{day}" for day in stretch])
+def feed_files(listing: DataFrame, feed: Feed) -> DataFrame:
+    """The listed data files that are of a feed's type."""
+    return data_files(listing).where(paths.has_file_type("file_path", feed.file_type))
 
 
-def _summarise(manifest: DataFrame, feed: Feed, wanted: Column) -> list[Row]:
-    """One row per directory with data files of the feed's type, and whether they are `taken`."""
-    files = data_files(manifest).where(paths.has_file_type("file_path", feed.file_type))
+def locate(spark: SparkSession, feed: Feed, relative_paths: Collection[str]) -> list[str]:
+    """The sorted locations of some files or folders of a landing area."""
+    root = storage.qualify(spark, feed.landing)
+    return [storage.escape_glob(f"{root}/{path}") for path in sorted(relative_paths)]
+
+
+def _select(listing: DataFrame, feed: Feed, taken: Column, top: Column) -> Selection:
+    """The `taken` files. `top` is the folder through which Spark is to reach a `directory`.
+
+    It is null for a directory that Spark will not come across, which so is never collected.
+    """
+    spark = listing.sparkSession
+    root = storage.qualify(spark, feed.landing)
+    header = F.lit(None).cast("string")
+    if headers.decide_schema(feed):
+        header = headers.header_digest(feed, root, F.when(F.col("taken"), F.col("file_path")))
+    files = (
+        feed_files(listing, feed)
+        .withColumn("directory", paths.directory_of("file_path"))
+        .withColumn("taken", taken.eqNullSafe(True))
+        .withColumn("header", header)
+    )
     if logger.isEnabledFor(logging.DEBUG):
-        for file in files.where(wanted).toLocalIterator():
-            logger.debug("taking %s, %d bytes", file.file_path, file.size_bytes)
-    by_arrival = F.struct(F.unix_micros("modified_at"), "file_path")
+        for file in files.where("taken").select("file_path", "size_bytes").toLocalIterator():
+            logger.debug("taking %s, %d bytes", *file)
+    directories = _summarise(files, top)
+    wanted = [row for row in directories if row.taken]
+    unwanted = (f"{root}/{row.directory}" for row in directories if not row.taken)
+    return Selection(
+        locations=locate(spark, feed, set(map(_entrance, wanted))),
+        left_out=[storage.encoded(spark, directory) for directory in sorted(unwanted)],
+        folders={row.directory: row.files for row in wanted},
+        size_bytes=sum(row.size_bytes for row in wanted),
+        largest_bytes=max((row.largest_bytes for row in wanted), default=0),
+        has_glob_names=storage.escape_glob(root) != root or any(r.is_odd for r in directories),
+        by_header=[locate(spark, feed, group) for group in _by_header(files, wanted)],
+        manifest=files.where("taken").select(listing.columns),
+    )
+
+
+def _summarise(files: DataFrame, top: Column) -> list[Row]:
     return (
-        files.groupBy(paths.directory_of("file_path").alias("directory"))
+        files.groupBy("directory", "taken")
         .agg(
-            F.bool_or(wanted).alias("taken"),
             F.count("*").alias("files"),
             F.sum("size_bytes").alias("size_bytes"),
-            F.min(by_arrival).alias("oldest"),
-            F.max(by_arrival).alias("newest"),
-            F.max(F.struct("size_bytes", "file_path")).alias("largest"),
-            F.bool_or(F.col("file_path").rlike(storage.GLOB_CHARACTER)).alias("has_glob_names"),
+            F.max("size_bytes").alias("largest_bytes"),
+            F.bool_or(F.col("file_path").rlike(storage.GLOB_CHARACTER)).alias("is_odd"),
+            F.array_compact(F.array(F.min("header"), F.max("header"))).alias("headers"),
+            F.min_by("file_path", "header").alias("example"),
         )
+        .withColumn("top", top)
+        .dropna(subset=["top"])
         .collect()
     )
 
 
-def _select(spark: SparkSession, feed: Feed, directories: list[Row], depth: int) -> Selection:
-    """The taken `directories`, which must be complete from `depth` folders below the feed on."""
-    taken = [row for row in directories if row.taken]
-    if not taken:
-        return Selection()
-    root = storage.qualify(spark, feed.landing)
-
-    def location(path: str) -> str:
-        return storage.escape_glob(f"{root}/{path}")
-
-    covering = _covering_folders(directories, len(_chain(feed.name)) + depth)
-    within = [row for row in directories if not covering.isdisjoint(_chain(row.directory))]
-    left_out = [f"{root}/{row.directory}" for row in within if not row.taken]
-    largest = max(row.largest for row in taken)
-    return Selection(
-        locations=sorted(map(location, covering)),
-        left_out=[storage.encoded(spark, directory) for directory in left_out],
-        folders={row.directory: row.files for row in taken},
-        size_bytes=sum(row.size_bytes for row in taken),
-        oldest=location(min(row.oldest for row in taken).file_path),
-        newest=location(max(row.newest for row in taken).file_path),
-        largest=location(largest.file_path),
-        largest_bytes=largest.size_bytes,
-        has_glob_names=storage.escape_glob(root) != root or any(r.has_glob_names for r in within),
-    )
-
-
-def _covering_folders(directories: list[Row], depth: int) -> set[str]:
-    """For each taken directory, the highest folder from `depth` on with nothing else in it.
-
-    A directory that has an unwanted one below it has no such folder, and stands for itself.
-    """
-    mixed = {folder for row in directories if not row.taken for folder in _chain(row.directory)}
+def _by_header(files: DataFrame, directories: list[Row]) -> list[list[str]]:
+    """Files have to be named one by one only where their headers differ."""
+    if len({header for row in directories for header in row.headers}) < 2:
+        return [[row.example] for row in directories if row.headers][:1]
+    groups = {}
+    for header, path in files.select("header", "file_path").dropna().collect():
+        groups.setdefault(header, []).append(path)
+    if len(groups) > _MOST_HEADERS:
+        raise InvalidSettings(f"the files have {len(groups)} different headers; declare a schema")
+    return sorted(groups.values(), key=min)
 
-    def cover(directory: str) -> str:
-        candidates = _chain(directory)[depth - 1 :]
-        return next((folder for folder in candidates if folder not in mixed), directory)
 
-    return set(_outermost({cover(row.directory) for row in directories if row.taken}))
+def _entrance(directory: Row) -> str:
+    """Spark enters a folder whose name starts with `_` or `.` only if it is given by name."""
+    chain = _chain(directory.directory)
+    hidden = (folder for folder in chain if folder.rpartition("/")[2].startswith(("_", ".")))
+    return max([directory.top, *hidden], key=len)
 
 
 def _outermost(folders: Collection[str]) -> list[str]:

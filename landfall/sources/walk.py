@@ -1,13 +1,14 @@
-"""Listing a whole landing area on the executors.
+"""Listing a landing area on the executors.
 
-Spark's own listing ends up in the memory of one process, which suits the files of a load but not
-all that a store has ever received. Here the tasks open the store through Arrow, so its credentials
-must be in their environment rather than in the Hadoop configuration.
+Spark's own listing ends up in the memory of one process, and passes over folders whose names start
+with `_` or `.`. Here the tasks open the store through Arrow, so its credentials must be in their
+environment as well as in the Hadoop configuration.
 """
 
 import posixpath
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,48 +19,93 @@ from pyspark.sql import functions as F
 from landfall import storage
 from landfall.schemas import as_struct
 from landfall.session import parallelism
+from landfall.workspace import ship_package
 
 # Feeds, years, months and days are each dealt out anew. A day is then listed to its full depth.
 _DAY_LEVEL = 4
+# So few folders are not worth a stage of their own.
+_FOLDERS_KNOWN_BEFOREHAND = 64
 _ENTRIES_PER_BATCH = 10_000
-_ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
+_ENTRY = "file_path string, kind string, size_bytes bigint, modified_at timestamp"
+# The folders in an opened folder are entries already; only its files are still to be listed.
+_FILE, _FOLDER, _OPENED = "file", "folder", "opened"
 
 
-def walk_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The manifest of all objects below `landing`, even hidden and empty ones. It may be missing.
+class Store:
+    """A landing area as tasks open it. `root` is qualified, and paths are relative to it."""
 
-    No file is opened. Every use of the result lists the store again, so write it somewhere first.
+    def __init__(self, root: str):
+        scheme, _, rest = root.partition(":")
+        authority, _, path = rest.removeprefix("//").partition("/")
+        uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+        self._file_system, top = pafs.FileSystem.from_uri(uri)
+        self._base = posixpath.join(top, path, "")
+
+    def entries(self, folder: str, recursive: bool = False) -> Iterator[tuple]:
+        """The path, kind, size and time of all that is in a folder; nothing if it is none."""
+        wanted = pafs.FileSelector(self._base + folder, allow_not_found=True, recursive=recursive)
+        try:
+            found = self._file_system.get_file_info(wanted)
+        except NotADirectoryError:
+            return
+        for info in found:
+            kind = _FILE if info.is_file else _FOLDER
+            yield info.path.removeprefix(self._base), kind, info.size, info.mtime
+
+    def open(self, path: str) -> pa.NativeFile:
+        """A file for reading. A gzipped one is unpacked, and can only be read from its start."""
+        file = self._file_system.open_input_file(self._base + path)
+        return pa.CompressedInputStream(file, "gzip") if path.endswith(".gz") else file
+
+
+def walk_files(spark: SparkSession, landing: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The manifest of all objects below `folders`, even hidden and empty ones. Any may be missing.
+
+    No file is opened. Every use of the result lists the store again.
     """
     root = storage.qualify(spark, landing)
-    top = (F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
-    entries = spark.range(1, numPartitions=1).select(*top).to(as_struct(_ENTRY))
-    for level in range(1, _DAY_LEVEL + 1):
-        tasks = parallelism(spark) if level == _DAY_LEVEL else spark.sparkContext.defaultParallelism
-        opened = entries.mapInArrow(_folder_opener(root, recursive=False), _ENTRY)
-        entries = opened.repartition(tasks, "file_path")
-    found = entries.mapInArrow(_folder_opener(root, recursive=True), _ENTRY)
-    return found.where(~F.col("is_folder")).drop("is_folder")
-
-
-def _folder_opener(root: str, recursive: bool) -> Callable:
-    """A task that replaces folders with their content. It needs no part of this package to run."""
-    scheme, _, rest = root.partition(":")
-    authority, _, path = rest.removeprefix("//").partition("/")
-    store = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-
-    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, top = pafs.FileSystem.from_uri(store)
-        base = posixpath.join(top, path, "")
-        for batch in batches:
-            yield batch.filter(pc.invert(batch["is_folder"]))
-            entries = (
-                (info.path.removeprefix(base), not info.is_file, info.size, info.mtime)
-                for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist()
-                for info in file_system.get_file_info(
-                    pafs.FileSelector(base + folder, allow_not_found=True, recursive=recursive)
-                )
-            )
-            for group in batched(entries, _ENTRIES_PER_BATCH):
-                yield pa.record_batch(list(map(list, zip(*group))), schema=batch.schema)
-
-    return open_folders
+    ship_package(spark)
+    level, start = _upper_levels(Store(root), list(folders))
+    tasks = max(min(len(start), parallelism(spark)), 1)
+    paths, kinds = (F.lit(list(column)).cast("array<string>") for column in (start, start.values()))
+    entries = (
+        spark.range(len(start), numPartitions=tasks)
+        .select(paths[F.col("id")].alias("file_path"), kinds[F.col("id")].alias("kind"))
+        .to(as_struct(_ENTRY))
+    )
+    for _ in range(level, _DAY_LEVEL):
+        opened = entries.mapInArrow(partial(_open_folders, root=root, recursive=False), _ENTRY)
+        entries = opened.repartition(parallelism(spark), "file_path")
+    found = entries.mapInArrow(partial(_open_folders, root=root, recursive=True), _ENTRY)
+    return found.where(F.col("kind") == _FILE).drop("kind")
+
+
+def _upper_levels(store: Store, folders: list[str]) -> tuple[int, dict[str, str]]:
+    """Open folders for as long as they are few. Returns the level reached and the kind of each."""
+    level = min((len(folder.split("/")) if folder else 0 for folder in folders), default=0)
+    opened = []
+    while level < _DAY_LEVEL:
+        inner = (path for one in folders for path, kind, *_ in store.entries(one) if kind != _FILE)
+        below = list(islice(inner, _FOLDERS_KNOWN_BEFOREHAND + 1))
+        if len(below) > _FOLDERS_KNOWN_BEFOREHAND:
+            break
+        level, opened, folders = level + 1, opened + folders, below
+    return level, dict.fromkeys(opened, _OPENED) | dict.fromkeys(folders, _FOLDER)
+
+
+def _open_folders(
+    batches: Iterator[pa.RecordBatch], root: str, recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder with its content."""
+    store = Store(root)
+    for batch in batches:
+        is_file = pc.equal(batch["kind"], _FILE)
+        yield batch.filter(is_file)
+        entries = (
+            entry
+            for folder in batch.filter(pc.invert(is_file)).to_pylist()
+            for entry in store.entries(folder["file_path"], recursive and folder["kind"] == _FOLDER)
+            if folder["kind"] == _FOLDER or entry[1] == _FILE
+        )
+        for group in batched(entries, _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*group))), schema=batch.schema)

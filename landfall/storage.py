@@ -38,11 +38,16 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return file_system.exists(path)
 
 
-def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
-    """The number of entries directly in `folder` that match a glob, 0 if it is missing."""
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name directly in `folder` that matches a glob; None if there is none."""
     file_system, path = _resolve(spark, folder)
     matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return len(file_system.listStatus(path, matching)) if file_system.exists(path) else 0
+    if not file_system.exists(path) or not (found := file_system.listStatus(path, matching)):
+        return None
+    # The entries stay in the JVM, since fetching each would take a call of its own.
+    iterators = getattr(spark._jvm, "org.apache.commons.collections4.IteratorUtils")
+    entries = iterators.toList(iterators.getIterator(found))
+    return getattr(spark._jvm, "java.util.Collections").max(entries).getPath().getName()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -53,17 +58,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def folders_at(spark: SparkSession, root: str, depth: int) -> list[str]:
-    """The folders exactly `depth` levels below `root`, relative to it and sorted."""
-    file_system, top = _resolve(spark, root)
-    # Level by level, since Hadoop's globbing fails at any name with a colon in it.
-    level = [top] if file_system.exists(top) else []
-    for _ in range(depth):
-        entries = (entry for folder in level for entry in file_system.listStatus(folder))
-        level = [entry.getPath() for entry in entries if entry.isDirectory()]
-    return sorted("/".join(folder.toString().split("/")[-depth:]) for folder in level)
-
-
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, uri)
@@ -74,10 +68,10 @@ def read_text(spark: SparkSession, uri: str) -> str:
         stream.close()
 
 
-def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_json(spark: SparkSession, folder: str, schema: str, names: str = "*.json") -> DataFrame:
     """The JSON files published in `folder` as rows, none if it is missing."""
     folders = [escape_glob(folder)] if exists(spark, folder) else []
-    return spark.read.json(folders, schema, pathGlobFilter="*.json")
+    return spark.read.json(folders, schema, pathGlobFilter=names)
 
 
 def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:

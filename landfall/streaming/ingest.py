@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from landfall import storage
+from landfall.errors import InvalidSettings
 from landfall.functions.times import utc_day
 from landfall.operators.rules import FEED_RULES, Rules, rule_for
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.sources.feed import Feed
-from landfall.sources.readers import stream_feed
+from landfall.sources.readers import require_schema
+from landfall.streaming.arrivals import read_arrivals, stream_arrivals
 from landfall.streaming.runner import Write, run_into
 from landfall.tables.base import Origin, Table, Written
 from landfall.tables.merge import append_unseen
@@ -50,10 +52,17 @@ def follow_feed(
     The feed must declare its schema. A later run may declare more fields: the table gains them,
     and no file is read again. Returns the commits made; a run without new files makes none.
     """
-    write = batch_loader(table, grain=grain, loaded_at=loaded_at, rules=rules)
-    if not storage.exists(table.spark, feed.root):
-        return []
-    return run_into(table, stream_feed(table.spark, feed, batch_bytes), write, checkpoint)
+    require_schema(feed)
+    load = batch_loader(table, grain=grain, loaded_at=loaded_at, rules=rules)
+    if storage.exists(table.spark, f"{checkpoint}/offsets"):
+        raise InvalidSettings(f"{checkpoint} is another stream's, whose files would be loaded again")
+
+    def write(files: DataFrame, origin: Origin) -> Written | None:
+        records = read_arrivals(files, feed)
+        return load(records, origin) if records else None
+
+    arrivals = stream_arrivals(table.spark, feed, f"{checkpoint}/arrivals", batch_bytes)
+    return run_into(table, arrivals, write, f"{checkpoint}/progress")
 
 
 def load_distinct(

@@ -6,22 +6,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from landfall.session import default_setting, parallelism
+from landfall.sources.readers import LISTING_TASKS_SETTING
 from landfall.tables.base import Origin, StreamPosition, Table, Written
 
 logger = logging.getLogger(__name__)
 
-type Write = Callable[[DataFrame, Origin], Written]
+type Write = Callable[[DataFrame, Origin], Written | None]
 
 # Spark keeps this id in the checkpoint: it survives restarts, and a new checkpoint gets a new one.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
-# A file stream looks up each micro-batch's files again, by default with one task for every file.
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def run_into(table: Table, source: DataFrame, write: Write, checkpoint: str) -> list[Written]:
     """Commit all that has arrived since the progress saved in `checkpoint`, and list the commits.
 
-    `write` is called for each micro-batch, and must make a single commit to `table` with the
+    `write` is called for each micro-batch, and may make a single commit to `table` with the
     origin it is given. That stores the batch's position together with its rows, so a batch that
     Spark offers again after a crash is recognised and passed over.
     """
@@ -33,10 +32,11 @@ def run_into(table: Table, source: DataFrame, write: Write, checkpoint: str) ->
         if table.has_taken(position):
             logger.info("%s already has batch %d", table.name, batch_id)
             return
-        commits.append(write(batch, Origin(position=position)))
-        logger.info("%s took batch %d: %s", table.name, batch_id, commits[-1])
+        if written := write(batch, Origin(position=position)):
+            commits.append(written)
+            logger.info("%s took batch %d: %s", table.name, batch_id, written)
 
     writer = source.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
-    with default_setting(spark, _LISTING_TASKS_SETTING, parallelism(spark)):
+    with default_setting(spark, LISTING_TASKS_SETTING, parallelism(spark)):
         writer.trigger(availableNow=True).start().awaitTermination()
     return commits

@@ -2,6 +2,9 @@
 
 Each record is first turned into a summary of itself. Summaries combine in any order and any
 grouping, so neither arrival order nor batch boundaries can change a result.
+
+Where time is part of the key, a batch touches few days, and those are rewritten. Where it is not,
+any batch would touch the whole table. Its summaries are then appended, and combined on reading.
 """
 
 from collections.abc import Callable
@@ -16,11 +19,9 @@ from landfall.operators.joins import lookup_join
 from landfall.sources.manifest import data_files
 from landfall.streaming.runner import run_into
 from landfall.tables.base import Origin, Table, Written
-from landfall.tables.merge import DEFAULT_BUCKETS, key_bucket, upsert
+from landfall.tables.merge import Combine, fold_if_due, upsert
 from landfall.workspace import cut_lineage
 
-type Combine = Callable[[DataFrame], DataFrame]
-
 
 def _combining(table: Table, keys: list[str], **folds: Callable[[str], Column]) -> Combine:
     """Reduce summaries to one per key, folding each named column with its aggregate."""
@@ -35,31 +36,45 @@ def _maintain(summaries: DataFrame, table: Table, checkpoint: str, combine: Comb
     run_into(table, summaries, write, checkpoint)
 
 
-def track_scanners(
-    records: DataFrame, table: Table, checkpoint: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Keep one row per scanning address, partitioned by a hash of it. See `scanner_state`."""
+def _accumulate(summaries: DataFrame, table: Table, checkpoint: str, combine: Combine) -> None:
+    def write(batch: DataFrame, origin: Origin) -> Written:
+        return table.write(combine(batch), "append", origin)
+
+    if run_into(table, summaries.withColumn(table.partition_field, F.lit(0)), write, checkpoint):
+        fold_if_due(table, combine)
+
+
+def _per_scanner(table: Table) -> Combine:
+    return _combining(
+        table, ["ip"], first_seen=F.min, last_seen=F.max, records=F.sum, packets=F.sum, label=F.min
+    )
+
+
+def _per_feed(table: Table) -> Combine:
+    return _combining(
+        table, ["feed"], files=F.sum, bytes=F.sum, last_landed_at=F.max, newest_period=F.max
+    )
+
+
+def track_scanners(records: DataFrame, table: Table, checkpoint: str) -> None:
+    """Keep the state of every scanning address. Read it with `scanner_state`."""
     # The smallest of these is the newest label and, among equally new ones, the first by name.
     label = F.struct((-F.unix_micros("seen_at")).alias("age"), "classification")
     summaries = records.dropna(subset=["ip", "seen_at"]).select(
         "ip",
-        key_bucket("ip", buckets).alias(table.partition_field),
         F.col("seen_at").alias("first_seen"),
         F.col("seen_at").alias("last_seen"),
         F.lit(1).alias("records"),
         F.zeroifnull("packets").alias("packets"),
         F.when(F.col("classification").isNotNull(), label).alias("label"),
     )
-    combine = _combining(
-        table, ["ip"], first_seen=F.min, last_seen=F.max, records=F.sum, packets=F.sum, label=F.min
-    )
-    _maintain(summaries, table, checkpoint, combine)
+    _accumulate(summaries, table, checkpoint, _per_scanner(table))
 
 
 def scanner_state(table: Table) -> DataFrame:
     """When each address was first and last seen, how much it sent, and its latest label."""
     columns = ["ip", "first_seen", "last_seen", "records", "packets", "label.classification"]
-    return table.read().select(columns)
+    return _per_scanner(table)(table.read()).select(columns)
 
 
 def track_hourly_activity(hits: DataFrame, table: Table, checkpoint: str) -> None:
@@ -103,24 +118,20 @@ def raise_alerts(hits: DataFrame, watched: DataFrame, table: Table, checkpoint:
     run_into(table, calls, write, checkpoint)
 
 
-def track_arrivals(arrivals: DataFrame, table: Table, checkpoint: str, buckets: int = 1) -> None:
-    """Keep one row per feed from a stream of manifest rows. See `feed_freshness`."""
+def track_arrivals(arrivals: DataFrame, table: Table, checkpoint: str) -> None:
+    """Keep the state of every feed, from a stream of manifest rows. See `feed_freshness`."""
     summaries = data_files(arrivals).select(
         paths.feed_of("file_path").alias("feed"),
-        key_bucket(paths.feed_of("file_path"), buckets).alias(table.partition_field),
         F.lit(1).alias("files"),
         F.col("size_bytes").alias("bytes"),
         F.col("modified_at").alias("last_landed_at"),
         paths.file_period("file_path").alias("newest_period"),
     )
-    combine = _combining(
-        table, ["feed"], files=F.sum, bytes=F.sum, last_landed_at=F.max, newest_period=F.max
-    )
-    _maintain(summaries, table, checkpoint, combine)
+    _accumulate(summaries, table, checkpoint, _per_feed(table))
 
 
 def feed_freshness(table: Table) -> DataFrame:
     """What each feed has delivered, and how many hours it lags behind the most current feed."""
-    feeds = table.read().drop(table.partition_field)
+    feeds = _per_feed(table)(table.read()).drop(table.partition_field)
     hour = slot_number("newest_period", HOUR_S)
     return feeds.withColumn("behind_hours", feeds.agg(F.max(hour)).scalar() - hour)

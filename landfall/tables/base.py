@@ -64,12 +64,16 @@ class Origin:
 
 
 class Written(NamedTuple):
-    """The outcome of a write. `records` counts the batch, not the table."""
+    """The outcome of a write. `records` counts the batch, not the table.
+
+    A write that is not `published` is committed, but SQL sees it only once the table is opened.
+    """
 
     snapshot_id: int
     operation: str
     records: int
     elapsed_s: float
+    published: bool = True
 
 
 class Table(ABC):

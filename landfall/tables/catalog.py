@@ -114,11 +114,12 @@ class CatalogEntry:
 
     def retire_partitions(self, folders: Collection[str], before: int) -> None:
         """Hide what commits earlier than `before` wrote to those partitions."""
-        specs = []
-        for row in self._sql(f"SHOW PARTITIONS {self._identifier}").collect():
-            folder, _, snapshot_id = row.partition.rpartition(f"/{SNAPSHOT_COLUMN}=")
-            if folder in folders and int(snapshot_id) < before:
-                specs.append(self._spec(folder, int(snapshot_id)))
+        specs = [
+            self._spec(folder, snapshot_id)
+            for folder in folders
+            for snapshot_id in self._writers_of(folder)
+            if snapshot_id < before
+        ]
         for group in batched(specs, _PARTITIONS_PER_STATEMENT):
             self._alter(f"DROP IF EXISTS {', '.join(group)}")
 
@@ -126,11 +127,17 @@ class CatalogEntry:
         """Note that the entry reflects all commits up to this one."""
         self._alter(f"SET TBLPROPERTIES ('{_SNAPSHOT_PROPERTY}' = '{snapshot_id}')")
 
+    def _writers_of(self, folder: str) -> list[int]:
+        listed = self._sql(f"SHOW PARTITIONS {self._identifier} PARTITION ({self._value(folder)})")
+        return [int(row.partition.rpartition("=")[2]) for row in listed.collect()]
+
     def _spec(self, folder: str, snapshot_id: int) -> str:
+        return f"PARTITION ({self._value(folder)}, {SNAPSHOT_COLUMN} = {snapshot_id})"
+
+    def _value(self, folder: str) -> str:
         text = folder.partition("=")[2]
         value = "null" if text == _NULL_PARTITION else _literal(unquote(text))
-        field = quoted(self._partition_field)
-        return f"PARTITION ({field} = {value}, {SNAPSHOT_COLUMN} = {snapshot_id})"
+        return f"{quoted(self._partition_field)} = {value}"
 
     def _sql(self, statement: str) -> DataFrame:
         # Field names come from files, and Spark would expand `${name}` even between backticks.

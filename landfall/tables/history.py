@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from landfall import storage
 from landfall.errors import ConcurrentCommit
 
+_DIGITS = 10
+_ENTRY_NAMES = "[0-9]" * _DIGITS + ".json"
 _COLUMNS = """
     sequence bigint, snapshot_id bigint, parent_id bigint, committed_at timestamp, operation string,
     run_id bigint, period_text string, load_stamp timestamp, files bigint, added_records bigint,
@@ -62,13 +64,16 @@ class History:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._last_seen = 0
 
     def newest(self) -> Commit | None:
-        """The last commit, None if there is none. Runs no Spark job."""
-        sequence = storage.count_matches(self._spark, self._folder, "[0-9]*.json")
-        if not sequence:
-            return None
-        return Commit(**json.loads(storage.read_text(self._spark, self._file(sequence))))
+        """The last commit, None if there is none. The folder is listed only if it has changed."""
+        if not self._has(self._last_seen) or self._has(self._last_seen + 1):
+            name = storage.last_match(self._spark, self._folder, _ENTRY_NAMES)
+            if name is None:
+                return None
+            self._last_seen = int(name[:_DIGITS])
+        return Commit(**json.loads(storage.read_text(self._spark, self._file(self._last_seen))))
 
     def record(self, commit: Commit, draft_uri: str) -> None:
         """Add a commit, unless another writer has taken its place in the sequence."""
@@ -78,7 +83,7 @@ class History:
 
     def read(self) -> DataFrame:
         """One row per commit."""
-        return storage.read_json(self._spark, self._folder, _COLUMNS)
+        return storage.read_json(self._spark, self._folder, _COLUMNS, _ENTRY_NAMES)
 
     def live_partitions(self) -> DataFrame:
         """`folder`, `snapshot_id` and `batch_folder` of all that no overwrite has replaced."""
@@ -90,5 +95,8 @@ class History:
             .select("folder", "snapshot_id", "batch_folder")
         )
 
+    def _has(self, sequence: int) -> bool:
+        return sequence > 0 and storage.exists(self._spark, self._file(sequence))
+
     def _file(self, sequence: int) -> str:
-        return f"{self._folder}/{sequence:010}.json"
+        return f"{self._folder}/{sequence:0{_DIGITS}}.json"

@@ -4,21 +4,25 @@ Rows that belong together must share a partition: derive it from the key, by `ke
 from a time that is part of the key.
 """
 
-from collections.abc import Callable, Collection, Iterator
+import re
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.errors import InvalidSettings
 from landfall.functions.columns import ColumnOrName, named
 from landfall.operators.joins import lookup_join
 from landfall.schemas import evolve
 from landfall.session import default_setting
 from landfall.tables.base import Origin, Table, Written
+from landfall.workspace import cut_lineage
 
-BUCKET_FIELD = "key_bucket"
-DEFAULT_BUCKETS = 8
+type Combine = Callable[[DataFrame], DataFrame]
 
+_BUCKET_FIELD = re.compile(r"bucket_of_([1-9][0-9]*)")
+_LEAST_APPENDS_PER_FOLD = 8
 _SIGNATURES_PER_PARTITION = 2**18
 # At eight bytes each, this is 32 MiB.
 _BROADCAST_SIGNATURES = 2**22
@@ -26,12 +30,20 @@ _BROADCAST_SIGNATURES = 2**22
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
-def key_bucket(key: ColumnOrName, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A partition value for tables keyed by something other than time.
+def bucket_field(buckets: int) -> str:
+    """The partition field of a table that is cut into so many buckets by the hash of its key.
 
-    A bucket is the unit of rewriting, not of parallelism. Their number is fixed for a table's life.
+    A bucket is the unit of rewriting, so aim at a few hundred megabytes for each. Since the name
+    holds their number, a table refuses to be opened with another.
     """
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    return f"bucket_of_{buckets}"
+
+
+def key_bucket(table: Table, key: ColumnOrName) -> Column:
+    """The partition of a key in a table that is partitioned by a `bucket_field`."""
+    if not (buckets := _BUCKET_FIELD.fullmatch(table.partition_field)):
+        raise InvalidSettings(f"{table.name} is not partitioned into buckets")
+    return F.pmod(F.xxhash64(key), F.lit(int(buckets[1]))).cast("int")
 
 
 def read_partitions(table: Table, values: Collection[object]) -> DataFrame:
@@ -58,10 +70,7 @@ def _cached(table: Table, batch: DataFrame) -> Iterator[dict[object, int]]:
 
 
 def upsert(
-    table: Table,
-    batch: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    origin: Origin | None = None,
+    table: Table, batch: DataFrame, combine: Combine, origin: Origin | None = None
 ) -> Written:
     """Insert new keys and update known ones, in one commit.
 
@@ -76,6 +85,37 @@ def upsert(
         return table.write(clustered(table, merged), "overwrite", origin)
 
 
+def upsert_winners(
+    table: Table, batch: DataFrame, keys: Sequence[str], choose: Combine
+) -> Written | None:
+    """An `upsert` in which `choose` picks one of each key's rows, so that most may change nothing.
+
+    Only partitions in which a row really changes are rewritten. If none does, there is no commit.
+    """
+    if not table.exists():
+        return upsert(table, batch, choose)
+    offered = choose(batch)
+    with _cached(table, offered) as touched:
+        rivals = lookup_join(read_partitions(table, touched), offered, keys, "left_semi")
+        winners = choose(rivals.unionByName(offered))
+        changes = cut_lineage(lookup_join(winners, rivals, winners.columns, "left_anti"))
+    return None if changes.isEmpty() else upsert(table, changes, choose)
+
+
+def fold_if_due(table: Table, combine: Combine) -> Written | None:
+    """Reduce a table of appended summaries to one row per key, once it has doubled in size.
+
+    Waiting for that keeps the cost of all rewriting in proportion to what was appended.
+    """
+    history = table.history()
+    folded_at = history.where(F.col("operation") != "append").agg(F.max("committed_at")).scalar()
+    since = history.where(F.col("committed_at") > folded_at)
+    appends, added = since.agg(F.count("*"), F.sum("added_records")).first()
+    if appends < _LEAST_APPENDS_PER_FOLD or 2 * added < table.read().count():
+        return None
+    return table.write(combine(table.read()), "overwrite")
+
+
 def append_unseen(table: Table, batch: DataFrame, origin: Origin | None = None) -> Written:
     """Append, once each, the rows that the table doesn't hold yet. Nulls equal nulls.
 

@@ -14,6 +14,8 @@ import time
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,12 @@ class ParquetTable(Table):
         self._entry = CatalogEntry(spark, name, self.location, partition_field)
         self._entered_snapshot: int | None = None
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, name: str, location: str) -> Self | None:
+        """The table stored at a location, partitioned as its history says; None if none is."""
+        newest = cls(spark, name, location)._history.newest()
+        return cls(spark, name, location, newest.partition_field) if newest else None
+
     def schema(self) -> StructType | None:
         newest = self._history.newest()
         return newest.schema if newest else None
@@ -147,13 +155,8 @@ class ParquetTable(Table):
             stream_positions=stream_positions,
         )
         self._history.record(commit, f"{self._batch_location(staged.folder)}/_commit.json")
-        try:
-            self._enter(commit, parent)
-            self._entered_snapshot = commit.snapshot_id
-        except Exception:
-            # The batch is committed. To report a failure would invite a retry that doubles it.
-            logger.exception("%s: the catalog lags behind until the table is opened", self.name)
-        return Written(commit.snapshot_id, commit.operation, staged.records, commit.elapsed_s)
+        outcome = (commit.snapshot_id, commit.operation, staged.records, commit.elapsed_s)
+        return Written(*outcome, published=self._publish(commit, parent))
 
     def unused_folders(self) -> list[str]:
         """Batch folders that readers no longer see: those of failed or fully replaced loads.
@@ -165,6 +168,19 @@ class ParquetTable(Table):
         written = storage.child_names(self.spark, f"{self.location}/{_BATCHES}")
         return [self._batch_location(folder) for folder in written if folder not in in_use]
 
+    def _publish(self, commit: Commit, parent: Commit | None) -> bool:
+        """Enter a commit in the catalog or, failing that, the whole table anew."""
+        for attempt in (partial(self._enter, parent=parent), self._enter_from_history):
+            try:
+                attempt(commit)
+            except Exception:
+                # The batch is committed. To raise would invite a retry that doubles it.
+                logger.exception("%s: the catalog lags behind the history", self.name)
+            else:
+                self._entered_snapshot = commit.snapshot_id
+                return True
+        return False
+
     def _enter(self, commit: Commit, parent: Commit | None) -> None:
         """Apply one commit to a catalog entry that reflects its parent."""
         columns = commit.schema.fields
@@ -176,12 +192,13 @@ class ParquetTable(Table):
             # DDL can neither add a nested field to a Parquet table nor widen a column.
             self._enter_from_history(commit)
             return
-        if commit.operation == "overwrite":
-            self._entry.retire_partitions(set(commit.partitions), before=commit.snapshot_id)
         self._entry.add_partitions(
             self._partition(folder, commit.snapshot_id, commit.batch_folder)
             for folder in commit.partitions
         )
+        # The old rows go last, so that no failure leaves a partition empty.
+        if commit.operation == "overwrite":
+            self._entry.retire_partitions(commit.partitions, before=commit.snapshot_id)
         self._entry.mark(commit.snapshot_id)
 
     def _enter_from_history(self, newest: Commit) -> None:

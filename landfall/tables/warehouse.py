@@ -59,3 +59,14 @@ class Warehouse:
     def table_names(self) -> list[str]:
         """The sorted names of the tables that have a folder here."""
         return list(filter(_NAME.fullmatch, storage.child_names(self.spark, self.location)))
+
+    def register(self) -> list[str]:
+        """Make all Parquet tables stored here known to SQL, and return their full names.
+
+        A session whose catalog is not a lasting one needs this once. Iceberg catalogs never do.
+        """
+        stored = (
+            ParquetTable.found_at(self.spark, self.full_name(name), f"{self.location}/{name}")
+            for name in self.table_names()
+        )
+        return [table.name for table in stored if table and table.open()]

@@ -119,6 +119,44 @@ def test_a_dry_run_reports_schema_changes_and_writes_nothing(landing, table):
     assert stored_files(table) == files
 
 
+def test_whole_numbers_may_turn_into_fractions_and_old_rows_stay_readable(landing, table):
+    for day, value in [(20, 2**62 + 1), (21, 7.5), (22, 3)]:
+        landing.put_lines(f"feed/2024/11/{day}/a.json", {"n": value, "l": [{"n": value}]})
+        assert ingest(landing.feed(), table, f"2024/11/{day}").status == "loaded"
+    assert column(table.read().where("n > 5"), "n") == [7.5, 2**62 + 1]
+    assert column(table.read(), "l.n") == [(3,), (7.5,), (2**62 + 1,)]
+
+
+def test_a_day_of_nulls_takes_the_types_of_the_table(landing, table):
+    landing.put_lines("feed/2024/11/20/a.json", {"n": 1, "r": {"a": 1}, "s": {"l": [{"b": 1}]}})
+    landing.put_lines("feed/2024/11/21/a.json", {"n": None, "r": None, "s": {"l": []}})
+    ingest(landing.feed(), table, "2024/11/20")
+    with pytest.raises(SchemaConflict):
+        ingest(landing.feed(), table, "2024/11/21", nulls_fit_any_type=False)
+    ingest(landing.feed(), table, "2024/11/21")
+    assert bag(table.read().drop("stamp")) == bag([(1, (1,), ([(1,)],)), (None, None, ([],))])
+
+
+def test_strict_reading_sees_empty_objects(landing, table):
+    landing.put_lines("feed/2024/11/20/a.json", {"r": {"a": 1}, "text": "a: {}"})
+    landing.put_lines("feed/2024/11/21/a.json", {"r": {}, "note": {}})
+    feed = landing.feed(strict=True)
+    ingest(feed, table, "2024/11/20")
+    with pytest.raises(SchemaConflict, match="note is absent"):
+        ingest(feed, table, "2024/11/21", mode="overwrite")
+    ingest(feed, table, "2024/11/21")
+    assert bag(table.read().select("r", "text", "note")) == bag(
+        [((1,), "a: {}", None), ((None,), None, (None,))]
+    )
+
+
+def test_days_with_different_headers_are_backfilled_together(landing, table):
+    landing.put("feed/2024/11/20/a.csv", "a\n1\n")
+    landing.put("feed/2024/11/21/a.csv", "b,a\n2,3\n")
+    list(backfill(landing.feed("csv"), table, november(20), november(21)))
+    assert bag(table.read()) == bag([("1", None, november(20)), ("3", "2", november(21))])
+
+
 def test_a_known_feed_is_read_with_its_preset(landing, warehouse):
     for day, score in [(20, 7), (21, 7.5)]:
         landing.put_lines(f"vulns/2024/11/{day}/a.json", {"metrics": {"baseScore": score}})
@@ -180,9 +218,9 @@ def test_a_resumed_backfill_equals_an_uninterrupted_one(three_days, landing, tab
     resumed = backfill(feed, table, november(21), november(23))
     assert [report.status for report in resumed] == ["loaded", "skipped", "loaded"]
     expected = [(1, 20), (1, 20), (2, 21), (3, 21), (4, 23)]
-    no_unreadable_text = [None] if strict else []
+    no_kept_text = [None] if strict else []
     assert bag(table.read()) == bag(
-        (*no_unreadable_text, number, november(day)) for number, day in expected
+        (*no_kept_text, number, *no_kept_text, november(day)) for number, day in expected
     )
 
 
@@ -220,6 +258,7 @@ def test_every_line_is_loaded_or_quarantined_for_its_first_fault(landing, wareho
     faults = {
         '{"id": "V-2", "lastModified": "2024-11-20"': "not_json",
         '[{"id": "V-2", "lastModified": "2024-11-20"}]': "not_json",
+        '{"id": "V-2", "lastModified": "2024-11-20"},"x":1': "not_json",
         '{"id": "", "lastModified": "soon"}': "missing_id",
         "{}": "missing_id",
         ' {"id": "V-2", "lastModified": "2024-11-31"} ': "bad_time",
@@ -234,7 +273,7 @@ def test_every_line_is_loaded_or_quarantined_for_its_first_fault(landing, wareho
     assert not table.exists() and not quarantine.exists()
 
     report = ingest_with_quarantine(feed, table, quarantine, "2024", revision_checks())
-    assert report == (1, 6, 1, 5)
+    assert report == (1, 7, 1, 6)
     assert bag(table.read().select("file_path", "id")) == bag([(path, "V-1")])
     set_aside = quarantine.read().select("file_path", "raw_line", "reason")
     assert bag(set_aside) == bag((path, *fault) for fault in faults.items())
@@ -314,3 +353,15 @@ def test_unknown_feeds_are_onboarded_once(landing, warehouse):
     )
     assert column(report.where("feed = 'items'"), "column_type") == ["bigint", "date"]
     assert onboard_feeds(landing.root, warehouse, "2024/11/01").isEmpty()
+
+
+def test_onboarding_judges_each_file_and_lists_only_once(landing, warehouse, monkeypatch):
+    landing.put_lines("mixed/2024/11/20/lines.json", {"a": 1}, {"a": 2}, {"a": 3})
+    landing.put("mixed/2024/11/20/pretty.json", '{\n  "a": 4,\n  "b": [\n    5\n  ]\n}')
+    landing.put("broken/2024/11/20/a.parquet", "no Parquet")
+    monkeypatch.delattr("landfall.sources.selection.walk_files")
+
+    report = onboard_feeds(landing.root, warehouse, "2024/11/01")
+    found = report.select("feed", "json_multiline", "records", F.isnull("problem")).distinct()
+    assert bag(found) == bag([("mixed", None, 4, True), ("broken", None, None, False)])
+    assert column(warehouse.table("mixed_json").read(), "a") == [1, 2, 3, 4]

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from landfall import InvalidSettings
 from landfall.plans.inventory import take_inventory
-from landfall.sources.manifest import list_files, source_file
+from landfall.sources import selection as selecting
+from landfall.sources.manifest import source_file
 from landfall.sources.readers import read_feed
 from landfall.sources.selection import select_files, select_periods
 from landfall.sources.walk import walk_files
@@ -30,6 +31,9 @@ TREE = {
     14: "feed/2024/11/23/json/m.json",
     15: "feed/2024/11/24/5/region=eu/n.json",
     16: "feed/2024/11/22/sent again/2024/11/26/json",
+    17: "feed/2024/11/23/_retry/.again/o.json",
+    18: "feed/_replay/2024/11/25/p.json",
+    19: "feed/2024/11/23/_part=1/q.json",
 }
 HOURS = st.integers(0, 4 * 24)
 
@@ -52,15 +56,15 @@ def taken(spark, feed, selection):
 @pytest.mark.parametrize(
     ("period", "catchup", "file_type", "numbers"),
     [
-        ("2024/11/23", False, "json", [2, 3, 14]),
+        ("2024/11/23", False, "json", [2, 3, 14, 17, 19]),
         ("2024/11/23", False, "json.gz", [4]),
         ("2024/11/24", False, "json", [5, 6, 15]),
-        ("2024", False, "json", [1, 2, 3, 5, 6, 8, 14, 15, 16]),
+        ("2024", False, "json", [1, 2, 3, 5, 6, 8, 14, 15, 16, 17, 19]),
         ("2024/11/2", False, "json", []),
         ("2024/11/2*", False, "json", []),
         ("notes.json", False, "json", []),
-        ("2024/11/23", True, "json", [2, 3, 5, 6, 7, 16]),
-        ("2024/11/24/05", True, "json", [6, 7, 16]),
+        ("2024/11/23", True, "json", [2, 3, 5, 6, 7, 16, 18]),
+        ("2024/11/24/05", True, "json", [6, 7, 16, 18]),
         ("2025/1/1", True, "json", []),
     ],
 )
@@ -101,11 +105,25 @@ def test_a_catchup_is_the_union_of_its_single_periods(spark, tmp_path_factory, h
     assert taken(spark, feed, select_periods(spark, feed, list(map(period, later)))) == later
 
 
-def test_a_long_history_is_listed_in_stretches(spark, tree, monkeypatch):
-    at_once = select_files(spark, tree.feed(), "2024/11/23", catchup=True)
-    monkeypatch.setattr("landfall.sources.selection._DAYS_PER_LISTING", 2)
-    in_stretches = select_files(spark, tree.feed(), "2024/11/23", catchup=True)
-    assert (in_stretches.locations, in_stretches.folders) == (at_once.locations, at_once.folders)
+def test_it_makes_no_difference_who_opens_the_upper_folders(spark, tree, monkeypatch):
+    beforehand = select_files(spark, tree.feed(), "2024/11/23", catchup=True)
+    monkeypatch.setattr("landfall.sources.walk._FOLDERS_KNOWN_BEFOREHAND", 0)
+    assert select_files(spark, tree.feed(), "2024/11/23", catchup=True) == beforehand
+
+
+@pytest.mark.parametrize("days", [30, 3 * 365])
+def test_a_catchup_collects_nothing_about_the_days_before_it(spark, landing, monkeypatch, days):
+    for age in range(days):
+        landing.put(f"feed/{utc('2024-11-30') - timedelta(age):%Y/%m/%d}/a.json", "{}")
+    collected, summarise = [], selecting._summarise
+
+    def noting(*arguments):
+        collected.extend(summarise(*arguments))
+        return collected
+
+    monkeypatch.setattr(selecting, "_summarise", noting)
+    assert select_files(spark, landing.feed(), "2024/11/30", catchup=True).files == 1
+    assert [row.directory for row in collected] == ["feed/2024/11/30"]
 
 
 def test_a_catchup_needs_a_real_start(spark, tree):
@@ -114,7 +132,7 @@ def test_a_catchup_needs_a_real_start(spark, tree):
 
 
 def test_a_missing_or_shallow_feed_is_empty(spark, landing):
-    assert list_files(spark, landing.root).isEmpty()
+    assert walk_files(spark, landing.root).isEmpty()
     assert not select_files(spark, landing.feed(), "2024/11/23", catchup=True).files
     landing.put_lines("feed/notes.json", {})
     assert not select_files(spark, landing.feed(), "2024/11/23", catchup=True).files
@@ -126,7 +144,7 @@ def test_odd_names_are_spelled_the_same_everywhere(spark, tmp_path):
     files = [f"feed/{{eu}}/2024/11/23/{name}.json" for name in names]
     for path in files:
         landing.put_lines(path, {"path": path})
-    assert column(list_files(spark, landing.root), "file_path") == files
+    assert column(walk_files(spark, landing.root), "file_path") == files
 
     feed = landing.feed()
     rows = read_feed(spark, feed, select_files(spark, feed, "2024/11/23", catchup=True))

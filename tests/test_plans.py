@@ -10,9 +10,9 @@ from landfall.intel import jobs as intel
 from landfall.monitoring import jobs as monitoring
 from landfall.operators.stamping import stamp
 from landfall.sources import jobs as selection
-from landfall.sources.manifest import list_files
 from landfall.sources.readers import read_feed
 from landfall.sources.selection import select_files
+from landfall.sources.walk import walk_files
 from tests.helpers import plan_of
 
 
@@ -31,7 +31,7 @@ def test_a_batch_is_one_scan_without_a_shuffle_or_python(spark, landing, table_n
 
 def test_a_listing_opens_no_file(spark, landing):
     landing.put("feed/a.json", "{}")
-    assert "content" not in fields_read(list_files(spark, landing.root))
+    assert "content" not in fields_read(walk_files(spark, landing.root))
 
 
 def test_a_period_is_pushed_down_to_the_stored_listing(spark, awkward_data):

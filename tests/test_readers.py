@@ -50,6 +50,26 @@ def test_csv_is_text_matched_by_position(spark, landing, gz):
     assert bag(rows) == bag([("01", None), ("3", None), ("4", " x,y ")])
 
 
+@either_compression
+@pytest.mark.parametrize("largest", ["a,b", "a,b,c", "<html>"])
+def test_every_csv_header_counts_whichever_file_is_largest(spark, landing, gz, largest):
+    lines = {"a,b": "1,2", "a,b,c": "3,4,5", "\ufeff\nc,A": "6,7", "<html>": "busy"}
+    for number, (header, line) in enumerate(lines.items()):
+        padding = "\n" * 5000 * (header == largest)
+        landing.put(f"{DAY}/[{number}].csv{gz}", f"{header}\n{line}\n{padding}")
+    rows = read(spark, landing.feed(f"csv{gz}"))
+    assert rows.columns == ["a", "b", "c", "<html>"]
+    assert bag(rows.fillna("-")) == bag([[*"12--"], [*"345-"], [*"7-6-"], [*"---", "busy"]])
+
+
+def test_files_without_headers_are_refused_rather_than_thinned(spark, landing, monkeypatch):
+    monkeypatch.setattr("landfall.sources.selection._MOST_HEADERS", 2)
+    for number in range(3):
+        landing.put(f"{DAY}/{number}.csv", f"{number},x\n")
+    with pytest.raises(InvalidSettings, match="3 different headers"):
+        read(spark, landing.feed("csv"))
+
+
 def test_reader_options_win_over_the_defaults(spark, landing):
     landing.put(f"{DAY}/a.csv", 'a;b\n"two\nlines";2\n')
     feed = landing.feed("csv", options={"sep": ";", "multiLine": "true"})
@@ -95,6 +115,7 @@ def test_a_document_cut_anywhere_gives_one_row_with_its_text(spark, landing, str
 
 def test_strict_documents_lose_nothing_after_their_first_value(spark, landing):
     invalid = ['{"a":3}\n{"a":4}', '[{"a":5}] <html>', "{'a':6}", "7", "null"]
+    invalid += ['[{"a":8}],"more":[{"a":9}]', '{"a":8},"x":1', '{"a":8},{"a":9}', '[],["1"]] x']
     for number, text in enumerate(['[{"a":1}, null]', '{"a":2}', "[]", " ", *invalid]):
         landing.put(f"{DAY}/{number}.json", text)
     rows = read(spark, landing.feed(multiline=True, strict=True)).select("_corrupt_record", "a")
@@ -102,6 +123,15 @@ def test_strict_documents_lose_nothing_after_their_first_value(spark, landing):
     assert bag(rows) == bag([*valid, *((text, None) for text in invalid)])
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_strict_reading_keeps_the_text_of_a_record_that_does_not_fit(spark, landing, multiline):
+    fitting, misfit = '{"port":22,"ip":"a"}', '{"port":"443","ip":"b"}'
+    landing.put(f"{DAY}/a.json", f"[{fitting},{misfit}]" if multiline else f"{fitting}\n{misfit}")
+    rows = read(spark, landing.feed(strict=True, multiline=multiline, hints="port int"))
+    assert rows.columns == ["_corrupt_record", "ip", "port", "_misfit_record"]
+    assert bag(rows) == bag([(None, "a", 22, None), (None, "b", None, misfit)])
+
+
 def test_a_stix_bundle_stays_one_row(spark, landing):
     landing.put_lines(f"{DAY}/a.stix.gz", {"type": "bundle", "objects": [{"id": "1"}, {"id": "2"}]})
     rows = read(spark, landing.feed("stix.gz", multiline=True))
@@ -146,12 +176,22 @@ def test_documents_in_another_encoding_keep_their_fields(spark, landing, options
 @either_name
 @pytest.mark.parametrize("content", ["", "<r/>"])
 def test_large_documents_are_inferred_beside_any_file(spark, landing, monkeypatch, name, content):
-    monkeypatch.setattr("landfall.sources.inference._LARGEST_BODY_BYTES", 0)
+    monkeypatch.setattr("landfall.sources.xml_rows._CHARACTERS_AT_ONCE", 3)
     landing.put(f"{DAY}/large.xml", '<r><i id="1"/></r>')
     landing.put(f"{DAY}/{name}.xml", content)
     assert column(read(spark, landing.feed("xml", row_tag="i")), "_id") == [1]
 
 
+@pytest.mark.parametrize("at_once", [3, 1 << 20])
+def test_xml_is_inferred_alike_however_much_is_read_at_once(spark, landing, monkeypatch, at_once):
+    monkeypatch.setattr("landfall.sources.xml_rows._CHARACTERS_AT_ONCE", at_once)
+    landing.put(f"{DAY}/a.xml", "<r><x><i><a>1</a></i></x><y><i><a>1.5</a></i></y></r>")
+    landing.put(f"{DAY}/cut.xml", "<r><i><only>a &lt; b</only></i><i><a>")
+    rows = read(spark, landing.feed("xml", row_tag="i"))
+    assert rows.schema == as_struct("_corrupt_record string, a double, only string")
+    assert bag(rows.select("a", "only").dropna("all")) == bag([(1, None), (1.5, None), (None, "a < b")])
+
+
 @either_name
 def test_ill_formed_xml_does_not_stop_a_load(spark, landing, name):
     landing.put(f"{DAY}/{name}.xml", '<r><i id="1"/></r>')
@@ -177,12 +217,15 @@ def test_typed_files_keep_their_types_and_all_fields(spark, landing, tmp_path, f
     row = (1, Decimal("1.50"), date(2024, 1, 1), utc("2024-01-01T00:00:00.000001"), [], (None,))
     landing.put(f"{DAY}/0 empty.{file_type}", "")
     deliver("a", (*row, "old"), f"{schema}, dropped string")
-    deliver("b [1]", (*row, "new"), f"{schema}, added string")
+    deliver("b", (*row, "brief"), f"{schema.replace('i int', 'i bigint')}, passing string")
+    deliver("c [1]", (*row, "new"), f"{schema}, added string")
 
     rows = read(spark, landing.feed(file_type))
-    assert rows.drop("dropped").schema == as_struct(f"{schema}, added string")
-    assert bag(rows.drop("dropped")) == bag([(*row, None), (*row, "new")])
-    assert column(rows, "dropped") == ["old", None]
+    widened = schema.replace("i int", "i bigint")
+    assert rows.schema == as_struct(f"{widened}, dropped string, passing string, added string")
+    assert bag(rows) == bag(
+        [(*row, "old", None, None), (*row, None, "brief", None), (*row, None, None, "new")]
+    )
 
 
 def test_hints_and_declared_schemas_decide_types(spark, landing):
@@ -212,12 +255,12 @@ def tasks_with_rows(rows):
 
 
 @pytest.mark.parametrize("strict", [False, True])
-def test_an_oversized_gzip_file_is_parsed_by_many_tasks(spark, landing, monkeypatch, strict):
-    arrays = ['[{"a":2},{"a":3}]', "[]", "[1]"]
+def test_an_oversized_gzip_file_is_spread_over_many_tasks(spark, landing, monkeypatch, strict):
+    arrays = ['[{"a":2},{"a":3}]', "[]", "[1]", '[{"a":2},{"a":"x"}]', '\ufeff{"a":8}']
     odd = [*arrays, '{"a":4}{"a":5}', "{'a':6}", '{"a":7,', "null", "7", " "]
     path = f"{DAY}/a.json.gz"
     landing.put(path, "\n".join(['{"a":1,"t":"2024-01-01T01:02:03"}'] * 50 + odd))
-    feed = landing.feed("json.gz", strict=strict)
+    feed = landing.feed("json.gz", strict=strict, hints="a bigint")
     in_one_task = read(spark, feed)
 
     monkeypatch.setattr(balance, "_OVERSIZE_BYTES", 0)

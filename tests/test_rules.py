@@ -3,7 +3,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from landfall import FEED_RULES, InvalidSettings, ingest
+from landfall import FEED_RULES, InvalidSettings, SchemaConflict, ingest
 from landfall.datasets import read_dataset
 from landfall.intel.sharing import mask_sources
 from landfall.operators import reshape, rules
@@ -71,6 +71,12 @@ def test_a_batch_of_null_envelopes_loads_but_one_of_text_fails(landing, warehous
     assert not warehouse.table("partner").exists()
 
 
+def test_a_batch_with_something_else_than_envelopes_is_refused(landing, warehouse):
+    with pytest.raises(SchemaConflict, match="event is required"):
+        loaded(landing, warehouse, "intel", {"report": {"uuid": "u"}})
+    assert not warehouse.table("intel").exists()
+
+
 def test_instants_become_their_utc_clock_time(any_session):
     batch = any_session.createDataFrame([(utc("2024-11-03T04:30:00.5"), 1)], "t timestamp, n int")
     assert bag(reshape.scalars_to_string(batch, keep=["n"])) == bag([("2024-11-03 04:30:00.5", 1)])
@@ -118,9 +124,14 @@ def test_tags_of_any_type_become_a_list_of_strings(spark, value, data_type, tags
     assert (pinned.dtypes, column(pinned, "cveTags")) == ([("cveTags", "array<string>")], [tags])
 
 
-@pytest.mark.parametrize("table_name", FEED_RULES)
-@pytest.mark.parametrize("dataset", ["scan_records", "event_envelopes"])
-def test_no_rule_adds_or_drops_rows_whatever_it_is_given(spark, awkward_data, dataset, table_name):
+@pytest.mark.parametrize(
+    ("dataset", "table_name"),
+    [
+        *(("event_envelopes", name) for name in FEED_RULES),
+        *(("scan_records", name) for name in ("scanner", "services", "vulns")),
+    ],
+)
+def test_no_rule_adds_or_drops_rows_whatever_it_accepts(spark, awkward_data, dataset, table_name):
     cleaned = apply_feed_rule(spark, awkward_data, dataset, table_name)
     assert len(cleaned.collect()) == read_dataset(spark, awkward_data, dataset).count()
 

@@ -22,6 +22,7 @@ def evolved(table, batch, **options):
         ("m map<string,float>", "m map<string,double>", "m map<string,double>"),
         ("a double, b bigint", "a bigint, b int", "a double, b bigint"),
         ("a decimal(5,2)", "a decimal(9,2)", "a decimal(9,2)"),
+        ("a bigint, b decimal(38,18)", "a double, b bigint", "a decimal(38,18), b decimal(38,18)"),
         ("a date", "a void, b void", "a date, b string"),
     ],
 )
@@ -31,8 +32,8 @@ def test_a_table_grows_to_take_a_batch(table, batch, merged):
 
 def test_every_conflict_is_reported_with_both_types():
     with pytest.raises(SchemaConflict) as refusal:
-        evolved("z bigint, r struct<a:int>, ok int", "z double, r struct<a:string>, ok int")
-    assert refusal.value.conflicts == [(("r", "a"), "int", "string"), (("z",), "bigint", "double")]
+        evolved("z bigint, r struct<a:int>, ok int", "z date, r struct<a:string>, ok int")
+    assert refusal.value.conflicts == [(("r", "a"), "int", "string"), (("z",), "bigint", "date")]
     assert refusal.value.columns == ["r", "z"]
 
 

@@ -8,8 +8,7 @@ from landfall import InvalidSettings, follow_feed
 from landfall.datasets import SCHEMAS
 from landfall.sources.readers import stream_feed
 from landfall.streaming import views
-from landfall.streaming.ingest import batch_loader, load_distinct
-from landfall.streaming.runner import run_into
+from landfall.streaming.ingest import load_distinct
 from tests.helpers import Landing, bag, column, stored_files, utc
 
 SAT, SUN = date(2024, 12, 7), date(2024, 12, 8)
@@ -46,7 +45,7 @@ def test_each_file_is_loaded_once_however_late_it_lands(landing, table, checkpoi
     for passed_over in ("b.jsonl", "_part=1.json"):
         landing.put_lines(f"feed/2024/11/23/{passed_over}", {"id": 9})
     follow_feed(feed, table, checkpoint, loaded_at=SAT)
-    late = landing.put_lines("feed/2020/01/01/late.json", {"id": 2})
+    late = landing.put_lines("feed/2020/01/01/_retry/late.json", {"id": 2})
     os.utime(late, (0, utc("2020-01-01").timestamp()))
     follow_feed(feed, table, checkpoint, loaded_at=SUN)
     files = stored_files(table)
@@ -80,19 +79,20 @@ def test_a_stream_needs_a_declared_schema(spark, landing):
 
 
 @pytest.mark.parametrize("fatal_batch", [0, 2])
-def test_a_crash_after_a_write_doubles_nothing(spark, landing, table, checkpoint, fatal_batch):
+def test_a_crash_after_a_write_doubles_nothing(monkeypatch, landing, table, checkpoint, fatal_batch):
     for number in range(3):
         landing.put_lines(f"feed/{number}.json", {"id": number})
     feed = landing.feed(schema="id int")
 
-    def write_and_die(batch, origin):
-        written = batch_loader(table)(batch, origin)
+    def write_and_die(batch, mode, origin, write=table.write):
+        written = write(batch, mode, origin)
         if origin.position.batch_id == fatal_batch:
             raise RuntimeError("a crash made up for the test")
         return written
 
-    with pytest.raises(StreamingQueryException, match="made up"):
-        run_into(table, stream_feed(spark, feed, batch_bytes=1), write_and_die, checkpoint)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(table, "write", write_and_die)
+        follow_feed(feed, table, checkpoint, batch_bytes=1)
     assert len(follow_feed(feed, table, checkpoint, batch_bytes=1)) == 2 - fatal_batch
 
     assert column(table.read(), "id") == [0, 1, 2]
@@ -145,6 +145,19 @@ def test_a_late_record_never_replaces_a_newer_label(arrivals, table, checkpoint)
     )
 
 
+def test_state_grows_by_what_a_batch_brings_until_it_has_doubled(
+    monkeypatch, arrivals, table, checkpoint
+):
+    monkeypatch.setattr("landfall.tables.merge._LEAST_APPENDS_PER_FOLD", 1)
+    instalments = ([{"ip": ip, "seen_at": "2024-12-01"} for ip in ips] for ips in ("abc", "aa", "ab"))
+    for records in arrivals("scan_records", *instalments):
+        views.track_scanners(records, table, checkpoint)
+    assert bag(table.history().select("sequence", "operation", "added_records")) == bag(
+        [(1, "create", 3), (2, "append", 1), (3, "append", 2), (4, "overwrite", 3)]
+    )
+    assert column(views.scanner_state(table), "records") == [1, 2, 4]
+
+
 def test_late_hits_correct_past_hours(arrivals, table, checkpoint):
     first = [{"hit_at": "2024-12-07T09:59:59"}, {"hit_at": "2024-12-08T00:00:00"}, {}]
     late = [{"hit_at": "2024-12-07T09:00:00", "family": "unknown", "bytes_in": 4}]

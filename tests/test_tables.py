@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall import ConcurrentCommit, ForeignTable, InvalidSettings, ParquetTable, SchemaConflict
+from landfall.intel.vulnerabilities import merge_revisions
 from landfall.monitoring.commits import newest_commits
 from landfall.tables.catalog import CatalogEntry
 from landfall.tables.maintenance import compact, remove_repeats
-from landfall.tables.merge import append_unseen, upsert
+from landfall.tables.merge import append_unseen, bucket_field, upsert
 from tests.helpers import bag, column, session_settings, stored_files, utc
 
 MON, TUE, WED = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
@@ -170,12 +171,40 @@ def test_a_catalog_outage_after_the_commit_does_not_fail_the_load(monkeypatch, t
     assert column(table.read(), "id") == [1]
 
 
+@pytest.mark.parametrize(
+    ("step", "published", "visible"), [("add_partitions", False, [1]), ("retire_partitions", True, [2])]
+)
+def test_a_failed_overwrite_is_retried_or_leaves_the_old_rows(
+    spark, monkeypatch, table, ids, step, published, visible
+):
+    table.write(ids(MON, 1))
+    with monkeypatch.context() as patch:
+        patch.delattr(CatalogEntry, step)
+        assert table.write(ids(MON, 2), "overwrite").published == published
+    assert column(spark.table(table.name), "id") == visible
+    assert column(table.read(), "id") == [2]
+
+
+def test_one_call_makes_a_namespace_known_to_a_new_session(spark, warehouse, ids):
+    warehouse.table("a", "day").write(ids(MON, 1))
+    warehouse.table("b", "id").write(ids(MON, 2))
+    warehouse.table("uncommitted", "day").stage(ids(MON, 3))
+    names = [warehouse.full_name(name) for name in "ab"]
+    for name in names:
+        spark.sql(f"DROP TABLE {name}")
+    assert warehouse.register() == names
+    assert [column(spark.table(name), "id") for name in names] == [[1], [2]]
+
+
 def test_stray_files_in_the_history_are_ignored(table, ids):
     table.write(ids(MON, 1))
     (commit,) = [path for path in stored_files(table) if path.match("commits/*.json")]
     commit.with_name("notes.txt").write_text("Made up for the test.")
-    table.write(ids(MON, 2))
+    commit.with_stem(f"{commit.stem} (copy)").write_text(commit.read_text())
+    restarted(table).write(ids(MON, 2))
     assert column(table.history(), "sequence") == [1, 2]
+    commit.unlink()
+    assert restarted(table).open().sequence == 2
 
 
 def test_the_slower_of_two_writers_is_refused(warehouse, table, ids):
@@ -222,6 +251,23 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, ids):
     assert bag(table.read()) == bag([(1, 2, MON), (1, 1, TUE), (2, 2, TUE), (3, 1, TUE)])
 
 
+def test_a_merge_rewrites_only_the_buckets_in_which_a_row_changes(spark, warehouse):
+    def revisions(newer):
+        rows = [(f"V-{n}", TUE if n == newer else MON, "f", n) for n in range(40)]
+        return spark.createDataFrame(rows, ["id", "last_modified", "file_path", "line_no"])
+
+    table = warehouse.table("t", bucket_field(8))
+    merge_revisions(table, revisions(None))
+    merge_revisions(table, revisions(3))
+    assert sorted(map(len, column(table.history(), "partitions"))) == [1, 8]
+    files = stored_files(table)
+    assert merge_revisions(table, revisions(None)) is None
+    assert stored_files(table) == files
+    assert column(table.read(), "last_modified") == [MON] * 39 + [TUE]
+    with pytest.raises(InvalidSettings):
+        merge_revisions(warehouse.table("t", bucket_field(4)), revisions(5))
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_rows_are_recognised_with_nulls_or_wider_types(spark, table, monkeypatch, broadcast_limit):
     monkeypatch.setattr("landfall.tables.merge._BROADCAST_SIGNATURES", broadcast_limit)
