@@ -5,8 +5,9 @@ documents are first dealt to *cells*, in a way that no similar pair can escape:
 
 1. Shingles are put in one order, rare ones first. Two similar sets must then share several of
    their first shingles, which are called their *keys*.
-2. A key that several documents hold names the cell of the first of them. A document goes to the
-   cells of its keys; most go nowhere. A large cell is cut into tiles, which meet two at a time.
+2. A key that several documents of about the same size hold names the cell of the first of them. A
+   document goes to the cells of its keys; most go nowhere. A large cell is cut into tiles, which
+   meet two at a time.
 3. In each cell, R-trees find the pairs whose overlap bound is high enough, and those are verified
    on their whole sets. A pair that meets in several cells counts in the first.
 
@@ -112,7 +113,7 @@ def _labelled_texts(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
         return _link_tiles(tile.sort_by("node"), settings)
 
     summaries = (
-        _deal(texts, _routes(_cells(keyed), classes, settings))
+        _deal(texts, _routes(_cells(keyed, settings), classes, settings))
         .groupBy("cell", "low_tile", "high_tile")
         .applyInArrow(link, LINK_SUMMARY)
     )
@@ -175,21 +176,25 @@ def _with_keys(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     return map_batches(texts, describe, schema)
 
 
-def _cells(keyed: DataFrame) -> DataFrame:
+def _cells(keyed: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The stored pairs of `node` and `cell`. Any two similar nodes have a cell in common."""
-    keys = keyed.select("node", "least_shared", F.explode("keys").alias("key"))
+    keys = keyed.select("node", "n_shingles", "least_shared", F.explode("keys").alias("key"))
     shared = store(keys.groupBy("key").count().where(F.col("count") > 1).select("key"), "keys")
     # Only the first key common to a pair is needed, and `least_shared - 1` more come after it.
     needed = F.greatest(F.count("*") - F.col("least_shared") + 1, F.lit(0))
+    # A pair meets in the size band of its smaller set, so an anthology never meets its parts.
+    size = F.col("n_shingles")
+    bands = F.sequence(F.floor(F.log2(size * settings.percent / 100)), F.floor(F.log2(size)))
     useful = store(
         sparse_join(keys, shared, "key")
-        .groupBy("node", "least_shared")
+        .groupBy("node", "n_shingles", "least_shared")
         .agg(F.slice(F.sort_array(F.collect_list("key")), 1, needed).alias("keys"))
-        .select("node", F.explode("keys").alias("key")),
+        .select("node", "keys", F.explode(bands).alias("band"))
+        .select("node", "band", F.explode("keys").alias("key")),
         "keys",
     )
-    named = useful.groupBy("key").agg(F.min("node").alias("cell"), F.count("*").alias("holders"))
-    members = lookup_join(useful, named.where(F.col("holders") > 1), ["key"])
+    named = useful.groupBy("key", "band").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
+    members = lookup_join(useful, named.where(F.col("n") > 1), ["key", "band"])
     return store(members.select("node", "cell").distinct(), "cells")
 
 

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landfall import InvalidSettings
+from landfall.llm import jaccard
 from landfall.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_groups
 from landfall.llm.rtree import CountVectorTree
 from tests.helpers import bag
@@ -57,6 +58,14 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert bag(kept.select("doc_id", "text")) == bag([exactly[1], *just_below, without_ids[0], *odd])
 
 
+def test_an_anthology_is_not_sent_to_each_of_its_parts(spark, monkeypatch):
+    dealt, deal = [], jaccard._deal
+    monkeypatch.setattr(jaccard, "_deal", lambda *given: dealt.append(deal(*given)) or dealt[0])
+    parts = [prose(n, 100) for n in range(300)]
+    found = jaccard_groups(documents(spark, enumerate([*parts, " ".join(parts)])))
+    assert found.where("n_links > 0").isEmpty() and dealt[0].isEmpty()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_groups(documents(spark, [])).isEmpty()
 
