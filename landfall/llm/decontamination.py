@@ -25,6 +25,7 @@ from landfall.workspace import store
 
 _FILTER_WORD_BITS = 20
 _SLICE_BYTES = 1 << 19
+_KEY = ["templated", "width", "hash"]
 _WINDOWS = """
     digest binary, templated boolean, width int, hash bigint, position bigint,
     first_token bigint, end_token bigint, n_tokens bigint,
@@ -89,9 +90,8 @@ def _texts(rows: DataFrame) -> DataFrame:
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """One stored row for the `digest` of each contaminated text."""
     items = _item_windows(_texts(benchmark).distinct(), settings)
-    key = ["templated", "width", "hash"]
-    wanted = items.select(*key, F.struct(*items.drop(*key).columns).alias("item"))
-    matches = _coverage(_document_windows(_texts(docs), items, settings).join(wanted, key))
+    wanted = items.select(*_KEY, F.struct(*items.drop(*_KEY).columns).alias("item"))
+    matches = _coverage(_document_windows(_texts(docs), items, settings).join(wanted, _KEY))
     share = F.col("tokens") / F.col("n_tokens")
     leaked = matches.where((F.col("tokens") >= settings.min_tokens) | (share >= settings.min_share))
     ids = benchmark.select(digest("text").alias("item_digest"), "item_id").distinct()
@@ -111,9 +111,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
 def _coverage(hits: DataFrame) -> DataFrame:
     """Per text and item, how many of the item's tokens lie in consistent alignments."""
 
-    def union(sets: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(sets)))
-
     def fillers(side: str) -> Column:
         return F.size(F.array_distinct(F.transform("swaps", lambda s: F.struct(s.slot, s[side]))))
 
@@ -127,21 +124,33 @@ def _coverage(hits: DataFrame) -> DataFrame:
         "templated",
         (F.col("position") - F.col("item.position")).alias("shift"),
     ).agg(
-        union(F.sequence("item.first_token", F.col("item.end_token") - 1)).alias("tokens"),
-        union(F.filter(swaps, lambda swap: swap.slot >= Slot.NAME.value)).alias("swaps"),
+        _union(F.col("item.tokens")).alias("tokens"),
+        _union(F.filter(swaps, lambda swap: swap.slot >= Slot.NAME.value)).alias("swaps"),
     )
     one_to_one = (fillers("old") == F.size("swaps")) & (fillers("new") == F.size("swaps"))
     return (
         alignments.where(one_to_one)
         .groupBy("digest", "item_digest", "n_tokens")
         .agg(
-            F.size(union(F.col("tokens"))).alias("tokens"),
-            F.size(union(F.when(~F.col("templated"), F.col("tokens")))).alias("literal_tokens"),
+            F.size(_union(F.col("tokens"))).alias("tokens"),
+            F.size(_union(F.when(~F.col("templated"), F.col("tokens")))).alias("literal_tokens"),
         )
     )
 
 
+def _union(sets: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(sets)))
+
+
+def _once_per_text(windows: DataFrame, *more: Column) -> DataFrame:
+    """A window that recurs counts where it comes first, so that repeats cannot multiply the join."""
+    same = windows.groupBy("digest", "n_tokens", *_KEY, "slots", "values")
+    return same.agg(F.min("position").alias("position"), *more)
+
+
 def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The stored windows of all items, each with the `tokens` that it covers."""
+
     def windows(batch: pa.RecordBatch) -> Iterator[list]:
         for digests, templated, reading in _readings(batch):
             own_width = np.minimum(np.diff(reading.bounds), settings.width)
@@ -151,7 +160,8 @@ def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
                 starts = np.flatnonzero(own_width[: len(hashes)] == width)
                 yield _window_rows(digests, templated, reading, width, hashes, starts, settings)
 
-    return store(map_batches(items, windows, _WINDOWS), "windows")
+    tokens = _union(F.sequence("first_token", F.col("end_token") - 1)).alias("tokens")
+    return store(_once_per_text(map_batches(items, windows, _WINDOWS), tokens), "windows")
 
 
 def _document_windows(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -175,7 +185,7 @@ def _document_windows(texts: DataFrame, items: DataFrame, settings: LeakSettings
                 starts = np.flatnonzero(bloom.value[word] & mask == mask)
                 yield _window_rows(digests, templated, reading, width, hashes, starts, settings)
 
-    return map_batches(texts, windows, _WINDOWS)
+    return _once_per_text(map_batches(texts, windows, _WINDOWS))
 
 
 def _filter_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -72,6 +72,12 @@ def test_only_contaminated_rows_are_dropped_however_long_they_are(spark):
     assert bag(kept.select("doc_id", "text")) == bag([*halves, *ODD_ROWS])
 
 
+def test_texts_that_repeat_one_phrase_do_not_multiply_the_join(spark):
+    chant = "over and over " * 30_000
+    found = find_leaks(documents(spark, [(1, chant)]), benchmark(spark, [(7, chant)]))
+    assert bag(found) == bag([(1, True, [7], 1.0, "literal")])
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), ([(1, PLAIN)], []), ([(1, "")], ITEMS)])
 def test_empty_input_leaks_nothing(spark, rows, items):
     found = find_leaks(documents(spark, rows), benchmark(spark, items))
