@@ -100,11 +100,14 @@ def mix_sources(
     starts = stretches.select(
         "source", "stretch", _before("size", ["source"], ["stretch"]).alias("stretch_offset")
     )
-    placed = lookup_join(rows, lookup_join(starts, sources, ["source"]), ["source", "stretch"])
-    # Partitioning by the same struct as the join saves a second shuffle of the rows.
-    within = _before("size", ["place"], ["draw", "row.doc_id", "size"])
+    # With one key that is never null, the join and the window need only one shuffle of the rows.
+    place = F.concat_ws(":", "stretch", "source")
+    places = lookup_join(starts, sources, ["source"]).withColumn("place", place)
+    within = _before("size", ["place"], ["draw", "tie"])
     shares = (
-        placed.withColumn("place", F.struct("source", "stretch"))
+        rows.withColumn("place", place)
+        .join(places.drop("source", "stretch"), "place")
+        .withColumn("tie", F.xxhash64(F.to_json("row")))
         .withColumn("offset", F.col("stretch_offset") + within)
         .select("row", "size", "source_size", "target", "offset", _taken().alias("taken"))
     )
