@@ -140,7 +140,7 @@ def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
     passes, finished = _Passes(spark), new_folder(spark, "walk")
     for reach in count():
         routes, improved = passes.save(routes, arrives & F.col("fresh"))
-        leaving = routes.where(F.col("done") if improved else arrives).select("node", "goal", "hops")
+        leaving = routes.where("done" if improved else arrives).select("node", "goal", "hops")
         leaving.write.parquet(finished, "append")
         if not improved:
             return spark.read.schema(leaving.schema).parquet(storage.escape_glob(finished))

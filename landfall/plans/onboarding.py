@@ -19,7 +19,7 @@ from landfall.functions import paths
 from landfall.functions.json_text import is_json
 from landfall.operators.stamping import load_stamp, stamp
 from landfall.plans.concurrency import DEFAULT_CONCURRENCY, run_each
-from landfall.schemas import union_evolved
+from landfall.schemas import column_list, union_evolved
 from landfall.sources.balance import packing_by_size
 from landfall.sources.feed import FILE_TYPES, Feed
 from landfall.sources.formats import TEXT_COLUMN, load_bodies, load_lines
@@ -36,7 +36,7 @@ logger = logging.getLogger(__name__)
 
 _KNOWN_SUFFIX = rf"({'|'.join(map(re.escape, FILE_TYPES))})\z"
 _UNKNOWN_ROW_TAG = "row"
-_WHOLE_RECORD = r"(?s)^﻿?(\{.*\}|\[.*\])\s*\z"
+_WHOLE_RECORD = r"(?s)^\x{FEFF}?(\{.*\}|\[.*\])\s*\z"
 _REPORT_COLUMNS = """
     table_name string, feed string, file_type string, json_multiline boolean, xml_row_tag string,
     files bigint, records bigint, position int, column_name string, column_type string,
@@ -46,7 +46,8 @@ _REPORT_COLUMNS = """
 
 def discover_feeds(listing: DataFrame, landing: str, start: str) -> list[Feed]:
     """One feed per top-level folder and supported file type with listed files from `start` on."""
-    recent = data_files(listing).where(paths.file_period("file_path") >= paths.require_period(start))
+    first = paths.require_period(start)
+    recent = data_files(listing).where(paths.file_period("file_path") >= first)
     file_type = F.regexp_substr("file_path", F.lit(_KNOWN_SUFFIX))
     found = recent.select(paths.feed_of("file_path").alias("feed"), file_type.alias("file_type"))
     return [
@@ -156,7 +157,8 @@ def onboard_feeds(
         except Exception as error:
             logger.exception("%s: onboarding failed", name)
             rows = [{"problem": str(error)}]
-        return [{"table_name": name, "feed": feed.name, "file_type": feed.file_type} | r for r in rows]
+        subject = {"table_name": name, "feed": feed.name, "file_type": feed.file_type}
+        return [subject | row for row in rows]
 
     tables = run_each(spark, attempt, feeds, concurrency)
     return spark.createDataFrame([row for rows in tables for row in rows], _REPORT_COLUMNS)
@@ -180,6 +182,6 @@ def _onboard(
         "records": written.records,
     }
     return [
-        load | {"position": position, "column_name": f.name, "column_type": f.dataType.simpleString()}
-        for position, f in enumerate(table.schema(), start=1)
+        load | {"position": position, "column_name": column["name"], "column_type": column["type"]}
+        for position, column in enumerate(column_list(table.schema()), start=1)
     ]

@@ -49,12 +49,15 @@ def read_feed(
     def read(alike: Selection) -> DataFrame:
         schema = _declared_schema(feed) if feed.schema else _found_schema(spark, feed, alike, hints)
         rows = _scan(spark.read, feed, alike, schema)
-        return rows.withColumn(path_column, source_file(rows, feed.landing)) if path_column else rows
+        if path_column:
+            return rows.withColumn(path_column, source_file(rows, feed.landing))
+        return rows
 
     groups = [replace(selection, locations=own, by_header=[own]) for own in selection.by_header]
     with default_setting(spark, LISTING_TASKS_SETTING, parallelism(spark)):
         records = union_evolved(list(map(read, groups if len(groups) > 1 else [selection])))
-    if balance.has_oversized_file(spark, feed, selection) or balance.is_swarm(spark, feed, selection):
+    oversized = balance.has_oversized_file(spark, feed, selection)
+    if oversized or balance.is_swarm(spark, feed, selection):
         return records.repartition(balance.even_tasks(spark, feed, selection))
     return records
 

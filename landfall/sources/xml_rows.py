@@ -27,8 +27,9 @@ def row_texts(manifest: DataFrame, feed: Feed) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = Store(root)
         paths = (path for batch in batches for path in batch["file_path"].to_pylist())
-        for rows in batched((r for path in paths for r in _rows(store, path, feed)), _ROWS_PER_BATCH):
-            yield pa.record_batch({"text": list(rows)})
+        rows = (row for path in paths for row in _rows(store, path, feed))
+        for group in batched(rows, _ROWS_PER_BATCH):
+            yield pa.record_batch({"text": list(group)})
 
     files = manifest.select("file_path").repartition(parallelism(spark), "file_path")
     return files.mapInArrow(read, "text string")

@@ -55,7 +55,7 @@ def follow_feed(
     require_schema(feed)
     load = batch_loader(table, grain=grain, loaded_at=loaded_at, rules=rules)
     if storage.exists(table.spark, f"{checkpoint}/offsets"):
-        raise InvalidSettings(f"{checkpoint} is another stream's, whose files would be loaded again")
+        raise InvalidSettings(f"{checkpoint} is another stream's; its files would be loaded again")
 
     def write(files: DataFrame, origin: Origin) -> Written | None:
         records = read_arrivals(files, feed)

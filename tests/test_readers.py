@@ -189,7 +189,8 @@ def test_xml_is_inferred_alike_however_much_is_read_at_once(spark, landing, monk
     landing.put(f"{DAY}/cut.xml", "<r><i><only>a &lt; b</only></i><i><a>")
     rows = read(spark, landing.feed("xml", row_tag="i"))
     assert rows.schema == as_struct("_corrupt_record string, a double, only string")
-    assert bag(rows.select("a", "only").dropna("all")) == bag([(1, None), (1.5, None), (None, "a < b")])
+    whole = rows.select("a", "only").dropna("all")
+    assert bag(whole) == bag([(1, None), (1.5, None), (None, "a < b")])
 
 
 @either_name

@@ -79,7 +79,9 @@ def test_a_stream_needs_a_declared_schema(spark, landing):
 
 
 @pytest.mark.parametrize("fatal_batch", [0, 2])
-def test_a_crash_after_a_write_doubles_nothing(monkeypatch, landing, table, checkpoint, fatal_batch):
+def test_a_crash_after_a_write_doubles_nothing(
+    monkeypatch, landing, table, checkpoint, fatal_batch
+):
     for number in range(3):
         landing.put_lines(f"feed/{number}.json", {"id": number})
     feed = landing.feed(schema="id int")
@@ -149,8 +151,8 @@ def test_state_grows_by_what_a_batch_brings_until_it_has_doubled(
     monkeypatch, arrivals, table, checkpoint
 ):
     monkeypatch.setattr("landfall.tables.merge._LEAST_APPENDS_PER_FOLD", 1)
-    instalments = ([{"ip": ip, "seen_at": "2024-12-01"} for ip in ips] for ips in ("abc", "aa", "ab"))
-    for records in arrivals("scan_records", *instalments):
+    batches = ([{"ip": ip, "seen_at": "2024-12-01"} for ip in ips] for ips in ("abc", "aa", "ab"))
+    for records in arrivals("scan_records", *batches):
         views.track_scanners(records, table, checkpoint)
     assert bag(table.history().select("sequence", "operation", "added_records")) == bag(
         [(1, "create", 3), (2, "append", 1), (3, "append", 2), (4, "overwrite", 3)]

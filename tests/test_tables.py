@@ -172,7 +172,8 @@ def test_a_catalog_outage_after_the_commit_does_not_fail_the_load(monkeypatch, t
 
 
 @pytest.mark.parametrize(
-    ("step", "published", "visible"), [("add_partitions", False, [1]), ("retire_partitions", True, [2])]
+    ("step", "published", "visible"),
+    [("add_partitions", False, [1]), ("retire_partitions", True, [2])],
 )
 def test_a_failed_overwrite_is_retried_or_leaves_the_old_rows(
     spark, monkeypatch, table, ids, step, published, visible
