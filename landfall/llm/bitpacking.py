@@ -58,7 +58,7 @@ def unpack(content: bytes, bits: int) -> np.ndarray:
 def write_packed(
     sink: pa.NativeFile, blocks: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], bits: int
 ) -> tuple[int, int]:
-    """Write blocks of (document ids, their lengths, all their tokens); count documents and tokens."""
+    """Write blocks of (document ids, lengths, tokens), and count the documents and tokens."""
     places, documents, token, byte = [], [], 0, 0
     for doc_ids, lengths, ids in blocks:
         entries = np.empty(len(lengths), _DOCUMENT)

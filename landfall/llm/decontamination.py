@@ -115,7 +115,9 @@ def _coverage(hits: DataFrame) -> DataFrame:
         return F.size(F.array_distinct(F.transform("swaps", lambda s: F.struct(s.slot, s[side]))))
 
     swaps = F.arrays_zip(
-        F.col("slots").alias("slot"), F.col("item.values").alias("old"), F.col("values").alias("new")
+        F.col("slots").alias("slot"),
+        F.col("item.values").alias("old"),
+        F.col("values").alias("new"),
     )
     alignments = hits.groupBy(
         "digest",
@@ -143,7 +145,7 @@ def _union(sets: Column) -> Column:
 
 
 def _once_per_text(windows: DataFrame, *more: Column) -> DataFrame:
-    """A window that recurs counts where it comes first, so that repeats cannot multiply the join."""
+    """A recurring window counts where it comes first, so that it cannot multiply the join."""
     same = windows.groupBy("digest", "n_tokens", *_KEY, "slots", "values")
     return same.agg(F.min("position").alias("position"), *more)
 

@@ -57,7 +57,8 @@ def embedding_groups(vectors: DataFrame, settings: IndexSettings = IndexSettings
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths. Repeated rows link with each other, and a shared
-    id links nothing. Null ids are passed over in choosing `component_id`. Other columns are ignored.
+    id links nothing. Null ids are passed over in choosing `component_id`. Other columns are
+    ignored.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     rows = vectors.select(

@@ -12,7 +12,8 @@ from landfall.errors import InvalidSettings
 from landfall.llm import arrays
 
 _MEMORY_BYTES = 96 << 20
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 4096
+_WORDS_PER_TEXT = 64
 _SEPARATOR = "\x01"
 _SAMPLE = " It's  one\tof THE\n\n3 (odd) cafés. "
 
@@ -52,7 +53,8 @@ class WordEncoder(TextEncoder):
         self._separator, _ = self._encode_each([_SEPARATOR])
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        if not np.array_equal(self._encode_each(_SAMPLE.split())[0], self._encode_each([_SAMPLE])[0]):
+        (whole, _), (by_word, _) = self._encode_each([_SAMPLE]), self._encode_each(_SAMPLE.split())
+        if not np.array_equal(whole, by_word):
             raise InvalidSettings("this tokenizer keeps white space, so it cannot go word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,16 +71,17 @@ class WordEncoder(TextEncoder):
         return by_word.flatten().to_numpy(), np.diff(by_word.offsets.to_numpy()[words.bounds])
 
     def _encode_words(self, column: pa.Array) -> pa.ListArray:
-        """Many words go into one call, and are told apart again by the id of a separator."""
-        words, gap = column.to_numpy(zero_copy_only=False).tolist(), f" {_SEPARATOR} "
-        encoded = [self._ids[:0]]
-        for some in (words[part] for part in arrays.steps(len(words), 64 * _WORDS_PER_CALL)):
-            calls = [gap.join([*some[part], ""]) for part in arrays.steps(len(some), _WORDS_PER_CALL)]
-            ids, _ = self._encode_each(calls)
-            ends = np.flatnonzero(np.isin(ids, self._separator))
-            if len(ends) == len(some):
-                ids, lengths = np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-            else:
-                ids, lengths = self._encode_each(some)
-            encoded.append(arrays.lists(ids, arrays.offsets(lengths)))
-        return pa.concat_arrays(encoded)
+        words = column.to_numpy(zero_copy_only=False).tolist()
+        parts = arrays.steps(len(words), _WORDS_PER_CALL)
+        return pa.concat_arrays([self._ids[:0], *(self._encode_joined(words[p]) for p in parts)])
+
+    def _encode_joined(self, words: list[str]) -> pa.ListArray:
+        """Words are joined into texts and told apart again by a separator, unless one holds it."""
+        parts = arrays.steps(len(words), _WORDS_PER_TEXT)
+        ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*words[part], ""]) for part in parts])
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(ends) == len(words):
+            ids, lengths = np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        else:
+            ids, lengths = self._encode_each(words)
+        return arrays.lists(ids, arrays.offsets(lengths))

@@ -10,7 +10,9 @@ JACCARD_GROUPS = r"""
     ), shingles AS (
         SELECT DISTINCT doc_id, unnest(list_transform(
             range(1, greatest(len(words) - 3, 2)),
-            lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])
+            lambda i: concat_ws(
+                ' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4]
+            )
         )) AS shingle
         FROM split WHERE len(words) > 0
     ), sizes AS (

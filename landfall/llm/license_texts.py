@@ -4,6 +4,7 @@ Long licences are known by their standard notices. Add their full texts with `re
 """
 
 from collections.abc import Iterator
+from itertools import product
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -112,6 +113,14 @@ GRANTS = (
     "This work is licensed under",
     "This project is licensed under",
 )
+_COMMONS_SPELLINGS = ("{stem} {n}", "{title} {n}", "{title} {n} International")
+_SOFTWARE_SPELLINGS = (
+    "{stem} {n}",
+    "{stem} v{n}",
+    "{title} {n}",
+    "{title} v{n}",
+    "{title}, version {n}",
+)
 NO_LICENSE = "LicenseRef-All-Rights-Reserved"
 
 
@@ -129,11 +138,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
 def _names() -> Iterator[tuple[str, str]]:
     yield from ((identifier, identifier) for identifier in TEXTS)
     for stem, title, versions in FAMILIES:
-        for version in versions:
+        spellings = _COMMONS_SPELLINGS if stem.startswith("CC") else _SOFTWARE_SPELLINGS
+        for version, spelling in product(versions, spellings):
             for number in dict.fromkeys([version, version.removesuffix(".0")]):
-                names = [f"{stem} {number}", f"{title} {number}"]
-                if stem.startswith("CC"):
-                    names += [f"{title} {number} International"]
-                else:
-                    names += [f"{stem} v{number}", f"{title} v{number}", f"{title}, version {number}"]
-                yield from ((f"{stem}-{version}", name) for name in names)
+                yield f"{stem}-{version}", spelling.format(stem=stem, title=title, n=number)

@@ -56,7 +56,7 @@ def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """For each row of (`doc_id`, `text`): `doc_id`, its sorted `licenses`, and their widest `scope`.
+    """For each row of (`doc_id`, `text`): its id, its sorted `licenses` and their widest `scope`.
 
     The entire `document` is looked up, and so is each entire `paragraph` and `line`, which finds
     notices inside other text. Without a match, as for null and empty texts, the list is empty and
@@ -77,18 +77,18 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         _units(docs)
         .join(lookup, "unit_digest")
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_set("license")).alias("licenses"), F.min("scope").alias("scope"))
+        .agg(F.collect_set("license").alias("licenses"), F.min("scope").alias("scope"))
     )
     rows = docs.select("doc_id", digest("text").alias("digest"))
     return lookup_join(rows, found, ["digest"], "left").select(
         "doc_id",
-        F.coalesce("licenses", F.array()).alias("licenses"),
+        F.coalesce(F.sort_array("licenses"), F.array()).alias("licenses"),
         F.get(F.array(*map(F.lit, _SCOPES)), "scope").alias("scope"),
     )
 
 
 def canonical_lines(text: ColumnOrName) -> Column:
-    """Only the letters, digits and line ends of a text, without copyright lines and list markers."""
+    """The letters, digits and line ends of a text, without copyright lines and list markers."""
     lines = F.concat(F.lit("\n"), F.lower(readable(text)))
     spelled_out = F.replace(F.regexp_replace(lines, _NOISE, "\n"), F.lit("&"), F.lit("and"))
     return F.regexp_replace(F.replace(spelled_out, F.lit(" ")), r"[^a-z\n\p{L}\p{N}]+", "")

@@ -37,11 +37,14 @@ _LEAST_SPREAD = 0.02
 _FURTHEST_DEVIATION = 5.0
 _SCORE_BINS = np.linspace(-0.5, 1.5, 2001)
 _ROWS_AT_ONCE = 2048
+_SLICE_BYTES = 1 << 19
+# The other bits of a 64-bit key number the texts of one slice.
+_NGRAM_BITS = 43
 
 
 def document_statistics(text: ColumnOrName) -> Column:
     """The `STATISTICS` of a whole text, as an array. Null counts as empty."""
-    return map_texts(text, _statistics, "array<double>", 1 << 19)
+    return map_texts(text, _statistics, "array<double>", _SLICE_BYTES)
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
@@ -67,15 +70,17 @@ def _statistics(texts: pa.Array) -> pa.Array:
         share_of_words(~arrays.changes(words.indices) & ~arrays.changes(text_of_word)),
         *(_repeats(words, text_of_word, width) / (count + 1) for width in (1, 3)),
     ]
-    return arrays.lists(np.column_stack(columns).ravel(), np.arange(len(texts) + 1) * len(STATISTICS))
+    bounds = np.arange(len(texts) + 1) * len(STATISTICS)
+    return arrays.lists(np.column_stack(columns).ravel(), bounds)
 
 
 def _repeats(words: Words, text_of_word: np.ndarray, width: int) -> np.ndarray:
     """How many of each text's word n-grams have occurred in it before."""
     hashes = arrays.window_hashes(words.indices.astype(np.uint64), width)
     owner = text_of_word[: len(hashes)]
-    keys = np.sort((owner << 43 | (hashes >> 21).view(np.int64))[owner == text_of_word[width - 1 :]])
-    return np.bincount(keys[~arrays.changes(keys)] >> 43, minlength=len(words.bounds) - 1)
+    keys = owner << _NGRAM_BITS | (hashes >> 64 - _NGRAM_BITS).view(np.int64)
+    keys = np.sort(keys[owner == text_of_word[width - 1 :]])
+    return np.bincount(keys[~arrays.changes(keys)] >> _NGRAM_BITS, minlength=len(words.bounds) - 1)
 
 
 def _matrices(statistics: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
@@ -128,29 +133,9 @@ class QualityModel:
         base_rate, centre, spread = _moments(examples)
         drawn = np.random.default_rng(0).standard_normal((len(STATISTICS), frequencies))
         features = FourierFeatures(centre, np.maximum(spread, _LEAST_SPREAD), drawn / bandwidth)
-
-        def mapped(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for part, statistics in _matrices(batch["statistics"]):
-                yield features(statistics), batch["label"][part].to_numpy()
-
-        def add_equations(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for rows, label in mapped(batch):
-                total += rows.T @ np.column_stack([rows, label - base_rate])
-
-        size = 2 * frequencies
-        equations = sum_over_partitions(examples, add_equations, (size, size + 1))
-        inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(size))
-        weights = inverse @ equations[:, -1]
-
-        def add_scores(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for rows, label in mapped(batch):
-                leverage = (rows @ inverse * rows).sum(axis=1)
-                left_out = label - (label - base_rate - rows @ weights) / (1 - leverage)
-                summed = np.column_stack([np.ones(len(label)), left_out, label])
-                np.add.at(total, np.searchsorted(_SCORE_BINS, left_out), summed)
-
-        bins = sum_over_partitions(examples, add_scores, (len(_SCORE_BINS) + 1, 3))
-        return cls(features, weights, base_rate, isotonic_curve(bins[bins[:, 0] > 0]))
+        weights, inverse = _ridge_fit(examples, features, base_rate, ridge)
+        bins = _left_out_scores(examples, features, base_rate, weights, inverse)
+        return cls(features, weights, base_rate, isotonic_curve(bins))
 
     def score(self, statistics: ColumnOrName) -> Column:
         """The probability of label 1, from a column of `document_statistics`."""
@@ -172,6 +157,43 @@ def _moments(examples: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
     return base_rate, np.array(centre), np.array(spread)
 
 
+def _ridge_fit(
+    examples: DataFrame, features: FourierFeatures, base_rate: float, ridge: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights that solve the normal equations, and the inverse of their matrix."""
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for part, statistics in _matrices(batch["statistics"]):
+            rows, label = features(statistics), batch["label"][part].to_numpy()
+            total += rows.T @ np.column_stack([rows, label - base_rate])
+
+    size = 2 * features.frequencies.shape[1]
+    equations = sum_over_partitions(examples, add, (size, size + 1))
+    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(size))
+    return inverse @ equations[:, -1], inverse
+
+
+def _left_out_scores(
+    examples: DataFrame,
+    features: FourierFeatures,
+    base_rate: float,
+    weights: np.ndarray,
+    inverse: np.ndarray,
+) -> np.ndarray:
+    """The bins for `isotonic_curve`, from the score that each row gets from all the others."""
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for part, statistics in _matrices(batch["statistics"]):
+            rows, label = features(statistics), batch["label"][part].to_numpy()
+            leverage = (rows @ inverse * rows).sum(axis=1)
+            score = label - (label - base_rate - rows @ weights) / (1 - leverage)
+            summed = np.column_stack([np.ones(len(label)), score, label])
+            np.add.at(total, np.searchsorted(_SCORE_BINS, score), summed)
+
+    bins = sum_over_partitions(examples, add, (len(_SCORE_BINS) + 1, 3))
+    return bins[bins[:, 0] > 0]
+
+
 def isotonic_curve(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pool adjacent violators among ordered bins of (count, sum of scores, sum of labels).
 

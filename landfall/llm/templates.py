@@ -130,7 +130,8 @@ def _lexicon() -> tuple[pa.Array, np.ndarray, np.ndarray]:
     plain = {Slot.FIXED: COMMON_OPENERS, Slot.NUMBER: NUMBER_WORDS, Slot.PRONOUN: PRONOUNS}
     entries = {word: (slot, None) for slot, words in plain.items() for word in words.split()}
     for dimension, units in enumerate(UNITS.values(), start=1):
-        entries |= {unit + end: (Slot.UNIT, dimension) for unit in units.split() for end in ("", "s")}
+        for unit in units.split():
+            entries[unit] = entries[f"{unit}s"] = (Slot.UNIT, dimension)
     words = pa.array([word.encode("utf-32-le") for word in entries], pa.large_binary())
     slots, dimensions = zip(*entries.values())
     values = [given or hashed for given, hashed in zip(dimensions, arrays.hash_strings(words))]

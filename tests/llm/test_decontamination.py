@@ -28,12 +28,13 @@ ITEMS = [
     (10, ""),
 ]
 VARIED = RACE.format(a="Mary Ann", b="Íker", n="1,200.5", m="twelve", k=9, u="miles", p="her")
+REPRICED = SHOP.format(a="Yuki", n="7.25", m=35, k="forty-two").replace("$", "€")
 CASES = [
     (ITEMS[0][1], [1], "literal"),
     (ITEMS[0][1].upper().replace(" ", " \n "), [1], "literal"),
     (ITEMS[1][1].lower().replace(",", " —"), [2], "literal"),
     (VARIED, [1], "reparameterised"),
-    (SHOP.format(a="Yuki", n="7.25", m=35, k="forty-two").replace("$", "€"), [2], "reparameterised"),
+    (REPRICED, [2], "reparameterised"),
     (f"{PLAIN.title()}. {VARIED}", [1, 3, 4], "reparameterised"),
     (PLAIN.rsplit(" ", 2)[0], [3, 4], "literal"),
     ("Name the largest inland delta!", [5], "literal"),
@@ -88,4 +89,4 @@ def test_variants_have_one_template():
     _, template = templates.read(["Then Tom ran 3.5 km.", "then Mary-Ann ran twenty one miles"])
     first, second = template.symbols.reshape(2, -1).tolist()
     assert first == second
-    assert template.slots[:5].tolist() == [Slot.FIXED, Slot.NAME, Slot.FIXED, Slot.NUMBER, Slot.UNIT]
+    assert list(template.slots[:5]) == [Slot.FIXED, Slot.NAME, Slot.FIXED, Slot.NUMBER, Slot.UNIT]

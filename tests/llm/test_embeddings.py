@@ -49,7 +49,8 @@ def test_a_crowd_of_copies_and_near_copies_counts_each_link_once(spark, tile_siz
     ids, links = list(range(len(vectors))), true_links(vectors)
     roots = components(ids, links)
     expected = zip(ids, map(len, links), roots, map(int.__eq__, ids, roots))
-    assert bag(groups(spark, list(enumerate(vectors.tolist())), tile_size=tile_size)) == bag(expected)
+    found = groups(spark, list(enumerate(vectors.tolist())), tile_size=tile_size)
+    assert bag(found) == bag(expected)
 
 
 def test_odd_vectors_and_ids_have_their_stated_results(spark):

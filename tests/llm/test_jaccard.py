@@ -1,4 +1,4 @@
-from itertools import combinations, product
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -55,7 +55,8 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     kept = drop_near_duplicates(docs)
     odd = set(ODD_ROWS) - {(None, prose("twice", 90))}
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text")) == bag([exactly[1], *just_below, without_ids[0], *odd])
+    expected = [exactly[1], *just_below, without_ids[0], *odd]
+    assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
 def test_an_anthology_is_not_sent_to_each_of_its_parts(spark, monkeypatch):
@@ -89,7 +90,7 @@ def test_trees_give_exactly_the_pairs_whose_bound_is_high_enough(here, there, pe
         return 100 * bound >= percent * (len(a) + len(b) - bound)
 
     mine = tree(here)
-    across = [(i, j) for (i, a), (j, b) in product(*map(enumerate, (here, there))) if may_link(a, b)]
+    across = [(i, j) for i, a in enumerate(here) for j, b in enumerate(there) if may_link(a, b)]
     within = [(i, j) for (i, a), (j, b) in combinations(enumerate(here), 2) if may_link(a, b)]
     assert sorted(zip(*mine.join(tree(there), percent))) == across
     assert sorted(zip(*np.sort(mine.join(mine, percent), axis=0))) == within

@@ -5,20 +5,26 @@ import textwrap
 from pyspark.sql import functions as F
 
 from landfall.llm.license_texts import NO_LICENSE, TEXTS
-from landfall.llm.licenses import canonical_lines, known_licenses, read_license_folder, scan_licenses
+from landfall.llm.licenses import (
+    canonical_lines,
+    known_licenses,
+    read_license_folder,
+    scan_licenses,
+)
 from tests.helpers import bag
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 
 MIT, BSD = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
 RESPELLED = MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & ")
+RENUMBERED = BSD.replace("1.", "(a)").replace("2.", "*").replace("holder", "owner")
 CASES = [
     (f"MIT License\n\nCopyright (c) 2024 A. Nobody\n{MIT}", ["MIT"], "document"),
     (textwrap.indent(textwrap.fill(RESPELLED.upper(), 37), " * "), ["MIT"], "document"),
     (f"© Example Ltd\r\nAll rights reserved.\r\n{BSD}", ["BSD-3-Clause"], "document"),
-    (BSD.replace("1.", "(a)").replace("2.", "*").replace("holder", "owner"), ["BSD-3-Clause"], "document"),
+    (RENUMBERED, ["BSD-3-Clause"], "document"),
     (f"{prose(1, 40)}\n{TEXTS['MPL-2.0']} \n{prose(2, 40)}", ["MPL-2.0"], "paragraph"),
     (f"{prose(3, 50_000)}\nlicenced under CC BY-NC 4.0", ["CC-BY-NC-4.0"], "line"),
-    ("// SPDX-License-Identifier: GPL-3.0\nx\nAll rights reserved.", ["GPL-3.0", NO_LICENSE], "line"),
+    ("# SPDX-License-Identifier: GPL-3.0\nAll rights reserved.", ["GPL-3.0", NO_LICENSE], "line"),
     (f"{MIT}The Software shall be used for Good, not Evil.", [], None),
     (MIT.replace("free of charge", "for a fee"), [], None),
     ("This is not released under the MIT License.", [], None),
@@ -40,8 +46,8 @@ def test_no_known_text_stands_for_two_licences(spark):
 
 def test_a_catalogue_of_any_size_can_come_from_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("landfall.llm.licenses._LARGEST_BROADCAST_ROWS", 0)
-    for name, text in {"House-1.0": "Share it,\nwhilst kind.", "Alias": "Share it while kind"}.items():
-        (tmp_path / f"{name}.txt").write_text(text)
+    (tmp_path / "House-1.0.txt").write_text("Share it,\nwhilst kind.")
+    (tmp_path / "Alias.txt").write_text("Share it while kind")
     (tmp_path / "Blank.txt").write_text("...")
     docs = documents(spark, [(1, "SHARE IT WHILE KIND"), (1, "SHARE IT WHILE KIND"), (2, "")])
     found = scan_licenses(docs, read_license_folder(spark, str(tmp_path)))

@@ -43,7 +43,8 @@ def test_sources_come_near_their_capped_targets(spark):
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
     targets, shares = reshared_targets(sizes), mix(docs).shares
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(shares).split("\n\n")[0])
+    outline, *_ = plan_of(shares).split("\n\n")
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", outline)
     found = shares.collect()
     assert bag((s.row.doc_id, s.row.text, s.row.source) for s in found) == bag(rows)
     for share in found:
@@ -78,7 +79,7 @@ def test_quotas_equal_those_of_handing_out_blocks_one_by_one(spark):
 
 
 def test_sources_without_weight_give_nothing_and_the_others_stop_at_their_caps(spark):
-    docs = documents(spark, [(n, "w " * 10, name) for n, name in enumerate("abcd")], "source string")
+    docs = documents(spark, [(1, "w " * 10, name) for name in "abcd"], "source string")
     weights = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("c", None)], ["source", "weight"])
     shares = mix_sources(docs, word_count("text"), weights).shares
     assert bag(shares.select("row.source", "taken")) == bag(zip("abcd", [20, 0, 0, 0]))

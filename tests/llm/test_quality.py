@@ -50,13 +50,13 @@ def test_summed_equations_give_the_ridge_solution_of_a_curved_boundary(spark):
 
 
 @pytest.mark.parametrize(
-    ("labels", "scores"),
-    [([], {0.5}), ([(903, 1)], {1.0}), ([(900, 0), (905, 0)], {0.0}), ([(903, 0), (903, 1)], {0.5})],
+    ("labels", "score"),
+    [([], 0.5), ([(903, 1)], 1.0), ([(900, 0), (905, 0)], 0.0), ([(903, 0), (903, 1)], 0.5)],
 )
-def test_odd_rows_and_one_sided_labels_have_their_stated_scores(spark, labels, scores):
+def test_odd_rows_and_one_sided_labels_have_their_stated_scores(spark, labels, score):
     rows = described(spark, ODD_ROWS)
     model = QualityModel.train(rows, labels_of(spark, labels))
-    assert set(column(rows.select(model.score("statistics").alias("score")), "score")) == scores
+    assert set(column(rows.select(model.score("statistics").alias("score")), "score")) == {score}
 
 
 def test_an_empty_table_stays_empty(spark):

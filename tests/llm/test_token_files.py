@@ -41,7 +41,8 @@ def test_files_give_back_what_the_tokenizer_makes_of_each_text(spark, tmp_path,
     folder = tmp_path / "token files [1] 100%"
     write_tokens(documents(spark, rows), str(folder), chosen)
     (folder / "0000000000-000000-lost.tokens").write_bytes(b"made up: what a lost task left")
-    assert bag(read_tokens(spark, str(folder)).drop("file")) == bag(encoded_one_by_one(rows, chosen))
+    read_back = read_tokens(spark, str(folder)).drop("file")
+    assert bag(read_back) == bag(encoded_one_by_one(rows, chosen))
 
     for entry in read_manifest(spark, str(folder)).collect():
         with pa.OSFile(str(folder / entry.file)) as source:
