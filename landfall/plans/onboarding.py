@@ -76,26 +76,25 @@ def _json_layouts(
     read strictly, so that a file which was judged wrongly is kept as text rather than cut short.
     """
     lines = load_lines(spark.read, feed, selection)
-    whole = F.count_if(F.col(TEXT_COLUMN).rlike(_WHOLE_RECORD))
-    files = lines.groupBy(source_file(lines, feed.landing)).agg(F.count("*"), whole).collect()
-    of_lines = {path for path, total, records in files if 1 < total <= 2 * records}
-    spanning = {path for path, total, _ in files if total > 1} - of_lines
-
-    def only(chosen: set[str]) -> Selection:
-        return Selection(locate(spark, feed, chosen)) if len(chosen) < len(files) else selection
-
-    def has_document(chosen: set[str]) -> bool:
-        return not load_bodies(spark.read, feed, only(chosen)).where(is_json(TEXT_COLUMN)).isEmpty()
+    total, whole = F.count("*"), F.count_if(F.col(TEXT_COLUMN).rlike(_WHOLE_RECORD))
+    files = lines.groupBy(source_file(lines, feed.landing).alias("path")).agg(
+        F.when(total > 1, total <= 2 * whole).alias("has_lines")
+    )
+    verdicts = {has_lines for (has_lines,) in files.select("has_lines").distinct().collect()}
+    if False not in verdicts:
+        return [(feed, selection)]
 
-    if not (spanning and has_document(spanning)):
+    layouts, others = [], selection
+    if True in verdicts:
+        judged = files.collect()
+        of_lines = Selection(locate(spark, feed, [f.path for f in judged if f.has_lines]))
+        others = Selection(locate(spark, feed, [f.path for f in judged if not f.has_lines]))
+        # Documents keep their times as text, and both parts have to fit one table.
+        layouts.append((replace(feed, options={"inferTimestamp": "false"}), of_lines))
+    spans_lines = F.col(TEXT_COLUMN).rlike(r"\S\s*\n\s*\S") & is_json(TEXT_COLUMN)
+    if load_bodies(spark.read, feed, others).where(spans_lines).isEmpty():
         return [(feed, selection)]
-    as_documents = replace(feed, multiline=True, strict=True)
-    if not of_lines:
-        return [(as_documents, selection)]
-    # Documents keep their times as text, and both parts have to fit one table.
-    as_lines = replace(feed, options={"inferTimestamp": "false"})
-    others = {path for path, *_ in files} - of_lines
-    return [(as_lines, only(of_lines)), (as_documents, only(others))]
+    return [*layouts, (replace(feed, multiline=True, strict=True), others)]
 
 
 def _row_tag(spark: SparkSession, feed: Feed, selection: Selection) -> str:
