@@ -47,6 +47,7 @@ class MixSettings:
 
 class Mix(NamedTuple):
     """`quotas` has the `blocks` of each `shard` and `source`, from the source's `first_block` on.
+    Block n is the n-th `block_tokens` of the shuffled source, which starts over for each epoch.
 
     `shares` has each input `row` with its `size`, its source's `source_size` and `target`, the
     `offset` of its first token in the shuffled source, and the tokens `taken`, repeats counted.
@@ -63,6 +64,29 @@ class Mix(NamedTuple):
         times = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0)).cast("int")
         return self.shares.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
+    def pieces(self) -> DataFrame:
+        """For each `shard`, `source` and `block`, the tokens `start` to `end` of each `doc_id`."""
+        last_block = F.col("first_block") + F.col("blocks") - 1
+        blocks = self.quotas.select(
+            "shard", "source", F.explode(F.sequence("first_block", last_block)).alias("block")
+        )
+        width, at = F.col("width"), F.col("offset") + F.col("epoch") * F.col("source_size")
+        passes = (
+            self.shares.where(F.col("taken") > 0)
+            .withColumn("width", self.quotas.agg(F.max("block_tokens")).scalar())
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) div size"))))
+            .select("row.doc_id", "row.source", "size", "width", at.alias("at"))
+        )
+        touched = F.sequence(F.expr("at div width"), F.expr("(at + size - 1) div width"))
+        into = F.col("block") * width - F.col("at")
+        return lookup_join(
+            passes.withColumn("block", F.explode(touched)), blocks, ["source", "block"]
+        ).select(
+            *("shard", "source", "block", "doc_id"),
+            F.greatest(into, F.lit(0)).alias("start"),
+            F.least(into + width, "size").alias("end"),
+        )
+
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Weights that repeat `pattern` over the sources in code point order, with null last."""
@@ -90,7 +114,11 @@ def mix_sources(
     # A shuffled source is cut into stretches, so that no window holds a whole source.
     stretches = store(rows.groupBy("source", "stretch").agg(F.sum("size").alias("size")), "sizes")
     targets = store(_targets(stretches, weights, settings), "targets")
-    quotas = store(apportion(targets, settings.blocks_per_shard), "quotas")
+    block_tokens = targets.agg(F.max("block_tokens")).scalar()
+    quotas = store(
+        apportion(targets, settings.blocks_per_shard).withColumn("block_tokens", block_tokens),
+        "quotas",
+    )
 
     won = quotas.groupBy("source").agg(F.sum("blocks").alias("blocks"))
     granted = F.coalesce("blocks", F.lit(0)) * F.col("block_tokens")

@@ -65,6 +65,18 @@ def test_the_seed_alone_decides_which_documents_are_repeated(spark):
     assert (999, "wordless") not in first
 
 
+def test_shards_are_filled_with_equal_blocks_of_exactly_the_tokens_taken(spark):
+    rows = [(n, "w " * (n % 90), "abc"[n % 3]) for n in range(300)]
+    result = mix(documents(spark, rows, "source string"), block_tokens=10, blocks_per_shard=100)
+    by_document, by_shard = Counter(), Counter()
+    for piece in result.pieces().collect():
+        assert 0 <= piece.start < piece.end <= piece.doc_id % 90
+        by_document[piece.doc_id] += piece.end - piece.start
+        by_shard[piece.shard] += piece.end - piece.start
+    assert by_document == Counter(dict(result.shares.select("row.doc_id", "taken").collect()))
+    assert {by_shard[shard] for shard in range(max(by_shard))} == {1000}
+
+
 def test_quotas_equal_those_of_handing_out_blocks_one_by_one(spark):
     targets, total, per_shard = {"a": 5300, "b": 2400, "c": 2400, "d": 800, "e": 1}, 15_000, 1000
     queue, won, expected = [(-Fraction(t), name) for name, t in targets.items()], Counter(), {}
