@@ -31,6 +31,7 @@ _EM_PASSES = 10
 # No single word counts against a language by more than this many nats.
 _STRONGEST_EVIDENCE = 12.0
 _LIKELIHOODS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 8192
 _PREDICTION = "struct<lang:string, score:double, mixture:array<struct<lang:string, share:double>>>"
 
 
@@ -56,11 +57,12 @@ class LanguageModel:
 
         def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
             columns = pc.index_in(batch["lang"], pa.array(names)).to_numpy()
-            for part in arrays.by_bytes(batch["text"], 1 << 18):
+            for part in arrays.by_bytes(batch["text"]):
                 words = _Spelling(batch["text"][part])
                 column = np.repeat(columns[part], np.diff(words.word_bounds[words.text_bounds]))
-                for buckets in words.ngrams():
-                    np.add.at(total.ravel(), buckets * len(names) + column, 1.0)
+                for places, _ in words.stretches():
+                    for buckets in _ngrams(words.codes[places]):
+                        np.add.at(total.ravel(), buckets * len(names) + column[places], 1.0)
 
         counts = sum_over_partitions(labelled, count, (1 << _BUCKET_BITS, len(names)))
         learned = counts.any(axis=0)
@@ -103,14 +105,21 @@ class _Spelling:
         is_letter = characters.up_to(Kind.IDEOGRAPH)
         self.has_letter = np.logical_or.reduceat(is_letter, characters.bounds[:-1])
 
-    def ngrams(self) -> Iterator[np.ndarray]:
-        """For each order, the bucket of the n-gram that ends at each place, within its word."""
-        hashes, context = np.zeros(len(self.codes), np.uint32), self.codes
-        for order in range(1, _ORDERS + 1):
-            hashes = (hashes + context) * np.uint32(0x9E3779B1)
-            yield (hashes >> 32 - _BUCKET_BITS).astype(np.intp)
-            earlier = np.roll(self.codes, order)
-            context = np.where(context == _WORD_END, context, earlier) if order > 1 else earlier
+    def stretches(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """A bounded number of words at a time: their places, and where among those each begins."""
+        for first in range(0, len(self.word_bounds) - 1, _WORDS_AT_ONCE):
+            bounds = self.word_bounds[first : first + _WORDS_AT_ONCE + 1]
+            yield slice(bounds[0], bounds[-1]), bounds[:-1] - bounds[0]
+
+
+def _ngrams(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each order, the bucket of the n-gram that ends at each place, within its word."""
+    hashes, context = np.zeros(len(codes), np.uint32), codes
+    for order in range(1, _ORDERS + 1):
+        hashes = (hashes + context) * np.uint32(0x9E3779B1)
+        yield (hashes >> 32 - _BUCKET_BITS).astype(np.intp)
+        earlier = np.roll(codes, order)
+        context = np.where(context == _WORD_END, context, earlier) if order > 1 else earlier
 
 
 def _predict(model: LanguageModel, texts: pa.Array, penalty_per_word: float) -> pa.Array:
@@ -136,8 +145,11 @@ def _predict(model: LanguageModel, texts: pa.Array, penalty_per_word: float) ->
 
 def _word_evidence(model: LanguageModel, spelling: _Spelling) -> np.ndarray:
     """The log-likelihood of each word, by column, in each language, less that of its best one."""
-    by_place = sum(model.log_probs.take(buckets, axis=0) for buckets in spelling.ngrams())
-    by_word = np.add.reduceat(by_place, spelling.word_bounds[:-1]).T.copy() / _ORDERS
+    parts = []
+    for places, starts in spelling.stretches():
+        by_order = (model.log_probs.take(one, axis=0) for one in _ngrams(spelling.codes[places]))
+        parts.append(np.add.reduceat(sum(by_order), starts))
+    by_word = np.vstack(parts).T.copy() / _ORDERS
     return np.maximum(by_word - by_word.max(axis=0), -_STRONGEST_EVIDENCE)
 
 

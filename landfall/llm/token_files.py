@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ def write_tokens(docs: DataFrame, folder: str, settings: TokenSettings) -> None:
     spark = docs.sparkSession
     if storage.exists(spark, folder):
         raise InvalidSettings(f"{folder} exists already")
-    definition = storage.read_text(spark, _local_by_default(settings.tokenizer))
+    definition = Path(settings.tokenizer).read_text("utf-8")
     encoder = (WordEncoder if settings.by_word else TextEncoder)(definition)
     bits = bits_for(max(encoder.vocabulary_size(), settings.end_id + 1))
     shared, uri = spark.sparkContext.broadcast(definition), _uri(spark, folder)
@@ -109,10 +110,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(files, read, schema)
 
 
-def _local_by_default(path: str) -> str:
-    return f"file://{path}" if path.startswith("/") else path
-
-
 def _uri(spark: SparkSession, folder: str) -> str:
     return storage.encoded(spark, storage.qualify(spark, folder)).replace("s3a://", "s3://", 1)
 

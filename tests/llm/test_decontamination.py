@@ -13,7 +13,7 @@ RACE = (
     "how many more {u} has {b} run than {p}?"
 )
 SHOP = "A shop sells pens at ${n} each and gives {m}% off on boxes, so what does {a} pay for {k}?"
-PLAIN = "the quick survey of coastal wetlands found that herons nest later where the tide is strong"
+PLAIN = "the quick census of coastal wetlands found that herons nest later where the tide is strong"
 ITEMS = [
     (1, RACE.format(a="Tom", b="Lena", n=3, m=5, k=2, u="km", p="him")),
     (2, SHOP.format(a="Omar", n=2, m=10, k=12)),
