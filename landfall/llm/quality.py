@@ -169,7 +169,8 @@ def _ridge_fit(
 
     size = 2 * features.frequencies.shape[1]
     equations = sum_over_partitions(examples, add, (size, size + 1))
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(size))
+    # Not `inv`: some OpenBLAS builds hang in a threaded LU once the process has started the JVM.
+    inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(size), hermitian=True)
     return inverse @ equations[:, -1], inverse
 
 
