@@ -51,7 +51,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
         digest("text").alias("digest"),
         F.coalesce("text", F.lit("")).cast("binary").alias("content"),
     )
-    covered = _covered(texts.drop("doc_id"), min_bytes, min_bytes // 2, shard_bytes)
+    counted = texts.select("digest", "content", F.lit(1).alias("copies"))
+    covered = _covered(counted, min_bytes, min_bytes // 2, shard_bytes)
     by_text = covered.groupBy("digest").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered")
     )
@@ -65,7 +66,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
 def _covered(texts: DataFrame, window: int, slack: int, shard_bytes: int) -> DataFrame:
     """Byte ranges (`digest`, `start`, `end`) that together cover exactly the repeated windows.
 
-    Anchors are `slack` bytes shorter than a window.
+    A row of `texts` stands for so many `copies`. Anchors are `slack` bytes shorter than a window.
     """
     outlines = _outlines(texts.where(F.length("content") >= window), window, slack)
     copied = outlines.where(F.col("copies") > 1).select(
@@ -80,7 +81,8 @@ def _covered(texts: DataFrame, window: int, slack: int, shard_bytes: int) -> Dat
     )
     if crowded.isEmpty():
         return found
-    inner = _covered(crowded.drop("origin"), window, slack // 8, shard_bytes)
+    distinct = crowded.groupBy("digest", "content").agg(F.count("*").alias("copies"))
+    inner = _covered(store(distinct, "passages"), window, slack // 8, shard_bytes)
     moved = (F.col("origin.start") + F.col(name) for name in ("start", "end"))
     return found.union(
         lookup_join(crowded.drop("content"), inner, ["digest"]).select("origin.digest", *moved)
@@ -96,13 +98,17 @@ def _outlines(texts: DataFrame, window: int, slack: int) -> DataFrame:
             found = [_passages(content, window, slack) for content in contents.to_pylist()]
             fields = pa.StructArray.from_arrays(list(np.hstack(found)), _PASSAGE_FIELDS)
             bounds = arrays.offsets([passages.shape[1] for passages in found])
-            yield [batch["digest"][part], pc.binary_length(contents), arrays.lists(fields, bounds)]
+            given = batch.select(["digest", "copies"])[part].columns
+            yield [*given, pc.binary_length(contents), arrays.lists(fields, bounds)]
 
-    passage = "struct<anchor:bigint, start:int, length:int, recurs:boolean>"
+    schema = """
+        digest binary, copies bigint, size bigint,
+        passages array<struct<anchor:bigint, start:int, length:int, recurs:boolean>>
+    """
     return store(
-        map_batches(texts, outline, f"digest binary, size bigint, passages array<{passage}>")
+        map_batches(texts, outline, schema)
         .groupBy("digest", "size")
-        .agg(F.count("*").alias("copies"), F.first("passages").alias("passages")),
+        .agg(F.sum("copies").alias("copies"), F.first("passages").alias("passages")),
         "outlines",
     )
 
