@@ -176,8 +176,8 @@ def _cut_passages(batch: pa.RecordBatch) -> Iterator[list]:
 
 def _search(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, max(shard_bytes // 2, 1)):
-            yield _search_shard(shard, window)
+        for shard in _shards(batches, shard_bytes):
+            yield from _search_shard(shard, window)
 
     return (
         passages.repartition(parallelism(passages.sparkSession), "anchor")
@@ -199,12 +199,30 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     yield from unfinished
 
 
-def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    repeated, bounds = repeated_windows(shard["content"].to_pylist(), window)
-    starts, ends = arrays.runs(repeated)
-    rows = np.searchsorted(bounds, starts, "right") - 1
-    move = shard["start"].to_numpy()[rows] - bounds[rows]
-    columns = [shard["digest"].take(rows), starts + move, ends - 1 + window + move]
+def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """A passage that is there twice is covered whole. It is searched once, for the others."""
+    contents, anchors = shard["content"], shard["anchor"].to_numpy()
+    which = contents.dictionary_encode().indices.to_numpy()
+    is_copied = np.bincount(which)[which] > 1
+    copied = shard.filter(is_copied)
+    yield _in_texts(copied, 0, pc.binary_length(copied["content"]).to_numpy())
+
+    is_first = arrays.changes(np.maximum.accumulate(which))
+    searched = shard.filter(is_first & np.isin(anchors, anchors[~is_copied]))
+    if len(searched):
+        repeated, bounds = repeated_windows(searched["content"].to_pylist(), window)
+        starts, ends = arrays.runs(repeated)
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        first, last = starts - bounds[rows], ends - 1 - bounds[rows]
+        yield _in_texts(searched.take(rows), first, last + window)
+
+
+def _in_texts(
+    passages: pa.RecordBatch, starts: np.ndarray | int, ends: np.ndarray
+) -> pa.RecordBatch:
+    """One range of each passage, as a range of the text that it was cut from."""
+    origin = passages["start"].to_numpy()
+    columns = [passages["digest"], origin + starts, origin + ends]
     return pa.record_batch(columns, ["digest", "start", "end"])
 
 
