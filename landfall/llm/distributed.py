@@ -16,23 +16,43 @@ from landfall.operators.joins import lookup_join
 from landfall.schemas import as_struct
 from landfall.workspace import ship_package
 
+Batches = Iterator[pa.RecordBatch]
+
 _CHUNK_VALUES = 1 << 14
 _FILTER_WORDS = 1 << 19
 
 
+def release_memory() -> None:
+    """Hand freed memory back, for a Python worker outlives its task and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_partitions(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """`mapInArrow` for functions of this package, which leaves the worker small afterwards."""
+    ship_package(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[list]], schema: str
 ) -> DataFrame:
     """Apply a function that yields, for each Arrow batch, any number of lists of columns."""
-    ship_package(rows.sparkSession)
     layout = to_arrow_schema(as_struct(schema))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for batch in batches:
             for columns in function(batch):
                 yield pa.record_batch(columns, schema=layout)
 
-    return rows.mapInArrow(apply, schema)
+    return map_partitions(rows, apply, schema)
 
 
 def map_texts(
@@ -43,7 +63,9 @@ def map_texts(
 
     @F.arrow_udf(result)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in by_bytes(texts, slice_bytes)])
+        parts = [function(texts[part]) for part in by_bytes(texts, slice_bytes)]
+        release_memory()
+        return pa.concat_arrays(parts)
 
     return apply(readable(text))
 
@@ -56,10 +78,9 @@ def sum_over_partitions(
     Every partition fills an array of its own. These are added up chunk by chunk after a shuffle,
     so only one array is collected, however many partitions there are.
     """
-    ship_package(rows.sparkSession)
     schema = "start bigint, chunk binary"
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sums(batches: Batches) -> Batches:
         total = np.zeros(shape)
         for batch in batches:
             add(total, batch)
@@ -67,7 +88,7 @@ def sum_over_partitions(
             if (chunk := total.ravel()[part]).any():
                 yield pa.record_batch({"start": [part.start], "chunk": [chunk.tobytes()]})
 
-    def final_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def final_sums(batches: Batches) -> Batches:
         chunks = defaultdict(float)
         for batch in batches:
             for start, chunk in zip(batch["start"].to_pylist(), batch["chunk"]):
@@ -75,9 +96,9 @@ def sum_over_partitions(
         for start, chunk in chunks.items():
             yield pa.record_batch({"start": [start], "chunk": [chunk.tobytes()]})
 
-    partial = rows.mapInArrow(partial_sums, schema)
+    partial = map_partitions(rows, partial_sums, schema).repartition("start")
     result = np.zeros(shape)
-    for start, chunk in partial.repartition("start").mapInArrow(final_sums, schema).collect():
+    for start, chunk in map_partitions(partial, final_sums, schema).collect():
         result.ravel()[start : start + _CHUNK_VALUES] = np.frombuffer(chunk)
     return result
 

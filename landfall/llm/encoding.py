@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from landfall.errors import InvalidSettings
 from landfall.llm import arrays
 
-_MEMORY_BYTES = 96 << 20
+_MEMORY_BYTES = 64 << 20
 _WORDS_PER_CALL = 4096
 _WORDS_PER_TEXT = 64
 _SEPARATOR = "\x01"
@@ -21,9 +21,9 @@ _SAMPLE = " It's  one\tof THE\n\n3 (odd) cafés. "
 class TextEncoder:
     """Encodes whole texts, without special tokens, padding or truncation."""
 
+    slice_bytes = 1 << 20
+
     def __init__(self, definition: str):
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -37,6 +37,8 @@ class TextEncoder:
         return self._encode_each(texts.to_pylist())
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Spark runs one task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
         return ids, np.fromiter(map(len, encodings), np.int64)
@@ -48,6 +50,8 @@ class WordEncoder(TextEncoder):
     Each distinct word is tokenised once and remembered, for as long as there is memory.
     """
 
+    slice_bytes = 1 << 22
+
     def __init__(self, definition: str):
         super().__init__(definition)
         self._separator, _ = self._encode_each([_SEPARATOR])

@@ -8,7 +8,6 @@ behind is never read, and a folder without a manifest is unfinished.
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import groupby
 from pathlib import Path
 
@@ -24,10 +23,9 @@ from landfall.errors import InvalidSettings
 from landfall.llm import arrays
 from landfall.llm.bitpacking import PackedFile, bits_for, write_packed
 from landfall.llm.corpus import digest, readable
-from landfall.llm.distributed import map_batches
+from landfall.llm.distributed import Batches, map_batches, map_partitions
 from landfall.llm.encoding import TextEncoder, WordEncoder
 from landfall.session import parallelism
-from landfall.workspace import ship_package
 
 _TOKENS_AT_ONCE = 1 << 20
 
@@ -60,12 +58,12 @@ def write_tokens(docs: DataFrame, folder: str, settings: TokenSettings) -> None:
     definition = Path(settings.tokenizer).read_text("utf-8")
     encoder = (WordEncoder if settings.by_word else TextEncoder)(definition)
     bits = bits_for(max(encoder.vocabulary_size(), settings.end_id + 1))
-    shared, uri = spark.sparkContext.broadcast(definition), _uri(spark, folder)
-    ship_package(spark)
+    # A worker keeps a broadcast encoder, and the words that it has learned, until its next job.
+    shared, uri = spark.sparkContext.broadcast(encoder), _uri(spark, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         file_system, path = fs.FileSystem.from_uri(uri)
-        blocks = _blocks(batches, _encoder_for(uri, shared.value, settings.by_word), settings)
+        blocks = _blocks(batches, shared.value, settings)
         for number, own in groupby(blocks, key=lambda block: block[0] // settings.file_tokens):
             name = f"{TaskContext.get().partitionId():010}-{number:06}-{uuid.uuid4().hex}.tokens"
             file_system.create_dir(path)
@@ -74,13 +72,13 @@ def write_tokens(docs: DataFrame, folder: str, settings: TokenSettings) -> None:
             yield pa.record_batch({"file": [name], "documents": [documents], "tokens": [tokens]})
 
     order = (F.asc_nulls_last("doc_id"), "tie")
-    files = (
+    texts = (
         docs.select(F.col("doc_id").cast("bigint"), digest("text").alias("tie"), "text")
         .repartitionByRange(parallelism(spark), *order)
         .sortWithinPartitions(*order)
         .select("doc_id", readable("text").alias("text"))
-        .mapInArrow(write, "file string, documents bigint, tokens bigint")
     )
+    files = map_partitions(texts, write, "file string, documents bigint, tokens bigint")
     start = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     files.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
@@ -114,19 +112,13 @@ def _uri(spark: SparkSession, folder: str) -> str:
     return storage.encoded(spark, storage.qualify(spark, folder)).replace("s3a://", "s3://", 1)
 
 
-@lru_cache(maxsize=1)
-def _encoder_for(output: str, definition: str, by_word: bool) -> TextEncoder:
-    """One encoder per Python worker and output, so that its words serve all the worker's tasks."""
-    return (WordEncoder if by_word else TextEncoder)(definition)
-
-
 def _blocks(
-    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, settings: TokenSettings
+    batches: Batches, encoder: TextEncoder, settings: TokenSettings
 ) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
     """Blocks of whole documents, each with the number of tokens that the task wrote before it."""
     written = 0
     for batch in batches:
-        for part in arrays.by_bytes(batch["text"], 1 << 23 if settings.by_word else 1 << 20):
+        for part in arrays.by_bytes(batch["text"], encoder.slice_bytes):
             ids, lengths = encoder.encode(batch["text"][part])
             ids = np.insert(ids, np.cumsum(lengths), settings.end_id)
             starts = arrays.offsets(lengths + 1)
