@@ -5,7 +5,7 @@ Here the executors list the feed and compare it with a table of the files noted
 ones are appended to that table, and it is the table that Spark streams.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import storage
@@ -20,29 +20,33 @@ _NOTED = "file_path string, size_bytes bigint"
 
 def stream_arrivals(
     spark: SparkSession, feed: Feed, ledger: str, batch_bytes: int | None = None
-) -> DataFrame:
+) -> DataFrame | None:
     """Note the feed's new files in the folder `ledger`, and stream all that is noted there.
 
     A micro-batch has files of about `batch_bytes` or, by default, enough files for all cores.
+    There is no stream until the feed has had a file.
     """
     location = storage.escape_glob(ledger)
     new = feed_files(walk_files(spark, feed.landing, [feed.name]), feed).drop("modified_at")
     if storage.exists(spark, ledger):
         new = new.join(spark.read.schema(_NOTED).parquet(location), "file_path", "left_anti")
-    files = files_per_micro_batch(spark)
-    if batch_bytes:
-        new = store(new, "arrivals")
-        files = max(int(batch_bytes / (new.agg(F.avg("size_bytes")).first()[0] or 1)), 1)
-    new.hint("rebalance").write.option("maxRecordsPerFile", files).parquet(ledger, "append")
+    totals = Observation()
+    counts = (F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+    new = store(new.observe(totals, *counts), "arrivals")
+    files, size_bytes = totals.get["files"], totals.get["bytes"]
+    if files:
+        each = batch_bytes * files // size_bytes if batch_bytes else files_per_micro_batch(spark)
+        writer = new.hint("rebalance").write.option("maxRecordsPerFile", max(each, 1))
+        writer.parquet(ledger, "append")
+    elif not storage.exists(spark, ledger):
+        return None
     reader = spark.readStream.options(maxFilesPerTrigger=1, maxFileAge=NEVER_TOO_OLD)
     return reader.schema(_NOTED).parquet(location)
 
 
-def read_arrivals(arrivals: DataFrame, feed: Feed) -> DataFrame | None:
-    """The records of the files in one micro-batch of `stream_arrivals`; None if it has no file."""
+def read_arrivals(arrivals: DataFrame, feed: Feed) -> DataFrame:
+    """The records of the files in one micro-batch of `stream_arrivals`."""
     spark, sizes = arrivals.sparkSession, dict(arrivals.collect())
-    if not sizes:
-        return None
     selection = Selection(
         locations=locate(spark, feed, sizes),
         folders={feed.name: len(sizes)},

@@ -57,12 +57,11 @@ def follow_feed(
     if storage.exists(table.spark, f"{checkpoint}/offsets"):
         raise InvalidSettings(f"{checkpoint} is another stream's; its files would be loaded again")
 
-    def write(files: DataFrame, origin: Origin) -> Written | None:
-        records = read_arrivals(files, feed)
-        return load(records, origin) if records else None
+    def write(files: DataFrame, origin: Origin) -> Written:
+        return load(read_arrivals(files, feed), origin)
 
     arrivals = stream_arrivals(table.spark, feed, f"{checkpoint}/arrivals", batch_bytes)
-    return run_into(table, arrivals, write, f"{checkpoint}/progress")
+    return run_into(table, arrivals, write, f"{checkpoint}/progress") if arrivals else []
 
 
 def load_distinct(

@@ -95,6 +95,16 @@ def test_planning_gets_no_harder_from_pass_to_pass(spark, passes):
     assert passes[-1]._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
 
 
+def test_finished_nodes_leave_the_walk(spark, passes):
+    ladder = [(node, node - step) for node in range(2, 12) for step in (1, 2)]
+    found = graphs.nearest_goals(
+        spark.createDataFrame(ladder, "node int, next int"),
+        spark.createDataFrame([(0,), (1,)], "node int"),
+    )
+    assert bag(found) == bag((node, node % 2, node // 2) for node in range(12))
+    assert passes[-1].count() < 6
+
+
 def test_empty_graphs_give_empty_results(spark):
     def empty(columns):
         return spark.createDataFrame([], columns).limit(0)
