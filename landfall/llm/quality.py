@@ -146,7 +146,8 @@ class QualityModel:
             raw = [self.features(rows) @ self.weights for _, rows in _matrices(values)]
             return pa.array(np.interp(np.concatenate(raw) + self.base_rate, *self.calibration))
 
-        return calibrated(statistics)
+        # The last digits depend on the order in which the partitions were summed.
+        return F.round(calibrated(statistics), 9)
 
 
 def _moments(examples: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
