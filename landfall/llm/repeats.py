@@ -23,14 +23,21 @@ from landfall.errors import InvalidSettings
 from landfall.llm import arrays
 from landfall.llm.bwt import repeated_windows
 from landfall.llm.corpus import digest
-from landfall.llm.distributed import map_batches, sparse_join, split_by_filter
+from landfall.llm.distributed import (
+    Batches,
+    map_batches,
+    map_partitions,
+    sparse_join,
+    split_by_filter,
+)
 from landfall.operators.joins import lookup_join
 from landfall.session import parallelism
 from landfall.workspace import store
 
 _WINDOWS_AT_ONCE = 4096
 _HASH_BASE = 0x9E3779B97F4A7C15
-_PASSAGE_FIELDS = ("anchor", "start", "length", "recurs")
+_SPANS = "spans array<struct<start:bigint, end:bigint>>"
+_PASSAGE_FIELDS = ("anchor", "start", "length")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
@@ -52,19 +59,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
         F.coalesce("text", F.lit("")).cast("binary").alias("content"),
     )
     counted = texts.select("digest", "content", F.lit(1).alias("copies"))
-    covered = _covered(counted, min_bytes, min_bytes // 2, shard_bytes)
-    by_text = covered.groupBy("digest").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered")
-    )
+    spans = _repeated_spans(counted, min_bytes, min_bytes // 2, shard_bytes)
     return map_batches(
-        sparse_join(texts, store(by_text, "spans"), "digest", "left"),
+        sparse_join(texts, spans, "digest", "left"),
         _cut_out,
-        "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary",
+        f"doc_id bigint, n_bytes bigint, {_SPANS}, kept binary",
     )
 
 
-def _covered(texts: DataFrame, window: int, slack: int, shard_bytes: int) -> DataFrame:
-    """Byte ranges (`digest`, `start`, `end`) that together cover exactly the repeated windows.
+def _repeated_spans(texts: DataFrame, window: int, slack: int, shard_bytes: int) -> DataFrame:
+    """The stored `digest` and maximal `spans` of each text that has a repeated window.
 
     A row of `texts` stands for so many `copies`. Anchors are `slack` bytes shorter than a window.
     """
@@ -79,14 +83,17 @@ def _covered(texts: DataFrame, window: int, slack: int, shard_bytes: int) -> Dat
     crowded = passages.where(is_crowded).select(
         F.struct("digest", "start").alias("origin"), digest("content").alias("digest"), "content"
     )
-    if crowded.isEmpty():
-        return found
-    distinct = crowded.groupBy("digest", "content").agg(F.count("*").alias("copies"))
-    inner = _covered(store(distinct, "passages"), window, slack // 8, shard_bytes)
-    moved = (F.col("origin.start") + F.col(name) for name in ("start", "end"))
-    return found.union(
-        lookup_join(crowded.drop("content"), inner, ["digest"]).select("origin.digest", *moved)
-    )
+    if not crowded.isEmpty():
+        distinct = crowded.groupBy("digest", "content").agg(F.count("*").alias("copies"))
+        inner = _repeated_spans(store(distinct, "passages"), window, slack // 8, shard_bytes)
+        placed = lookup_join(crowded.drop("content"), inner, ["digest"])
+        moved = (F.col("origin.start") + F.col(name) for name in ("start", "end"))
+        spans = placed.select("origin", F.inline("spans")).select("origin.digest", *moved)
+        found = found.union(spans)
+
+    ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
+    by_text = found.groupBy("digest").agg(ranges)
+    return store(map_batches(by_text, _merge_ranges, f"digest binary, {_SPANS}"), "spans")
 
 
 def _outlines(texts: DataFrame, window: int, slack: int) -> DataFrame:
@@ -103,7 +110,7 @@ def _outlines(texts: DataFrame, window: int, slack: int) -> DataFrame:
 
     schema = """
         digest binary, copies bigint, size bigint,
-        passages array<struct<anchor:bigint, start:int, length:int, recurs:boolean>>
+        passages array<struct<anchor:bigint, start:int, length:int>>
     """
     return store(
         map_batches(texts, outline, schema)
@@ -134,24 +141,34 @@ def _passages(content: bytes, window: int, slack: int) -> np.ndarray:
             step = min(reach + 1, slack - reach)
             anchors, reach = np.minimum(anchors[:-step], anchors[step:]), reach + step
         opens = arrays.changes(anchors)
+        stays = np.flatnonzero(~opens[1:] & (hashes[: len(anchors) - 1] == anchors[1:])) + 1
+        if len(stays):
+            opens[_periodic_cuts(stays, np.cumsum(opens)[stays], window)] = True
         starts = np.flatnonzero(opens)
         lengths = np.append(starts[1:], len(anchors)) - starts + window - 1
-        # Two windows of one passage can be equal only if its anchor leaves and yet stays.
-        stays = ~opens
-        stays[1:] &= hashes[: len(anchors) - 1] == anchors[1:]
-        recurs = np.logical_or.reduceat(stays, starts)
-        found.append(np.array([anchors[starts].view(np.int64), starts + offset, lengths, recurs]))
+        found.append(np.array([anchors[starts].view(np.int64), starts + offset, lengths]))
     return np.hstack(found)
 
 
+def _periodic_cuts(stays: np.ndarray, passage: np.ndarray, window: int) -> np.ndarray:
+    """Where to cut periodic passages, given the windows at which an anchor leaves and yet stays.
+
+    Only such a passage can repeat within itself, and once it is cut its anchor occurs twice. Cuts
+    lie a whole number of periods apart, so that the pieces between them are short and equal.
+    """
+    is_first, numbers = arrays.changes(passage), np.arange(len(stays))
+    turn = numbers - np.maximum.accumulate(numbers * is_first)
+    periods = np.maximum(window // np.diff(stays, prepend=-1), 1)
+    return stays[(turn % periods == 0) | np.roll(is_first, -1)]
+
+
 def _shared_passages(texts: DataFrame, outlines: DataFrame) -> DataFrame:
     """The stored content of the passages whose anchor occurs more than once."""
     places = outlines.select("digest", F.inline("passages"))
-    repeats = (F.count("*") > 1) | F.bool_or("recurs")
     anchors = places.groupBy("anchor").agg(
-        repeats.alias("repeats"), F.sum("length").alias("anchor_bytes")
+        F.count("*").alias("passages"), F.sum("length").alias("anchor_bytes")
     )
-    shared = store(anchors.where("repeats").drop("repeats"), "anchors")
+    shared = store(anchors.where(F.col("passages") > 1).drop("passages"), "anchors")
     wanted = store(
         sparse_join(places, shared, "anchor")
         .groupBy("digest")
@@ -175,18 +192,16 @@ def _cut_passages(batch: pa.RecordBatch) -> Iterator[list]:
 
 
 def _search(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         for shard in _shards(batches, shard_bytes):
             yield from _search_shard(shard, window)
 
-    return (
-        passages.repartition(parallelism(passages.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(search, "digest binary, start bigint, end bigint")
-    )
+    dealt = passages.repartition(parallelism(passages.sparkSession), "anchor")
+    schema = "digest binary, start bigint, end bigint"
+    return map_partitions(dealt.sortWithinPartitions("anchor"), search, schema)
 
 
-def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Batches, size: int) -> Batches:
     """Regroup passages that are sorted by anchor into shards that hold whole anchors."""
     unfinished = []
     for batch in batches:
@@ -199,7 +214,7 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     yield from unfinished
 
 
-def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(shard: pa.RecordBatch, window: int) -> Batches:
     """A passage that is there twice is covered whole. It is searched once, for the others."""
     contents, anchors = shard["content"], shard["anchor"].to_numpy()
     which = contents.dictionary_encode().indices.to_numpy()
@@ -229,15 +244,19 @@ def _in_texts(
 def _cut_out(batch: pa.RecordBatch) -> Iterator[list]:
     for part in arrays.by_bytes(batch["content"]):
         rows = batch[part]
-        spans = [_merged(covered or []) for covered in rows["covered"].to_pylist()]
+        spans = [own or [] for own in rows["spans"].to_pylist()]
         kept = list(map(_outside, rows["content"].to_pylist(), spans))
         yield [rows["doc_id"], pc.binary_length(rows["content"]), spans, kept]
 
 
-def _merged(covered: list[dict[str, int]]) -> list[dict[str, int]]:
+def _merge_ranges(batch: pa.RecordBatch) -> Iterator[list]:
+    yield [batch["digest"], [_merged(ranges.as_py()) for ranges in batch["ranges"]]]
+
+
+def _merged(ranges: list[dict[str, int]]) -> list[dict[str, int]]:
     """Join sorted ranges that overlap or touch."""
     spans = []
-    for span in covered:
+    for span in ranges:
         if spans and span["start"] <= spans[-1]["end"]:
             spans[-1]["end"] = max(spans[-1]["end"], span["end"])
         else:

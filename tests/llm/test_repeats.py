@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landfall.llm.bwt import common_prefixes, repeated_windows, sort_suffixes
-from landfall.llm.repeats import remove_repeats
+from landfall.llm.repeats import _passages, remove_repeats
 from tests.helpers import bag
 from tests.llm.samples import ODD_ROWS, documents, edited, prose
 
@@ -33,6 +33,7 @@ def repetitive_corpus():
     texts += [prose("halves", 120)[:250], prose("halves", 120)[250:], prose("halves", 120)]
     texts += [f"{prose('own', 90)}|{prose('own', 90)}", "q" * 400, "r" * 401, "é" * 300 + "è"]
     texts += [(prose(period, 99)[:period] * 500)[:size] for period, size in [(7, 406), (150, 550)]]
+    texts += [f"{prose(n, 9)} {'ho ' * (100 + 37 * n)}{prose(-n, 9)}" for n in range(1, 40)]
     return [*enumerate(texts), *ODD_ROWS]
 
 
@@ -64,3 +65,14 @@ def test_windows_never_cross_passages(texts, length):
     windows = [p[i : i + length] for p in passages for i in range(len(p) + 1)]
     expected = [len(window) == length and windows.count(window) > 1 for window in windows]
     assert repeated_windows(passages, length)[0].tolist() == expected
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.text("ab", min_size=12, max_size=80), st.integers(1, 12), st.data())
+def test_equal_windows_get_the_same_anchor_and_make_it_occur_twice(text, window, data):
+    passages = _passages(text.encode(), window, data.draw(st.integers(0, window // 2))).T.tolist()
+    anchors = [anchor for anchor, _, length in passages for _ in range(length - window + 1)]
+    windows = [text[start : start + window] for start in range(len(text) - window + 1)]
+    assert len(set(zip(windows, anchors, strict=True))) == len(set(windows))
+    occurrences = Counter(anchor for anchor, *_ in passages)
+    assert all(occurrences[a] > 1 for one, a in zip(windows, anchors) if windows.count(one) > 1)
