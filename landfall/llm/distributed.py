@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,21 @@ from landfall.llm.arrays import by_bytes, steps
 from landfall.llm.corpus import readable
 from landfall.operators.joins import lookup_join
 from landfall.schemas import as_struct
+from landfall.session import default_setting
 from landfall.workspace import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = 8 << 20
 _CHUNK_VALUES = 1 << 14
 _FILTER_WORDS = 1 << 19
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the jobs that run meanwhile send less at a time to Python, as both sides buffer it."""
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back, for a Python worker outlives its task and would otherwise keep it."""
     pa.default_memory_pool().release_unused()

@@ -27,13 +27,19 @@ from pyspark.sql import functions as F
 from landfall.errors import InvalidSettings
 from landfall.llm import arrays
 from landfall.llm.corpus import digest, readable
-from landfall.llm.distributed import map_batches, sparse_join, split_by_filter, sum_over_partitions
+from landfall.llm.distributed import (
+    map_batches,
+    small_batches,
+    sparse_join,
+    split_by_filter,
+    sum_over_partitions,
+)
 from landfall.llm.linking import LINK_SUMMARY, collapse_copies, label_classes, summarise_links
 from landfall.llm.rtree import CountVectorTree, similar_enough
 from landfall.operators.joins import lookup_join
 from landfall.workspace import store
 
-_SETS_PER_TILE = 1024
+_SETS_PER_TILE = 512
 _TOKENS_PER_BITSET = 1 << 14
 
 
@@ -106,7 +112,8 @@ def _labelled_texts(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
         digest("text").alias("digest"),
         readable("text").alias("text"),
     )
-    keyed = collapse_copies(_with_keys(texts, settings))
+    with small_batches(docs.sparkSession):
+        keyed = collapse_copies(_with_keys(texts, settings))
     classes = keyed.drop("keys", "least_shared")
 
     def link(tile: pa.Table) -> pa.Table:
