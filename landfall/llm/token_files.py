@@ -23,7 +23,13 @@ from landfall.errors import InvalidSettings
 from landfall.llm import arrays
 from landfall.llm.bitpacking import PackedFile, bits_for, write_packed
 from landfall.llm.corpus import digest, readable
-from landfall.llm.distributed import Batches, map_batches, map_partitions
+from landfall.llm.distributed import (
+    Batches,
+    map_batches,
+    map_partitions,
+    release_memory,
+    small_batches,
+)
 from landfall.llm.encoding import TextEncoder, WordEncoder
 from landfall.session import parallelism
 
@@ -80,7 +86,8 @@ def write_tokens(docs: DataFrame, folder: str, settings: TokenSettings) -> None:
     )
     files = map_partitions(texts, write, "file string, documents bigint, tokens bigint")
     start = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
-    files.withColumn("start", start).write.parquet(f"{folder}/manifest")
+    with small_batches(spark):
+        files.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +133,7 @@ def _blocks(
                 own = ids[starts[first] : starts[last]]
                 yield written, batch["doc_id"][part][first:last], lengths[first:last] + 1, own
                 written += len(own)
+            release_memory()
 
 
 def _stretches(starts: np.ndarray, tokens: int) -> Iterator[tuple[int, int]]:
