@@ -9,6 +9,7 @@ from landfall import FEED_RULES
 from landfall.intel import jobs as intel
 from landfall.monitoring import jobs as monitoring
 from landfall.operators.stamping import stamp
+from landfall.plans.inventory import take_inventory
 from landfall.sources import jobs as selection
 from landfall.sources.readers import read_feed
 from landfall.sources.selection import select_files
@@ -31,7 +32,20 @@ def test_a_batch_is_one_scan_without_a_shuffle_or_python(spark, landing, table_n
 
 def test_a_listing_opens_no_file(spark, landing):
     landing.put("feed/a.json", "{}")
-    assert "content" not in fields_read(walk_files(spark, landing.root))
+    assert "Scan" not in plan_of(walk_files(spark, landing.root))
+
+
+def test_an_inventory_is_not_shuffled_on_its_one_day(spark, landing, warehouse, monkeypatch):
+    table, plans = warehouse.table("inventory"), []
+
+    def write_and_note(rows, mode, write=table.write):
+        plans.append(plan_of(rows))
+        return write(rows, mode)
+
+    monkeypatch.setattr(table, "write", write_and_note)
+    stored = spark.createDataFrame([], "file_path string, size_bytes bigint")
+    take_inventory(landing.root, stored, table, date(2024, 12, 7))
+    assert "hashpartitioning(2024-12-07" not in plans[0]
 
 
 def test_a_period_is_pushed_down_to_the_stored_listing(spark, awkward_data):
