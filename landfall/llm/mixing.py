@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from landfall.errors import InvalidSettings
 from landfall.functions.columns import ColumnOrName
+from landfall.llm.variants import with_variants
 from landfall.operators.joins import lookup_join
 from landfall.operators.ordered import fold_preceding
 from landfall.session import parallelism
@@ -102,13 +103,14 @@ def mix_sources(
 
     A source's target stops at `max_epochs` times its size, and the excess is shared among the
     others by weight. Null is a source like any other. A source without a positive weight, and a
-    row whose size is null or 0, give nothing. Repeated rows count separately, other columns are
+    row whose size is null or 0, give nothing. Repeated rows are drawn apart, other columns are
     carried along, and equal input gives an equal mix however it is partitioned.
     """
     tokens = F.coalesce(size, F.lit(0)).cast("bigint")
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", tokens.alias("size"))
     rows = (
-        docs.select(F.struct("*").alias("row"), "source", tokens.alias("size"))
-        .withColumn("draw", F.xxhash64(F.lit(settings.seed), "row.doc_id", "size"))
+        with_variants(sized, F.to_json("row"))
+        .withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id", "size", "variant"))
         .withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
     )
     # A shuffled source is cut into stretches, so that no window holds a whole source.

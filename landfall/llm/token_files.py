@@ -31,9 +31,11 @@ from landfall.llm.distributed import (
     small_batches,
 )
 from landfall.llm.encoding import TextEncoder, WordEncoder
+from landfall.llm.variants import with_variants
 from landfall.session import parallelism
 
 _TOKENS_AT_ONCE = 1 << 20
+_UNSPLIT_COPIES = 64
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,10 @@ def write_tokens(docs: DataFrame, folder: str, settings: TokenSettings) -> None:
                 documents, tokens = write_packed(sink, (block[1:] for block in own), bits)
             yield pa.record_batch({"file": [name], "documents": [documents], "tokens": [tokens]})
 
-    order = (F.asc_nulls_last("doc_id"), "tie")
+    order = (F.asc_nulls_last("doc_id"), "tie", "variant")
+    rows = docs.select(F.col("doc_id").cast("bigint"), digest("text").alias("tie"), "text")
     texts = (
-        docs.select(F.col("doc_id").cast("bigint"), digest("text").alias("tie"), "text")
+        with_variants(rows, F.col("tie"), _UNSPLIT_COPIES)
         .repartitionByRange(parallelism(spark), *order)
         .sortWithinPartitions(*order)
         .select("doc_id", readable("text").alias("text"))

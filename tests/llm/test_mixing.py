@@ -65,6 +65,18 @@ def test_the_seed_alone_decides_which_documents_are_repeated(spark):
     assert (999, "wordless") not in first
 
 
+def test_copies_of_one_row_are_spread_over_their_whole_source(spark):
+    rows = [(n if n % 3 else None, "two words", "a") for n in range(3000)]
+    docs = documents(spark, rows, "source string")
+    first, again = (
+        bag(mix(one).shares.select("row.doc_id", "offset")) for one in (docs, docs.repartition(5))
+    )
+    assert first == again
+    assert sorted(offset for _, offset in first.elements()) == list(range(0, 6000, 2))
+    by_tenth = Counter(offset // 600 for doc_id, offset in first if doc_id is None)
+    assert len(by_tenth) == 10 and max(by_tenth.values()) < 150
+
+
 def test_shards_are_filled_with_equal_blocks_of_exactly_the_tokens_taken(spark):
     rows = [(n, "w " * (n % 90), "abc"[n % 3]) for n in range(300)]
     result = mix(documents(spark, rows, "source string"), block_tokens=10, blocks_per_shard=100)

@@ -50,6 +50,14 @@ def test_files_give_back_what_the_tokenizer_makes_of_each_text(spark, tmp_path,
             assert source.size() < entry.tokens * bits / 8 + 50 * entry.documents + 100
 
 
+def test_many_copies_of_one_row_are_written_by_several_tasks(spark, tmp_path):
+    rows = [(1, "first"), *[(5, "over and over")] * 4000, (9, "last")]
+    folder, chosen = str(tmp_path / "tokens"), TokenSettings(WORDS, 2)
+    write_tokens(documents(spark, rows), folder, chosen)
+    assert bag(read_tokens(spark, folder).drop("file")) == bag(encoded_one_by_one(rows, chosen))
+    assert read_manifest(spark, folder).where("documents > 1000").isEmpty()
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_not_written_twice(spark, tmp_path):
     arguments = (documents(spark, []), str(tmp_path / "tokens"), TokenSettings(WORDS, 2))
     write_tokens(*arguments)
