@@ -7,7 +7,7 @@ documents are first dealt to *cells*, in a way that no similar pair can escape:
    their first shingles, which are called their *keys*.
 2. A key that several documents of about the same size hold names the cell of the first of them. A
    document goes to the cells of its keys; most go nowhere. A large cell is cut into tiles, which
-   meet two at a time.
+   meet two at a time, unless all their documents have met before or are one of the `crowds`.
 3. In each cell, R-trees find the pairs whose overlap bound is high enough, and those are verified
    on their whole sets. A pair that meets in several cells counts in the first.
 
@@ -21,12 +21,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.errors import InvalidSettings
 from landfall.llm import arrays
 from landfall.llm.corpus import digest, readable
+from landfall.llm.crowds import crowd_links, find_crowds, no_crowds, own_tile, tiles_to_meet
 from landfall.llm.distributed import (
     map_batches,
     small_batches,
@@ -76,7 +77,7 @@ def jaccard_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings(
     Null ids are passed over in choosing `component_id`. Other columns are ignored.
     """
     rows = docs.select("doc_id", digest("text").alias("digest"))
-    return lookup_join(rows, _labelled_texts(docs, settings), ["digest"]).select(
+    return lookup_join(rows, _labelled_texts(docs, settings, count_links=True), ["digest"]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -91,7 +92,7 @@ def drop_near_duplicates(
 
     That is the row with the smallest id, null coming last; ties go by the rows' content.
     """
-    linked = _labelled_texts(docs, settings).where(F.col("n_links") > 0)
+    linked = _labelled_texts(docs, settings, count_links=False).where(F.col("n_links") > 0)
     groups = store(linked.select("digest", "component", "component_id"), "groups")
     rows = docs.select(F.struct("*").alias("row"), digest("text").alias("digest"))
     likely, alone = split_by_filter(rows, groups, "digest")
@@ -106,7 +107,8 @@ def drop_near_duplicates(
     return kept.union(firsts.select("row")).select("row.*")
 
 
-def _labelled_texts(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _labelled_texts(docs: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
+    """The labelled classes. Without `count_links`, `n_links` only tells whether there are any."""
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("id"),
         digest("text").alias("digest"),
@@ -119,12 +121,14 @@ def _labelled_texts(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tiles(tile.sort_by("node"), settings)
 
+    members = _cells(keyed, settings).join(classes, "node")
+    crowds = _crowds(texts, members, settings, count_links)
     summaries = (
-        _deal(texts, _routes(_cells(keyed, settings), classes, settings))
+        _deal(texts, _routes(members, crowds, settings))
         .groupBy("cell", "low_tile", "high_tile")
         .applyInArrow(link, LINK_SUMMARY)
     )
-    return label_classes(classes, summaries, F.col("n_shingles") > 0)
+    return label_classes(classes, summaries.union(crowd_links(crowds)), F.col("n_shingles") > 0)
 
 
 def _shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -205,42 +209,127 @@ def _cells(keyed: DataFrame, settings: JaccardSettings) -> DataFrame:
     return store(members.select("node", "cell").distinct(), "cells")
 
 
-def _routes(cells: DataFrame, classes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """For each class that goes anywhere, its `cells` and the number of tiles that each has."""
-    members = cells.join(classes, "node")
-    share = F.col("n_shingles") / settings.tile_shingles
-    load = F.least(F.greatest(share, F.lit(1 / _SETS_PER_TILE)), F.lit(1.0))
-    tiled = members.groupBy("cell").agg(F.ceil(F.sum(load)).alias("tiles"))
+def _load(settings: JaccardSettings) -> Column:
+    """The shingles of a group of sets, as they count towards filling tiles."""
+    least = F.lit(settings.tile_shingles // _SETS_PER_TILE)
+    return F.sum(F.least(F.greatest("n_shingles", least), F.lit(settings.tile_shingles)))
+
+
+def _with_texts(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add its `text` to each of some stored classes, shuffling few of the other texts."""
+    likely, _ = split_by_filter(texts.select("digest", "text"), classes, "digest")
+    return likely.dropDuplicates(["digest"]).join(classes, "digest")
+
+
+def _crowds(
+    texts: DataFrame, members: DataFrame, settings: JaccardSettings, count_links: bool
+) -> DataFrame:
+    """The crowds of the cells that exceed a tile. A class is tried for that of its largest cell.
+
+    To count links, every two members must be similar. The centre is then the shingles that most
+    sets hold, and two sets share at least those of them that neither lacks. Where groups are all
+    that is asked for, it is enough to be similar to one real document, so the crowd is wider.
+    """
+
+    def centre_of(tile: pa.Table) -> np.ndarray:
+        sets = _sets_of(tile, settings.width)
+        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+        usual = shingles[2 * holders > len(sets)]
+        if count_links:
+            return usual
+        return min(sets, key=lambda own: len(own) - 2 * _overlap(usual, own))
+
+    def is_member(own: np.ndarray, content: pa.BinaryScalar) -> bool:
+        centre = np.frombuffer(content.as_py(), np.uint64)
+        shared = _overlap(centre, own)
+        if count_links:
+            # The bound is linear, so if two sets pass with twins of themselves, they pass together.
+            return similar_enough(2 * shared - len(centre), 2 * len(own), settings.percent)
+        return similar_enough(shared, len(own) + len(centre), settings.percent)
+
+    def is_near(batch: pa.RecordBatch) -> np.ndarray:
+        sets = _shingles(batch["text"], settings.width)
+        return np.fromiter(map(is_member, sets, batch["centre"]), bool)
+
+    loads = members.groupBy("cell").agg(_load(settings).alias("load"))
+    large = store(loads.where(F.col("load") > settings.tile_shingles), "cells")
+    if large.isEmpty():
+        return no_crowds(members)
+    candidates = (
+        lookup_join(members, large, ["cell"])
+        .groupBy("digest", "node", "copies")
+        .agg(
+            F.max_by("cell", F.struct("load", "cell")).alias("crowd"),
+            F.ceil(F.max("load") / settings.tile_shingles).alias("tiles"),
+        )
+    )
+    return find_crowds(_with_texts(store(candidates, "candidates"), texts), centre_of, is_near)
+
+
+def _routes(members: DataFrame, crowds: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """For each class that goes anywhere, its `crowd`, its `cells` and how each is cut into tiles.
+
+    A *circle* is classes that need not meet in a cell: a crowd, or those that have the same earlier
+    cell for their first. A large cell gives its largest circle the crowd's tiles, and a cell that
+    holds just one circle is not visited.
+    """
+    first = F.min("cell").over(Window.partitionBy("node"))
+    circles = F.array_compact(F.array("crowd", F.when(first < F.col("cell"), -1 - first)))
+    members = members.join(crowds.drop("copies"), "node", "left").withColumn("circles", circles)
+
+    largest = F.max(F.when(F.col("circle").isNotNull(), F.struct("load", "circle")))
+    whole_cell = F.lit(None).cast("bigint")
+    total, known = F.col("total"), F.zeroifnull("largest.load")
+    settled = F.when((total > settings.tile_shingles) | (total == known), known).otherwise(0)
+    tiled = (
+        members.withColumn("circle", F.explode(F.concat("circles", F.array(whole_cell))))
+        .groupBy("cell", "circle")
+        .agg(_load(settings).alias("load"))
+        .groupBy("cell")
+        .agg(F.max("load").alias("total"), largest.alias("largest"))
+        .withColumn("crowd_tiles", F.ceil(settled / settings.tile_shingles))
+        .withColumn("tiles", F.ceil((total - settled) / settings.tile_shingles))
+        .where(F.col("tiles") > 0)
+    )
+    in_largest = F.array_contains("circles", F.col("largest.circle"))
+    in_crowd = (in_largest & (F.col("crowd_tiles") > 0)).alias("in_crowd")
     return store(
         lookup_join(members, tiled, ["cell"])
-        .groupBy("digest", "node", "copies")
-        .agg(F.collect_list(F.struct("cell", "tiles")).alias("cells")),
+        .groupBy("digest", "node", "copies", "crowd")
+        .agg(F.collect_list(F.struct("cell", "tiles", "crowd_tiles", in_crowd)).alias("cells")),
         "routes",
     )
 
 
 def _deal(texts: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per class, cell and tile of that cell that the class's own tile has to meet."""
-    likely, _ = split_by_filter(texts.select("digest", "text"), routes, "digest")
     return (
-        likely.dropDuplicates(["digest"])
-        .join(routes, "digest")
-        .select("node", "copies", "text", "cells", F.inline("cells"))
-        .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        _with_texts(routes, texts)
+        .select("node", "copies", "crowd", "text", "cells", F.inline("cells"))
+        .withColumn("tile", own_tile(F.col("tiles")))
+        .withColumn("met", F.explode(tiles_to_meet(F.col("tiles"))))
         .select(
             "cell",
             F.least("tile", "met").alias("low_tile"),
             F.greatest("tile", "met").alias("high_tile"),
             F.filter("cells.cell", lambda other: other < F.col("cell")).alias("earlier_cells"),
-            *("tile", "node", "copies", "text"),
+            *("tile", "node", "copies", "crowd", "text"),
         )
     )
 
 
+def _sets_of(rows: pa.Table, width: int) -> list[np.ndarray]:
+    return [own for texts in rows["text"].chunks for own in _shingles(texts, width)]
+
+
+def _overlap(some: np.ndarray, ordered: np.ndarray) -> int:
+    """How many of some distinct shingles are in a sorted set that is not empty."""
+    return int((ordered.take(np.searchsorted(ordered, some), mode="clip") == some).sum())
+
+
 def _link_tiles(rows: pa.Table, settings: JaccardSettings) -> pa.Table:
-    """Find the links within one tile, or between two."""
-    sets = [own for texts in rows["text"].chunks for own in _shingles(texts, settings.width)]
+    """Find the links within one tile, or between two, but for those within a crowd."""
+    sets = _sets_of(rows, settings.width)
     sizes = np.array(list(map(len, sets)))
     # At two shingles to a group, the bound of unrelated sets is a similarity of about 45%.
     groups = min(max(int(sizes.mean()) // 2, 16), 4096)
@@ -254,8 +343,10 @@ def _link_tiles(rows: pa.Table, settings: JaccardSettings) -> pa.Table:
     here, there = tree.join(other, settings.percent)
     left, right = low[here], high[there]
 
-    first_meeting = _overlaps(rows["earlier_cells"].to_numpy(), left, right) == 0
-    left, right = left[first_meeting], right[first_meeting]
+    crowds = rows["crowd"].fill_null(-1).to_numpy()
+    is_new = _overlaps(rows["earlier_cells"].to_numpy(), left, right) == 0
+    is_new &= (crowds[left] < 0) | (crowds[left] != crowds[right])
+    left, right = left[is_new], right[is_new]
     overlaps = _overlaps(sets, left, right)
     linked = similar_enough(overlaps, sizes[left] + sizes[right], settings.percent)
     return summarise_links(rows, left[linked], right[linked])

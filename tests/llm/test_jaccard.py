@@ -59,9 +59,32 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
-def test_an_anthology_is_not_sent_to_each_of_its_parts(spark, monkeypatch):
-    dealt, deal = [], jaccard._deal
-    monkeypatch.setattr(jaccard, "_deal", lambda *given: dealt.append(deal(*given)) or dealt[0])
+@pytest.fixture
+def dealt(monkeypatch):
+    """The rows that each join sends to its tiles."""
+    frames, deal = [], jaccard._deal
+    monkeypatch.setattr(jaccard, "_deal", lambda *given: frames.append(deal(*given)) or frames[-1])
+    return frames
+
+
+def test_overlapping_crowds_and_their_fringes_lose_no_link_and_gain_none(spark):
+    stem, chosen = prose("stem", 150), JaccardSettings(tile_shingles=6000)
+    forms = [stem, f"{stem} {prose('tail', 25)}", f"{prose('head', 60)} {stem}"]
+    rows = [(n, edited(forms[n % 3], n, n % 7)) for n in range(450)]
+    docs, expected = documents(spark, rows), brute_force(rows)
+    assert bag(jaccard_groups(docs, chosen)) == expected
+    firsts = {(component_id,) for _, _, component_id, _ in expected}
+    assert bag(drop_near_duplicates(docs, chosen).select("doc_id")) == bag(firsts)
+
+
+def test_the_members_of_a_crowd_are_not_sent_to_each_other(spark, dealt):
+    rows = [(n, f"{prose('form', 100)} serial{n}") for n in range(2000)]
+    found = jaccard_groups(documents(spark, rows), JaccardSettings(tile_shingles=5000))
+    assert bag(found) == bag((n, 97, 0, 1999) for n in range(2000))
+    assert dealt[0].isEmpty()
+
+
+def test_an_anthology_is_not_sent_to_each_of_its_parts(spark, dealt):
     parts = [prose(n, 100) for n in range(300)]
     found = jaccard_groups(documents(spark, enumerate([*parts, " ".join(parts)])))
     assert found.where("n_links > 0").isEmpty() and dealt[0].isEmpty()
