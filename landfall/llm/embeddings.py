@@ -4,6 +4,9 @@ Every distinct vector is indexed, and every one is also a query that probes its
 a list, table lookups give its distance to each member's codes. A member is passed over only if it
 is too far even after allowing for its own coding error, so the codes lose no pair. The rest are
 reranked by exact cosine. A pair is missed only if neither vector probes the other's list.
+
+In an oversized list, the vectors within half the threshold angle of one centre all link with each
+other. They are counted as a crowd (see `crowds`), and compared only with the rest.
 """
 
 import math
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from landfall.errors import InvalidSettings
 from landfall.llm import arrays
 from landfall.llm.corpus import digest
+from landfall.llm.crowds import crowd_links, find_crowds, no_crowds, own_tile, tiles_to_meet
 from landfall.llm.distributed import map_batches
 from landfall.llm.linking import LINK_SUMMARY, collapse_copies, label_classes, summarise_links
 from landfall.llm.quantiser import SUBSPACE_WIDTH, Quantiser
@@ -28,6 +32,7 @@ from landfall.workspace import store
 
 _QUERIES_AT_ONCE = 256
 _ROUNDING_SLACK = 1e-4
+_CROWD_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -88,10 +93,13 @@ def _find_links(classes: DataFrame, settings: IndexSettings) -> DataFrame:
     def search(tile: pa.Table) -> pa.Table:
         return _search(tile.sort_by("node"), quantiser.value, settings.min_cosine)
 
+    index = _index(classes, quantiser)
+    crowds = _crowds(index, settings)
     return (
-        _deal(_index(classes, quantiser), settings.tile_size)
+        _deal(index.join(crowds.drop("copies"), "node", "left"), settings.tile_size)
         .groupBy("length", "list", "member_tile", "query_tile")
         .applyInArrow(search, LINK_SUMMARY)
+        .union(crowd_links(crowds))
     )
 
 
@@ -143,30 +151,61 @@ def _index(classes: DataFrame, quantiser: Broadcast) -> DataFrame:
     return store(map_batches(rows, encode, schema), "index")
 
 
+def _crowds(index: DataFrame, settings: IndexSettings) -> DataFrame:
+    """The crowds of the lists that have more than a tile of members of one length."""
+    least_cosine = math.sqrt((1 + settings.min_cosine) / 2) + _CROWD_MARGIN
+
+    def centre_of(tile: pa.Table) -> np.ndarray:
+        embeddings = tile["embedding"].combine_chunks()
+        directions = _directions(embeddings, len(embeddings[0])).astype(np.float64)
+        tried = directions[:: math.ceil(len(directions) / _QUERIES_AT_ONCE)]
+        close = tried @ directions.T >= settings.min_cosine - _ROUNDING_SLACK
+        centre = directions[close[close.sum(axis=1).argmax()]].sum(axis=0)
+        return centre / np.linalg.norm(centre)
+
+    def is_near(batch: pa.RecordBatch) -> np.ndarray:
+        near, crowds = np.zeros(len(batch), bool), batch["crowd"].to_numpy()
+        for crowd in np.unique(crowds):
+            rows = np.flatnonzero(crowds == crowd)
+            centre = np.frombuffer(batch["centre"][rows[0]].as_py())
+            exact, norms = _scaled(batch["embedding"].take(rows), len(centre))
+            near[rows] = exact @ centre >= least_cosine * norms
+        return near
+
+    home = F.shiftleft(F.col("probes")[0], 32) + F.size("embedding")
+    members = index.select("node", "copies", "embedding", home.alias("crowd"))
+    tiles = members.groupBy("crowd").agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
+    large = store(tiles.where(F.col("tiles") > 1), "lists")
+    if large.isEmpty():
+        return no_crowds(index)
+    return find_crowds(lookup_join(members, large, ["crowd"]), centre_of, is_near)
+
+
 def _deal(index: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each list into a grid, in which every tile of members meets every tile of queries."""
-    visits = index.select("*", F.posexplode("probes").alias("turn", "list")).withColumn(
-        "length", F.size("embedding")
+    """Cut each list into a grid, in which tiles of members meet tiles of queries."""
+    at_home, in_crowd = F.col("turn") == 0, F.col("in_crowd")
+    visits = index.select("*", F.posexplode("probes").alias("turn", "list")).withColumns(
+        {"length": F.size("embedding"), "in_crowd": at_home & F.col("crowd").isNotNull()}
     )
-    at_home = F.col("turn") == 0
     grids = visits.groupBy("length", "list").agg(
-        F.ceil(F.count_if(at_home) / tile_size).alias("member_tiles"),
-        F.ceil(F.count("*") / tile_size).alias("query_tiles"),
+        F.ceil(F.count_if(in_crowd) / tile_size).alias("crowd_tiles"),
+        F.ceil(F.count_if(at_home & ~in_crowd) / tile_size).alias("member_tiles"),
+        F.ceil(F.count_if(~in_crowd) / tile_size).alias("query_tiles"),
     )
-    sized = lookup_join(visits, store(grids.where("member_tiles > 0"), "lists"), ["length", "list"])
+    filled = store(grids.where("crowd_tiles + member_tiles > 0"), "lists")
 
     def tiles(role: str, plays_it: bool) -> Column:
         count = F.col(f"{role}_tiles")
-        own = F.array(F.pmod(F.xxhash64("node"), count))
-        every = F.sequence(F.lit(0), count - 1)
-        return F.explode(F.when(F.col("is_member") == plays_it, own).otherwise(every))
+        own = F.when(F.col("is_member") == plays_it, F.array(own_tile(count)))
+        return F.explode(own.otherwise(tiles_to_meet(count)))
 
     roles = F.when(at_home, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
     return (
-        sized.withColumn("is_member", F.explode(roles))
+        lookup_join(visits, filled, ["length", "list"])
+        .withColumn("is_member", F.explode(roles))
         .withColumn("member_tile", tiles("member", True))
         .withColumn("query_tile", tiles("query", False))
-        .drop("turn", "member_tiles", "query_tiles")
+        .drop("turn", "crowd", "in_crowd", "crowd_tiles", "member_tiles", "query_tiles")
     )
 
 

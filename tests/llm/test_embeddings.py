@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from landfall.llm import embeddings
 from landfall.llm.embeddings import IndexSettings, embedding_groups
 from landfall.llm.quantiser import Quantiser
 from tests.helpers import bag
@@ -53,6 +54,24 @@ def test_a_crowd_of_copies_and_near_copies_counts_each_link_once(spark, tile_siz
     assert bag(found) == bag(expected)
 
 
+def test_the_fringe_of_a_crowd_has_only_its_true_links(spark):
+    random = np.random.default_rng(4)
+    centre = unit(random.standard_normal((1, 4)))[[0] * 60]
+    vectors = np.vstack([turned(centre, c, random) for c in (0.999, 0.995, 0.988, 0.986, 0.97)])
+    found = groups(spark, list(enumerate(vectors.tolist())), tile_size=40, sample_size=16)
+    assert bag(found.select("vec_id", "n_links")) == bag(enumerate(map(len, true_links(vectors))))
+
+
+def test_the_members_of_a_crowd_are_not_sent_to_each_other(spark, monkeypatch):
+    dealt, deal = [], embeddings._deal
+    monkeypatch.setattr(embeddings, "_deal", lambda *given: dealt.append(deal(*given)) or dealt[0])
+    random = np.random.default_rng(5)
+    vectors = turned(unit(random.standard_normal((1, 30)))[[0] * 2000], 0.99, random)
+    found = groups(spark, list(enumerate(vectors.tolist())), tile_size=100)
+    assert bag(found) == bag((n, 1999, 0, n == 0) for n in range(2000))
+    assert dealt[0].isEmpty()
+
+
 def test_odd_vectors_and_ids_have_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
