@@ -3,7 +3,8 @@
 Every distinct vector is indexed, and every one is also a query that probes its nearest lists. In
 a list, table lookups give its distance to each member's codes. A member is passed over only if it
 is too far even after allowing for its own coding error, so the codes lose no pair. The rest are
-reranked by exact cosine. A pair is missed only if neither vector probes the other's list.
+reranked by exact cosine. A pair is missed only if neither vector probes the other's list. To keep
+that rare, some vectors are first compared exactly with all others, and their links set the probes.
 
 In an oversized list, the vectors within half the threshold angle of one centre all link with each
 other. They are counted as a crowd (see `crowds`), and compared only with the rest.
@@ -11,7 +12,7 @@ other. They are counted as a crowd (see `crowds`), and compared only with the re
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,15 @@ from landfall.errors import InvalidSettings
 from landfall.llm import arrays
 from landfall.llm.corpus import digest
 from landfall.llm.crowds import crowd_links, find_crowds, no_crowds, own_tile, tiles_to_meet
-from landfall.llm.distributed import map_batches
+from landfall.llm.distributed import map_batches, sum_over_partitions
 from landfall.llm.linking import LINK_SUMMARY, collapse_copies, label_classes, summarise_links
 from landfall.llm.quantiser import SUBSPACE_WIDTH, Quantiser
 from landfall.operators.joins import lookup_join
 from landfall.workspace import store
 
 _QUERIES_AT_ONCE = 256
+_EXACT_QUERIES = 4096
+_PROBE_LEVELS = 64
 _ROUNDING_SLACK = 1e-4
 _CROWD_MARGIN = 1e-9
 
@@ -41,7 +44,8 @@ class IndexSettings:
 
     The index is fitted on at most `sample_size` distinct vectors. That also bounds what is
     broadcast, as there is at most one list for 16 of them. It probes as many lists as it takes to
-    find `recall` of the hardest pairs. A task holds about `tile_size` members and as many queries.
+    find `recall` of the true links of a random set of vectors, and of trial pairs at the threshold.
+    A task holds about `tile_size` members and as many queries.
     """
 
     min_cosine: float = 0.95
@@ -88,7 +92,9 @@ def _find_links(classes: DataFrame, settings: IndexSettings) -> DataFrame:
     spark = classes.sparkSession
     if not (count := classes.count()):
         return spark.createDataFrame([], LINK_SUMMARY)
-    quantiser = spark.sparkContext.broadcast(_fit(classes, count, settings))
+    fitted = _fit(classes, count, settings)
+    probes = max(fitted.probes, _probes_for_true_links(classes, count, fitted, settings))
+    quantiser = spark.sparkContext.broadcast(replace(fitted, probes=probes))
 
     def search(tile: pa.Table) -> pa.Table:
         return _search(tile.sort_by("node"), quantiser.value, settings.min_cosine)
@@ -115,6 +121,63 @@ def _fit(classes: DataFrame, count: int, settings: IndexSettings) -> Quantiser:
     return Quantiser.fit(directions, lists, settings.min_cosine, settings.recall)
 
 
+def _probes_for_true_links(
+    classes: DataFrame, count: int, index: Quantiser, settings: IndexSettings
+) -> int:
+    """The probes that find `recall` of the links of random vectors, searched among all rows.
+
+    Links within one list are always found. They are left out, so as not to outvote the others.
+    """
+    draw = F.xxhash64("digest", F.lit("query"))
+    drawn = classes.where(F.pmod(draw, F.lit(count)) < 2 * _EXACT_QUERIES).orderBy(draw)
+    queries = drawn.limit(_EXACT_QUERIES).select("embedding").toArrow()
+    width, asking = index.centroids.shape[1], {}
+    for length, numbers, vectors in _by_length(queries["embedding"].combine_chunks()):
+        parts = [vectors[part] for part in arrays.steps(len(vectors), _QUERIES_AT_ONCE)]
+        units = np.vstack([_directions(part, length) for part in parts])
+        ranks = np.vstack([index.ranks(_directions(part, width)) for part in parts])
+        asking[length] = numbers, units, ranks, ranks.argmin(axis=1)
+    shared = classes.sparkSession.sparkContext.broadcast((index, asking))
+    levels = np.unique(np.geomspace(1, len(index.centroids), _PROBE_LEVELS).round())
+
+    def add(links: np.ndarray, batch: pa.RecordBatch) -> None:
+        index, asking = shared.value
+        for part in arrays.steps(len(batch), _QUERIES_AT_ONCE):
+            for length, _, vectors in _by_length(batch["embedding"][part]):
+                if length not in asking:
+                    continue
+                numbers, units, query_ranks, homes = asking[length]
+                close = _directions(vectors, length) @ units.T >= settings.min_cosine
+                found, finder = np.nonzero(close)
+                ranks = index.ranks(_directions(vectors, width))
+                reached = query_ranks[finder, ranks.argmin(axis=1)[found]]
+                needed = np.searchsorted(levels, np.minimum(reached, ranks[found, homes[finder]]))
+                np.add.at(links, (numbers[finder[needed > 0]], needed[needed > 0]), 1.0)
+
+    links = sum_over_partitions(classes.select("embedding"), add, (len(queries), len(levels)))
+    return int(levels[_enough_level(links, settings.recall)])
+
+
+def _enough_level(links: np.ndarray, recall: float) -> int:
+    """The first level to reach `recall`, given how many links of each query each level adds.
+
+    It must do so for the average query too, or the easy links of a crowd would hide all others.
+    """
+    found = links[links.any(axis=1)].cumsum(axis=1)
+    if not len(found):
+        return 0
+    overall, average = found.sum(axis=0) / links.sum(), (found / found[:, -1:]).mean(axis=0)
+    return int(np.argmax(np.minimum(overall, average) >= recall))
+
+
+def _by_length(embeddings: pa.ListArray) -> Iterator[tuple[int, np.ndarray, pa.ListArray]]:
+    """Each length that occurs, with the row numbers and the vectors that have it."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    for length in np.unique(lengths).tolist():
+        numbers = np.flatnonzero(lengths == length)
+        yield length, numbers, embeddings.take(numbers)
+
+
 def _scaled(embeddings: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The vectors in `width` dimensions, and their whole norms.
 

@@ -29,7 +29,9 @@ class Quantiser:
     def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float) -> "Quantiser":
         """Fit on unit vectors, with enough probes to find `recall` of the pairs at `cosine`.
 
-        The probes are tried out on a part of the sample that the centroids have not seen.
+        The probes are tried out on a part of the sample that the centroids have not seen. It is
+        turned at random, as noise would do, and towards its neighbours. These lie along the main
+        directions of the data, where the borders between lists are closest together.
         """
         random = np.random.default_rng(0)
         unseen, seen = np.split(random.permutation(sample), [len(sample) // 4])
@@ -37,7 +39,13 @@ class Quantiser:
         residuals = sample - centroids[_nearest(sample, centroids)]
         codebooks = np.stack([_kmeans(part, _CODEWORDS, random) for part in _subspaces(residuals)])
         trials = random.choice(unseen if len(unseen) else seen, _TRIAL_PAIRS)
-        return cls(centroids, codebooks, _enough_probes(trials, centroids, cosine, recall, random))
+        ways = random.standard_normal(trials.shape, np.float32), _neighbours(trials, sample, cosine)
+        probes = max(_enough_probes(trials, way, centroids, cosine, recall) for way in ways)
+        return cls(centroids, codebooks, probes)
+
+    def ranks(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and list, the probe that would reach it; 1 for the vector's own list."""
+        return np.vstack([_ranks(vectors[p], self.centroids) for p in steps(len(vectors), 512)])
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's lists to probe, its own first; its codes; and how far these are off."""
@@ -95,21 +103,31 @@ def _thinned(centres: np.ndarray, squared_radius: float) -> np.ndarray:
     return centres[kept]
 
 
+def _ranks(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each vector and list, how many probes it takes the vector to reach the list."""
+    order = _squared_distances(vectors, centroids).argsort(axis=1)
+    ranks = np.empty(order.shape, np.min_scalar_type(len(centroids)))
+    np.put_along_axis(ranks, order, np.arange(1, len(centroids) + 1), axis=1)
+    return ranks
+
+
+def _neighbours(trials: np.ndarray, sample: np.ndarray, cosine: float) -> np.ndarray:
+    """For each trial vector, the nearest one of the sample that is no near copy of it."""
+    nearest = []
+    for part in steps(len(trials), 64):
+        cosines = trials[part] @ sample.T
+        cosines[cosines >= cosine] = -np.inf
+        nearest.append(cosines.argmax(axis=1))
+    return sample[np.concatenate(nearest)]
+
+
 def _enough_probes(
-    trials: np.ndarray,
-    centroids: np.ndarray,
-    cosine: float,
-    recall: float,
-    random: np.random.Generator,
+    trials: np.ndarray, towards: np.ndarray, centroids: np.ndarray, cosine: float, recall: float
 ) -> int:
     """Turn each trial vector by the widest angle that still links, and see where the two meet."""
-    aside = random.standard_normal(trials.shape, np.float32)
-    aside -= trials * (aside * trials).sum(axis=1, keepdims=True)
-    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    aside = towards - trials * (towards * trials).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(np.finfo(np.float32).eps)
     turned = cosine * trials + (1 - cosine**2) ** 0.5 * aside
-    one, other = _squared_distances(trials, centroids), _squared_distances(turned, centroids)
-    needed = [
-        (seeker <= np.take_along_axis(seeker, sought.argmin(axis=1)[:, None], 1)).sum(axis=1)
-        for seeker, sought in ((one, other), (other, one))
-    ]
-    return int(np.quantile(np.minimum(*needed), recall, method="higher"))
+    one, other, pairs = _ranks(trials, centroids), _ranks(turned, centroids), np.arange(len(trials))
+    needed = np.minimum(one[pairs, other.argmin(axis=1)], other[pairs, one.argmin(axis=1)])
+    return int(np.quantile(needed, recall, method="higher"))

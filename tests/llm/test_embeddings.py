@@ -41,6 +41,30 @@ def test_recall_is_high_at_the_threshold_and_nothing_below_it_links(spark):
     assert n_links.sum() / wanted.sum() >= 0.97
 
 
+def decaying(count, power, random):
+    return random.standard_normal((count, 64)) / np.arange(1, 65) ** power
+
+
+def recall_of(spark, vectors, among=slice(None)):
+    found = groups(spark, list(enumerate(vectors.tolist()))).orderBy("vec_id")
+    n_links = np.array([row.n_links for row in found.collect()])
+    wanted = np.array(list(map(len, true_links(vectors))))
+    assert (n_links <= wanted).all()
+    return n_links[among].sum() / wanted[among].sum()
+
+
+def test_recall_is_high_where_few_directions_hold_most_variance(spark):
+    assert recall_of(spark, decaying(6000, 1, np.random.default_rng(6))) >= 0.99
+
+
+def test_true_links_alone_set_enough_probes_even_beside_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr("landfall.llm.quantiser._enough_probes", lambda *given: 1)
+    random = np.random.default_rng(7)
+    crowd = turned(np.eye(64)[[63] * 1500], 0.999, random)
+    vectors = np.vstack([decaying(4000, 1, random), crowd])
+    assert recall_of(spark, vectors, slice(4000)) >= 0.98
+
+
 @pytest.mark.parametrize("tile_size", [2048, 40])
 def test_a_crowd_of_copies_and_near_copies_counts_each_link_once(spark, tile_size):
     random = np.random.default_rng(2)
