@@ -26,6 +26,7 @@ from landfall.workspace import store
 _FILTER_WORD_BITS = 20
 _SLICE_BYTES = 1 << 19
 _KEY = ["templated", "width", "hash"]
+_PAIR = ["digest", "item_digest", "n_tokens", "templated"]
 _WINDOWS = """
     digest binary, templated boolean, width int, hash bigint, position bigint,
     first_token bigint, end_token bigint, n_tokens bigint,
@@ -109,29 +110,36 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
 
 
 def _coverage(hits: DataFrame) -> DataFrame:
-    """Per text and item, how many of the item's tokens lie in consistent alignments."""
-
-    def fillers(side: str) -> Column:
-        return F.size(F.array_distinct(F.transform("swaps", lambda s: F.struct(s.slot, s[side]))))
+    """Per text and item, how many of the item's tokens lie in consistent alignments.
 
+    If all their hits together are consistent, so is every alignment, wherever it lies. Otherwise
+    each window is aligned from all its positions, in the text and in the item.
+    """
     swaps = F.arrays_zip(
         F.col("slots").alias("slot"),
         F.col("item.values").alias("old"),
         F.col("values").alias("new"),
     )
-    alignments = hits.groupBy(
+    hits = hits.select(
         "digest",
         F.col("item.digest").alias("item_digest"),
-        F.col("item.n_tokens").alias("n_tokens"),
+        "item.n_tokens",
         "templated",
-        (F.col("position") - F.col("item.position")).alias("shift"),
-    ).agg(
-        _union(F.col("item.tokens")).alias("tokens"),
-        _union(F.filter(swaps, lambda swap: swap.slot >= Slot.NAME.value)).alias("swaps"),
+        "positions",
+        "item.places",
+        "item.tokens",
+        F.filter(swaps, lambda swap: swap.slot >= Slot.NAME.value).alias("swaps"),
+    )
+    pairs = store(_merged(hits), "pairs")
+    placed = (
+        hits.join(pairs.where("NOT consistent"), _PAIR, "left_semi")
+        .select(*_PAIR, "swaps", "positions", F.inline("places"))
+        .select(*_PAIR, "swaps", "position", _tokens(), F.explode("positions").alias("found_at"))
+        .withColumn("shift", F.col("found_at") - F.col("position"))
     )
-    one_to_one = (fillers("old") == F.size("swaps")) & (fillers("new") == F.size("swaps"))
     return (
-        alignments.where(one_to_one)
+        pairs.unionByName(_merged(placed, "shift"))
+        .where("consistent")
         .groupBy("digest", "item_digest", "n_tokens")
         .agg(
             F.size(_union(F.col("tokens"))).alias("tokens"),
@@ -140,18 +148,35 @@ def _coverage(hits: DataFrame) -> DataFrame:
     )
 
 
+def _merged(hits: DataFrame, *keys: str) -> DataFrame:
+    """The `tokens` of a pair's hits with equal `keys`, and whether their swaps are `consistent`."""
+
+    def fillers(side: str) -> Column:
+        return F.size(F.array_distinct(F.transform("swaps", lambda s: F.struct(s.slot, s[side]))))
+
+    merged = hits.groupBy(*_PAIR, *keys).agg(
+        _union(F.col("tokens")).alias("tokens"), _union(F.col("swaps")).alias("swaps")
+    )
+    one_to_one = (fillers("old") == F.size("swaps")) & (fillers("new") == F.size("swaps"))
+    return merged.select(*_PAIR, "tokens", one_to_one.alias("consistent"))
+
+
 def _union(sets: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(sets)))
 
 
-def _once_per_text(windows: DataFrame, *more: Column) -> DataFrame:
-    """A recurring window counts where it comes first, so that it cannot multiply the join."""
+def _tokens() -> Column:
+    return F.sequence("first_token", F.col("end_token") - 1).alias("tokens")
+
+
+def _once_per_text(windows: DataFrame, *gathered: Column) -> DataFrame:
+    """A recurring window is stored as one row, so that it cannot multiply the join."""
     same = windows.groupBy("digest", "n_tokens", *_KEY, "slots", "values")
-    return same.agg(F.min("position").alias("position"), *more)
+    return store(same.agg(*gathered), "windows")
 
 
 def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The stored windows of all items, each with the `tokens` that it covers."""
+    """The stored windows of all items, each with its `places` and the `tokens` that they cover."""
 
     def windows(batch: pa.RecordBatch) -> Iterator[list]:
         for digests, templated, reading in _readings(batch):
@@ -162,8 +187,9 @@ def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
                 starts = np.flatnonzero(own_width[: len(hashes)] == width)
                 yield _window_rows(digests, templated, reading, width, hashes, starts, settings)
 
-    tokens = _union(F.sequence("first_token", F.col("end_token") - 1)).alias("tokens")
-    return store(_once_per_text(map_batches(items, windows, _WINDOWS), tokens), "windows")
+    places = F.collect_set(F.struct("position", "first_token", "end_token")).alias("places")
+    tokens = _union(_tokens()).alias("tokens")
+    return _once_per_text(map_batches(items, windows, _WINDOWS), places, tokens)
 
 
 def _document_windows(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -187,7 +213,8 @@ def _document_windows(texts: DataFrame, items: DataFrame, settings: LeakSettings
                 starts = np.flatnonzero(bloom.value[word] & mask == mask)
                 yield _window_rows(digests, templated, reading, width, hashes, starts, settings)
 
-    return _once_per_text(map_batches(texts, windows, _WINDOWS))
+    positions = F.collect_set("position").alias("positions")
+    return _once_per_text(map_batches(texts, windows, _WINDOWS), positions)
 
 
 def _filter_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

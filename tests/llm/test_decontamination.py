@@ -64,6 +64,15 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark):
     assert bag(found.drop("covered")) == bag(expected)
 
 
+def test_each_copy_in_a_text_is_judged_by_all_its_own_windows(spark):
+    rejected = VARIED.replace("Mary Ann", "Zoe", 1)
+    texts = [rejected, f"{rejected} {VARIED}", f"{VARIED} {rejected}", f"{rejected} {rejected}"]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_leaks(docs, benchmark(spark)).select("doc_id", "item_ids", "covered")
+    assert bag(found) == bag([(0, [], 0.0), (1, [1], 1.0), (2, [1], 1.0), (3, [], 0.0)])
+    assert bag(drop_leaks(docs, benchmark(spark)).select("doc_id")) == bag([(0,), (3,)])
+
+
 def test_only_contaminated_rows_are_dropped_however_long_they_are(spark):
     halves = [(1, PLAIN[:42]), (2, PLAIN[42:])]
     leaking = [(1, f"{prose('long', 150_000)} {VARIED}"), (None, PLAIN), (None, PLAIN)]
