@@ -1,9 +1,11 @@
 """The licence texts and notices that are known without a catalogue, under their SPDX identifiers.
 
-Long licences are known by their standard notices. Add their full texts with `read_license_folder`.
+Long licences are known by their standard notices, and by the texts in `full_licenses`. That folder
+lacks the AGPL and the NC and ND licences of Creative Commons. Add more with `read_license_folder`.
 """
 
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 
 _MIT = """
@@ -76,6 +78,54 @@ _MPL_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_MPL_1_NOTICE = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the
+License at http://www.mozilla.org/MPL/
+
+Software distributed under the License is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY
+KIND, either express or implied. See the License for the specific language governing rights and
+limitations under the License.
+"""
+_GNU_GRANT = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+{title} as published by the Free Software Foundation, {versions}.
+"""
+_GNU_VERSIONS = (
+    "either version {n} of the License, or (at your option) any later version",
+    "either version {n}, or (at your option) any later version",
+    "version {n} of the License",
+    "version {n}",
+)
+_GNU_DISCLAIMER = """
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {title}
+for more details.
+"""
+_GNU_COPY = """
+You should have received a copy of the {title} along with this {work}. If not, """
+_GNU_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+_GNU_SOURCES = (
+    "see <https://www.gnu.org/licenses/>.",
+    *(f"write to the Free Software Foundation, Inc., {address}." for address in _GNU_ADDRESSES),
+)
+_GFDL_NOTICE = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+Free Documentation License, Version {n} or any later version published by the Free Software
+Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts. A copy of
+the license is included in the section entitled "GNU Free Documentation License".
+"""
+_CC0_NOTICE = """
+To the extent possible under law, the author(s) have dedicated all copyright and related and
+neighboring rights to this software to the public domain worldwide. This software is distributed
+without any warranty.
+"""
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # The standard wording of short licences, and of the notices that long ones prescribe.
 TEXTS = {
@@ -125,8 +175,15 @@ NO_LICENSE = "LicenseRef-All-Rights-Reserved"
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
-    """Pairs of identifier and text: the `TEXTS` with and without a title, and one-line notices."""
+    """Pairs of identifier and text: full texts, notices, and `TEXTS` with and without a title."""
     yield NO_LICENSE, "All rights reserved."
+    for name, text in full_texts().items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        # The appendix on how to apply a licence is often left off.
+        yield from ((name, form) for form in dict.fromkeys([text, terms + end, terms]))
+    for stem, title, versions in FAMILIES:
+        for version in versions:
+            yield from ((f"{stem}-{version}", text) for text in _notices(stem, title, version))
     for name, text in TEXTS.items():
         for title in ("", f"{name} License", f"The {name} License", f"The {name} License ({name})"):
             yield name, f"{title}\n{text}"
@@ -135,6 +192,35 @@ def known_texts() -> Iterator[tuple[str, str]]:
             yield from ((identifier, f"{grant} {wording}.") for grant in GRANTS)
 
 
+def full_texts() -> dict[str, str]:
+    """The published texts of long licences, by identifier."""
+    files = (resources.files(__package__) / "full_licenses").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files}
+
+
+def _notices(stem: str, title: str, version: str) -> Iterator[str]:
+    """The standard notices of one version of a family, unless they are in `TEXTS`."""
+    if stem.endswith("GPL"):
+        copies = (_GNU_DISCLAIMER + _GNU_COPY + source for source in _GNU_SOURCES)
+        endings = ("", _GNU_DISCLAIMER, *copies)
+        for work, choice, ending in product(("program", "library", "file"), _GNU_VERSIONS, endings):
+            versions = choice.format(n=version.removesuffix(".0"))
+            yield (_GNU_GRANT + ending).format(work=work, title=title, versions=versions)
+    elif stem.startswith("CC-BY"):
+        reach = "Unported" if version == "3.0" else "International"
+        link = f"https://creativecommons.org/licenses/{stem.removeprefix('CC-').lower()}/{version}/"
+        for article in ("a", "the"):
+            grant = f"This work is licensed under {article} {title} {version} {reach} License."
+            yield grant
+            yield f"{grant} To view a copy of this license, visit {link}"
+    elif stem == "GFDL":
+        yield _GFDL_NOTICE.format(n=version)
+    elif stem == "CC0":
+        yield _CC0_NOTICE
+    elif (stem, version) == ("MPL", "1.1"):
+        yield _MPL_1_NOTICE
+
+
 def _names() -> Iterator[tuple[str, str]]:
     yield from ((identifier, identifier) for identifier in TEXTS)
     for stem, title, versions in FAMILIES:

@@ -2,16 +2,18 @@
 
 Canonical text is lower case, without copyright lines, list markers, punctuation and spaces, and
 has one spelling for each set of equivalent words. It has to match in its entirety, so a licence
-with an added or altered clause is not mistaken for the original.
+with an inserted or altered clause is not mistaken for the original. Paragraphs before and after a
+licence do not keep it from matching.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import ColumnOrName, computed_once
 from landfall.llm.corpus import digest, readable
+from landfall.llm.distributed import sparse_join
 from landfall.llm.license_texts import known_texts
 from landfall.operators.joins import lookup_join
 from landfall.storage import escape_glob
@@ -40,6 +42,10 @@ _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
 _NOISE = rf"\n{_MARGIN}(?:{_COPYRIGHT}{_RESERVATION}|{_LIST_MARKER})"
 _SCOPES = ("document", "paragraph", "line")
 _LARGEST_BROADCAST_ROWS = 200_000
+_OPENING_LENGTH = 32
+_UNSTEADY_LETTERS = "".join(
+    sorted({c for a, b in EQUIVALENT_SPELLINGS.items() for c in a + b if a.count(c) != b.count(c)})
+)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -59,23 +65,33 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each row of (`doc_id`, `text`): its id, its sorted `licenses` and their widest `scope`.
 
     The entire `document` is looked up, and so is each entire `paragraph` and `line`, which finds
-    notices inside other text. Without a match, as for null and empty texts, the list is empty and
-    the scope null. A text that the catalogue has under several names gets them all. Catalogue rows
-    with a null, or without letters or digits, are ignored, as are other columns. Repeated rows get
-    equal results.
+    notices inside other text. A run of consecutive paragraphs, however long, counts as `paragraph`.
+    Without a match, as for null and empty texts, the list is empty and the scope null. A text that
+    the catalogue has under several names gets them all. Catalogue rows with a null, or without
+    letters or digits, are ignored, as are other columns. Repeated rows get equal results.
     """
-    whole = F.replace(canonical_lines("text"), F.lit("\n"))
+    whole = computed_once(_respelled(F.replace(canonical_lines("text"), F.lit("\n"))))
     known = store(
         catalogue.select("license", whole.alias("unit"))
         .where(F.col("license").isNotNull() & (F.col("unit") != ""))
-        .select("license", _unit_digest().alias("unit_digest"))
+        .select("license", *_keys(), _size().alias("size"))
         .distinct(),
         "licenses",
     )
-    lookup = known.hint("broadcast" if known.count() <= _LARGEST_BROADCAST_ROWS else "shuffle_hash")
-    found = (
+    lookup = _hinted(known.select("license", "unit_digest"))
+    matches = store(
         _units(docs)
-        .join(lookup, "unit_digest")
+        .join(lookup, "unit_digest", "left")
+        .join(_hinted(_openings(known)), "opening", "left")
+        .withColumn("sizes", F.when(F.col("scope") == _SCOPES.index("paragraph"), F.col("sizes")))
+        .where("license IS NOT NULL OR sizes IS NOT NULL")
+        .select("digest", "scope", "place", "license", "sizes"),
+        "matches",
+    )
+    runs = _runs(docs, matches.where("sizes IS NOT NULL")).join(lookup, "unit_digest")
+    found = (
+        matches.where("license IS NOT NULL")
+        .unionByName(runs, allowMissingColumns=True)
         .groupBy("digest")
         .agg(F.collect_set("license").alias("licenses"), F.min("scope").alias("scope"))
     )
@@ -94,18 +110,37 @@ def canonical_lines(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.replace(spelled_out, F.lit(" ")), r"[^a-z\n\p{L}\p{N}]+", "")
 
 
-def _unit_digest() -> Column:
-    """Spellings are made equal only now, because a line end may have split one of them."""
-    respelled = reduce(
-        lambda unit, pair: F.replace(unit, *map(F.lit, pair)),
-        EQUIVALENT_SPELLINGS.items(),
-        F.col("unit"),
+def _respelled(unit: Column) -> Column:
+    """Spellings are made equal only in a whole unit, because a line end may have split one."""
+    return reduce(
+        lambda text, pair: F.replace(text, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), unit
     )
-    return digest(respelled)
+
+
+def _keys() -> list[Column]:
+    opening = F.substring("unit", 1, _OPENING_LENGTH)
+    return [digest("unit").alias("unit_digest"), opening.alias("opening")]
+
+
+def _size() -> Column:
+    """A `unit`'s characters that no respelling adds or removes, so the sizes of parts add up."""
+    return F.length(F.translate("unit", _UNSTEADY_LETTERS, ""))
+
+
+def _hinted(stored: DataFrame) -> DataFrame:
+    return stored.hint("broadcast" if stored.count() <= _LARGEST_BROADCAST_ROWS else "shuffle_hash")
+
+
+def _openings(known: DataFrame) -> DataFrame:
+    """Each `opening` that a first paragraph can have, with the `sizes` of the texts it begins."""
+    lengths = F.sequence(F.lit(1), F.length("opening"))
+    cut = F.explode(F.transform(lengths, lambda length: F.left("opening", length)))
+    begun = known.select(cut.alias("opening"), "size").groupBy("opening")
+    return store(begun.agg(F.collect_set("size").alias("sizes")), "openings")
 
 
 def _units(docs: DataFrame) -> DataFrame:
-    """The digest of every document, paragraph and line, with its place in `_SCOPES`."""
+    """The `_keys` of every document, paragraph and line, with its `scope` and `place` in it."""
     paragraphs = F.split("lines", "\n\n")
     by_scope = F.array(
         F.array("lines"),
@@ -116,7 +151,44 @@ def _units(docs: DataFrame) -> DataFrame:
         docs.select(digest("text").alias("digest"), canonical_lines("text").alias("lines"))
         .withColumn("lines", computed_once(F.col("lines")))
         .select("digest", F.posexplode(by_scope).alias("scope", "units"))
-        .select("digest", "scope", F.explode("units").alias("unit"))
+        .select("digest", "scope", F.posexplode("units").alias("place", "unit"))
+        .withColumn("unit", computed_once(_respelled(F.replace("unit", F.lit("\n")))))
+        .select("digest", "scope", "place", *_keys())
+    )
+
+
+def _runs(docs: DataFrame, starts: DataFrame) -> DataFrame:
+    """The digest of every run of paragraphs that has the opening and the size of a known text."""
+    texts = docs.select(computed_once(digest("text")).alias("digest"), "text")
+    split = store(
+        sparse_join(texts, starts.select("digest").distinct(), "digest")
+        .distinct()
+        .select("digest", F.split(canonical_lines("text"), "\n\n").alias("paragraphs")),
+        "paragraphs",
+    )
+    sized = (
+        split.select("digest", F.posexplode("paragraphs").alias("place", "unit"))
         .withColumn("unit", F.replace("unit", F.lit("\n")))
-        .select("digest", "scope", computed_once(_unit_digest()).alias("unit_digest"))
+        .where(F.col("unit") != "")
+        .select("digest", "place", _size().alias("size"))
+        .withColumn("end", F.sum("size").over(Window.partitionBy("digest").orderBy("place")))
+    )
+    wanted_end = F.col("end") - F.col("size") + F.col("wanted")
+    spans = (
+        starts.select("digest", "place", F.explode("sizes").alias("wanted"))
+        .distinct()
+        .join(sized, ["digest", "place"])
+        .select("digest", F.col("place").alias("first"), wanted_end.alias("end"))
+        .join(sized, ["digest", "end"])
+        .where(F.col("place") > F.col("first"))
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct("first", F.col("place").alias("last"))).alias("spans"))
+    )
+    run = F.slice("paragraphs", F.col("first") + 1, F.col("last") - F.col("first") + 1)
+    unit = _respelled(F.replace(F.array_join(run, ""), F.lit("\n")))
+    return (
+        split.join(spans, "digest")
+        .select("digest", "paragraphs", F.inline("spans"))
+        .select("digest", computed_once(digest(unit)).alias("unit_digest"))
+        .withColumn("scope", F.lit(_SCOPES.index("paragraph")))
     )

@@ -4,7 +4,7 @@ import textwrap
 
 from pyspark.sql import functions as F
 
-from landfall.llm.license_texts import NO_LICENSE, TEXTS
+from landfall.llm.license_texts import NO_LICENSE, TEXTS, full_texts
 from landfall.llm.licenses import (
     canonical_lines,
     known_licenses,
@@ -39,6 +39,31 @@ def test_only_entire_texts_match_however_they_are_laid_out(spark):
     assert bag(scan_licenses(docs, with_clashes(known_licenses(spark)))) == bag(expected)
 
 
+def test_long_licences_and_notices_match_alone_and_inside_other_text(spark):
+    full = full_texts()
+    gpl = full["GPL-3.0"]
+    notice = gpl[gpl.index("This program is free software") : gpl.index("Also add information")]
+    known = [
+        *full.items(),
+        *TEXTS.items(),
+        ("GPL-3.0", notice),
+        ("AGPL-3.0", notice.replace("GNU General", "GNU Affero General")),
+        ("Apache-2.0", full["Apache-2.0"].partition("APPENDIX")[0]),
+        ("MIT", RESPELLED.replace(" ", "\n\n")),
+        ("BSD-3-Clause", RENUMBERED.replace("copyright owner", "copyright\n\nowner")),
+    ]
+    inside = f"{prose(1, 40)}\n\n{{}}\n\n{prose(2, 40)}".format
+    # The form in the exhibit of MPL-1.1 has "All Rights Reserved." on a line of its own.
+    names = {name: [name] for name, _ in known} | {"MPL-1.1": [NO_LICENSE, "MPL-1.1"]}
+    cases = [(text, names[name], "document") for name, text in known]
+    cases += [(inside(text), names[name], "paragraph") for name, text in known]
+    cases += [(inside(f"{MIT}\n{BSD}\n{MIT}"), ["BSD-3-Clause", "MIT"], "paragraph")] * 2
+    cases += [(inside(MIT.replace("merge, publish", "publish, merge")), [], None)]
+    docs = documents(spark, list(enumerate(text for text, *_ in cases)))
+    expected = [(n, *result) for n, (_, *result) in enumerate(cases)]
+    assert bag(scan_licenses(docs, known_licenses(spark))) == bag(expected)
+
+
 def test_no_known_text_stands_for_two_licences(spark):
     by_text = known_licenses(spark).groupBy(F.replace(canonical_lines("text"), F.lit("\n")))
     assert by_text.agg(F.count_distinct("license").alias("n")).where("n > 1").isEmpty()
