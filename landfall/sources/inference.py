@@ -15,6 +15,7 @@ from landfall.sources import balance, formats
 from landfall.sources.feed import Feed
 from landfall.sources.formats import TEXT_COLUMN
 from landfall.sources.selection import Selection
+from landfall.sources.texts import read_bodies, read_lines
 from landfall.sources.xml_rows import row_texts
 from landfall.workspace import cut_lineage
 
@@ -38,7 +39,7 @@ def infer_schema(spark: SparkSession, feed: Feed, selection: Selection) -> Struc
 
 def xml_outline(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
     """The structure of the selected XML documents, with one field per name of a root element."""
-    bodies = formats.load_bodies(spark.read, feed, selection)
+    bodies = read_bodies(spark, feed, selection)
     from_root_on = F.substr(TEXT_COLUMN, F.regexp_instr(TEXT_COLUMN, F.lit("<[^?!]")))
     wrapped = F.concat(F.lit("<documents>"), from_root_on, F.lit("</documents>"))
     return _schema_of_strings(bodies.select(wrapped), feed)
@@ -74,9 +75,9 @@ def _schema_by_reader(spark: SparkSession, feed: Feed, selection: Selection) ->
 
 def _schema_of_text(spark: SparkSession, feed: Feed, selection: Selection) -> StructType:
     if feed.has_documents:
-        texts = formats.load_bodies(spark.read, feed, selection)
+        texts = read_bodies(spark, feed, selection)
     else:
-        texts = formats.without_marks(formats.load_lines(spark.read, feed, selection))
+        texts = formats.without_marks(read_lines(spark, feed, selection))
         # Inference plans its input twice, and would repeat the shuffle that deals out such a file.
         if balance.has_oversized_file(spark, feed, selection):
             texts = cut_lineage(texts)

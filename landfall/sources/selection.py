@@ -34,7 +34,8 @@ class Selection:
     """The files that one load takes; by default none. Locations are escaped for Spark's reader.
 
     Attributes:
-        locations: Folders that hold all those files, or the files themselves.
+        locations: Folders that hold all those files, or the files themselves. Without any, the
+            files are known only by the `manifest`.
         left_out: The URIs of any directories within them whose files are not taken.
         folders: The number of files taken from each directory.
         size_bytes: Their total size.
@@ -93,6 +94,25 @@ def select_catchup(
     return _select(files, feed, since_period(feed.name, start), F.get(in_range, 0))
 
 
+def select_listed(manifest: DataFrame) -> Selection:
+    """Exactly the files of a manifest, whatever lies beside them. Their names stay in it."""
+    directories = (
+        manifest.groupBy(paths.directory_of("file_path").alias("directory"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.max("size_bytes").alias("largest_bytes"),
+        )
+        .collect()
+    )
+    return Selection(
+        folders={row.directory: row.files for row in directories},
+        size_bytes=sum(row.size_bytes for row in directories),
+        largest_bytes=max((row.largest_bytes for row in directories), default=0),
+        manifest=manifest,
+    )
+
+
 def feed_files(listing: DataFrame, feed: Feed) -> DataFrame:
     """The listed data files that are of a feed's type."""
     return data_files(listing).where(paths.has_file_type("file_path", feed.file_type))
@@ -104,6 +124,14 @@ def locate(spark: SparkSession, feed: Feed, relative_paths: Collection[str]) ->
     return [storage.escape_glob(f"{root}/{path}") for path in sorted(relative_paths)]
 
 
+def locations_of(feed: Feed, selection: Selection) -> list[str]:
+    """What Spark's reader is given. Files that no folders stand for are named one by one."""
+    if selection.locations or not selection.files:
+        return list(selection.locations)
+    names = selection.manifest.select("file_path")
+    return locate(names.sparkSession, feed, [path for (path,) in names.collect()])
+
+
 def _select(listing: DataFrame, feed: Feed, taken: Column, top: Column) -> Selection:
     """The `taken` files. `top` is the folder through which Spark is to reach a `directory`.
 

@@ -72,6 +72,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def files_listed(spark: SparkSession) -> int:
+    """How many file statuses Spark's readers have gathered so far."""
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    return metrics.METRIC_FILES_DISCOVERED().getCount()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

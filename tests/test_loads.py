@@ -15,7 +15,8 @@ from landfall.plans.configured import ingest_configured
 from landfall.plans.inventory import export_logs
 from landfall.plans.onboarding import onboard_feeds
 from landfall.plans.quarantine import ingest_with_quarantine
-from tests.helpers import bag, column, session_settings, stored_files, utc
+from landfall.sources import balance
+from tests.helpers import bag, column, files_listed, session_settings, stored_files, utc
 
 LOAD_TIME = utc("2024-12-07T09:41:27")
 LOAD_DAY = LOAD_TIME.date()
@@ -365,3 +366,20 @@ def test_onboarding_judges_each_file_and_lists_only_once(landing, warehouse, mon
     found = report.select("feed", "json_multiline", "records", F.isnull("problem")).distinct()
     assert bag(found) == bag([("mixed", None, 4, True), ("broken", None, None, False)])
     assert column(warehouse.table("mixed_json").read(), "a") == [1, 2, 3, 4]
+
+
+def test_onboarding_gathers_many_small_files_once_at_most(spark, landing, warehouse, monkeypatch):
+    for n in range(20):
+        landing.put(f"pretty/2024/11/20/{n}.json", f'{{\n"a": {n}\n}}')
+        landing.put(f"mixed/2024/11/20/{n} [a].json", f'{{\n"a": {n}\n}}')
+        landing.put_lines(f"mixed/2024/11/20/{n} [b].json", {"a": 20 + n}, {"a": 40 + n})
+        landing.put(f"items/2024/11/20/{n}.xml", f'<r><i a="{n}"/><i a="{20 + n}"/></r>')
+    monkeypatch.setattr(balance, "_SWARM_FILES", 20)
+
+    before = files_listed(spark)
+    onboard_feeds(landing.root, warehouse, "2024/11/01")
+    # Spark's own readers scan 20 files of lines and 20 of XML, and the few of the stored listing.
+    assert files_listed(spark) - before < 60
+    assert column(warehouse.table("pretty_json").read(), "a") == list(range(20))
+    assert column(warehouse.table("mixed_json").read(), "a") == list(range(60))
+    assert column(warehouse.table("items_xml").read(), "_a") == list(range(40))

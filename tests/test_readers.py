@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from landfall import InvalidSettings
 from landfall.schemas import as_struct
-from landfall.sources import balance
+from landfall.sources import balance, texts
 from landfall.sources.documents import xml_documents
-from landfall.sources.formats import AVRO_SOURCE
+from landfall.sources.formats import AVRO_SOURCE, TEXT_COLUMN
 from landfall.sources.manifest import source_file
 from landfall.sources.readers import read_feed
 from landfall.sources.selection import select_files
-from tests.helpers import bag, column, utc
+from tests.helpers import bag, column, files_listed, session_settings, utc
 
 DAY = "feed/2024/11/23"
 # Spark's own inference for whole documents would take the second name for a pattern.
@@ -280,3 +280,43 @@ def test_a_swarm_of_tiny_files_is_gathered_into_few_tasks(spark, landing, monkey
     gathered = read(spark, landing.feed("csv"))
     assert bag(gathered) == bag(scattered)
     assert tasks_with_rows(gathered) == 1
+
+
+@either_compression
+@pytest.mark.parametrize("read_texts", [texts.read_lines, texts.read_bodies])
+def test_tasks_read_the_same_bytes_as_sparks_reader(spark, landing, monkeypatch, read_texts, gz):
+    contents = ["a\r\nb\rc\n\n \nd", "\ufeffa\n\ufeffb\n", "\ufeff", b"\xff\x00\n\xe2\x82"]
+    contents += ["", " \n", "a\x0b\x0c\x85\u2028b", "same\r\n" * 9, "\n".join(map(str, range(2000)))]
+    for number, content in enumerate(contents):
+        landing.put(f"{DAY}/_late/{number} [1]+{{b}}%20.json{gz}", content)
+    landing.put(f"{DAY}/_hidden.json{gz}", "a")
+    feed = landing.feed(f"json{gz}")
+    selection = select_files(spark, feed, "2024")
+
+    def found():
+        rows = read_texts(spark, feed, selection)
+        return bag(rows.withColumn(TEXT_COLUMN, F.hex(TEXT_COLUMN)))
+
+    by_reader, before = found(), files_listed(spark)
+    monkeypatch.setattr(balance, "_SWARM_FILES", 2)
+    monkeypatch.setattr(texts, "_SMALL_FILE_BYTES", 1000)
+    assert found() == by_reader
+    assert files_listed(spark) - before == 1
+
+
+def test_lines_stay_whole_in_a_file_that_is_read_in_pieces(spark, landing, monkeypatch):
+    landing.put(f"{DAY}/a.json.gz", '{"a": "é"}\r\n' * 200_000)
+    monkeypatch.setattr(balance, "_SWARM_FILES", 1)
+    feed = landing.feed("json.gz")
+    lines = texts.read_lines(spark, feed, select_files(spark, feed, "2024"))
+    assert bag(lines.groupBy(TEXT_COLUMN).count()) == bag([('{"a": "é"}', 200_000)])
+
+
+def test_reader_options_hold_for_many_small_files(spark, landing, monkeypatch):
+    landing.put(f"{DAY}/a.json", '{"a": 1};{"b": 2}')
+    landing.put_lines(f"{DAY}/a.json.gz", {"a": 1})
+    landing.put(f"{DAY}/b.json.gz", "").write_bytes(b"no gzip")
+    monkeypatch.setattr(balance, "_SWARM_FILES", 1)
+    assert bag(read(spark, landing.feed(options={"lineSep": ";"}))) == bag([(1, None), (None, 2)])
+    with session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        assert bag(read(spark, landing.feed("json.gz"))) == bag([(1,)])
